@@ -11,13 +11,13 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import AUDIT_COLUMNS, ENTITIES, ENTITY_NAMES, Entity
-from cartlake.operators.joins import broadcast_if_small, union_all
+from cartlake import tables
+from cartlake.entities import ENTITY_NAMES
+from cartlake.operators.joins import broadcast_if_small
 from cartlake.operators.lineage import checkpoint
-from cartlake.plans.landing import FILE_VERSION, parse_records, pending_files, run_check, with_mod_time
-from cartlake.session import run_concurrently
-from cartlake.sources import frames
+from cartlake.plans.landing import bronze_rows, pending_files
 from cartlake.sources.lakehouse import Lakehouse
+from cartlake.sources.landing import FILE_COLUMNS, read_records
 
 log = logging.getLogger(__name__)
 
@@ -54,64 +54,51 @@ def ingest(
     entries = load.files.withColumn("ingested_at", F.lit(clock))
     if load.file_count:
         load.write(accepted, clock)
-        lake.manifest_table().append(entries)
+        lake.table(tables.MANIFEST).append(entries)
     log.info("ingested %d files", load.file_count)
-
-    files = entries.join(load.stored_counts(), FILE_VERSION, "left").fillna(0, ["record_count"])
-    columns = ["source_file", "entity", "run_date", "file_size", "file_mod_time", "ingested_at", "record_count"]
-    return IngestReport(files.select(*columns), refused)
+    return IngestReport(entries.join(load.stored_counts(), FILE_COLUMNS, "left").fillna(0, ["record_count"]), refused)
 
 
 def incomplete_runs(landing: DataFrame, expected_runs: Iterable[date] = ()) -> dict[str, list[str]]:
     """The missing entities of each run that lacks some."""
-    absent = F.collect_list(F.when(F.col("file_count") == 0, F.col("entity")))
-    found = dict(run_check(landing).groupBy("run_date").agg(absent).collect())
-    missing = {str(run): ENTITY_NAMES for run in expected_runs} | found
-    return {run: sorted(names) for run, names in sorted(missing.items()) if names}
+    registered = F.collect_set(F.when(F.col("entity").isin(ENTITY_NAMES), F.col("entity")))
+    present = {str(run): [] for run in expected_runs} | dict(landing.groupBy("run_date").agg(registered).collect())
+    missing = {run: sorted(set(ENTITY_NAMES) - set(names)) for run, names in sorted(present.items())}
+    return {run: names for run, names in missing.items() if names}
 
 
 class BronzeLoad:
     """A fixed set of file versions on their way into bronze.
 
-    The records of a landing file are never shuffled, so they end up in one Parquet file, which is
+    The records of a landing file stay in one task, so they end up in one Parquet file, which is
     either in bronze or not. A load that stopped anywhere is therefore repeated safely: it skips the
     files that bronze already has.
     """
 
     def __init__(self, lake: Lakehouse, files: DataFrame):
         self._lake = lake
-        self.files = checkpoint(files.select(*FILE_VERSION, "run_date"))
-        summary = self.files.groupBy("entity").agg(F.collect_set("run_date"), F.count("*")).collect()
-        runs = {name: run_dates for name, run_dates, _ in summary}
-        self._runs = {entity: runs[entity.name] for entity in ENTITIES if entity.name in runs}
-        self.file_count = sum(count for *_, count in summary)
+        self.files = checkpoint(files.select(*FILE_COLUMNS))
+        files_per_run = dict(self.files.groupBy("run_date").count().collect())
+        self._runs = list(files_per_run)
+        self.file_count = sum(files_per_run.values())
 
     def stored_counts(self) -> DataFrame:
         """The records that bronze holds of each file version in the runs of this load."""
-        nothing = frames.empty(self._lake.spark, self.files.select(*FILE_VERSION).schema.toDDL())
-        stored = (
-            self._lake.ingested(entity)
-            .where(F.col("run_date").isin(run_dates))
-            .withColumn("entity", F.lit(entity.name))
-            .select(*FILE_VERSION)
-            for entity, run_dates in self._runs.items()
-            if self._lake.has_ingested(entity)
-        )
-        return union_all([nothing, *stored]).groupBy(*FILE_VERSION).agg(F.count("*").alias("record_count"))
+        return self._lake.ingested(self._runs).groupBy(*FILE_COLUMNS).agg(F.count("*").alias("record_count"))
 
     def write(self, landing: DataFrame, clock: datetime) -> None:
-        """Append the records of the files that bronze lacks, taking their text from `landing`."""
-        unwritten = checkpoint(self.files.join(self.stored_counts(), FILE_VERSION, "left_anti"))
-        wanted = broadcast_if_small(unwritten, self.file_count)
-        files = with_mod_time(landing).join(wanted, FILE_VERSION, "left_semi").withColumn("ingested_at", F.lit(clock))
-        run_concurrently(self._lake.spark, lambda entity: self._append(entity, files), self._runs)
-
-    def _append(self, entity: Entity, files: DataFrame) -> None:
-        in_runs = files.where(F.col("run_date").isin(self._runs[entity]))
-        records = parse_records(in_runs, entity, carry=[*AUDIT_COLUMNS, "file_size", "file_mod_time"])
+        """Append the records of the files that bronze lacks, in one pass over their texts in `landing`."""
+        unwritten = self.files.join(self.stored_counts(), FILE_COLUMNS, "left_anti")
+        files = (
+            landing.where(F.col("run_date").isin(self._runs))
+            .join(broadcast_if_small(unwritten, self.file_count), FILE_COLUMNS, "left_semi")
+            # Many small landing files become few Parquet files, and all cores share the parsing.
+            .hint("rebalance", "entity", "run_date")
+        )
+        records = bronze_rows(read_records(files)).withColumn("ingested_at", F.lit(clock))
         options = {
             "maxRecordsPerFile": 0,
             # A staging folder of its own, or the commit would also publish what a killed job left staged.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        records.write.options(**options).parquet(self._lake.bronze_folder(entity), "append", partitionBy="run_date")
+        records.write.options(**options).parquet(self._lake.bronze_path, "append", partitionBy=["entity", "run_date"])

@@ -2,47 +2,40 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import functions as F
-
-from cartlake.entities import ORDERS
+from cartlake import tables
 from cartlake.functions.dates import midnight
-from cartlake.marketplace import Marketplace, star_table
+from cartlake.marketplace import Marketplace
 from cartlake.operators.merge import upsert
-from cartlake.plans import gold, revenue, silver
-from cartlake.plans.gold import StarTable
 from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.table import Table
+from cartlake.tables import TableSpec
+
+log = logging.getLogger(__name__)
 
 
-def build_gold(lake: Lakehouse, tables: Iterable[StarTable] = gold.STAR_TABLES, clock: datetime | None = None) -> None:
+def build_gold(lake: Lakehouse, specs: Iterable[TableSpec] = tables.STAR_SCHEMA, clock: datetime | None = None) -> None:
     """Replace the calendar and upsert the other tables, judging open orders at `clock`, by default now."""
     market = Marketplace(lake.create_layers(), clock)
+    derived = {spec: market.derive(spec) for spec in specs}
 
-    def build(table: StarTable) -> None:
-        if table is gold.DIM_DATE:
-            star_table(lake, table).replace(market.derive(table))
+    def build(spec: TableSpec) -> None:
+        if spec == tables.DIM_DATE:
+            lake.table(spec).replace(derived[spec])
         else:
-            upsert(star_table(lake, table), market.derive(table))
-
-    run_concurrently(lake.spark, build, tables)
+            upsert(lake.table(spec), derived[spec])
+        log.info("built gold %s", spec.name)
 
-
-def build_order_summary(lake: Lakehouse) -> Table:
-    """Store one wide row per order for dashboards."""
-    market = Marketplace(lake.create_layers())
-    table = lake.table("gold", "order_summary", ORDERS.keys)
-    upsert(table, revenue.order_summary(market.orders, market.items, market.payments, market.reviews, market.customers))
-    return table
+    run_concurrently(lake.spark, build, derived)
 
 
-def restate_logistics(lake: Lakehouse, run_date: date) -> Table:
-    """Store the logistics fact as it stood at the start of `run_date`, apart from the current one."""
-    known_then = lake.bronze(ORDERS).where(F.col("run_date") <= str(run_date))
-    fact = gold.FACT_LOGISTICS
-    table = lake.table("gold", f"{fact.name}_as_of_{run_date:%Y%m%d}", fact.keys, fact.partition_by)
-    table.replace(gold.fact_logistics(silver.table(ORDERS, known_then, settle_ties=True), midnight(run_date)))
+def restate(lake: Lakehouse, spec: TableSpec, run_date: date) -> Table:
+    """Store a gold table as the run of `run_date` left it at midnight, apart from the current table."""
+    known_then = Marketplace(lake, midnight(run_date), runs_before=run_date + timedelta(days=1))
+    table = lake.table(tables.restated(spec, run_date))
+    table.replace(known_then.derive(spec))
     return table

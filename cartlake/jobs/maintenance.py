@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.rules import first_label
-from cartlake.marketplace import star_table
+from cartlake import tables
 from cartlake.operators import layout
 from cartlake.operators.lineage import checkpoint
-from cartlake.plans.gold import FACT_LOGISTICS, FACT_SALES
 from cartlake.session import run_concurrently
+from cartlake.sources import frames
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.table import ROWS_PER_FILE, Table
+from cartlake.tables import TableSpec
 
 RETENTION = timedelta(hours=168)
 
-# The keys by which each fact is looked up.
-LOOKUP_KEYS = {FACT_SALES: ("product_key", "customer_key"), FACT_LOGISTICS: ("customer_key",)}
 
-
-def optimize_facts(lake: Lakehouse) -> None:
-    """Compact both facts and lay them out by their lookup keys."""
-    run_concurrently(lake.spark, lambda fact: optimize(star_table(lake, fact), LOOKUP_KEYS[fact]), LOOKUP_KEYS)
+def optimize_tables(lake: Lakehouse, specs: Iterable[TableSpec] = tables.ALL) -> None:
+    """Compact those of the tables that exist, each in the order of its lookup columns or else of its key."""
+    stored = [spec for spec in specs if lake.table(spec).exists()]
+    run_concurrently(lake.spark, lambda spec: optimize(lake.table(spec), spec.cluster_by or spec.keys[:1]), stored)
 
 
 def optimize(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -43,45 +41,42 @@ def optimize(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PER
     table.publish(arranged, base, rows_per_file=rows_per_file)
 
 
-def needed_folders(table: Table, since: datetime) -> set[str]:
-    """The leaf folders of every version that was the current one at some time after `since`."""
-    folders: set[str] = set()
-    for version in table.history():
-        folders.update(version.folders)
-        if version.published_at <= since:
-            break
-    return set(table.leaf_folders(folders))
-
-
 def clean_up(table: Table, retention: timedelta = RETENTION, now: datetime | None = None) -> DataFrame:
-    """Remove what no version within `retention` needs, as far as `table` wrote it, and list all files.
+    """Remove what no version within `retention` needs, as far as this run wrote it, and list all files.
 
     Returns each `data_file` with its `file_size` and a `status`: `current`, `retained` for an
     earlier version, `removed`, or `expired`. Only files written through this very Table object are
     ever removed. Expired files come from other runs; they are listed for the storage's own lifecycle
-    tooling. A file that no version lists is `unpublished` while a write may still be under way.
+    tooling. A recent file that no version lists is `unpublished`, as its write may still be under way.
     """
     since = (now or datetime.now(UTC)) - retention
     listing = table.spark.read.load(table.data_path, "binaryFile", recursiveFileLookup="true")
     files = checkpoint(listing.drop("content"))
-    current = table.leaf_folders(table.current().folders)
-    needed = needed_folders(table, since)
-    ever_published = needed_folders(table, datetime.min.replace(tzinfo=UTC))
-    removed = table.remove_own_folders(unless_in=needed)
-
-    folder = F.regexp_extract("path", r".*/data/(write=.*)/[^/]+$", 1)
-
-    def among(folders: Sequence[str] | set[str]):
-        return F.array_contains(F.split(F.lit("\n".join(folders)), "\n"), folder)
-
-    cases = {
-        "current": among(current),
-        "retained": among(needed),
-        "removed": among(removed),
-        "expired": among(ever_published) | (F.col("modificationTime") < F.lit(since)),
-    }
-    return files.select(
-        F.col("path").alias("data_file"),
-        F.col("length").alias("file_size"),
-        first_label(cases, "unpublished").alias("status"),
+
+    needed = _needed_folders(table, since)
+    statuses = (
+        dict.fromkeys(table.remove_own_folders(unless_in=needed), "removed")
+        | dict.fromkeys(needed, "retained")
+        | dict.fromkeys(table.leaf_folders(table.current().folders), "current")
     )
+    rows = ({"folder": folder, "status": status} for folder, status in statuses.items())
+    unlisted = F.when(F.col("modificationTime") <= F.lit(since), "expired").otherwise("unpublished")
+    return (
+        files.withColumn("folder", F.regexp_extract("path", r".*/data/(write=.*)/[^/]+$", 1))
+        .join(frames.constant(table.spark, rows, "folder string, status string"), "folder", "left")
+        .select(
+            F.col("path").alias("data_file"),
+            F.col("length").alias("file_size"),
+            F.coalesce("status", unlisted).alias("status"),
+        )
+    )
+
+
+def _needed_folders(table: Table, since: datetime) -> set[str]:
+    """The leaf folders of every version that was the current one at some time after `since`."""
+    folders: set[str] = set()
+    for version in table.history():
+        folders.update(version.folders)
+        if version.published_at <= since:
+            break
+    return set(table.leaf_folders(folders))

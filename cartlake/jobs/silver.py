@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake import tables
 from cartlake.entities import AUDIT_COLUMNS, SILVER_ENTITIES, Entity
-from cartlake.operators.merge import append_new, upsert
+from cartlake.marketplace import Marketplace
+from cartlake.operators.joins import union_all
+from cartlake.operators.merge import append_new, merge_versions
 from cartlake.plans import silver
 from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
@@ -21,38 +24,78 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SilverReport:
-    # The rows that each entity's merge inserted or updated.
-    changes: dict[Entity, DataFrame]
+    # For each entity with bronze data, the runs that were new or had grown.
+    merged_runs: dict[Entity, list[str]]
     # The entities that have no bronze data yet.
     skipped: list[Entity]
 
 
 def load_silver(
-    lake: Lakehouse, entities: Iterable[Entity] = SILVER_ENTITIES, runs_before: date | None = None
+    lake: Lakehouse, entities: Sequence[Entity] = SILVER_ENTITIES, runs_before: date | None = None
 ) -> SilverReport:
-    """Bring the silver tables up to date with all bronze runs, or with those before `runs_before`."""
-    lake.create_layers()
-    has_data = {entity: lake.has_bronze(entity) for entity in entities}
-    present = [entity for entity, found in has_data.items() if found]
-    skipped = [entity for entity, found in has_data.items() if not found]
+    """Bring the silver tables up to date with all bronze runs, or with those before `runs_before`.
+
+    Each table remembers the state in which it merged every run, so only runs that are new or have
+    received more rows since are typed and shuffled, and a load with nothing to do writes nothing.
+    """
+    market = Marketplace(lake.create_layers(), runs_before=runs_before)
+    bronze = {entity: market.bronze(entity) for entity in entities if lake.has_bronze(entity)}
+    skipped = [entity for entity in entities if entity not in bronze]
     for entity in skipped:
         log.warning("skipping %s, which has no bronze data", entity.name)
 
-    def load(entity: Entity) -> DataFrame:
-        bronze = lake.bronze(entity)
-        if runs_before:
-            bronze = bronze.where(F.col("run_date") < str(runs_before))
-        return merge_entity(lake, entity, bronze)
+    states = _run_states(bronze)
+    merged = {entity: lake.silver(entity).progress() for entity in bronze}
+    due = {entity: sorted(run for run, _ in states[entity].items() - merged[entity].items()) for entity in bronze}
+    batches = {
+        entity: rows.where(F.col("run_date").isin(due[entity]))
+        for entity, rows in bronze.items()
+        if due[entity] or not lake.silver(entity).exists()
+    }
+
+    def merge(entity: Entity) -> None:
+        merge_entity(lake, entity, batches[entity], progress={**merged[entity], **states[entity]})
+        log.info("merged %d runs into silver %s", len(due[entity]), entity.name)
+
+    if batches:
+        # First, because a run is not looked at again once its merge is published.
+        quarantine(lake, batches)
+        run_concurrently(lake.spark, merge, batches)
+    return SilverReport(due, skipped)
+
+
+def rebuild_silver(lake: Lakehouse, entities: Sequence[Entity] = SILVER_ENTITIES) -> SilverReport:
+    """Load silver, then derive its rows from all of bronze again, as a changed business rule requires."""
+    report = load_silver(lake, entities)
+
+    def rebuild(entity: Entity) -> None:
+        lake.silver(entity).replace(silver.survivors(entity, lake.bronze(entity), settle_ties=True))
+
+    run_concurrently(lake.spark, rebuild, report.merged_runs)
+    return report
+
 
-    return SilverReport(dict(zip(present, run_concurrently(lake.spark, load, present), strict=True)), skipped)
+def merge_entity(lake: Lakehouse, entity: Entity, bronze: DataFrame, progress: Mapping[str, str] | None = None) -> None:
+    """Merge any bronze rows into the entity's silver table. An older version never overwrites a newer one."""
+    versions = silver.versions(entity, bronze)
+    merge_versions(lake.silver(entity), versions, silver.precedence(entity, versions.columns), progress)
 
 
-def merge_entity(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> DataFrame:
-    """Merge the survivors of `bronze` into the entity's silver table, and return what changed."""
-    quarantine(lake, entity, bronze)
-    return upsert(lake.silver(entity), silver.table(entity, bronze, settle_ties=True))
+def quarantine(lake: Lakehouse, bronze: Mapping[Entity, DataFrame]) -> None:
+    """Store the rows with a null key, which no merge could ever match, once per load of their file."""
+    rejects = union_all(silver.rejects(entity, rows) for entity, rows in bronze.items())
+    append_new(lake.table(tables.QUARANTINE), rejects, identity=["entity", *AUDIT_COLUMNS])
 
 
-def quarantine(lake: Lakehouse, entity: Entity, bronze: DataFrame) -> None:
-    """Store the rows with a null key, which a merge would insert anew on every run, once per load."""
-    append_new(lake.quarantine(entity), silver.rejects(entity, bronze), identity=AUDIT_COLUMNS)
+def _run_states(bronze: Mapping[Entity, DataFrame]) -> dict[Entity, dict[str, str]]:
+    """For each entity and run, a text that changes when the run receives rows. Bronze only ever grows."""
+    states = {entity.name: {} for entity in bronze}
+    if bronze:
+        loads = union_all(
+            rows.select(F.lit(entity.name).alias("entity"), "run_date", "ingested_at")
+            for entity, rows in bronze.items()
+        )
+        state = F.concat_ws(" rows up to ", F.count("*"), F.max("ingested_at"))
+        for name, run, text in loads.groupBy("entity", "run_date").agg(state).collect():
+            states[name][run] = text
+    return {entity: states[entity.name] for entity in bronze}

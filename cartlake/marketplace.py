@@ -1,19 +1,20 @@
-"""The silver and gold tables of one marketplace, for reading."""
+"""The bronze, silver and gold tables of one marketplace, for reading."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlake import entities
+from cartlake import entities, tables
 from cartlake.entities import Entity
 from cartlake.plans import geography, gold, logistics, silver
-from cartlake.plans.gold import StarInputs, StarTable
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.raw import Extract, RawSource
 from cartlake.sources.table import Table
+from cartlake.tables import TableSpec
 
 
 def open_source(spark: SparkSession, data_dir: str) -> RawSource:
@@ -22,102 +23,123 @@ def open_source(spark: SparkSession, data_dir: str) -> RawSource:
     return lake if lake.exists() else Extract(spark, data_dir)
 
 
-def star_table(lake: Lakehouse, table: StarTable) -> Table:
-    """Where `lake` stores a table of the star schema."""
-    return lake.table("gold", table.name, table.keys, table.partition_by)
-
-
 class Marketplace:
     """Gives each table as the source has stored it, or else derives it from the layer below.
 
     The same query therefore runs on a refreshed lakehouse and on a raw extract. `clock` is the time
-    at which a derived logistics fact judges open orders, by default now.
+    at which a derived logistics fact judges open orders, by default now. With `runs_before`, all
+    tables are derived as the runs before that date left them.
     """
 
-    def __init__(self, source: RawSource, clock: datetime | None = None):
-        self.source = source
-        self._lake = source if isinstance(source, Lakehouse) else None
-        self._star_inputs = StarInputs(source.spark, self.silver, clock or datetime.now(UTC))
+    def __init__(self, source: RawSource, clock: datetime | None = None, runs_before: date | None = None):
+        self._source = source
+        self._clock = clock or datetime.now(UTC)
+        self._runs_before = runs_before
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, clock: datetime | None = None) -> Marketplace:
         return cls(open_source(spark, data_dir), clock)
 
     def bronze(self, entity: Entity) -> DataFrame:
-        return self.source.bronze(entity)
+        rows = self._source.bronze(entity)
+        return rows.where(F.col("run_date") < str(self._runs_before)) if self._runs_before else rows
 
     def silver(self, entity: Entity) -> DataFrame:
-        if self._lake and (stored := self._lake.silver(entity)).exists():
-            return stored.read()
-        # A lakehouse's bronze may hold conflicting files of one load; an extract holds copies at most.
-        return silver.table(entity, self.bronze(entity), settle_ties=self._lake is not None)
+        return silver.without_lineage(entity, self.silver_with_lineage(entity))
 
-    def gold(self, table: StarTable) -> DataFrame:
-        if self._lake and (stored := star_table(self._lake, table)).exists():
-            return stored.read()
-        return self.derive(table)
+    def silver_with_lineage(self, entity: Entity) -> DataFrame:
+        """The silver rows with the run, load time and file that each came from."""
+        stored = self._stored(tables.SILVER[entity])
+        return stored.read() if stored else silver.survivors(entity, self.bronze(entity))
 
-    def derive(self, table: StarTable) -> DataFrame:
+    def gold(self, table: TableSpec) -> DataFrame:
+        stored = self._stored(table)
+        return stored.read() if stored else self.derive(table)
+
+    def derive(self, table: TableSpec) -> DataFrame:
         """A gold table as it follows from silver now, whatever is stored."""
-        return table.derive(self._star_inputs)
+        match table:
+            case tables.DIM_DATE:
+                return gold.dim_date(self._source.spark)
+            case tables.DIM_PRODUCT:
+                return gold.dim_product(self.products)
+            case tables.DIM_CUSTOMER:
+                return gold.dim_customer(self.customers, self.geolocation)
+            case tables.DIM_SELLER:
+                return gold.dim_seller(self.sellers, self.geolocation)
+            case tables.FACT_SALES:
+                return gold.fact_sales(self.items, self.orders)
+            case tables.FACT_LOGISTICS:
+                return gold.fact_logistics(self.orders, self._clock)
+            case tables.ORDER_SUMMARY:
+                return gold.order_summary(self.orders, self.items, self.payments, self.reviews, self.customers)
+        raise ValueError(f"{table.name} is not derived from silver")
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return self.silver(entities.ORDERS)
 
-    @property
+    @cached_property
     def items(self) -> DataFrame:
         return self.silver(entities.ORDER_ITEMS)
 
-    @property
+    @cached_property
     def payments(self) -> DataFrame:
         return self.silver(entities.ORDER_PAYMENTS)
 
-    @property
+    @cached_property
     def reviews(self) -> DataFrame:
         return self.silver(entities.ORDER_REVIEWS)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return self.silver(entities.PRODUCTS)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return self.silver(entities.CUSTOMERS)
 
-    @property
+    @cached_property
     def sellers(self) -> DataFrame:
         return self.silver(entities.SELLERS)
 
+    @cached_property
+    def geolocation(self) -> DataFrame:
+        return self.silver(entities.GEOLOCATION)
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self.gold(gold.DIM_DATE)
+        return self.gold(tables.DIM_DATE)
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self.gold(gold.DIM_PRODUCT)
+        return self.gold(tables.DIM_PRODUCT)
 
     @cached_property
     def customer_addresses(self) -> DataFrame:
         """City and state by `customer_key`: the part of the customer dimension that needs no geolocation."""
-        stored = self._lake and star_table(self._lake, gold.DIM_CUSTOMER).exists()
-        customers = self.gold(gold.DIM_CUSTOMER) if stored else self.customers.withColumnsRenamed(gold.GOLD_NAMES)
+        stored = self._stored(tables.DIM_CUSTOMER)
+        customers = stored.read() if stored else self.customers.withColumnsRenamed(gold.GOLD_NAMES)
         return customers.select("customer_key", "customer_city", "customer_state")
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return self.gold(gold.FACT_SALES)
+        return self.gold(tables.FACT_SALES)
 
     @cached_property
     def fact_logistics(self) -> DataFrame:
-        return self.gold(gold.FACT_LOGISTICS)
+        return self.gold(tables.FACT_LOGISTICS)
 
     @cached_property
     def zip_positions(self) -> DataFrame:
         return geography.zip_positions(self.bronze(entities.GEOLOCATION))
 
-    @cached_property
-    def shipments(self) -> DataFrame:
-        return logistics.shipments(
-            self.items, self.orders, self.customers, self.sellers, self.products, self.zip_positions
-        )
+    def shipments(self, positions: DataFrame) -> DataFrame:
+        """Every sold item with its weight and the distance between the `positions` of seller and customer."""
+        return logistics.shipments(self.items, self.orders, self.customers, self.sellers, self.products, positions)
+
+    def _stored(self, spec: TableSpec) -> Table | None:
+        if self._runs_before or not isinstance(self._source, Lakehouse):
+            return None
+        table = self._source.table(spec)
+        return table if table.exists() else None

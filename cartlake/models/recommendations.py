@@ -1,4 +1,4 @@
-"""Recommending products from what the buyers of the same products also bought."""
+"""Recommending products from what other buyers bought just before or after the same ones."""
 
 from __future__ import annotations
 
@@ -8,71 +8,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.dedup import top_per_group
+from cartlake.operators.graph import both_ways
 from cartlake.operators.joins import lookup
-from cartlake.operators.lineage import checkpoint
-from cartlake.operators.pairs import repeated_pairs
-from cartlake.operators.ranking import running_totals
-
+from cartlake.operators.lineage import stage
+from cartlake.operators.ranking import numbered
+
+# Purchases this many steps apart in a buyer's history go together. On held-out purchases that does
+# as well as relating all of a buyer's products, and its cost is linear even for a wholesaler.
+_STEPS_APART = (1, 2)
+# A rule needs this many buyers, and this share of the buyers of the product that it starts from.
+_MIN_SUPPORT = 2
+_MIN_CONFIDENCE = 0.02
 # Added to a product's buyers, so that two purchases of a rare product prove little.
-_SHRINKAGE_BUYERS = 5
-# A list of suggestions follows from one `source` product, or is the impersonal list of best sellers.
-_LIST = ["personal", "source"]
+_SHRINKAGE_BUYERS = 20
 
 
 def recommend(orders: DataFrame, items: DataFrame, customers: DataFrame, cutoff: date, per_buyer: int = 5) -> DataFrame:
     """For everyone who bought before `cutoff`, the best products that they had not bought by then.
 
-    A product scores its share of all buyers, plus its largest share of the buyers of any one product
-    that this buyer owns. Because the largest share counts and not a sum, the best products for a
-    buyer with n products lie within the first n + `per_buyer` entries of those products' lists. Only
-    that much of each list is joined, and the result is the same as scoring the whole catalogue.
+    A product scores its share of all buyers, plus the confidence of every rule that leads to it from
+    one of the buyer's products. Without a rule, only the first n + `per_buyer` best sellers can be
+    among the best for a buyer of n products, so the result is that of scoring the whole catalogue.
     """
-    earlier = lookup(orders.where(F.col("order_purchase_date") < cutoff), customers, "customer_id")
-    bought = lookup(items, earlier, "order_id").select("customer_unique_id", "product_id").toDF("buyer", "product")
-    purchases = checkpoint(bought.dropna().distinct())
-
-    depths = purchases.groupBy("buyer").agg((F.count("*") + per_buyer).alias("depth"))
-    own_lists = lookup(purchases, depths, "buyer").select("buyer", "depth", *_list_of(F.col("product")))
-    requests = own_lists.unionByName(depths.select("buyer", "depth", *_list_of(None)))
-    # Lists are joined in tiers of doubling length, so a short request never meets a whole long list.
-    tiers = requests.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(F.col("depth")))))
-    entries = _suggestions(purchases).withColumn("tier", _tier(F.col("rank")))
-
+    purchases = stage(_purchases(orders.where(F.col("order_purchase_date") < cutoff), items, customers))
+    sold = purchases.groupBy("product").agg(F.count("*").alias("buyers"))
+    popularity = stage(numbered(sold, [], [F.desc("buyers"), F.asc("product")], "rank"))
+
+    owned = purchases.withColumnRenamed("product", "premise")
+    by_rule = lookup(owned, _rules(purchases, popularity), "premise").select("buyer", "product", "confidence")
+    step = F.col("step")
+    ranks = F.sequence(F.when(step == 1, 1).otherwise(step + per_buyer), step + per_buyer)
+    best_sellers = lookup(purchases.select("buyer", F.explode(ranks).alias("rank")), popularity, "rank")
     candidates = (
-        lookup(tiers, entries, [*_LIST, "tier"])
-        .where(F.col("rank") <= F.col("depth"))
+        by_rule.union(best_sellers.select("buyer", "product", F.lit(0)))
         .groupBy("buyer", "product")
-        .agg(F.max("score").alias("score"))
+        .agg(F.sum("confidence").alias("confidence"))
         .join(purchases, ["buyer", "product"], "left_anti")
     )
-    best = top_per_group(candidates, ["buyer"], [F.desc("score"), F.asc("product")], per_buyer)
-    return best.select(F.col("buyer").alias("customer_unique_id"), "position", F.col("product").alias("product_key"))
 
+    buyer_count = max(purchases.where(step == 1).count(), 1)
+    score = F.col("confidence") + _billionths(F.col("buyers") / buyer_count)
+    best = top_per_group(lookup(candidates, popularity, "product"), ["buyer"], [score.desc(), F.asc("rank")], per_buyer)
+    return best.select(F.col("buyer").alias("customer_unique_id"), "position", F.col("product").alias("product_key"))
 
-def _suggestions(purchases: DataFrame) -> DataFrame:
-    """All lists, each entry with its `product`, `score` and `rank`."""
-    buyer_count = max(purchases.select("buyer").distinct().count(), 1)
 
-    def entry(source: str, product: str) -> Column:
-        affinity = F.col("shared") / (F.col(f"groups_{source}") + _SHRINKAGE_BUYERS)
-        return F.struct(
-            *_list_of(F.col(f"member_{source}")),
-            F.col(f"member_{product}").alias("product"),
-            (affinity + F.col(f"groups_{product}") / buyer_count).alias("score"),
-        )
+def _purchases(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each `buyer` and `product` once, with the `step`, from 1, at which it entered the buyer's history."""
+    moment = F.struct("purchase_ts", "order_id", F.length("order_item_id"), "order_item_id")
+    firsts = (
+        lookup(items, lookup(orders, customers, "customer_id"), "order_id")
+        .groupBy(F.col("customer_unique_id").alias("buyer"), F.col("product_id").alias("product"))
+        .agg(F.min(moment).alias("moment"))
+        .dropna(subset=["buyer", "product"])
+    )
+    return numbered(firsts, ["buyer"], [F.asc("moment")], "step").drop("moment")
 
-    pairs = repeated_pairs(purchases.toDF("group", "member"))
-    related = pairs.select(F.inline(F.array(entry("a", "b"), entry("b", "a"))))
-    popular = purchases.groupBy("product").agg(*_list_of(None), (F.count("*") / buyer_count).alias("score"))
-    lists = related.unionByName(popular).withColumn("entries", F.lit(1))
-    ranked = running_totals(lists, _LIST, [F.desc("score"), F.asc("product")], ["entries"])
-    return ranked.select(*_LIST, "product", "score", F.col("running_entries").alias("rank"))
 
+def _rules(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Who buys the `premise` buys the `product` around then, with a `confidence` in billionths.
 
-def _list_of(product: Column | None) -> list[Column]:
-    return [F.lit(product is not None).alias("personal"), (F.lit("") if product is None else product).alias("source")]
+    A purchase has four others near it, so no premise has more than 4 / `_MIN_CONFIDENCE` rules.
+    """
+    earlier_steps = F.explode(F.array(*(F.col("step") - apart for apart in _STEPS_APART)))
+    later = purchases.select("buyer", earlier_steps.alias("step"), F.col("product").alias("b"))
+    near = purchases.join(later, ["buyer", "step"]).select(F.col("product").alias("a"), "b")
+    supported = both_ways(near).toDF("premise", "product").groupBy("premise", "product").count()
+    premises = popularity.select(F.col("product").alias("premise"), "buyers")
+    confidence = F.col("count") / (F.col("buyers") + _SHRINKAGE_BUYERS)
+    return (
+        lookup(supported.where(F.col("count") >= _MIN_SUPPORT), premises, "premise")
+        .where(confidence >= _MIN_CONFIDENCE)
+        .select("premise", "product", _billionths(confidence).alias("confidence"))
+    )
 
 
-def _tier(rank: Column) -> Column:
-    """0 for ranks up to 8, 1 up to 16, 2 up to 32, and so on."""
-    return F.ceil(F.log2(F.ceil(rank / 8)))
+def _billionths(share: Column) -> Column:
+    """A share as a whole number, whose sums do not depend on the order of the rows."""
+    return F.floor(share * 1e9)

@@ -18,13 +18,15 @@ def fit_tariff(shipments: DataFrame) -> DataFrame:
     priced = shipments.where(F.col("km").isNotNull() & (F.col("weight_g") > 0) & (F.col("freight_value") > 0))
     moments = priced.select((F.col("weight_g") / 1000).alias("kg"), "km", F.col("freight_value").alias("fee")).agg(
         F.count("*").alias("item_count"),
+        # Rounding can leave a constant with a variance just above 0.
+        ((F.min("kg") < F.max("kg")) & (F.min("km") < F.max("km"))).alias("both_vary"),
         *(F.avg(name).alias(name) for name in ("kg", "km", "fee")),
         *(F.var_pop(name).alias(f"{name}_{name}") for name in ("kg", "km", "fee")),
         *(F.covar_pop(x, y).alias(f"{x}_{y}") for x, y in (("kg", "km"), ("kg", "fee"), ("km", "fee"))),
     )
     kg_kg, km_km, kg_km, kg_fee, km_fee = map(F.col, ("kg_kg", "km_km", "kg_km", "kg_fee", "km_fee"))
     determinant = kg_kg * km_km - kg_km * kg_km
-    divisor = F.when(determinant > _COLLINEAR * kg_kg * km_km, determinant)
+    divisor = F.when(F.col("both_vary") & (determinant > _COLLINEAR * kg_kg * km_km), determinant)
     rates = moments.withColumns(
         {"per_kg": (kg_fee * km_km - km_fee * kg_km) / divisor, "per_km": (km_fee * kg_kg - kg_fee * kg_km) / divisor}
     )

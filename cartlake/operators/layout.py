@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.sources import frames
+
 # Each key is ranked into 2**10 equally filled bins, whose borders come from a sample of fixed size.
 _RANK_BITS = 10
 _SAMPLE_ROWS = 8 << _RANK_BITS
@@ -27,12 +29,12 @@ def z_order(rows: DataFrame, within: Sequence[str], columns: Sequence[str], row_
     """
     if len(columns) * _RANK_BITS > 63:
         raise ValueError(f"cannot interleave {len(columns)} columns in one 64-bit value")
-    sample = rows.orderBy(F.xxhash64(*row_keys)).select(*columns).limit(_SAMPLE_ROWS)
-    borders = sample.agg(*(_bin_borders(column).alias(column) for column in columns)).first()
+    fraction = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
+    sample = rows.select(*columns).sample(fraction, seed=0).collect()
 
     ranked = rows
     for column in columns:
-        ranked = _with_rank(ranked, column, borders[column])
+        ranked = _with_rank(ranked, column, sorted(row[column] for row in sample if row[column] is not None))
     curve = ranked.withColumn("_z", interleave_bits([F.col(f"_rank_{column}") for column in columns]))
     return cluster(curve.select(*rows.columns, "_z"), [*within, "_z"], row_keys).drop("_z")
 
@@ -47,20 +49,10 @@ def interleave_bits(ranks: Sequence[Column], bits: int = _RANK_BITS) -> Column:
     return reduce(operator.add, placed)
 
 
-def _bin_borders(column: str) -> Column:
-    """Aggregate over the sample: the lowest value of each bin, as a JSON array."""
-    values = F.sort_array(F.collect_list(column))
-    bins = F.sequence(F.lit(0), F.lit((1 << _RANK_BITS) - 1))
-    per_list = F.transform(
-        F.array(values),
-        lambda ordered: F.transform(bins, lambda n: F.get(ordered, F.shiftright(n * F.size(ordered), _RANK_BITS))),
-    )
-    return F.to_json(per_list[0])
-
-
-def _with_rank(rows: DataFrame, column: str, borders_json: str) -> DataFrame:
-    """Add the number of the value's bin by binary search, one bit per step. Nulls go to bin 0."""
-    borders = F.from_json(F.lit(borders_json), f"array<{dict(rows.dtypes)[column]}>")
+def _with_rank(rows: DataFrame, column: str, sample: Sequence) -> DataFrame:
+    """Add the value's bin in a sorted `sample`, found by binary search, one bit per step. Nulls go to bin 0."""
+    lowest = [sample[number * len(sample) >> _RANK_BITS] for number in range(1 << _RANK_BITS)] if sample else []
+    borders = frames.array(lowest, dict(rows.dtypes)[column])
     rank = f"_rank_{column}"
     rows = rows.withColumn(rank, F.lit(0))
     for bit in reversed(range(_RANK_BITS)):

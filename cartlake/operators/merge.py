@@ -1,81 +1,106 @@
-"""Upserts: matched keys are overwritten, new keys are inserted, and nothing is deleted."""
+"""Merging rows into stored tables: matched keys are overwritten, new keys inserted, and nothing is deleted."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.rules import first_label
-from cartlake.operators.joins import lookup
+from cartlake.operators.dedup import first_per_key
+from cartlake.operators.joins import broadcast_if_small, lookup
 from cartlake.operators.lineage import checkpoint
-from cartlake.sources.table import Table
+from cartlake.sources.table import Partitions, Table, Version
 
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
 
-def compare(target: DataFrame, source: DataFrame, keys: Sequence[str], newer_by: Sequence[str] = ()) -> DataFrame:
-    """`source` with the values that `target` has for its key, as `previous`, and a `change_type`.
-
-    Null equals null. With `newer_by`, a row updates only one that is older in those columns; the
-    other values settle ties, so the outcome does not depend on the order of the merges.
-    """
-    values = [column for column in source.columns if column not in keys] or list(keys)
-    stored = target.select(*keys, F.struct(*values).alias("previous"))
-    compared = [*newer_by, *(column for column in values if column not in newer_by)]
-    new = F.struct(*compared)
-    old = F.struct(*(F.col("previous")[column].alias(column) for column in compared))
-    cases = {INSERTED: F.col("previous").isNull(), UPDATED: new > old if newer_by else new != old}
+def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`source` with the values that `target` has for its key, as `previous`, and a `change_type`. Null equals null."""
+    values = F.struct(*(column for column in source.columns if column not in keys))
+    cases = {INSERTED: F.col("previous").isNull(), UPDATED: values != F.col("previous")}
+    stored = target.select(*keys, values.alias("previous"))
     return source.join(stored, list(keys), "left").withColumn("change_type", first_label(cases, UNCHANGED))
 
 
-def upsert(table: Table, source: DataFrame, newer_by: Sequence[str] = ()) -> DataFrame:
+def upsert(table: Table, source: DataFrame, sparse: bool = False) -> DataFrame:
     """Merge `source`, which has one row per key and no null key, into `table`, creating it if missing.
 
-    Only partitions that gain, lose or change a row are rewritten, and a merge that changes nothing
-    writes nothing. Returns the inserted and updated rows as `compare` describes them.
+    Only partitions in which a row is replaced are rewritten, and a merge that changes nothing writes
+    nothing. A `sparse` source has few of the table's keys: it is compared only with the partitions
+    that hold them, and is read twice for that. Returns the changed rows as `compare` describes them.
     """
     base = table.current()
     if base is None:
         table.publish(table.balanced(source), base)
-        created = table.read()
-        return compare(created.limit(0), created, table.keys)
-
-    stored_types = {field.name: field.dataType.simpleString() for field in base.schema}
-    if dict(source.dtypes) != stored_types:
-        raise ValueError(f"{table.path} has the columns {stored_types}, not {dict(source.dtypes)}")
-    source = source.select(*stored_types)
-
-    # Where the partition is part of the key, rows cannot move and other partitions need no look.
-    candidates = table.partitions_of(source) if table.partition_by in table.keys else None
-    compared = compare(table.read(base, candidates), source, table.keys, newer_by)
-    changes = checkpoint(compared.where(F.col("change_type") != UNCHANGED))
-    if changes.isEmpty():
-        return changes
-
-    touched = _touched_partitions(table, changes) if table.partition_by else None
-    kept = table.read(base, touched).join(changes, table.keys, "left_anti")
-    table.publish(table.balanced(changes.select(*stored_types).unionByName(kept)), base, replacing=touched)
+        return compare(source.limit(0), source, table.keys)
+
+    source = _conformed(source, table, base)
+    stored = table.read(base, _partitions_holding(table, base, source) if sparse else None)
+    changes = checkpoint(compare(stored, source, table.keys).where(F.col("change_type") != UNCHANGED))
+
+    left_partition = F.col(f"previous.{table.partition_by}") if table.partition_by else F.lit(None)
+    counts = changes.groupBy("change_type", left_partition.cast("string")).count().collect()
+    replaced = {partition: count for change_type, partition, count in counts if change_type == UPDATED}
+    written = changes.select(*source.columns)
+    if replaced:
+        rewritten = replaced if table.partition_by else None
+        updates = changes.where(F.col("change_type") == UPDATED).select(*table.keys)
+        updates = broadcast_if_small(updates, sum(replaced.values()))
+        kept = table.read(base, rewritten).join(updates, table.keys, "left_anti")
+        table.publish(table.balanced(written.unionByName(kept)), base, replacing=rewritten)
+    elif counts:
+        table.publish(table.balanced(written), base, replacing=())
     return changes
 
 
+def merge_versions(
+    table: Table, versions: DataFrame, precedence: Sequence[Column], progress: Mapping[str, str] | None = None
+) -> None:
+    """Leave in `table`, for each key, the first by `precedence` of its stored row and its new `versions`.
+
+    If `precedence` leaves no ties, the outcome does not depend on how the versions are divided into
+    merges, on the order of those, or on their repetition. Only partitions that hold one of the keys
+    are rewritten. `versions` is read twice and has no null key.
+    """
+    base, rewritten = table.current(), None
+    if base:
+        versions = _conformed(versions, table, base)
+        rewritten = _partitions_holding(table, base, versions)
+        versions = versions.unionByName(table.read(base, rewritten))
+    table.publish(table.balanced(first_per_key(versions, table.keys, precedence)), base, rewritten, progress)
+
+
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
     """Append the rows whose `identity`, such as the load they came from, the table has not seen."""
-    if table.exists():
-        rows = checkpoint(lookup(rows, table.read().select(*identity).distinct(), identity, "left_anti"))
+    base = table.current()
+    if base:
+        unseen = lookup(rows, table.read(base).select(*identity).distinct(), identity, "left_anti")
+        rows = checkpoint(_conformed(unseen, table, base))
         if rows.isEmpty():
             return
-        rows = rows.select(*table.current().schema.names)
-    table.append(rows)
+    table.publish(rows.hint("rebalance"), base, replacing=())
+
+
+def _conformed(rows: DataFrame, table: Table, version: Version) -> DataFrame:
+    """`rows` in the table's column order; other names or types are an error."""
+    stored_types = {field.name: field.dataType.simpleString() for field in version.schema}
+    if dict(rows.dtypes) != stored_types:
+        raise ValueError(f"{table.path} has the columns {stored_types}, not {dict(rows.dtypes)}")
+    return rows.select(*stored_types)
 
 
-def _touched_partitions(table: Table, changes: DataFrame) -> set[str | None]:
-    """The partitions that changed rows go to, and those that they leave."""
-    partitions = changes.select(table.partition_by)
-    if table.partition_by not in table.keys:
-        updated = changes.where(F.col("change_type") == UPDATED)
-        partitions = partitions.union(updated.select(f"previous.{table.partition_by}"))
-    return table.partitions_of(partitions)
+def _partitions_holding(table: Table, version: Version, rows: DataFrame) -> Partitions | None:
+    """The partitions that hold a key of `rows`; None, which means everything, if the table has none.
+
+    Joins hashes of the keys, so eight bytes per stored row move at most. A collision is harmless:
+    it adds a partition that is rewritten as it was.
+    """
+    if not table.partition_by:
+        return None
+    key = F.xxhash64(*table.keys).alias("key")
+    stored = table.read(version).select(key, table.partition_by)
+    return table.partitions_of(stored.join(rows.select(key).distinct(), "key", "left_semi"))

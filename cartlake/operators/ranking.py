@@ -43,6 +43,12 @@ def running_totals(
     )
 
 
+def numbered(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column], name: str) -> DataFrame:
+    """Add the column `name`, which counts each group's rows from 1. `order_by` must leave no ties."""
+    counted = running_totals(rows.withColumn("_rows", F.lit(1)), group_by, order_by, ["_rows"])
+    return counted.select(*rows.columns, F.col("running__rows").alias(name))
+
+
 def _carries(ranged: DataFrame, group_by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """For groups that span several ranges: the sums before each range, and over the whole group.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake import entities
@@ -13,7 +13,6 @@ from cartlake.functions import dates, money, rules
 from cartlake.functions.parsing import read_number
 from cartlake.operators.dedup import has_key
 from cartlake.operators.joins import lookup, union_all
-from cartlake.plans import silver
 
 # For each entity, the columns that hold the key of another entity.
 FOREIGN_KEYS = {
@@ -25,6 +24,15 @@ FOREIGN_KEYS = {
     entities.SELLERS: {"seller_zip_code_prefix": entities.GEOLOCATION},
 }
 
+# For each entity, the column of labels that rules compare and reports group by.
+LABEL_COLUMNS = {
+    entities.ORDERS: "order_status",
+    entities.ORDER_PAYMENTS: "payment_type",
+    entities.PRODUCTS: "product_category_name",
+    entities.CUSTOMERS: "customer_state",
+    entities.SELLERS: "seller_state",
+}
+
 
 def manifest_audit(manifest: DataFrame, bronze_tables: Iterable[DataFrame]) -> DataFrame:
     """For every file, whether bronze holds as many loads of it as the manifest has logged versions."""
@@ -70,7 +78,22 @@ def orphans(silver_rows: Callable[[Entity], DataFrame], bronze_rows: Callable[[E
     )
 
 
-def timeline_violations(bronze_orders: DataFrame) -> DataFrame:
+def label_variants(silver_rows: Callable[[Entity], DataFrame]) -> DataFrame:
+    """Labels that differ only in case or surrounding spaces from a more common one, with both their counts."""
+    labels = union_all(
+        silver_rows(entity).select(F.lit(entity.name), F.lit(name), name).toDF("entity", "column_name", "label")
+        for entity, name in LABEL_COLUMNS.items()
+    )
+    alike = Window.partitionBy("entity", "column_name", F.lower(F.trim("label"))).orderBy(F.desc("row_count"), "label")
+    return (
+        labels.groupBy(*labels.columns)
+        .agg(F.count("*").alias("row_count"))
+        .withColumns({f"usual_{name}": F.first(name).over(alike) for name in ("label", "row_count")})
+        .where(F.col("label") != F.col("usual_label"))
+    )
+
+
+def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order and flaw in its times, with the file that delivered its newest version."""
     purchase, approved, shipped, delivered = map(F.col, ("purchase_ts", "approved_ts", "shipped_ts", "delivered_ts"))
     violations = {
@@ -83,7 +106,6 @@ def timeline_violations(bronze_orders: DataFrame) -> DataFrame:
         "delivered_without_time": (F.col("order_status") == rules.DELIVERED) & delivered.isNull(),
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in violations.items())))
-    orders = silver.survivors(entities.ORDERS, silver.versions(entities.ORDERS, bronze_orders))
     return orders.select("order_id", F.explode(found).alias("violation"), "order_status", "source_file")
 
 

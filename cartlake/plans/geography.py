@@ -22,13 +22,26 @@ def _with_prefix(bronze_geolocation: DataFrame) -> DataFrame:
     return bronze_geolocation.withColumnRenamed(f"geolocation_{ZIP}", ZIP).where(F.col(ZIP).isNotNull())
 
 
+def _with_position(rows: DataFrame, prefix: str) -> DataFrame:
+    """Add `lat` and `lng`, read from the texts `<prefix>_lat` and `<prefix>_lng`; null unless both are valid."""
+    parsed = rows.withColumns({axis: read_number(F.col(f"{prefix}_{axis}")) for axis in _AXES})
+    on_globe = (F.abs("lat") <= 90) & (F.abs("lng") <= 180)
+    return parsed.withColumns({axis: F.when(on_globe, F.col(axis)) for axis in _AXES})
+
+
 def _distinct_points(bronze_geolocation: DataFrame) -> DataFrame:
     """Each prefix's distinct positions. Rows without a valid one leave a single row of nulls."""
-    parsed = _with_prefix(bronze_geolocation).select(
-        ZIP, *(read_number(F.col(f"geolocation_{axis}")).alias(axis) for axis in _AXES)
+    return _with_position(_with_prefix(bronze_geolocation), "geolocation").select(ZIP, *_AXES).distinct()
+
+
+def _median_centres(points: DataFrame) -> DataFrame:
+    """Each prefix's exact median position, which strays cannot drag along as they do a mean."""
+    return (
+        ranking.distribution(points.unpivot(ZIP, _AXES, "axis", "degrees"), [ZIP, "axis"], "degrees")
+        .withColumns({axis: F.when(F.col("axis") == axis, F.col("degrees")) for axis in _AXES})
+        .groupBy(ZIP)
+        .agg(*(ranking.median_of(axis).alias(f"centre_{axis}") for axis in _AXES))
     )
-    on_globe = (F.abs("lat") <= 90) & (F.abs("lng") <= 180)
-    return parsed.select(ZIP, *(F.when(on_globe, F.col(axis)).alias(axis) for axis in _AXES)).distinct()
 
 
 def zip_centroids(bronze_geolocation: DataFrame) -> DataFrame:
@@ -49,16 +62,28 @@ def robust_positions(bronze_geolocation: DataFrame) -> DataFrame:
 
 
 def outlier_points(bronze_geolocation: DataFrame, beyond_km: float = 25) -> DataFrame:
-    """Points far from their prefix's median position, which strays cannot drag along as they do a mean."""
+    """The points that lie far from their prefix's median position."""
     points = checkpoint(_distinct_points(bronze_geolocation)).where(F.col("lat").isNotNull())
-    centres = (
-        ranking.distribution(points.unpivot(ZIP, _AXES, "axis", "degrees"), [ZIP, "axis"], "degrees")
-        .withColumns({axis: F.when(F.col("axis") == axis, F.col("degrees")) for axis in _AXES})
-        .groupBy(ZIP)
-        .agg(*(ranking.median_of(axis).alias(f"centre_{axis}") for axis in _AXES))
-    )
     distance = great_circle_km("lat", "lng", "centre_lat", "centre_lng")
-    return lookup(points, centres, ZIP).withColumn("distance_km", distance).where(F.col("distance_km") > beyond_km)
+    measured = lookup(points, _median_centres(points), ZIP).withColumn("distance_km", distance)
+    return measured.where(F.col("distance_km") > beyond_km)
+
+
+def misplaced_prefixes(
+    geolocation: DataFrame, bronze_geolocation: DataFrame, customers: DataFrame, beyond_km: float = 25
+) -> DataFrame:
+    """Prefixes with a median position whose point in silver is far from it, or is no position at all."""
+    stored = geolocation.select(f"geolocation_{ZIP}", *_AXES).toDF(ZIP, "stored_lat", "stored_lng")
+    residents = customers.groupBy(F.col(f"customer_{ZIP}").alias(ZIP)).count()
+    return (
+        _with_position(stored, "stored")
+        .join(_median_centres(_distinct_points(bronze_geolocation)), ZIP)
+        .withColumn("distance_km", great_circle_km("lat", "lng", "centre_lat", "centre_lng"))
+        .where(F.col("distance_km").isNull() | (F.col("distance_km") > beyond_km))
+        .join(residents, ZIP, "left")
+        .withColumn("customer_count", F.zeroifnull("count"))
+        .select(*stored.columns, "centre_lat", "centre_lng", "distance_km", "customer_count")
+    )
 
 
 def city_names(bronze_geolocation: DataFrame) -> DataFrame:
@@ -109,5 +134,6 @@ def delivery_hubs(customers: DataFrame, positions: DataFrame, hubs: int = 10, it
     served = sites.groupBy(kmeans.nearest_centre(_AXES, centres).alias("hub_no")).agg(
         F.count("*").alias("zip_count"), F.sum("weight").alias("customer_count")
     )
-    placed = frames.constant(sites.sparkSession, [(n, *centre) for n, centre in enumerate(centres, 1)], schema)
+    rows = ({"hub_no": number, "lat": lat, "lng": lng} for number, (lat, lng) in enumerate(centres, 1))
+    placed = frames.constant(sites.sparkSession, rows, schema)
     return placed.join(served, "hub_no", "left").fillna(0, ["zip_count", "customer_count"])

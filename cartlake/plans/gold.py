@@ -1,16 +1,14 @@
-"""The star schema: four dimensions and two facts, from silver tables."""
+"""The gold tables, from silver: a star schema of four dimensions and two facts, and an order mart."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Entity
-from cartlake.functions import dates, rules
+from cartlake.entities import GEOLOCATION, ORDER_ITEMS
+from cartlake.functions import dates, money, rules
 from cartlake.operators.joins import lookup
 
 # Silver columns that the star schema knows under another name.
@@ -100,43 +98,31 @@ def fact_logistics(orders: DataFrame, clock: datetime) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class StarInputs:
-    """What the star schema is made from."""
-
-    spark: SparkSession
-    silver: Callable[[Entity], DataFrame]
-    clock: datetime
-
-
-@dataclass(frozen=True)
-class StarTable:
-    """How one table of the star schema is derived and stored."""
-
-    name: str
-    keys: tuple[str, ...]
-    derive: Callable[[StarInputs], DataFrame]
-    partition_by: str | None = None
-
-
-DIM_DATE = StarTable("dim_date", ("date_key",), lambda given: dim_date(given.spark))
-DIM_PRODUCT = StarTable("dim_product", ("product_key",), lambda given: dim_product(given.silver(PRODUCTS)))
-DIM_CUSTOMER = StarTable(
-    "dim_customer", ("customer_key",), lambda given: dim_customer(given.silver(CUSTOMERS), given.silver(GEOLOCATION))
-)
-DIM_SELLER = StarTable(
-    "dim_seller", ("seller_key",), lambda given: dim_seller(given.silver(SELLERS), given.silver(GEOLOCATION))
-)
-FACT_SALES = StarTable(
-    "fact_sales",
-    ORDER_ITEMS.keys,
-    lambda given: fact_sales(given.silver(ORDER_ITEMS), given.silver(ORDERS)),
-    partition_by="date_key",
-)
-FACT_LOGISTICS = StarTable(
-    "fact_logistics",
-    ORDERS.keys,
-    lambda given: fact_logistics(given.silver(ORDERS), given.clock),
-    partition_by="date_key",
-)
-STAR_TABLES = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, DIM_SELLER, FACT_SALES, FACT_LOGISTICS)
+def order_summary(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """One wide row per order. Each detail table is reduced to the order first, so nothing counts twice."""
+    goods = items.groupBy("order_id").agg(
+        F.count("*").alias("item_count"),
+        F.count_distinct("seller_id").alias("seller_count"),
+        money.total("price").cast("double").alias("goods_amount"),
+        money.total("freight_value").cast("double").alias("freight_amount"),
+    )
+    value = F.col("payment_value")
+    paid = payments.groupBy("order_id").agg(
+        money.total(value).cast("double").alias("paid_amount"),
+        F.min_by("payment_type", F.struct(value.isNull(), -value, "payment_sequential")).alias("main_payment_type"),
+    )
+    rated = reviews.groupBy("order_id").agg(
+        F.count("*").alias("review_count"), F.avg(rules.star_rating(F.col("review_score"))).alias("mean_review_score")
+    )
+    detailed = orders.join(goods, "order_id", "left").join(paid, "order_id", "left").join(rated, "order_id", "left")
+    summary = lookup(detailed, customers, "customer_id", "left").select(
+        "order_id",
+        "order_status",
+        F.col("order_purchase_date").alias("purchase_date"),
+        "customer_unique_id",
+        "customer_state",
+        *(column for detail in (goods, paid, rated) for column in detail.columns[1:]),
+    )
+    return summary.fillna(0, ["item_count", "seller_count", "review_count"])

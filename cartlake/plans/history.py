@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.entities import AUDIT_COLUMNS, ORDERS
+from cartlake.entities import AUDIT_COLUMNS, ORDER_ITEMS, ORDERS, SILVER_ENTITIES, Entity
+from cartlake.functions import dates, money
 from cartlake.functions.rules import first_label
 from cartlake.operators.dedup import first_per_key, has_key
 from cartlake.operators.joins import union_all
-from cartlake.operators.merge import INSERTED, UNCHANGED, UPDATED
+from cartlake.operators.merge import INSERTED, UNCHANGED, UPDATED, compare
 from cartlake.plans import silver
+from cartlake.sources import frames
 
 
-def _orders_by_run(bronze_orders: DataFrame) -> DataFrame:
-    """Each order as each run left it. A window over an order then holds a row per run at most."""
-    return first_per_key(silver.versions(ORDERS, bronze_orders), ["order_id", "run_date"], [F.desc("ingested_at")])
+def _by_run(entity: Entity, bronze: DataFrame) -> DataFrame:
+    """Each key as each run left it. A window over a key then holds a row per run at most."""
+    return first_per_key(silver.versions(entity, bronze), [*entity.keys, "run_date"], [F.desc("ingested_at")])
 
 
 def replay_counts(bronze_orders: DataFrame) -> DataFrame:
@@ -24,7 +28,7 @@ def replay_counts(bronze_orders: DataFrame) -> DataFrame:
     A run meets in the table exactly the order's previous version, so one pass over bronze gives the
     counts of all merges without performing them one by one.
     """
-    versions = _orders_by_run(bronze_orders)
+    versions = _by_run(ORDERS, bronze_orders)
     values = F.struct(*(column for column in versions.columns if column not in AUDIT_COLUMNS))
     stored = F.lag(values).over(Window.partitionBy("order_id").orderBy("run_date"))
     change = first_label({INSERTED: stored.isNull(), UPDATED: values != stored}, UNCHANGED)
@@ -46,7 +50,7 @@ def status_history(bronze_orders: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("order_id").orderBy("run_date")
     status = F.col("order_status")
     starts_spell = (F.row_number().over(in_order) == 1) | ~status.eqNullSafe(F.lag(status).over(in_order))
-    starts = _orders_by_run(bronze_orders).withColumn("starts_spell", starts_spell).where("starts_spell")
+    starts = _by_run(ORDERS, bronze_orders).withColumn("starts_spell", starts_spell).where("starts_spell")
     spells = starts.select(
         "order_id",
         F.row_number().over(in_order).alias("spell_no"),
@@ -57,19 +61,87 @@ def status_history(bronze_orders: DataFrame) -> DataFrame:
     return spells.withColumn("is_current", F.col("to_run").isNull())
 
 
-def order_changes(merged: DataFrame, batch_keys: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every order of a merged table with what the merge did to it; `kept` if the batch lacked it."""
-    changed = changes.select("order_id", "change_type", "previous")
-    rows = merged.join(changed, "order_id", "left").join(batch_keys.withColumn("sent", F.lit(True)), "order_id", "left")
-    untouched = F.col("change_type").isNull()
-    return rows.select(
+def revenue_restatements(bronze_items: DataFrame, bronze_orders: DataFrame) -> DataFrame:
+    """For each purchase month, the runs that changed its revenue, by how much, and to what.
+
+    Works from differences, so it does not rebuild the fact for every run: whenever a run touches an
+    order or its items, the order's old value leaves its old month and its new value enters its new one.
+    """
+    total = F.zeroifnull(money.exact(F.col("price") + F.col("freight_value")))
+    earlier_total = F.lag(total).over(Window.partitionBy(*ORDER_ITEMS.keys).orderBy("run_date"))
+    steps = _by_run(ORDER_ITEMS, bronze_items).withColumn("step", total - F.zeroifnull(earlier_total))
+    # A struct, so that a version without a month differs from a run without a version.
+    month = F.when(dates.in_calendar("order_purchase_date"), F.trunc("order_purchase_date", "month"))
+    placings = _by_run(ORDERS, bronze_orders).withColumn("placing", F.struct(month.alias("month")))
+
+    so_far = Window.partitionBy("order_id").orderBy("run_date")
+    states = (
+        steps.groupBy("order_id", "run_date")
+        .agg(F.sum("step").alias("step"))
+        .join(placings, ["order_id", "run_date"], "full")
+        .withColumn("month", F.last("placing", ignorenulls=True).over(so_far)["month"])
+        .withColumn("value", F.sum("step").over(so_far))
+        .withColumns({"old_month": F.lag("month").over(so_far), "withdrawn": -F.lag("value").over(so_far)})
+    )
+    entries = F.stack(F.lit(2), "month", "value", "old_month", "withdrawn").alias("purchase_month", "amount")
+    ledger = states.select("run_date", entries)
+    changes = ledger.groupBy("purchase_month", "run_date").agg(F.sum("amount").alias("change"))
+    revenue = F.sum("change").over(Window.partitionBy("purchase_month").orderBy("run_date"))
+    return changes.where(F.col("purchase_month").isNotNull() & (F.col("change") != 0)).select(
+        "purchase_month",
+        "run_date",
+        F.col("change").cast("double").alias("revenue_change"),
+        revenue.cast("double").alias("revenue_after"),
+    )
+
+
+def load_counts(
+    bronze: Mapping[Entity, DataFrame],
+    rejected: DataFrame,
+    before: Mapping[Entity, DataFrame],
+    after: Mapping[Entity, DataFrame],
+) -> DataFrame:
+    """For every silver entity, its rows in bronze, in the quarantine, and in silver before and after a merge."""
+    layers = {"bronze_rows": bronze, "first_load_rows": before, "silver_rows": after}
+    listed = ({"entity": entity.name} for entity in SILVER_ENTITIES)
+    tagged = [
+        frames.constant(rejected.sparkSession, listed, "entity string, figure string"),
+        rejected.select("entity", F.lit("rejected_rows").alias("figure")),
+        *(
+            rows.select(F.lit(entity.name).alias("entity"), F.lit(figure).alias("figure"))
+            for figure, layer in layers.items()
+            for entity, rows in layer.items()
+        ),
+    ]
+    counts = (F.count_if(F.col("figure") == figure).alias(figure) for figure in (*layers, "rejected_rows"))
+    inserted = (F.col("silver_rows") - F.col("first_load_rows")).alias("inserted_rows")
+    return (
+        union_all(tagged)
+        .groupBy("entity")
+        .agg(*counts)
+        .select("entity", "bronze_rows", "rejected_rows", "first_load_rows", inserted, "silver_rows")
+    )
+
+
+def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every order of the silver table `after` a merge, with what the merge did to it.
+
+    An order is `unchanged` if the batch sent the stored values again, and `kept` if the batch lacked it.
+    """
+    values = [column for column in after.columns if column not in (*ORDERS.keys, *AUDIT_COLUMNS)]
+    cases = {
+        INSERTED: F.col("change_type") == INSERTED,
+        "kept": F.col("change_type") == UNCHANGED,
+        UPDATED: F.struct(*values) != F.struct(*(f"previous.{column}" for column in values)),
+    }
+    return compare(before, after, ORDERS.keys).select(
         "order_id",
         "customer_id",
         "order_status",
         "purchase_ts",
         "delivered_ts",
-        F.when(untouched, F.col("order_status")).otherwise(F.col("previous.order_status")).alias("previous_status"),
-        F.coalesce("change_type", first_label({UNCHANGED: F.col("sent")}, "kept")).alias("change_type"),
+        F.col("previous.order_status").alias("previous_status"),
+        first_label(cases, UNCHANGED).alias("change_type"),
     )
 
 

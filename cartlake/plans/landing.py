@@ -1,117 +1,112 @@
-"""Checking and reading landing files, given as one row per file with its text in `content`."""
+"""Checking landing files and sorting their fields into columns. See `sources.landing` for the inputs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITIES, ENTITY_NAMES, Entity
-from cartlake.functions import csv_text
+from cartlake.entities import ENTITIES, ENTITY_NAMES, SOURCE_COLUMNS, Entity
+from cartlake.sources import frames
+from cartlake.sources.landing import FILE_COLUMNS
 
-# A file is loaded once for each combination of these.
-FILE_VERSION = ["entity", "source_file", "file_size", "file_mod_time"]
 
-
-def with_mod_time(landing: DataFrame) -> DataFrame:
-    """`landing` with its modification time as the timestamp that the manifest records."""
-    return landing.withColumn("file_mod_time", F.timestamp_millis("file_mod_time_ms"))
-
-
-def run_check(landing: DataFrame) -> DataFrame:
+def run_check(files: DataFrame) -> DataFrame:
     """The files of each run and registered entity, and whether the run has files of all of them."""
-
-    def files_of(name: str) -> Column:
-        matches = F.col("entity") == name
-        return F.struct(
-            F.lit(name).alias("entity"),
-            F.count_if(matches).alias("file_count"),
-            F.sum(F.when(matches, F.col("file_size")).otherwise(0)).alias("total_bytes"),
-            F.max(F.when(matches, F.col("file_mod_time"))).alias("last_modified"),
+    registered = F.when(F.col("entity").isin(ENTITY_NAMES), F.col("entity")).alias("entity")
+    figures = F.struct(
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.max("file_mod_time").alias("modified")
+    )
+    entry = F.when(F.col("entity").isNotNull(), F.struct("entity", "figures"))
+    found = F.try_element_at("by_entity", F.col("entity"))
+    return (
+        files.groupBy("run_date", registered)
+        .agg(figures.alias("figures"))
+        .groupBy("run_date")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_entity"))
+        .withColumn("entity", F.explode(frames.array(ENTITY_NAMES, "string")))
+        .select(
+            "run_date",
+            "entity",
+            F.zeroifnull(found["files"]).alias("file_count"),
+            F.zeroifnull(found["bytes"]).alias("total_bytes"),
+            found["modified"].alias("last_modified"),
+            (F.size("by_entity") == len(ENTITY_NAMES)).alias("run_complete"),
         )
-
-    runs = with_mod_time(landing).groupBy("run_date").agg(F.array(*map(files_of, ENTITY_NAMES)).alias("entities"))
-    complete = F.array_min("entities.file_count") > 0
-    return runs.select("run_date", F.inline("entities"), complete.alias("run_complete"))
+    )
 
 
-def pending_files(landing: DataFrame, manifest: DataFrame) -> DataFrame:
+def pending_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Files that the manifest lacks in their present size and time: `new` paths and `changed` ones."""
-    logged = manifest.select("entity", "source_file", F.struct("file_size", "file_mod_time").alias("logged"))
-    file_columns = ["source_file", "entity", "run_date", "file_size", "file_mod_time"]
+    version = F.struct("file_size", "file_mod_time")
+    logged = manifest.select("entity", "source_file", version.alias("logged")).distinct()
     matches = (
-        with_mod_time(landing)
-        .join(logged.distinct(), ["entity", "source_file"], "left")
-        .groupBy(*file_columns)
-        .agg(F.bool_or(F.col("logged") == F.struct("file_size", "file_mod_time")).alias("is_logged"))
+        files.join(logged, ["entity", "source_file"], "left")
+        .groupBy(*FILE_COLUMNS)
+        .agg(F.bool_or(F.col("logged") == version).alias("is_logged"))
     )
     reason = F.when(F.col("is_logged").isNull(), "new").when(~F.col("is_logged"), "changed")
-    return matches.select(*file_columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return matches.select(*FILE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def parse_records(files: DataFrame, entity: Entity, carry: Sequence[str], strict: bool = False) -> DataFrame:
-    """The records of the entity's files as raw text, each file read by its own header.
+def bronze_rows(records: DataFrame) -> DataFrame:
+    """Every record with its file's columns and with each source column as raw text.
 
-    Returns the file columns in `carry`, the entity's columns, null where a field is empty or absent,
-    and `extra_fields`: the values of unknown columns and of surplus fields, so that nothing is lost.
-    Of two columns with one name the second is extra, or an error if `strict`. Nothing is shuffled.
+    `extra_fields` keeps what has no column, so that nothing is lost: unknown columns, surplus fields,
+    and the second of two columns with one name.
     """
-    columns = list(entity.columns)
-    header = F.col("_header")
-    if strict:
-        collision = F.raise_error(F.concat(F.lit("column names collide in "), F.col("source_file")))
-        header = F.when(_has_repeats(header), collision).otherwise(header)
-    positions = F.transform(F.lit(columns), lambda name: (F.array_position(header, name) - 1).cast("int"))
-
-    split = (
-        _with_header(files.where(F.col("entity") == entity.name))
-        .withColumn("_positions", positions)
-        .select(*carry, "_header", "_positions", F.explode(csv_text.body(F.col("_records"))).alias("_record"))
-        .withColumn("_fields", csv_text.fields(F.col("_record")))
-    )
-    values = (
-        F.nullif(F.get("_fields", F.col("_positions")[index]), F.lit("")).alias(name)
-        for index, name in enumerate(columns)
-    )
-    return split.select(*carry, *values, _extra_fields().alias("extra_fields"))
 
+    def unclaimed(value: Column, position: Column) -> Column:
+        field = F.struct(F.get("header", position).alias("name"), value.alias("value"))
+        return F.when(~F.array_contains("positions", position) & (value != ""), field)
 
-def schema_check(landing: DataFrame) -> DataFrame:
+    has_extras = F.size("fields") > F.size(F.array_remove("positions", -1))
+    extras = F.when(has_extras, F.array_compact(F.transform("fields", unclaimed))).alias("extra_fields")
+    return records.where("is_record").select(*FILE_COLUMNS, *_values(SOURCE_COLUMNS), extras)
+
+
+def entity_rows(records: DataFrame, entity: Entity) -> DataFrame:
+    """The entity's columns of every record. A header in which two names collide is an error."""
+    collision = F.raise_error(F.concat(F.lit("column names collide in "), F.col("source_file")))
+    checked = records.where(F.when(_has_name_collision(), collision).otherwise(F.col("is_record")))
+    return checked.select("source_file", "run_date", *_values(entity.columns))
+
+
+def schema_check(records: DataFrame) -> DataFrame:
     """For each file, how its header differs from its entity's columns and its records from its header."""
-    by_entity = (F.when(F.col("entity") == entity.name, F.lit(list(entity.columns))) for entity in ENTITIES)
-    widths = F.transform(csv_text.body(F.col("_records")), lambda record: F.size(csv_text.fields(record)))
-    files = _with_header(landing).withColumns(
-        {"_expected": F.coalesce(*by_entity, F.array().cast("array<string>")), "_widths": widths}
+    surplus = F.when(F.col("is_record"), F.size("fields") - F.size("header"))
+    files = (
+        records.withColumn("surplus", surplus)
+        .groupBy("source_file", "entity", "header")
+        .agg(
+            F.count("surplus").alias("record_count"),
+            F.count_if(F.col("surplus") < 0).alias("short_records"),
+            F.count_if(F.col("surplus") > 0).alias("long_records"),
+        )
     )
+    by_entity = (F.when(F.col("entity") == entity.name, frames.array(entity.columns, "string")) for entity in ENTITIES)
+    expected, header = F.coalesce(*by_entity, frames.array([], "string")), F.col("header")
 
-    def names_only_in(left: str, right: str) -> Column:
+    def names_only_in(left: Column, right: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(left, right)), ",")
 
     return files.select(
         "source_file",
         "entity",
-        names_only_in("_expected", "_header").alias("missing_columns"),
-        names_only_in("_header", "_expected").alias("unexpected_columns"),
-        _has_repeats(F.col("_header")).alias("has_name_collision"),
-        F.size("_widths").cast("long").alias("record_count"),
-        F.size(F.filter("_widths", lambda width: width < F.size("_header"))).cast("long").alias("short_records"),
-        F.size(F.filter("_widths", lambda width: width > F.size("_header"))).cast("long").alias("long_records"),
+        names_only_in(expected, header).alias("missing_columns"),
+        names_only_in(header, expected).alias("unexpected_columns"),
+        _has_name_collision().alias("has_name_collision"),
+        "record_count",
+        "short_records",
+        "long_records",
     )
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    split = files.withColumn("_records", csv_text.records(F.col("content")))
-    return split.withColumn("_header", csv_text.header_names(F.col("_records")))
+def _values(columns: Iterable[str]) -> list[Column]:
+    """The named source columns of a record, null where a field is empty or absent."""
+    return [F.expr(f"nullif(get(fields, positions[{SOURCE_COLUMNS.index(name)}]), '') AS {name}") for name in columns]
 
 
-def _has_repeats(names: Column) -> Column:
-    return F.size(F.array_distinct(names)) < F.size(names)
-
-
-def _extra_fields() -> Column:
-    def unclaimed(value: Column, position: Column) -> Column:
-        field = F.struct(F.get("_header", position).alias("name"), value.alias("value"))
-        return F.when(~F.array_contains("_positions", position) & (value != ""), field)
-
-    return F.array_compact(F.transform("_fields", unclaimed))
+def _has_name_collision() -> Column:
+    return F.size(F.array_distinct("header")) < F.size("header")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.entities import Entity, Kind
@@ -80,3 +81,26 @@ def _duplicate_keys_of(entity: Entity, rows: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum(F.col("rows") - 1)).alias("surplus_rows"),
         F.zeroifnull(F.max("rows")).alias("max_rows_per_key"),
     )
+
+
+def run_volumes(bronze: Mapping[Entity, DataFrame], compared_runs: int = 3) -> DataFrame:
+    """For every entity and run: its rows, its new and its resent keys, and its size against the runs before."""
+
+    def keyed(entity: Entity, rows: DataFrame) -> DataFrame:
+        key = F.when(has_key(entity.keys), F.array(*entity.keys))
+        return rows.select(F.lit(entity.name).alias("entity"), "run_date", key.alias("key"))
+
+    # Counted first, so that the window over a key holds one row per run at most.
+    deliveries = union_all(starmap(keyed, bronze.items())).groupBy("entity", "key", "run_date").count()
+    first_run = F.min("run_date").over(Window.partitionBy("entity", "key"))
+    runs_before = Window.partitionBy("entity").orderBy("run_date").rowsBetween(-compared_runs, -1)
+    return (
+        deliveries.withColumn("is_new", F.when(F.col("key").isNotNull(), F.col("run_date") == first_run))
+        .groupBy("entity", "run_date")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count_if("is_new").alias("new_keys"),
+            F.count_if(~F.col("is_new")).alias("resent_keys"),
+        )
+        .withColumn("volume_ratio", F.col("row_count") / F.avg("row_count").over(runs_before))
+    )

@@ -1,11 +1,11 @@
-"""Revenue and payments by order, day, month and market."""
+"""Revenue and payments by day, month and market."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions import dates, money, rules
+from cartlake.functions import dates, money
 from cartlake.functions.parsing import read_whole_number
 from cartlake.operators.joins import lookup
 from cartlake.plans.reports import daily_sales
@@ -14,36 +14,6 @@ from cartlake.plans.reports import daily_sales
 _YEAR_AGO_DAYS = 364
 
 
-def order_summary(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame, customers: DataFrame
-) -> DataFrame:
-    """One wide row per order. Each detail table is reduced to the order first, so nothing counts twice."""
-    goods = items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"),
-        F.count_distinct("seller_id").alias("seller_count"),
-        money.total("price").cast("double").alias("goods_amount"),
-        money.total("freight_value").cast("double").alias("freight_amount"),
-    )
-    value = F.col("payment_value")
-    paid = payments.groupBy("order_id").agg(
-        money.total(value).cast("double").alias("paid_amount"),
-        F.min_by("payment_type", F.struct(value.isNull(), -value, "payment_sequential")).alias("main_payment_type"),
-    )
-    rated = reviews.groupBy("order_id").agg(
-        F.count("*").alias("review_count"), F.avg(rules.star_rating(F.col("review_score"))).alias("mean_review_score")
-    )
-    detailed = orders.join(goods, "order_id", "left").join(paid, "order_id", "left").join(rated, "order_id", "left")
-    summary = lookup(detailed, customers, "customer_id", "left").select(
-        "order_id",
-        "order_status",
-        F.col("order_purchase_date").alias("purchase_date"),
-        "customer_unique_id",
-        "customer_state",
-        *(column for detail in (goods, paid, rated) for column in detail.columns[1:]),
-    )
-    return summary.fillna(0, ["item_count", "seller_count", "review_count"])
-
-
 def sales_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
     """Every day of the date dimension with its items, orders and revenue, 0 where nothing was sold."""
     days = calendar.join(daily_sales(sales), "date_key", "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,6 @@ SILVER_NAMES = {
 
 # Silver shows the installments as they were written, and only derives a flag from their number.
 _KEPT_AS_TEXT = {"payment_installments"}
-# These pass through unchanged, audit columns included.
-_PASSED_THROUGH = (entities.CUSTOMERS, entities.SELLERS)
-
-
-def table(entity: Entity, bronze: DataFrame, settle_ties: bool = False) -> DataFrame:
-    """The entity's silver rows; see `survivors` for `settle_ties`."""
-    rows = survivors(entity, versions(entity, bronze), settle_ties)
-    return rows if entity in _PASSED_THROUGH else rows.drop(*AUDIT_COLUMNS)
 
 
 def versions(entity: Entity, bronze: DataFrame) -> DataFrame:
@@ -57,20 +51,28 @@ def versions(entity: Entity, bronze: DataFrame) -> DataFrame:
     return rows.withColumns(_DERIVED[entity]()) if entity in _DERIVED else rows
 
 
-def survivors(entity: Entity, rows: DataFrame, settle_ties: bool = False) -> DataFrame:
-    """The newest of each key's `versions`, whole; for geolocation the first, so a prefix never moves.
+def precedence(entity: Entity, settle_ties_by: Sequence[str] = ()) -> list[Column]:
+    """The order of a key's versions: newest first, but for geolocation oldest first, so a prefix never moves.
 
-    An export holds one version of a key, so rows of one load normally tie only as copies. Jobs that
-    store the result pass `settle_ties` to let all values decide between conflicting files as well;
-    queries leave it off, because it makes Spark read every column.
+    An export holds one version of a key, so rows of one load normally tie only as copies. The columns
+    in `settle_ties_by` decide between conflicting files as well.
     """
-    values = [column for column in rows.columns if column not in (*entity.keys, *VERSION_COLUMNS)]
     if entity is entities.GEOLOCATION:
         order = [F.asc_nulls_last(column) for column in (*VERSION_COLUMNS, "lat", "lng", "city", "state")]
     else:
         order = [*map(F.desc, VERSION_COLUMNS), *map(F.asc_nulls_last, entity.tie_breakers)]
-        order += map(F.desc, values) if settle_ties else []
-    return first_per_key(rows, entity.keys, order)
+    return [*order, *(F.desc(column) for column in settle_ties_by if column not in (*entity.keys, *VERSION_COLUMNS))]
+
+
+def survivors(entity: Entity, bronze: DataFrame, settle_ties: bool = False) -> DataFrame:
+    """Each key's first version by `precedence`, whole. To `settle_ties`, Spark has to read every column."""
+    rows = versions(entity, bronze)
+    return first_per_key(rows, entity.keys, precedence(entity, rows.columns if settle_ties else ()))
+
+
+def without_lineage(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Silver rows as analyses see them: only customers and sellers show their audit columns."""
+    return rows if entity in (entities.CUSTOMERS, entities.SELLERS) else rows.drop(*AUDIT_COLUMNS)
 
 
 def rejects(entity: Entity, bronze: DataFrame) -> DataFrame:

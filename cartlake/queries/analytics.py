@@ -106,7 +106,8 @@ def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_by_distance_and_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean freight by shipping distance, in bands of 250 km, and by weight class."""
-    return logistics.freight_by_distance(Marketplace.open(spark, data_dir).shipments)
+    market = Marketplace.open(spark, data_dir)
+    return logistics.freight_by_distance(market.shipments(market.zip_positions))
 
 
 def fulfilment_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:

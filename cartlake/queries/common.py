@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from cartlake.functions.dates import midnight
 from cartlake.marketplace import open_source
@@ -22,10 +21,5 @@ CUTOFF = date(2018, 1, 1)
 def output_lake(spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None) -> Lakehouse:
     """The lakehouse at `output_dir`, or a scratch one, with the raw data of `data_dir` as its history."""
     root = output_dir or Folder.scratch(spark).path
-    elsewhere = data_dir is not None and not Folder(spark, data_dir).is_same(Folder(spark, root))
+    elsewhere = data_dir is not None and Folder(spark, data_dir).uri != Folder(spark, root).uri
     return Lakehouse(spark, root, open_source(spark, data_dir) if elsewhere else None).create_layers()
-
-
-def run_before(day: date) -> Column:
-    """Whether a bronze row belongs to a run before `day`."""
-    return F.col("run_date") < str(day)

@@ -7,68 +7,67 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake import tables
 from cartlake.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
 from cartlake.functions import money
-from cartlake.jobs import maintenance
-from cartlake.jobs.gold import build_gold, build_order_summary, restate_logistics
+from cartlake.jobs.gold import build_gold, restate
+from cartlake.jobs.maintenance import optimize_tables
 from cartlake.jobs.refresh import refresh
 from cartlake.jobs.silver import load_silver
-from cartlake.marketplace import Marketplace, open_source, star_table
+from cartlake.marketplace import Marketplace, open_source
 from cartlake.operators.joins import union_all
 from cartlake.operators.merge import upsert
-from cartlake.plans import gold, history, silver
-from cartlake.plans.gold import StarInputs, StarTable
-from cartlake.queries.common import CUTOFF, REPORTING_CLOCK, REPORTING_DATE, output_lake, run_before
+from cartlake.plans import history
+from cartlake.queries.common import CUTOFF, REPORTING_CLOCK, REPORTING_DATE, output_lake
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.table import Table
+from cartlake.tables import TableSpec
 
 
-def _built(lake: Lakehouse, table: StarTable, clock: datetime | None = None) -> Table:
-    build_gold(lake, [table], clock)
-    return star_table(lake, table)
+def _built(lake: Lakehouse, spec: TableSpec, clock: datetime | None = None) -> Table:
+    build_gold(lake, [spec], clock)
+    return lake.table(spec)
 
 
-def _built_before(lake: Lakehouse, table: StarTable, cutoff: date) -> Table:
+def _built_before(lake: Lakehouse, spec: TableSpec, cutoff: date) -> Table:
     """The stored table as the runs before `cutoff` left it."""
-    earlier = StarInputs(
-        lake.spark, lambda entity: silver.table(entity, lake.bronze(entity).where(run_before(cutoff))), REPORTING_CLOCK
-    )
-    stored = star_table(lake, table)
-    stored.replace(table.derive(earlier))
-    return stored
+    lake.table(spec).replace(Marketplace(lake, runs_before=cutoff).derive(spec))
+    return lake.table(spec)
 
 
-def _optimized(lake: Lakehouse, fact: StarTable) -> DataFrame:
-    stored = _built(lake, fact, REPORTING_CLOCK)
-    maintenance.optimize(stored, maintenance.LOOKUP_KEYS[fact])
+def _optimized(lake: Lakehouse, fact: TableSpec) -> DataFrame:
+    stored = lake.table(fact)
+    if not stored.exists():
+        build_gold(lake, [fact], REPORTING_CLOCK)
+    optimize_tables(lake, [fact])
     return stored.read().withColumn("data_file", F.col("_metadata.file_path"))
 
 
 def dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert and return the product dimension."""
-    return _built(output_lake(spark, data_dir, output_dir), gold.DIM_PRODUCT).read()
+    return _built(output_lake(spark, data_dir, output_dir), tables.DIM_PRODUCT).read()
 
 
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert and return the customer dimension, with coordinates from the zip prefix."""
-    return _built(output_lake(spark, data_dir, output_dir), gold.DIM_CUSTOMER).read()
+    return _built(output_lake(spark, data_dir, output_dir), tables.DIM_CUSTOMER).read()
 
 
 def dim_seller(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert and return the seller dimension, with coordinates from the zip prefix."""
-    return _built(output_lake(spark, data_dir, output_dir), gold.DIM_SELLER).read()
+    return _built(output_lake(spark, data_dir, output_dir), tables.DIM_SELLER).read()
 
 
 def fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert and return the sales fact: one row per item, partitioned by purchase date."""
-    return _built(output_lake(spark, data_dir, output_dir), gold.FACT_SALES).read()
+    return _built(output_lake(spark, data_dir, output_dir), tables.FACT_SALES).read()
 
 
 def fact_logistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime | None = REPORTING_CLOCK
 ) -> DataFrame:
     """Upsert and return the logistics fact: one row per order as it stands at `clock`, or with None now."""
-    return _built(output_lake(spark, data_dir, output_dir), gold.FACT_LOGISTICS, clock).read()
+    return _built(output_lake(spark, data_dir, output_dir), tables.FACT_LOGISTICS, clock).read()
 
 
 def gold_build(
@@ -79,8 +78,8 @@ def gold_build(
     load_silver(lake, [ORDERS, ORDER_ITEMS, PRODUCTS, CUSTOMERS, SELLERS, GEOLOCATION])
     build_gold(lake, clock=clock)
 
-    def control_totals(table: StarTable) -> DataFrame:
-        rows = star_table(lake, table).read()
+    def control_totals(table: TableSpec) -> DataFrame:
+        rows = lake.table(table).read()
         date_count = F.count_distinct(table.partition_by) if table.partition_by else F.lit(None)
         amount = money.total("total_amount") if "total_amount" in rows.columns else F.lit(None)
         return rows.agg(
@@ -90,7 +89,7 @@ def gold_build(
             amount.cast("double").alias("total_amount"),
         )
 
-    return union_all(map(control_totals, gold.STAR_TABLES))
+    return union_all(map(control_totals, tables.STAR_SCHEMA))
 
 
 def lakehouse_refresh(
@@ -103,14 +102,14 @@ def lakehouse_refresh(
 
 def order_summary_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert and return one wide row per order, with its items, payments, reviews and customer."""
-    return build_order_summary(output_lake(spark, data_dir, output_dir)).read()
+    return _built(output_lake(spark, data_dir, output_dir), tables.ORDER_SUMMARY).read()
 
 
 def fact_logistics_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = date(2017, 12, 1)
 ) -> DataFrame:
     """Store and return the logistics fact as it stood on `run_date`, to restate or audit old reports."""
-    restated = restate_logistics(output_lake(spark, data_dir, output_dir), run_date).read()
+    restated = restate(output_lake(spark, data_dir, output_dir), tables.FACT_LOGISTICS, run_date).read()
     return restated.select(
         "order_id", "customer_key", "date_key", "lead_time_days", "delay_days", "delivery_status_detail"
     )
@@ -119,28 +118,28 @@ def fact_logistics_backfill(
 def fact_sales_partition_upsert(spark: SparkSession, data_dir: str, cutoff: date = REPORTING_DATE) -> DataFrame:
     """Merge the runs from `cutoff` on into the stored sales fact, and count each date's changes."""
     lake = output_lake(spark, data_dir)
-    stored = _built_before(lake, gold.FACT_SALES, cutoff)
+    stored = _built_before(lake, tables.FACT_SALES, cutoff)
     before = stored.read()
-    changes = upsert(stored, Marketplace(lake).derive(gold.FACT_SALES))
+    changes = upsert(stored, Marketplace(lake).derive(tables.FACT_SALES))
     return history.partition_changes(before, stored.read(), changes)
 
 
 def dim_product_overwrites(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The categories and weight classes that the runs from `cutoff` on overwrite in the product dimension."""
     lake = output_lake(spark, data_dir)
-    changes = upsert(_built_before(lake, gold.DIM_PRODUCT, cutoff), Marketplace(lake).derive(gold.DIM_PRODUCT))
+    changes = upsert(_built_before(lake, tables.DIM_PRODUCT, cutoff), Marketplace(lake).derive(tables.DIM_PRODUCT))
     return history.product_overwrites(changes, lake.bronze(PRODUCTS))
 
 
 def fact_sales_zorder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the stored sales fact in Z-order of product and customer, and show each sale's file."""
-    return _optimized(output_lake(spark, data_dir, output_dir), gold.FACT_SALES).select(
+    return _optimized(output_lake(spark, data_dir, output_dir), tables.FACT_SALES).select(
         "order_id", "order_item_id", "product_key", "customer_key", "date_key", "total_amount", "data_file"
     )
 
 
 def fact_logistics_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact the stored logistics fact, clustered by customer, and show each order's file."""
-    return _optimized(output_lake(spark, data_dir, output_dir), gold.FACT_LOGISTICS).select(
+    return _optimized(output_lake(spark, data_dir, output_dir), tables.FACT_LOGISTICS).select(
         "order_id", "customer_key", "date_key", "lead_time_days", "data_file"
     )

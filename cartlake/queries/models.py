@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.entities import GEOLOCATION
 from cartlake.marketplace import Marketplace
 from cartlake.models import delivery, demand, recommendations, review_text, segments, tariff
-from cartlake.plans import geography, logistics
+from cartlake.plans import geography
 from cartlake.queries.common import CUTOFF, REPORTING_DATE
 
 
 def _robust_shipments(market: Marketplace) -> DataFrame:
-    positions = geography.robust_positions(market.bronze(GEOLOCATION))
-    return logistics.shipments(
-        market.items, market.orders, market.customers, market.sellers, market.products, positions
-    )
+    return market.shipments(geography.robust_positions(market.bronze(GEOLOCATION)))
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -34,7 +31,8 @@ def lead_time_estimate(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
 
 def freight_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base fee and the rates per kilogram and kilometre that best explain the freight charged."""
-    return tariff.fit_tariff(Marketplace.open(spark, data_dir).shipments)
+    market = Marketplace.open(spark, data_dir)
+    return tariff.fit_tariff(market.shipments(market.zip_positions))
 
 
 def delivery_hub_placement(spark: SparkSession, data_dir: str) -> DataFrame:

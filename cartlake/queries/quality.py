@@ -6,13 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake import tables
 from cartlake.entities import ENTITIES, GEOLOCATION, ORDER_ITEMS, ORDERS, SILVER_ENTITIES, Entity, Kind
 from cartlake.jobs.silver import quarantine
 from cartlake.marketplace import Marketplace, open_source
-from cartlake.operators.joins import union_all
-from cartlake.plans import audits, geography, profiling
+from cartlake.plans import audits, geography, history, profiling
 from cartlake.queries.common import output_lake
-from cartlake.session import run_concurrently
 
 
 def _bronze(spark: SparkSession, data_dir: str, entities: Iterable[Entity]) -> dict[Entity, DataFrame]:
@@ -31,6 +30,11 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(_bronze(spark, data_dir, ENTITIES))
 
 
+def bronze_run_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, new keys and resent keys per entity and run, to spot a truncated or a repeated export."""
+    return profiling.run_volumes(_bronze(spark, data_dir, SILVER_ENTITIES))
+
+
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per typed column, the raw values that tolerant typing silently turns into null."""
     typed = (entity for entity in ENTITIES if set(entity.columns.values()) != {Kind.TEXT})
@@ -46,12 +50,8 @@ def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_key_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside and return the bronze rows that cannot be merged because a key column is null."""
     lake = output_lake(spark, data_dir, output_dir)
-
-    def set_aside(entity: Entity) -> DataFrame:
-        quarantine(lake, entity, lake.bronze(entity))
-        return lake.quarantine(entity).read()
-
-    return union_all(run_concurrently(spark, set_aside, SILVER_ENTITIES))
+    quarantine(lake, {entity: lake.bronze(entity) for entity in SILVER_ENTITIES})
+    return lake.table(tables.QUARANTINE).read()
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +60,14 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphans(market.silver, market.bronze)
 
 
+def label_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, payment types, categories and states in an unusual case or spacing, which split report groups."""
+    return audits.label_variants(Marketplace.open(spark, data_dir).silver)
+
+
 def order_timeline_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose times are missing, outside the calendar or out of order, one row per flaw."""
-    return audits.timeline_violations(open_source(spark, data_dir).bronze(ORDERS))
+    return audits.timeline_violations(Marketplace.open(spark, data_dir).silver_with_lineage(ORDERS))
 
 
 def revenue_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +76,12 @@ def revenue_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return audits.revenue_reconciliation(market.bronze(ORDER_ITEMS), market.orders)
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each run changed each month's reported revenue, through late rows and corrections."""
+    source = open_source(spark, data_dir)
+    return history.revenue_restatements(source.bronze(ORDER_ITEMS), source.bronze(ORDERS))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each order's items cost against what was paid, to the cent."""
     market = Marketplace.open(spark, data_dir)
@@ -87,6 +98,12 @@ def geo_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.outlier_points(open_source(spark, data_dir).bronze(GEOLOCATION))
 
 
+def geo_misplaced_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zip prefixes that the dimensions place at a stray or unreadable point, with their customers."""
+    market = Marketplace.open(spark, data_dir)
+    return geography.misplaced_prefixes(market.geolocation, market.bronze(GEOLOCATION), market.customers)
+
+
 def zip_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean city name per zip prefix, chosen by majority among its spellings."""
     return geography.city_names(open_source(spark, data_dir).bronze(GEOLOCATION))

@@ -7,21 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake import entities
-from cartlake.entities import ORDERS, SILVER_ENTITIES, Entity
+from cartlake import entities, tables
+from cartlake.entities import ORDERS, Entity
 from cartlake.jobs.silver import load_silver, merge_entity
-from cartlake.marketplace import open_source
-from cartlake.operators.joins import union_all
-from cartlake.operators.merge import INSERTED
+from cartlake.marketplace import Marketplace, open_source
 from cartlake.plans import history
-from cartlake.queries.common import CUTOFF, output_lake, run_before
-from cartlake.sources import frames
+from cartlake.queries.common import CUTOFF, output_lake
 
 
 def _loaded(entity: Entity, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     lake = output_lake(spark, data_dir, output_dir)
     load_silver(lake, [entity])
-    return lake.silver(entity).read()
+    return Marketplace(lake).silver(entity)
 
 
 def silver_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,22 +64,15 @@ def silver_geolocation(spark: SparkSession, data_dir: str, output_dir: str | Non
 def silver_load(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Load silver from the runs before `cutoff`, merge all runs into it, and count the rows per entity."""
     lake = output_lake(spark, data_dir)
-    first, second = load_silver(lake, runs_before=cutoff), load_silver(lake)
-    counted = {
-        "bronze_rows": lake.bronze,
-        "rejected_rows": lambda entity: lake.quarantine(entity).read(),
-        "first_load_rows": first.changes.get,
-        "inserted_rows": lambda entity: second.changes[entity].where(F.col("change_type") == INSERTED),
-        "silver_rows": lambda entity: lake.silver(entity).read(),
-    }
-    tagged = (
-        rows_of(entity).select(F.lit(entity.name).alias("entity"), F.lit(figure).alias("figure"))
-        for entity in second.changes
-        for figure, rows_of in counted.items()
+    loaded = load_silver(lake, runs_before=cutoff).merged_runs
+    first_load = {entity: lake.silver(entity).read() for entity in loaded}
+    load_silver(lake)
+    return history.load_counts(
+        bronze={entity: lake.bronze(entity) for entity in loaded},
+        rejected=lake.table(tables.QUARANTINE).read(),
+        before=first_load,
+        after={entity: lake.silver(entity).read() for entity in loaded},
     )
-    listed = frames.constant(spark, [(entity.name, None) for entity in SILVER_ENTITIES], "entity string, figure string")
-    counts = (F.count_if(F.col("figure") == figure).alias(figure) for figure in counted)
-    return union_all([listed, *tagged]).groupBy("entity").agg(*counts)
 
 
 def silver_orders_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,10 +85,11 @@ def silver_orders_replay(spark: SparkSession, data_dir: str, output_dir: str | N
 def orders_upsert_changes(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Store the orders of the runs before `cutoff`, merge the later runs, and show each order's fate."""
     lake = output_lake(spark, data_dir)
-    load_silver(lake, [ORDERS], runs_before=cutoff)
-    batch = lake.bronze(ORDERS).where(~run_before(cutoff))
-    changes = merge_entity(lake, ORDERS, batch)
-    return history.order_changes(lake.silver(ORDERS).read(), batch.select("order_id").distinct(), changes)
+    bronze, in_batch = lake.bronze(ORDERS), F.col("run_date") >= str(cutoff)
+    merge_entity(lake, ORDERS, bronze.where(~in_batch))
+    before = lake.silver(ORDERS).read()
+    merge_entity(lake, ORDERS, bronze.where(in_batch))
+    return history.order_changes(before, lake.silver(ORDERS).read())
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

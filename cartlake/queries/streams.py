@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import AUDIT_COLUMNS, ENTITIES, ORDER_ITEMS, ORDERS
-from cartlake.marketplace import open_source
-from cartlake.operators.joins import union_all
+from cartlake import tables
+from cartlake.entities import ORDER_ITEMS, ORDERS
+from cartlake.marketplace import Marketplace, open_source
 from cartlake.queries.common import output_lake
 from cartlake.streaming import landing, monitors, upserts
 
@@ -16,37 +16,33 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream landing files into bronze, each path once, and count its files and records per entity and run."""
     lake = output_lake(spark, output_dir=output_dir)
     landing.start_ingest(lake, open_source(spark, data_dir).landing_stream()).awaitTermination()
-    records = union_all(
-        lake.bronze(entity).select(F.lit(entity.name).alias("entity"), "run_date", "source_file") for entity in ENTITIES
-    )
-    return records.groupBy("entity", "run_date").agg(
-        F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count")
-    )
+    runs = lake.ingested().groupBy("entity", "run_date")
+    return runs.agg(F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count"))
 
 
 def stream_orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the silver orders current from a stream of order versions in any order, and return them."""
     lake = output_lake(spark, output_dir=output_dir)
-    upserts.start_orders(lake, open_source(spark, data_dir).bronze_stream(ORDERS)).awaitTermination()
-    return upserts.live_orders(lake).read().drop(*AUDIT_COLUMNS)
+    upserts.start_silver(lake, ORDERS, open_source(spark, data_dir).bronze_stream(ORDERS)).awaitTermination()
+    return Marketplace(lake).orders
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sales fact current from streams of orders and items, whichever comes first, and return it."""
     lake, source = output_lake(spark, output_dir=output_dir), open_source(spark, data_dir)
     upserts.start_sales(lake, source.bronze_stream(ORDERS), source.bronze_stream(ORDER_ITEMS)).awaitTermination()
-    return upserts.live_sales(lake).read()
+    return Marketplace(lake).fact_sales
 
 
 def stream_hourly_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the distinct orders of each purchase hour from the stream, ignoring resent rows."""
     lake = output_lake(spark, output_dir=output_dir)
     monitors.start_hourly_orders(lake, open_source(spark, data_dir).bronze_stream(ORDERS)).awaitTermination()
-    return monitors.hourly_orders(lake).read().select("window_start", "window_end", "order_count")
+    return lake.table(tables.HOURLY_ORDERS).read()
 
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raise one alert per order that the stream shows open past its promise, resolved once it closes."""
     lake = output_lake(spark, output_dir=output_dir)
     monitors.start_overdue_alerts(lake, open_source(spark, data_dir).bronze_stream(ORDERS)).awaitTermination()
-    return monitors.overdue_alerts(lake).read()
+    return lake.table(tables.OVERDUE_ALERTS).read()

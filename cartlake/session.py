@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +15,17 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# These take effect only in a session that has not started yet.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A stream checkpoints rows in every batch, which would otherwise pile up in the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates several hundred classes; with the default of 100 it compiles them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 PREFERRED_SETTINGS = {
     # Split a hot join partition even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,17 +37,16 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a configured session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("cartlake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cartlake").config(map=STARTUP_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
-    # Recording a Python call site for every column expression triples the time to build a plan.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -50,21 +62,23 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder, reachable from every executor, where intermediate results are kept."""
+    """The folder, reachable from every executor, where intermediate results are kept.
+
+    That is `spark.checkpoint.dir`. Only a session on a single machine can do without the setting.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cartlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent jobs side by side, so small tables fill the gaps that large ones leave.
 
     Every job runs to its end; the first failure is raised afterwards.

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from cartlake.session import shared_folder
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_value(folder: str) -> str | None:
+    """The value that a path ending in `<column>=<value>` stands for."""
+    text = unquote(folder.rpartition("=")[2])
+    return None if text == _NULL_PARTITION else text
+
 
 class Folder:
     """A folder reached through Hadoop, with the session's own file system settings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
@@ -26,9 +34,10 @@ class Folder:
         folder._fs.deleteOnExit(folder._at())
         return folder
 
-    def is_same(self, other: Folder) -> bool:
-        """Whether both name one folder, however their paths are spelled."""
-        return self._fs.makeQualified(self._at()).equals(other._fs.makeQualified(other._at()))
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which is the same however `path` is spelled."""
+        return self._fs.makeQualified(self._at()).toString()
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
@@ -43,12 +52,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
+    def read_text(self, name: str, max_bytes: int | None = None) -> str:
+        """The text of a file, or of its beginning."""
         stream = self._fs.open(self._at(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
         finally:
             stream.close()
+        return bytes(content).decode("utf-8-sig", errors="replace")
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Its name must not be taken."""

@@ -1,21 +1,24 @@
-"""Constant DataFrames that are built in the JVM, without starting Python workers."""
+"""Small constants that are built in the JVM, without Python workers or a call for every value."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def empty(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, with the columns of the DDL string `schema`."""
-    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+def array(values: Iterable, element_type: str) -> Column:
+    """A literal array, which may have thousands of elements or none."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
 
+def constant(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """The given rows, with the columns of the DDL string `schema`."""
+    return spark.range(1, numPartitions=1).select(F.inline(array(rows, f"struct<{schema}>")))
 
-def constant(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A handful of given rows."""
-    if not rows:
-        return empty(spark, schema)
-    structs = (F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows)
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
+    return constant(spark, [], schema).limit(0)

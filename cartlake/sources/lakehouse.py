@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.entities import AUDIT_COLUMNS, Entity
+from cartlake import tables
+from cartlake.entities import AUDIT_COLUMNS, SOURCE_COLUMNS, Entity
 from cartlake.session import configure
-from cartlake.sources import frames
-from cartlake.sources.files import Folder
-from cartlake.sources.landing import MANIFEST_SCHEMA, read_landing, stream_landing
+from cartlake.sources import frames, landing
+from cartlake.sources.files import Folder, partition_value
 from cartlake.sources.raw import RawSource
 from cartlake.sources.table import Table
+from cartlake.tables import TableSpec
 
 LAYERS = ("landing", "bronze", "silver", "gold", "_checkpoints", "_meta")
 
-# Stored beside an entity's own columns: the version of the file, and the fields that had no column.
-_BRONZE_EXTRAS = (
-    "file_size bigint, file_mod_time timestamp, extra_fields array<struct<name: string, value: string>>"
+# All entities share one schema, so that a single pass over the landing files writes them all.
+# Parquet stores the columns that an entity leaves null in a few bytes.
+_INGESTED_SCHEMA = (
+    "".join(f"{column} string, " for column in SOURCE_COLUMNS)
+    + "extra_fields array<struct<name: string, value: string>>, "
+    + landing.MANIFEST_SCHEMA
 )
 
 
@@ -34,7 +38,9 @@ class Lakehouse:
         self.spark = configure(spark)
         self._folder = Folder(spark, root)
         self._history = history
+        self._tables: dict[TableSpec, Table] = {}
         self.root = self._folder.path
+        self.bronze_path = f"{self.root}/bronze"
 
     def exists(self) -> bool:
         return self._folder.exists("_meta")
@@ -45,62 +51,69 @@ class Lakehouse:
             self._folder.create(layer)
         return self
 
+    def table(self, spec: TableSpec) -> Table:
+        table = Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec.keys, spec.partition_by)
+        return self._tables.setdefault(spec, table)
+
+    def silver(self, entity: Entity) -> Table:
+        return self.table(tables.SILVER[entity])
+
+    def stream_checkpoint(self, name: str) -> str:
+        return f"{self.root}/_checkpoints/{name}"
+
     def landing(self, run_date: date | None = None) -> DataFrame:
-        return read_landing(self.spark, f"{self.root}/landing", run_date)
+        return landing.read_folder(self.spark, f"{self.root}/landing", run_date)
 
     def landing_stream(self, **options: str) -> DataFrame:
-        return stream_landing(self.spark, f"{self.root}/landing", **options)
-
-    def manifest_table(self) -> Table:
-        return self.table("_meta", "bronze_manifest")
+        return landing.stream_folder(self.spark, f"{self.root}/landing", **options)
 
     def manifest(self) -> DataFrame:
         """Every logged load of a file; empty before the first."""
-        table = self.manifest_table()
-        logged = table.read() if table.exists() else frames.empty(self.spark, MANIFEST_SCHEMA)
+        table = self.table(tables.MANIFEST)
+        logged = table.read() if table.exists() else frames.empty(self.spark, landing.MANIFEST_SCHEMA)
         return logged.unionByName(self._history.manifest()) if self._history else logged
 
-    def bronze_folder(self, entity: Entity) -> str:
-        return f"{self.root}/bronze/{entity.name}"
+    def ingested(self, runs: Collection[str] | None = None) -> DataFrame:
+        """The records of all entities that this lakehouse loaded itself, with file versions and extra fields."""
+        folders = [
+            f"{self.bronze_path}/{entity}/{run}"
+            for entity in self._folder.list("bronze")
+            for run in self._folder.list(f"bronze/{entity}")
+            if runs is None or partition_value(run) in runs
+        ]
+        if not folders:
+            return frames.empty(self.spark, _INGESTED_SCHEMA)
+        return self.spark.read.schema(_INGESTED_SCHEMA).option("basePath", self.bronze_path).parquet(*folders)
 
     def has_bronze(self, entity: Entity) -> bool:
-        return self.has_ingested(entity) or self._has_history(entity)
-
-    def has_ingested(self, entity: Entity) -> bool:
-        return bool(self._folder.list(f"bronze/{entity.name}"))
-
-    def ingested(self, entity: Entity) -> DataFrame:
-        """The records that this lakehouse loaded itself, with their file versions and extra fields."""
-        schema = f"{entity.bronze_schema}, {_BRONZE_EXTRAS}"
-        if not self.has_ingested(entity):
-            return frames.empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.bronze_folder(entity))
+        return self._has_ingested(entity) or self._has_history(entity)
 
     def bronze(self, entity: Entity) -> DataFrame:
         """The raw rows of all runs. A filter on `run_date` prunes the folders that are read."""
-        rows = self.ingested(entity).select(*entity.columns, *AUDIT_COLUMNS)
-        return rows.unionByName(self._history.bronze(entity)) if self._has_history(entity) else rows
+        if not self.has_bronze(entity):
+            return frames.empty(self.spark, entity.bronze_schema)
+        if not self._has_ingested(entity):
+            return self._history.bronze(entity)
+        rows = self.spark.read.schema(entity.bronze_schema).parquet(f"{self.root}/{_folder_of(entity)}")
+        if self._has_history(entity):
+            rows = rows.unionByName(self._history.bronze(entity))
+        return rows.select(*entity.columns, *AUDIT_COLUMNS)
 
     def bronze_stream(self, entity: Entity, **options: str) -> DataFrame:
-        self._folder.create(f"bronze/{entity.name}")
+        self._folder.create(_folder_of(entity))
         # A file stream delivers the partition column last, whatever the schema says.
         schema = f"{entity.bronze_schema.replace('run_date string, ', '')}, run_date string"
-        rows = self.spark.readStream.schema(schema).options(**options).parquet(self.bronze_folder(entity))
+        rows = self.spark.readStream.schema(schema).options(**options).parquet(f"{self.root}/{_folder_of(entity)}")
         if self._has_history(entity):
             rows = rows.unionByName(self._history.bronze_stream(entity, **options))
         return rows.select(*entity.columns, *AUDIT_COLUMNS)
 
-    def silver(self, entity: Entity) -> Table:
-        return self.table("silver", entity.name, entity.keys)
-
-    def quarantine(self, entity: Entity) -> Table:
-        return self.table("_meta", f"quarantine_{entity.name}")
-
-    def table(self, layer: str, name: str, keys: Sequence[str] = (), partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", keys, partition_by)
-
-    def stream_checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
+    def _has_ingested(self, entity: Entity) -> bool:
+        return self._folder.exists(_folder_of(entity))
 
     def _has_history(self, entity: Entity) -> bool:
         return self._history is not None and self._history.has_bronze(entity)
+
+
+def _folder_of(entity: Entity) -> str:
+    return f"bronze/entity={entity.name}"

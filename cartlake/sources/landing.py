@@ -1,56 +1,142 @@
-"""The landing zone as a DataFrame with one row per CSV file."""
+"""The landing zone: a DataFrame with one row per CSV file, and the records in those files.
+
+A file's row has the `FILE_COLUMNS`, its text as `content`, and `is_large`. A large file has no
+`content`: its records are streamed from `source_file`, so that no task has to hold it whole.
+"""
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections import defaultdict
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITY_NAMES
+from cartlake.entities import ENTITY_NAMES, SOURCE_COLUMNS
+from cartlake.functions import csv_text
+from cartlake.operators.joins import union_all
+from cartlake.session import run_concurrently
 from cartlake.sources import frames
 from cartlake.sources.files import Folder
 
-LANDING_SCHEMA = (
-    "source_file string, entity string, run_date string, "
-    "file_size bigint, file_mod_time_ms bigint, content string"
+FILE_COLUMNS = ["source_file", "entity", "run_date", "file_size", "file_mod_time"]
+TABLE_SCHEMA = (
+    "source_file string, entity string, run_date string, file_size bigint, file_mod_time_ms bigint, content string"
 )
 MANIFEST_SCHEMA = (
-    "entity string, source_file string, file_size bigint, "
-    "file_mod_time timestamp, run_date string, ingested_at timestamp"
+    "entity string, source_file string, file_size bigint, file_mod_time timestamp, "
+    "run_date string, ingested_at timestamp"
 )
 
+LARGE_ABOVE_BYTES = 16 << 20
+_HEADER_BYTES = 64 << 10
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
 
 # An entity's name stands alone or between underscores: orders.csv, shop_orders_0001.csv.
-_ENTITY_IN_PATH = rf"/(?:[^/]*?_)??({'|'.join(ENTITY_NAMES)})(?:_[^/]*)?\.csv$"
+_ENTITY_IN_NAME = rf"(?:^|_)({'|'.join(ENTITY_NAMES)})[_.]"
 _RUN_DATE_IN_PATH = r".*/(\d{4}-\d\d-\d\d)/"
 
 
-def read_landing(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
-    """The CSV files under `<folder>/<run date>/`, of one run or of all.
+def from_table(rows: DataFrame) -> DataFrame:
+    """The files that a table or stream of `TABLE_SCHEMA` holds."""
+    dated = rows.withColumn("file_mod_time", F.timestamp_millis("file_mod_time_ms"))
+    return dated.select(*FILE_COLUMNS, "content", F.lit(False).alias("is_large"))
 
-    A file is opened only by a query that uses its `content`.
-    """
+
+def read_folder(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
+    """The files under `<folder>/<run date>/`, of one run or of all. Only a use of `content` opens them."""
     path = f"{folder}/{run_date}" if run_date else folder
     if not Folder(spark, path).exists():
-        return frames.empty(spark, LANDING_SCHEMA)
-    return _described(spark.read.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTING_OPTIONS))
+        return from_table(frames.empty(spark, TABLE_SCHEMA))
+    return _listed(spark.read.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTING_OPTIONS))
+
+
+def stream_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The same files as a stream, in which each path occurs once."""
+    return _listed(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTING_OPTIONS, **options))
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """One row per record, with its `fields` and with its file's columns and cleaned `header`.
+
+    `positions` tells where each of the `SOURCE_COLUMNS` stands in that header, counting from 0, or
+    -1. A file without records has a single row, in which `is_record` is false.
+    """
+    texts = (
+        files.where(~F.col("is_large"))
+        .select(*FILE_COLUMNS, csv_text.records(F.col("content")).alias("records"))
+        .withColumn("header", csv_text.header_names(F.col("records")))
+        .withColumn("positions", _positions())
+        .withColumn("record", F.explode_outer(csv_text.body(F.col("records"))))
+        .withColumns({"fields": csv_text.fields(F.col("record")), "is_record": F.col("record").isNotNull()})
+    )
+    columns = [*FILE_COLUMNS, "header", "positions", "fields", "is_record"]
+    return union_all(records.select(*columns) for records in [texts, *_scan_large_files(files)])
+
+
+def _listed(listing: DataFrame) -> DataFrame:
+    # Two scans, because the source applies a filter on the length before it opens a file.
+    is_large = F.col("length") > LARGE_ABOVE_BYTES
+    small = listing.where(~is_large).select(*_file_columns(), F.col("content").cast("string"), F.lit(False))
+    large = listing.where(is_large).select(*_file_columns(), F.lit(None), F.lit(True))
+    return small.union(large).toDF(*FILE_COLUMNS, "content", "is_large").where(F.col("run_date") != "")
+
+
+def _file_columns() -> list[Column]:
+    """The `FILE_COLUMNS` of a file scan. A file of no known entity counts as one of its own name."""
+    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    known = F.nullif(F.regexp_extract(name, _ENTITY_IN_NAME, 1), F.lit(""))
+    return [
+        path.alias("source_file"),
+        F.coalesce(known, F.substring_index(name, ".", 1)).alias("entity"),
+        F.regexp_extract(path, _RUN_DATE_IN_PATH, 1).alias("run_date"),
+        F.col("_metadata.file_size"),
+        F.col("_metadata.file_modification_time").alias("file_mod_time"),
+    ]
+
+
+def _positions() -> Column:
+    lookups = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in SOURCE_COLUMNS)
+    return F.expr(f"array({lookups})")
+
+
+def _scan_large_files(files: DataFrame) -> list[DataFrame]:
+    """One CSV scan for each distinct header among the large files, since a scan has but one schema."""
+    spark = files.sparkSession
+    paths = [unquote(path) for (path,) in files.where("is_large").select("source_file").collect()]
+    headers = run_concurrently(spark, lambda path: _read_header(spark, path), paths)
+    by_header = defaultdict(list)
+    for path, header in zip(paths, headers, strict=True):
+        by_header[header].append(path)
+    return [_scan(spark, header, group) for header, group in by_header.items()]
 
 
-def stream_landing(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The same rows as a stream, in which each path occurs once."""
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTING_OPTIONS, **options)
-    return _described(files)
+def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    folder, _, name = path.rpartition("/")
+    beginning = io.StringIO(Folder(spark, folder).read_text(name, _HEADER_BYTES), newline="")
+    return tuple(next(filter(None, csv.reader(beginning)), [""]))
 
 
-def _described(files: DataFrame) -> DataFrame:
-    return files.where(F.col("path").rlike(_RUN_DATE_IN_PATH)).select(
-        F.col("path").alias("source_file"),
-        F.regexp_extract("path", _ENTITY_IN_PATH, 1).alias("entity"),
-        F.regexp_extract("path", _RUN_DATE_IN_PATH, 1).alias("run_date"),
-        F.col("length").alias("file_size"),
-        F.unix_millis("modificationTime").alias("file_mod_time_ms"),
-        F.col("content").cast("string").alias("content"),
+def _scan(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
+    slots = [f"field_{position}" for position in range(len(header))]
+    records = spark.read.csv(
+        [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths],
+        ", ".join(f"{name} string" for name in (*slots, "misfit")),
+        header=True,
+        multiLine=True,
+        escape='"',
+        # Receives the text of a record with too few or too many fields.
+        columnNameOfCorruptRecord="misfit",
     )
+    return records.select(
+        *_file_columns(),
+        F.array(*(csv_text.column_name(F.lit(name)) for name in header)).alias("header"),
+        F.coalesce(csv_text.fields(F.col("misfit")), F.array(*slots)).alias("fields"),
+        F.lit(True).alias("is_record"),
+    ).withColumn("positions", _positions())

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.entities import Entity
 from cartlake.session import configure
-from cartlake.sources import frames
+from cartlake.sources import frames, landing
 from cartlake.sources.files import Folder
-from cartlake.sources.landing import LANDING_SCHEMA, MANIFEST_SCHEMA
 
 
 class RawSource(Protocol):
@@ -43,15 +42,15 @@ class Extract:
         self._folder = Folder(spark, path)
 
     def landing(self) -> DataFrame:
-        return self._read("landing_files", LANDING_SCHEMA)
+        return landing.from_table(self._read("landing_files", landing.TABLE_SCHEMA))
 
     def landing_stream(self, **options: str) -> DataFrame:
-        return self._stream("landing_files", LANDING_SCHEMA, options)
+        return landing.from_table(self._stream("landing_files", landing.TABLE_SCHEMA, options))
 
     def manifest(self) -> DataFrame:
         if not self._folder.exists("bronze_manifest.parquet"):
-            return frames.empty(self.spark, MANIFEST_SCHEMA)
-        return self._read("bronze_manifest", MANIFEST_SCHEMA)
+            return frames.empty(self.spark, landing.MANIFEST_SCHEMA)
+        return self._read("bronze_manifest", landing.MANIFEST_SCHEMA)
 
     def has_bronze(self, entity: Entity) -> bool:
         return self._folder.exists(f"{entity.bronze_table}.parquet")

@@ -12,51 +12,43 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.sources.files import Folder
+from cartlake.sources.files import Folder, partition_value
 
 # Keeps a file of fact rows near 256 MB.
 ROWS_PER_FILE = 2_000_000
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 Partitions = Collection[str | None]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Its folders are whole writes, or single partitions of a write."""
+    """One state of a table."""
 
     number: int
     published_at: datetime
     schema: StructType
+    # Whole writes, or single partitions of a write.
     folders: tuple[str, ...]
+    # How far the writer had got in its input. It is published with the rows, so the two always agree.
+    progress: Mapping[str, str]
 
 
 class Table:
     """A keyed, optionally partitioned table with any number of readers and one writer at a time."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str] = (),
-        partition_by: str | None = None,
-        now: Callable[[], datetime] = lambda: datetime.now(UTC),
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: str | None = None):
         self.spark = spark
         self.keys = list(keys)
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
-        self._now = now
         self._own_writes: set[str] = set()
         self.path = self._folder.path
         self.data_path = f"{self.path}/data"
@@ -64,7 +56,7 @@ class Table:
     def exists(self) -> bool:
         return bool(self._folder.list("_versions"))
 
-    def history(self) -> Iterable[Version]:
+    def history(self) -> Iterator[Version]:
         """The versions from the newest back, each read only when it is asked for."""
         for name in reversed(self._folder.list("_versions")):
             record = json.loads(self._folder.read_text(f"_versions/{name}"))
@@ -73,10 +65,15 @@ class Table:
                 published_at=datetime.fromisoformat(record["published_at"]),
                 schema=StructType.fromJson(record["schema"]),
                 folders=tuple(record["folders"]),
+                progress=record["progress"],
             )
 
     def current(self) -> Version | None:
-        return next(iter(self.history()), None)
+        return next(self.history(), None)
+
+    def progress(self) -> Mapping[str, str]:
+        version = self.current()
+        return version.progress if version else {}
 
     def read(self, version: Version | None = None, partitions: Partitions | None = None) -> DataFrame:
         """The rows of the current or a given version; later writes never change the result."""
@@ -85,18 +82,19 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         folders = version.folders
         if partitions is not None:
-            folders = [folder for folder in self.leaf_folders(folders) if _value(folder) in partitions]
+            folders = [folder for folder in self.leaf_folders(folders) if partition_value(folder) in partitions]
         reader = self.spark.read.schema(StructType(list(version.schema)).add("write", "string"))
         paths = [f"{self.data_path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.data_path).parquet(*paths).select(*version.schema.names)
+        rows = reader.option("basePath", self.data_path).parquet(*paths).select(*version.schema.names)
+        return rows if paths else rows.limit(0)
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partition values among `rows`, as text. Partitions are dates, so they are few."""
         return {row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, progress: Mapping[str, str] | None = None) -> None:
         """Make `rows` the whole table."""
-        self.publish(self.balanced(rows), self.current())
+        self.publish(self.balanced(rows), self.current(), progress=progress)
 
     def append(self, rows: DataFrame) -> None:
         self.publish(self.balanced(rows), self.current(), replacing=())
@@ -110,34 +108,37 @@ class Table:
         rows: DataFrame,
         base: Version | None,
         replacing: Partitions | None = None,
+        progress: Mapping[str, str] | None = None,
         rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
         """Write `rows` as they are arranged, and publish the version that follows `base`.
 
-        The rows take the place of the partitions in `replacing`, by default of everything. If
-        another writer has published since `base`, this raises FileExistsError and changes nothing.
+        The rows take the place of the partitions in `replacing`, by default of everything. The
+        `progress` is by default that of `base`. If another writer has published since `base`, this
+        raises FileExistsError and changes nothing.
         """
         kept = list(base.folders) if base and replacing is not None else []
         if replacing:
-            kept = [folder for folder in self.leaf_folders(kept) if _value(folder) not in replacing]
+            kept = [folder for folder in self.leaf_folders(kept) if partition_value(folder) not in replacing]
 
         write = f"write={uuid.uuid4().hex}"
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(f"{self.data_path}/{write}", partitionBy=self.partition_by)
-        self._own_writes.add(write)
 
         record = {
-            "published_at": self._now().isoformat(),
+            "published_at": datetime.now(UTC).isoformat(),
             "schema": rows.schema.jsonValue(),
             "folders": [*kept, write],
+            "progress": progress or (base.progress if base else {}),
         }
         number = base.number + 1 if base else 1
         self._folder.publish_text(f"_versions/{number:08d}.json", json.dumps(record))
+        self._own_writes.add(write)
 
-    def leaf_folders(self, folders: Iterable[str] | None = None) -> list[str]:
-        """The folders that directly hold the files of `folders`, by default of all that is stored."""
+    def leaf_folders(self, folders: Iterable[str]) -> list[str]:
+        """The folders that directly hold the files of a version's `folders`."""
         leaves = []
-        for folder in self._folder.list("data") if folders is None else folders:
+        for folder in folders:
             if self.partition_by and "/" not in folder:
                 leaves += [f"{folder}/{name}" for name in self._folder.list(f"data/{folder}")]
             else:
@@ -151,8 +152,3 @@ class Table:
             self._folder.remove(f"data/{leaf}")
         self._own_writes -= set(unneeded)
         return unneeded
-
-
-def _value(partition_folder: str) -> str | None:
-    text = unquote(partition_folder.rpartition("=")[2])
-    return None if text == _NULL_PARTITION else text

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.jobs.bronze import BronzeLoad
-from cartlake.plans.landing import with_mod_time
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.streaming import runner
 
@@ -16,13 +15,13 @@ from cartlake.streaming import runner
 def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the records of a stream of landing files to bronze, each path once.
 
-    Unlike the batch ingest, this waits for no complete run, keeps no manifest, and does not notice
-    when a file changes under a path that it has seen.
+    Unlike the batch ingest, this takes files of any entity, waits for no complete run, keeps no
+    manifest, and does not notice when a file changes under a path that it has seen.
     """
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        # Each entity's write scans the batch, and a batch cannot be pruned at its source.
-        files = with_mod_time(batch).persist()
+        # Unlike a table, a batch reads all its columns on every use, the texts included.
+        files = batch.persist()
         try:
             BronzeLoad(lake, files).write(files, datetime.now(UTC))
         finally:

@@ -1,4 +1,8 @@
-"""Live figures from the stream of bronze orders."""
+"""Live figures from the stream of bronze orders.
+
+Both streams keep their state in aggregations, which combine a batch's copies of an order before
+the shuffle. Neither has a watermark, because a row counts however late it comes.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake import tables
 from cartlake.entities import ORDERS, VERSION_COLUMNS
 from cartlake.functions import rules
 from cartlake.functions.parsing import read_time
@@ -13,53 +18,45 @@ from cartlake.operators.lineage import checkpoint
 from cartlake.operators.merge import upsert
 from cartlake.plans import silver
 from cartlake.sources.lakehouse import Lakehouse
-from cartlake.sources.table import Table
 from cartlake.streaming import runner
 
 
-def hourly_orders(lake: Lakehouse) -> Table:
-    """Distinct orders per purchase hour."""
-    return lake.table("gold", "hourly_orders", ["window_start"], "purchase_month")
-
-
-def overdue_alerts(lake: Lakehouse) -> Table:
-    """One alert per order that was ever seen open after its promised time."""
-    return lake.table("gold", "overdue_alerts", ORDERS.keys)
-
-
 def start_hourly_orders(lake: Lakehouse, bronze_orders: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Maintain `hourly_orders`. A resent row counts once, however late it comes.
+    """Maintain the number of distinct orders per purchase hour, in which a resent row counts once.
 
-    The orders seen in each hour are kept in a table, not in a state store that could never drop
-    them. A batch reads and recounts only the months that it has purchases in.
+    The state remembers which orders each hour has seen. Only the new ones are added to the stored
+    counts, together with the number of their batch, so that a replayed batch is not added again.
     """
-    hour_columns = ["purchase_month", "window_start"]
-    seen = lake.table("_meta", "hourly_orders_seen", [*hour_columns, "order_id"], "purchase_month")
-    counts = hourly_orders(lake)
-
-    def recount(batch: DataFrame, _batch_id: int) -> None:
-        placed = checkpoint(batch.distinct())
-        upsert(seen, placed)
-        months = seen.partitions_of(placed)
-        window_end = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end")
-        hours = seen.read(partitions=months).groupBy(*hour_columns, window_end).agg(F.count("*").alias("order_count"))
-        counts.publish(counts.balanced(hours), counts.current(), replacing=months)
-
-    purchases = silver.versions(ORDERS, bronze_orders).select(
-        F.trunc("order_purchase_date", "month").alias("purchase_month"),
-        F.date_trunc("hour", "purchase_ts").alias("window_start"),
-        "order_id",
+    counts = lake.table(tables.HOURLY_ORDERS)
+    new_orders = (
+        silver.versions(ORDERS, bronze_orders)
+        # In a stream this is the time at which the batch was first planned, also on a replay.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(F.date_trunc("hour", "purchase_ts").alias("window_start"), "order_id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where(F.col("is_new") & F.col("window_start").isNotNull())
+        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
     )
-    return runner.start(lake, "hourly_orders", purchases.dropna(subset="window_start"), recount, every)
+    hour = ["window_start", "window_end"]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        # Evaluating a stateful batch is what updates the state, so it is evaluated exactly once.
+        hours = checkpoint(batch.groupBy(*hour).agg(F.count("*").alias("order_count")))
+        progress = {"batch": str(batch_id)}
+        if batch_id == 0:
+            counts.replace(hours, progress)
+        elif counts.progress() != progress:
+            summed = hours.unionByName(counts.read()).groupBy(*hour).agg(F.sum("order_count").alias("order_count"))
+            counts.replace(summed, progress)
+
+    return runner.start(lake, tables.HOURLY_ORDERS.name, new_orders, add, every, output_mode="update")
 
 
 def start_overdue_alerts(lake: Lakehouse, bronze_orders: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Maintain `overdue_alerts`, resolving an alert when its order is delivered or canceled.
+    """Maintain one alert per order that was ever open past its promise, resolved once the order closes.
 
-    The state of an order is its newest status and the runs that found it overdue. Both merge in any
-    order, and are combined on the map side before they reach the state store.
+    The state of an order is its newest status and the runs that found it overdue. Both merge in any order.
     """
-    alerts = overdue_alerts(lake)
     overdue = ~_is_closed("order_status") & (F.col("estimated_ts") < read_time(F.col("run_date")))
     changed = (
         silver.versions(ORDERS, bronze_orders)
@@ -79,10 +76,9 @@ def start_overdue_alerts(lake: Lakehouse, bronze_orders: DataFrame, every: str |
     )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        # Every evaluation of a stateful batch updates the state store, so it is evaluated only once.
-        upsert(alerts, checkpoint(batch))
+        upsert(lake.table(tables.OVERDUE_ALERTS), checkpoint(batch), sparse=True)
 
-    return runner.start(lake, "overdue_alerts", changed, merge, every, output_mode="update")
+    return runner.start(lake, tables.OVERDUE_ALERTS.name, changed, merge, every, output_mode="update")
 
 
 def _is_closed(status: str) -> Column:

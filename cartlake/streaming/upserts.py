@@ -1,8 +1,7 @@
-"""Keeping orders and sales current from streams of bronze rows that arrive in any order.
+"""Keeping silver tables and the sales fact current from streams of bronze rows that arrive in any order.
 
-No row is ever too late here, so a watermark could not bound a state store. The newest version of
-each key is kept in a table instead, partitioned by run so that a batch rewrites only the runs whose
-rows it adds or supersedes.
+No row is ever too late here, so a watermark could not bound a state store. The silver tables are the
+state instead: they hold the newest version of each key, and items stay there until their order comes.
 """
 
 from __future__ import annotations
@@ -11,70 +10,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.entities import ORDER_ITEMS, ORDERS, VERSION_COLUMNS, Entity
-from cartlake.operators.joins import lookup
+from cartlake import tables
+from cartlake.entities import ORDER_ITEMS, ORDERS, Entity
+from cartlake.jobs.silver import merge_entity
+from cartlake.operators.joins import broadcast_if_small
 from cartlake.operators.lineage import checkpoint
 from cartlake.operators.merge import append_new, upsert
 from cartlake.plans import gold, silver
 from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
-from cartlake.sources.table import Table
 from cartlake.streaming import runner
 
 
-def live_orders(lake: Lakehouse) -> Table:
-    """The streamed orders: the silver columns, and the audit columns that order the versions."""
-    return lake.table("silver", "orders_live", ORDERS.keys, "run_date")
-
-
-def rejected_orders(lake: Lakehouse) -> Table:
-    """The streamed order rows without a key, each with the `batch_id` that it came in."""
-    return lake.table("_meta", "quarantine_orders_live")
-
-
-def live_sales(lake: Lakehouse) -> Table:
-    """The streamed sales fact."""
-    return lake.table("gold", "fact_sales_live", gold.FACT_SALES.keys, gold.FACT_SALES.partition_by)
-
-
-def start_orders(lake: Lakehouse, bronze_orders: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Upsert order versions into `live_orders`. An older version never overwrites a newer one."""
-    orders, rejected = live_orders(lake), rejected_orders(lake)
+def start_silver(lake: Lakehouse, entity: Entity, bronze: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Upsert a stream of the entity's versions into its silver table, and set rows without a key aside."""
+    name = f"silver_{entity.name}"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_new(rejected, silver.rejects(ORDERS, batch).withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-        _keep_newest(orders, ORDERS, batch)
+        _merge_into_silver(lake, entity, batch, f"{name}/{batch_id}")
 
-    return runner.start(lake, "orders_live", bronze_orders, merge, every)
+    return runner.start(lake, name, bronze, merge, every)
 
 
 def start_sales(
     lake: Lakehouse, bronze_orders: DataFrame, bronze_items: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain `live_sales`. Items wait for their order, and a new order version updates all its items."""
-    sides = {
-        entity: lake.table("_meta", f"fact_sales_live_{entity.name}", entity.keys, "run_date")
-        for entity in (ORDERS, ORDER_ITEMS)
-    }
-    sales = live_sales(lake)
+    """Maintain silver orders, silver items and the sales fact. A new order version updates all its items."""
+    name, sales = tables.FACT_SALES.name, lake.table(tables.FACT_SALES)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        def merged(entity: Entity) -> DataFrame:
+            _merge_into_silver(lake, entity, batch.where(F.col("entity") == entity.name), f"{name}/{batch_id}")
+            return lake.silver(entity).read()
+
+        items, orders = run_concurrently(lake.spark, merged, [ORDER_ITEMS, ORDERS])
+        if not sales.exists():
+            upsert(sales, gold.fact_sales(items, orders))
+            return
         # Taken from the batch and not from what the merges change, which is nothing on a replay.
         affected = checkpoint(batch.select("order_id").distinct())
-
-        def current(entity: Entity) -> DataFrame:
-            _keep_newest(sides[entity], entity, batch.where(F.col("entity") == entity.name))
-            return lookup(sides[entity].read(), affected, "order_id", "left_semi")
-
-        items, orders = run_concurrently(lake.spark, current, [ORDER_ITEMS, ORDERS])
-        upsert(sales, gold.fact_sales(items, orders))
+        affected = broadcast_if_small(affected, affected.count())
+        items, orders = (rows.join(affected, "order_id", "left_semi") for rows in (items, orders))
+        upsert(sales, checkpoint(gold.fact_sales(items, orders)), sparse=True)
 
     both = bronze_orders.withColumn("entity", F.lit(ORDERS.name)).unionByName(
         bronze_items.withColumn("entity", F.lit(ORDER_ITEMS.name)), allowMissingColumns=True
     )
-    return runner.start(lake, "fact_sales_live", both, merge, every)
+    return runner.start(lake, name, both, merge, every)
 
 
-def _keep_newest(table: Table, entity: Entity, bronze: DataFrame) -> None:
-    newest = silver.survivors(entity, silver.versions(entity, bronze), settle_ties=True)
-    upsert(table, newest, newer_by=VERSION_COLUMNS)
+def _merge_into_silver(lake: Lakehouse, entity: Entity, bronze: DataFrame, batch_name: str) -> None:
+    # A file's rows may be spread over several batches, so only the batch tells a replay from a repeat.
+    rejects = silver.rejects(entity, bronze).withColumn("batch", F.lit(batch_name))
+    append_new(lake.table(tables.STREAM_QUARANTINE[entity]), rejects, identity=["batch"])
+    merge_entity(lake, entity, bronze)

@@ -70,7 +70,10 @@ def _makers(rng: random.Random) -> dict[Entity, tuple[int, Callable[[], list]]]:
             lambda: [pick(_ids("r", 110)), pick(orders), pick([*"0123451234512345", "10", *BAD_WHOLES])]
             + [pick(MESSAGES), pick(MESSAGES), _time(rng), _time(rng)],
         ),
-        entities.CUSTOMERS: (150, lambda: [pick(customers), pick(_ids("b", 30)), pick(zips), pick(CITIES), pick(STATES)]),
+        entities.CUSTOMERS: (
+            150,
+            lambda: [pick(customers), pick(_ids("b", 30)), pick(zips), pick(CITIES), pick(STATES)],
+        ),
         entities.SELLERS: (25, lambda: [pick([*sellers, "idle"]), pick(zips), pick(CITIES), pick(STATES)]),
         entities.PRODUCTS: (
             110,
@@ -107,8 +110,9 @@ def _csv(rng: random.Random, entity: Entity, make: Callable[[], list], count: in
     writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=quoting)
     writer.writerow([rng.choice([name, f" {name.upper()} "]) for name in header])
     for record in records.values():
-        writer.writerows([rng.choice([record] * 5 + [record[:-1], [*record, "surplus"]])] + [[]] * rng.choice([0, 0, 1]))
-    return rng.choice(["", "﻿"]) + rng.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])
+        writer.writerow(rng.choice([record] * 5 + [record[:-1], [*record, "surplus"]]))
+        writer.writerows([[]] * rng.choice([0, 0, 1]))
+    return rng.choice(["", "\ufeff"]) + rng.choice([text.getvalue(), text.getvalue().rstrip("\r\n")])
 
 
 def write(folder: Path, seed: int = 1) -> str:

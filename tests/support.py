@@ -21,7 +21,14 @@ from cartlake.queries.expected import with_shared
 
 TEXT, TIME, LONG = pa.string(), pa.timestamp("us"), pa.int64()
 LANDING = pa.schema(
-    {"source_file": TEXT, "entity": TEXT, "run_date": TEXT, "file_size": LONG, "file_mod_time_ms": LONG, "content": TEXT}
+    {
+        "source_file": TEXT,
+        "entity": TEXT,
+        "run_date": TEXT,
+        "file_size": LONG,
+        "file_mod_time_ms": LONG,
+        "content": TEXT,
+    }
 )
 MANIFEST = pa.schema(
     {
@@ -76,7 +83,7 @@ def read_table(data_dir: str, table: str) -> list[dict]:
 def parse_csv(content: str) -> tuple[list[str], list[list[str]]]:
     """The cleaned header and the records of a file, as Python's own CSV reader sees them."""
     csv.field_size_limit(1 << 30)
-    rows = [row for row in csv.reader(io.StringIO(content.removeprefix("﻿"), newline="")) if row]
+    rows = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
     return [name.strip().lower() for name in rows[0]] if rows else [], rows[1:]
 
 
