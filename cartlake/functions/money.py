@@ -30,12 +30,12 @@ def share(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
-def rounded_mean(amount: Column | str, places: int) -> Column:
-    """Aggregate: the mean of the non-null amounts, rounded half up to `places` decimals.
+def rounded_mean(summed: Column, count: Column, places: int) -> Column:
+    """An exact sum divided by a count and rounded half up to `places` decimals; null for a count of 0.
 
-    `round(avg(x))` rounds twice, because a decimal average has a fixed scale of its own.
+    `round(summed / count)` rounds twice, because a decimal quotient has a fixed scale of its own.
     """
-    summed, count, scale = total(amount), F.count(exact(amount)), 10**places
+    scale = 10**places
     shifted = F.abs(summed) * (2 * scale) + count
     steps = F.try_divide(shifted - F.try_mod(shifted, 2 * count), 2 * count)
     return F.when(summed < 0, -steps).otherwise(steps).cast("double") / scale

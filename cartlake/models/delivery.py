@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +36,7 @@ def estimate_lead_times(orders: DataFrame, shipments: DataFrame, cutoff: date) -
     if training.isEmpty():
         days = F.zeroifnull("promised_days")
     else:
-        scored = LinearRegression(regParam=_REGULARISATION, solver="normal").fit(training).transform(scored)
+        scored = GeneralizedLinearRegression(regParam=_REGULARISATION).fit(training).transform(scored)
         days = F.expm1("prediction")
     bounded = F.least(F.greatest(days, F.lit(0.0)), F.lit(float(MAX_LEAD_DAYS)))
     return scored.select("order_id", "lead_time_days", bounded.alias("predicted_days"))
@@ -51,8 +49,9 @@ def late_risk(orders: DataFrame, shipments: DataFrame, cutoff: date) -> DataFram
     if training.isEmpty():
         probability = F.lit(0.5)
     else:
-        model = LogisticRegression(family="binomial", regParam=_REGULARISATION, tol=1e-4).fit(training)
-        scored, probability = model.transform(scored), vector_to_array(F.col("probability"))[1]
+        # With so few features, Newton's method needs a handful of passes where gradient steps need a hundred.
+        learner = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, maxIter=10, tol=1e-2)
+        scored, probability = learner.fit(training).transform(scored), F.col("prediction")
     return scored.select("order_id", is_late.alias("is_late"), probability.alias("late_probability"))
 
 
@@ -85,7 +84,8 @@ def _examples(orders: DataFrame, shipments: DataFrame, cutoff: date, label: Colu
             dates.is_holiday_month(F.month("order_purchase_date")).cast("double").alias("holiday"),
         )
     )
-    featured = _with_features(_with_seller_pace(rows))
+    kept = ["order_id", "lead_time_days", "delay_days", "promised_days", "is_training", "label", "features"]
+    featured = checkpoint(_with_features(_with_seller_pace(rows)).select(*kept))
     return featured.where("is_training"), featured.where(~F.col("is_training"))
 
 

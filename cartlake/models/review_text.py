@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,7 @@ from cartlake.functions import rules, text
 from cartlake.operators.lineage import checkpoint
 from cartlake.sources import frames
 
-_SEED = 7
+_TOPIC_SMOOTHING = 0.3
 _TERMS_PER_TOPIC = 8
 # A word in more than this share of all comments is filler, whatever the language.
 _FILLER_SHARE = 0.1
@@ -61,9 +61,9 @@ def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
 
 
 def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> DataFrame:
-    """Topics found by latent Dirichlet allocation, with their share of each month's comments and their ratings.
+    """The topics of the comments, with their typical words, their share of each month and their ratings.
 
-    A comment belongs to its strongest topic. Those without a telling word form topic 0.
+    A comment belongs to its likeliest topic. Those without a telling word form topic 0.
     """
     comments = checkpoint(
         reviews.where("has_comment").select(
@@ -81,13 +81,13 @@ def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> D
     counter = counter.fit(comments)
     labels, topic = [""], F.lit(0)
     if vocabulary := counter.vocabulary:
-        counted = counter.transform(comments)
-        model = LDA(k=topics, maxIter=iterations, seed=_SEED, subsamplingRate=0.25, learningOffset=4).fit(counted)
-        described = model.describeTopics(_TERMS_PER_TOPIC).orderBy("topic").collect()
-        labels += [" ".join(vocabulary[index] for index in row.termIndices) for row in described]
-        comments = model.transform(counted).withColumn("weights", vector_to_array(F.col("topicDistribution")))
-        strongest = F.array_max("weights")
-        topic = F.when(strongest > 0, F.array_position("weights", strongest)).otherwise(0).cast("int")
+        counted = checkpoint(counter.transform(comments).drop("words"))
+        is_telling = F.size(_word_numbers()) > 0
+        model = _fit_mixture(counted.where(is_telling), topics, iterations)
+        typical = np.argsort(-model.theta.toArray(), kind="stable")[:, :_TERMS_PER_TOPIC]
+        labels += [" ".join(vocabulary[number] for number in numbers) for numbers in typical]
+        comments = model.transform(counted)
+        topic = F.when(is_telling, F.col("prediction") + 1).otherwise(0).cast("int")
 
     months = comments.groupBy(topic.alias("topic"), "review_month").agg(
         F.count("*").alias("review_count"),
@@ -103,3 +103,23 @@ def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> D
         "mean_review_score",
         "negative_share",
     )
+
+
+def _fit_mixture(comments: DataFrame, topics: int, iterations: int) -> NaiveBayesModel:
+    """A mixture of word distributions, by expectation maximisation (Nigam et al., 2000).
+
+    Comments are too short to mix topics, as latent Dirichlet allocation would assume. Each iteration
+    is one aggregation: it fits naive Bayes to the topic probabilities that the previous fit gives.
+    """
+    learner = NaiveBayes(weightCol="weight", smoothing=_TOPIC_SMOOTHING)
+    # Starting from a word of each comment, and not at random, keeps the topics apart at any data size.
+    first_guess = F.pmod(F.array_min(F.transform(_word_numbers(), lambda number: F.hash(number))), F.lit(topics))
+    model = learner.fit(comments.withColumns({"label": first_guess, "weight": F.lit(1.0)}))
+    shares = F.posexplode(vector_to_array(F.col("probability"))).alias("label", "weight")
+    for _ in range(iterations):
+        model = learner.fit(model.transform(comments).select("features", shares).where(F.col("weight") > 0))
+    return model
+
+
+def _word_numbers() -> Column:
+    return F.unwrap_udt("features")["indices"]

@@ -17,8 +17,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size Spark knows.
 
-    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
-    squared again and again until computing it takes longer than the job.
+    A checkpoint inherits the size estimate of its plan. A small result of large inputs would therefore
+    not be broadcast, and in a loop of self-joins the estimate is squared until it stalls the planner.
     """
     spark = rows.sparkSession
     path = f"{Folder.scratch(spark).path}/rows"

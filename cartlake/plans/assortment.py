@@ -12,16 +12,13 @@ from cartlake.operators.dedup import top_per_group
 from cartlake.operators.joins import join_null_safe, lookup
 from cartlake.operators.lineage import checkpoint
 from cartlake.operators.ranking import running_totals
-
-
-def _product_sales(sales: DataFrame) -> DataFrame:
-    priced = sales.where(F.col("sales_amount").isNotNull() & F.col("product_key").isNotNull())
-    return priced.groupBy("product_key").agg(F.count("*").alias("units"), money.total("sales_amount").alias("gmv"))
+from cartlake.plans.reports import product_sales
 
 
 def top_products(sales: DataFrame, products: DataFrame, per_category: int = 5) -> DataFrame:
     """Each category's best products by merchandise value, with their share of the category's."""
-    sold = checkpoint(_product_sales(sales).join(products.select("product_key", "category"), "product_key"))
+    priced = product_sales(sales).where(F.col("units") > 0)
+    sold = checkpoint(priced.join(products.select("product_key", "category"), "product_key"))
     best = top_per_group(sold, ["category"], [money.to_cents(F.col("gmv")).desc(), F.asc("product_key")], per_category)
     totals = sold.groupBy("category").agg(F.sum("gmv").alias("category_gmv"))
     return join_null_safe(best, totals, ["category"]).select(
@@ -36,7 +33,7 @@ def top_products(sales: DataFrame, products: DataFrame, per_category: int = 5) -
 
 def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Products ranked by merchandise value and classed by the share of those ranked before them."""
-    products = _product_sales(sales).select(
+    products = product_sales(sales).select(
         "product_key", money.to_cents(F.col("gmv")).alias("gmv"), F.lit(1).alias("products")
     )
     by_value = [F.desc("gmv"), F.asc("product_key")]

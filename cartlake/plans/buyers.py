@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions import dates, money, rules, sketches
 from cartlake.operators.joins import lookup
-from cartlake.operators.lineage import checkpoint
+from cartlake.operators.lineage import checkpoint, stage
 from cartlake.operators.ranking import distribution
 
 BUYER = "customer_unique_id"
@@ -51,7 +51,7 @@ def rfm_scores(orders: DataFrame, items: DataFrame, customers: DataFrame, as_of:
     ranks = distribution(measured.unpivot([], list(merits), "measure", "merit"), ["measure"], "merit")
     worse = F.col("running_count") - F.col("count")
     score = F.call_function("div", worse * _SCORE_STEPS, F.col("total_count")).cast("int") + 1
-    scale = checkpoint(ranks.select("measure", "merit", score.alias("score")))
+    scale = stage(ranks.select("measure", "merit", score.alias("score")))
 
     scored = buyers
     for name, merit in merits.items():

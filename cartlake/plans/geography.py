@@ -10,7 +10,7 @@ from cartlake.functions.geo import great_circle_km
 from cartlake.functions.parsing import read_number
 from cartlake.operators import kmeans, ranking
 from cartlake.operators.joins import lookup
-from cartlake.operators.lineage import checkpoint
+from cartlake.operators.lineage import checkpoint, stage
 from cartlake.operators.spatial import within_radius
 from cartlake.sources import frames
 
@@ -52,13 +52,13 @@ def zip_centroids(bronze_geolocation: DataFrame) -> DataFrame:
 
 def zip_positions(bronze_geolocation: DataFrame) -> DataFrame:
     """The centroids that exist, computed once so that a prefix is at distance 0 from itself."""
-    return checkpoint(zip_centroids(bronze_geolocation).where(F.col("point_count") > 0).select(ZIP, *_AXES))
+    return stage(zip_centroids(bronze_geolocation).where(F.col("point_count") > 0).select(ZIP, *_AXES))
 
 
 def robust_positions(bronze_geolocation: DataFrame) -> DataFrame:
     """Like `zip_positions`, but at the approximate median, where a stray point does no harm."""
     medians = (F.percentile_approx(axis, 0.5, accuracy=1000).alias(axis) for axis in _AXES)
-    return checkpoint(_distinct_points(bronze_geolocation).groupBy(ZIP).agg(*medians).dropna())
+    return stage(_distinct_points(bronze_geolocation).groupBy(ZIP).agg(*medians).dropna())
 
 
 def outlier_points(bronze_geolocation: DataFrame, beyond_km: float = 25) -> DataFrame:
@@ -107,7 +107,7 @@ def city_names(bronze_geolocation: DataFrame) -> DataFrame:
 def _sites(parties: DataFrame, role: str, positions: DataFrame) -> DataFrame:
     """The positioned prefixes of customers or sellers, with their number as `weight`."""
     counts = parties.groupBy(F.col(f"{role}_{ZIP}").alias(ZIP)).agg(F.count("*").alias("weight"))
-    return checkpoint(counts.join(positions, ZIP))
+    return stage(counts.join(positions, ZIP))
 
 
 def seller_coverage(customers: DataFrame, sellers: DataFrame, positions: DataFrame, radius_km: float = 50) -> DataFrame:

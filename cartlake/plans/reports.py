@@ -51,14 +51,21 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_sales(sales: DataFrame) -> DataFrame:
+    """For each product that was sold, the `units` that have a price and their exact value as `gmv`."""
+    products = sales.where(F.col("product_key").isNotNull()).groupBy("product_key")
+    return products.agg(F.count("sales_amount").alias("units"), money.total("sales_amount").alias("gmv"))
+
+
 def delivery_sla(logistics: DataFrame, since: date = SLA_SINCE) -> DataFrame:
     """Orders, and the mean delay of the late ones, by delivery status and speed class."""
     days_late = F.when(F.col("delay_days") > 0, F.col("delay_days"))
+    mean_delay = money.rounded_mean(F.sum(days_late), F.count(days_late), 1)
     classes = ["delivery_status_detail", "speed_class"]
     return (
         logistics.where(F.col("date_key") >= since)
         .groupBy(*classes)
-        .agg(F.count("*").alias("order_count"), money.rounded_mean(days_late, 1).alias("avg_delay_days"))
+        .agg(F.count("*").alias("order_count"), mean_delay.alias("avg_delay_days"))
         .orderBy(F.desc("order_count"), *classes)
     )
 
@@ -66,9 +73,10 @@ def delivery_sla(logistics: DataFrame, since: date = SLA_SINCE) -> DataFrame:
 def top_categories(sales: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """The categories with the highest merchandise value, freight aside, and their mean item price."""
     return (
-        lookup(sales, products, "product_key")
+        product_sales(sales)
+        .join(products, "product_key")
         .groupBy("category")
-        .agg(money.total("sales_amount").alias("gmv"), money.rounded_mean("sales_amount", 2).alias("avg_ticket"))
+        .agg(F.sum("gmv").alias("gmv"), money.rounded_mean(F.sum("gmv"), F.sum("units"), 2).alias("avg_ticket"))
         .orderBy(money.to_cents(F.col("gmv")).desc(), F.asc_nulls_last("category"))
         .limit(limit)
         .withColumn("gmv", F.col("gmv").cast("double"))

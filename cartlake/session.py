@@ -29,6 +29,8 @@ STARTUP_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join partition even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing, without sorting both sides, where one side's partitions are measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A small shuffle can feed hundreds of date partitions; keep every core writing them.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the INT96 default, this type has min/max statistics that scans can skip by.
