@@ -27,10 +27,10 @@ BAD_WHOLES = [None, "", "n/a", "3.7", "99999999999"]
 SIDES = ["0", "1", " 30 ", "2000", "2147483647", *BAD_WHOLES]
 STATUSES = ["delivered"] * 6 + ["canceled", "shipped", "created", "Delivered", "delivered ", None]
 STATES = ["XL", "XL", "VK", "xl", "XL ", None]
-CITIES = ["são luz", "são luz", " SÃO  LUZ", "sao luz", "sao-luz", "d'or", "", " ", None]
+CITIES = ["são luz", "sa\u0303o luz", " SÃO  LUZ", "sao luz", "sao-luz", "d'or", "", " ", None]
 CATEGORIES = [f"kind_{letter}" for letter in "abcdefghijk"] + ["kind_a"] * 8 + ["Kind_a", "unknown", None, None]
 ZIPS = ["01037", "1037", "01038", "20000", "20001", "99999"]
-MESSAGES = [None, "", "a", "\U0001f4e6", "  ", "Bom, bom!", 'disse "ruim"\nmesmo', "ótimo 10", "ótimo\r\nBOM"]
+MESSAGES = [None, "", "a", "\U0001f4e6", "  ", "Bom, bom!", 'disse "ruim"\nmesmo', "ótimo 10", "o\u0301timo\r\nBOM"]
 MESSAGES += ["ruim\\", "atraso,ruim"]
 
 

@@ -7,7 +7,8 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.entities import ENTITIES, Entity
 from cartlake.queries.expected import with_shared
+from cartlake.sources import frames
+from cartlake.sources.files import Folder
 
 TEXT, TIME, LONG = pa.string(), pa.timestamp("us"), pa.int64()
 LANDING = pa.schema(
@@ -42,6 +45,16 @@ MANIFEST = pa.schema(
 )
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of tuples, for a schema without nested types."""
+    names = [column.split()[0] for column in schema.split(",")]
+    return frames.constant(spark, (dict(zip(names, row, strict=True)) for row in rows), schema)
+
+
 def loaded(run_date: str = "2017-06-01", ingested_at: str | None = None, **values: str | None) -> dict:
     """A bronze row of the given run; source columns that are not named are null."""
     stamp = datetime.fromisoformat(ingested_at or f"{run_date} 03:00")
@@ -76,6 +89,17 @@ def landing_file(entity: str, content: str, run_date: str = "2018-08-01", name:
     }
 
 
+def land_run(root: str | Path, run_date: str, **contents: str | None) -> Path:
+    """Write a run of CSV files. Entities that are not named get only a header, and None gives no file."""
+    folder = Path(root, "landing", run_date)
+    folder.mkdir(parents=True, exist_ok=True)
+    headers = {entity.name: ",".join(entity.columns) + "\n" for entity in ENTITIES}
+    for name, content in (headers | contents).items():
+        if content is not None:
+            (folder / f"shop_{name}_export.csv").write_bytes(content.encode())
+    return folder
+
+
 def read_table(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
@@ -93,6 +117,19 @@ def csv_records(file: dict, entity: Entity) -> list[dict]:
     return [{column: values.get(column) or None for column in entity.columns} for values in named]
 
 
+def files_to_ingest(data_dir: str) -> list[dict]:
+    """The files of registered entities, in complete runs, that the manifest lacks."""
+    names = {entity.name for entity in ENTITIES}
+    files = [file for file in read_table(data_dir, "landing_files") if file["entity"] in names]
+    runs = {file["run_date"] for file in files}
+    complete = {run for run in runs if {file["entity"] for file in files if file["run_date"] == run} == names}
+    version = itemgetter("entity", "source_file", "file_size", "file_mod_time")
+    logged = set(map(version, read_table(data_dir, "bronze_manifest")))
+    for file in files:
+        file["file_mod_time"] = datetime(1970, 1, 1) + timedelta(milliseconds=file["file_mod_time_ms"])
+    return [file for file in files if file["run_date"] in complete and version(file) not in logged]
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table of an extract."""
     connection = duckdb.connect()
@@ -146,6 +183,23 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_publication(table_name: str, after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to be stopped just before, or just after, it publishes the named table."""
+    publish = Folder.publish_text
+
+    def interrupted(folder: Folder, name: str, text: str) -> None:
+        is_target = folder.path.endswith(f"/{table_name}")
+        if after or not is_target:
+            publish(folder, name, text)
+        if is_target:
+            raise Stopped(f"stopped at {table_name}")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=f"stopped at {table_name}"):
+        patch.setattr(Folder, "publish_text", interrupted)
+        yield
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
