@@ -37,7 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return args.command(build_session(args.master), args) or 0
+    spark = build_session(args.master)
+    status = args.command(spark, args)
+    if args.register:
+        catalog.register_tables(_lake(spark, args), args.register)
+    return status or 0
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -62,10 +66,9 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run ingest, silver and gold, register the tables, and show the standing reports."""
+    """Run ingest, silver and gold, and show the standing reports."""
     lake = _lake(spark, args)
     report = refresh(lake, lake.landing(args.run_date), args.clock, _expected_runs(args))
-    catalog.register_tables(lake, args.prefix)
     for name, rows in report.reports.items():
         print(name)
         rows.show(truncate=False)
@@ -151,12 +154,13 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--history", help="extract or lakehouse whose raw data counts as already loaded")
     run_date = shared("--run-date", type=date.fromisoformat, help="only this landing run (default: all)")
     clock = shared("--clock", type=_utc_time, help="time at which open orders are judged (default: now)")
-    prefix = shared("--prefix", default=catalog.DEFAULT_PREFIX, help="start of the schema names (default: %(default)s)")
+    register = shared("--register", metavar="PREFIX", help="then show the tables in the schemas PREFIX_gold and so on")
     output = shared("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
 
     parser = argparse.ArgumentParser("cartlake", description="Load and query a marketplace lakehouse.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    parser.set_defaults(register=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -165,18 +169,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(_init)
-    add(_ingest, run_date)
-    add(_silver).add_argument("--rebuild", action="store_true", help="derive all rows again, not only the new ones")
-    add(_gold, clock)
-    add(_refresh, run_date, clock, prefix)
+    add(_ingest, run_date, register)
+    add(_silver, register).add_argument("--rebuild", action="store_true", help="derive all rows again")
+    add(_gold, clock, register)
+    add(_refresh, run_date, clock, register)
     stream = add(_stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"')
-    add(_optimize).add_argument("--table", action="append", choices=_TABLES, metavar="NAME", help="default: all")
+    optimize = add(_optimize, register)
+    optimize.add_argument("--table", action="append", choices=_TABLES, metavar="NAME", help="default: all")
     files = add(_files, output)
     files.add_argument("table", choices=_TABLES, metavar="table")
     files.add_argument("--retain-hours", type=float, default=maintenance.RETENTION / timedelta(hours=1))
-    add(_sql, prefix, output).add_argument("statement")
+    sql = add(_sql, output)
+    sql.add_argument("statement")
+    sql.add_argument("--prefix", default=catalog.DEFAULT_PREFIX, help="of the schema names (default: %(default)s)")
 
     queries = commands.add_parser("query", help="Run a named query.").add_subparsers(required=True, metavar="name")
     readers = {date: date.fromisoformat, datetime: _utc_time, type(None): str}

@@ -29,7 +29,7 @@ def fields(record: Column) -> Column:
 
 def header_names(file_records: Column) -> Column:
     """The column names of a file, trimmed and in lower case; none for an empty file."""
-    names = F.transform(fields(F.get(file_records, 0)), lambda name: column_name(name))
+    names = F.transform(fields(F.get(file_records, 0)), column_name)
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
@@ -38,11 +38,6 @@ def column_name(header_field: Column) -> Column:
     return F.lower(F.regexp_replace(header_field, r'^[\s"]+|[\s"]+$', ""))
 
 
-def body(file_records: Column) -> Column:
-    """The records after the header."""
-    return F.slice(file_records, 2, F.size(file_records))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -17,7 +17,7 @@ from cartlake.operators.joins import broadcast_if_small
 from cartlake.operators.lineage import checkpoint
 from cartlake.plans.landing import bronze_rows, pending_files
 from cartlake.sources.lakehouse import Lakehouse
-from cartlake.sources.landing import FILE_COLUMNS, read_records
+from cartlake.sources.landing import FILE_COLUMNS, read_records, split_chunks
 
 log = logging.getLogger(__name__)
 
@@ -70,9 +70,9 @@ def incomplete_runs(landing: DataFrame, expected_runs: Iterable[date] = ()) -> d
 class BronzeLoad:
     """A fixed set of file versions on their way into bronze.
 
-    The records of a landing file stay in one task, so they end up in one Parquet file, which is
+    Each chunk of a landing file is written by one task, so it ends up in one Parquet file, which is
     either in bronze or not. A load that stopped anywhere is therefore repeated safely: it skips the
-    files that bronze already has.
+    chunks that bronze already has.
     """
 
     def __init__(self, lake: Lakehouse, files: DataFrame):
@@ -87,15 +87,12 @@ class BronzeLoad:
         return self._lake.ingested(self._runs).groupBy(*FILE_COLUMNS).agg(F.count("*").alias("record_count"))
 
     def write(self, landing: DataFrame, clock: datetime) -> None:
-        """Append the records of the files that bronze lacks, in one pass over their texts in `landing`."""
-        unwritten = self.files.join(self.stored_counts(), FILE_COLUMNS, "left_anti")
-        files = (
-            landing.where(F.col("run_date").isin(self._runs))
-            .join(broadcast_if_small(unwritten, self.file_count), FILE_COLUMNS, "left_semi")
-            # Many small landing files become few Parquet files, and all cores share the parsing.
-            .hint("rebalance", "entity", "run_date")
-        )
-        records = bronze_rows(read_records(files)).withColumn("ingested_at", F.lit(clock))
+        """Append the records that bronze lacks, in one pass over the files' texts in `landing`."""
+        wanted = broadcast_if_small(self.files, self.file_count)
+        files = landing.where(F.col("run_date").isin(self._runs)).join(wanted, FILE_COLUMNS, "left_semi")
+        written = self._lake.ingested(self._runs).join(wanted, FILE_COLUMNS, "left_semi").select(*FILE_COLUMNS, "chunk")
+        chunks = split_chunks(files).join(written.distinct(), written.columns, "left_anti")
+        records = bronze_rows(read_records(chunks)).withColumn("ingested_at", F.lit(clock))
         options = {
             "maxRecordsPerFile": 0,
             # A staging folder of its own, or the commit would also publish what a killed job left staged.

@@ -6,31 +6,61 @@ import logging
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from cartlake import tables
+from cartlake.entities import ORDER_ITEMS, ORDERS
 from cartlake.functions.dates import midnight
+from cartlake.jobs.silver import REBUILT
 from cartlake.marketplace import Marketplace
+from cartlake.operators.joins import broadcast_if_small, union_all
+from cartlake.operators.lineage import checkpoint
 from cartlake.operators.merge import upsert
+from cartlake.plans import gold
 from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
-from cartlake.sources.table import Table
+from cartlake.sources.table import Progress, Table
 from cartlake.tables import TableSpec
 
 log = logging.getLogger(__name__)
 
 
-def build_gold(lake: Lakehouse, specs: Iterable[TableSpec] = tables.STAR_SCHEMA, clock: datetime | None = None) -> None:
-    """Replace the calendar and upsert the other tables, judging open orders at `clock`, by default now."""
+def build_gold(
+    lake: Lakehouse,
+    specs: Iterable[TableSpec] = tables.STAR_SCHEMA,
+    clock: datetime | None = None,
+    incremental: bool = False,
+) -> None:
+    """Replace the calendar and upsert the other tables, creating the layer and the tables if missing.
+
+    Open orders are judged at `clock`, by default now. An `incremental` build, which is meant to follow
+    a silver load, derives only the sales that the runs merged since its last build have touched.
+    """
     market = Marketplace(lake.create_layers(), clock)
-    derived = {spec: market.derive(spec) for spec in specs}
 
     def build(spec: TableSpec) -> None:
         if spec == tables.DIM_DATE:
-            lake.table(spec).replace(derived[spec])
+            lake.table(spec).replace(market.derive(spec))
+        elif spec == tables.FACT_SALES and incremental:
+            _catch_up_sales(lake)
         else:
-            upsert(lake.table(spec), derived[spec])
+            upsert(lake.table(spec), market.derive(spec))
         log.info("built gold %s", spec.name)
 
-    run_concurrently(lake.spark, build, derived)
+    run_concurrently(lake.spark, build, specs)
+
+
+def update_sales(lake: Lakehouse, touched: Iterable[DataFrame], progress: Progress | None = None) -> DataFrame:
+    """Upsert the sales of every `order_id` in `touched`, or all if there is no fact yet. Returns the changes."""
+    sales, market = lake.table(tables.FACT_SALES), Marketplace(lake)
+    if not sales.exists():
+        return upsert(sales, market.derive(tables.FACT_SALES), progress=progress)
+
+    order_ids = checkpoint(union_all(rows.select("order_id") for rows in touched).distinct())
+    order_ids = broadcast_if_small(order_ids, order_ids.count())
+    items, orders = (rows.join(order_ids, "order_id", "left_semi") for rows in (market.items, market.orders))
+    return upsert(sales, checkpoint(gold.fact_sales(items, orders)), sparse=True, progress=progress)
 
 
 def restate(lake: Lakehouse, spec: TableSpec, run_date: date) -> Table:
@@ -39,3 +69,16 @@ def restate(lake: Lakehouse, spec: TableSpec, run_date: date) -> Table:
     table = lake.table(tables.restated(spec, run_date))
     table.replace(known_then.derive(spec))
     return table
+
+
+def _catch_up_sales(lake: Lakehouse) -> None:
+    """Update the sales of the silver rows in those runs whose state the fact has not recorded yet."""
+    recorded = lake.table(tables.FACT_SALES).progress()
+    progress, touched = {}, []
+    for entity in (ORDERS, ORDER_ITEMS):
+        states = lake.silver(entity).progress()
+        due = [run for run, state in states.items() if recorded.get(f"{entity.name}/{run}") != state]
+        progress |= {f"{entity.name}/{run}": state for run, state in states.items()}
+        rows = Marketplace(lake).silver_with_lineage(entity)
+        touched.append(rows if REBUILT in due else rows.where(F.col("run_date").isin(due)))
+    update_sales(lake, touched, progress)

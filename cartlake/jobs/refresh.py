@@ -34,13 +34,13 @@ def refresh(
 ) -> RefreshReport:
     """Run all layers in order. `clock` is when open orders are judged, by default now.
 
-    Each layer works from all that the one below has stored, not from what this call added to it, so
+    Each layer catches up with what the one below has stored, not with what this call added to it, so
     running again after a stop at any point ends in the same tables.
     """
     lake.create_layers()
     bronze = ingest(lake, landing, _ingest_time(lake), expected_runs)
     silver = load_silver(lake)
-    build_gold(lake, clock=clock)
+    build_gold(lake, clock=clock, incremental=True)
     return RefreshReport(bronze, silver, standing_reports(Marketplace(lake)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,13 @@ from cartlake.operators.merge import append_new, merge_versions
 from cartlake.plans import silver
 from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
+from cartlake.sources.table import Progress
 
 log = logging.getLogger(__name__)
 
+# A silver table's progress has the state of each merged run, and under this key the time of its last rebuild.
+REBUILT = "rebuilt"
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -35,8 +39,9 @@ def load_silver(
 ) -> SilverReport:
     """Bring the silver tables up to date with all bronze runs, or with those before `runs_before`.
 
-    Each table remembers the state in which it merged every run, so only runs that are new or have
-    received more rows since are typed and shuffled, and a load with nothing to do writes nothing.
+    The layer and its tables are created by the first load. Each table remembers the state in which it
+    merged every run, so only runs that are new or have grown since are typed and shuffled, and a load
+    with nothing to do writes nothing.
     """
     market = Marketplace(lake.create_layers(), runs_before=runs_before)
     bronze = {entity: market.bronze(entity) for entity in entities if lake.has_bronze(entity)}
@@ -69,13 +74,14 @@ def rebuild_silver(lake: Lakehouse, entities: Sequence[Entity] = SILVER_ENTITIES
     report = load_silver(lake, entities)
 
     def rebuild(entity: Entity) -> None:
-        lake.silver(entity).replace(silver.survivors(entity, lake.bronze(entity), settle_ties=True))
+        table, rows = lake.silver(entity), silver.survivors(entity, lake.bronze(entity), settle_ties=True)
+        table.replace(rows, {**table.progress(), REBUILT: datetime.now(UTC).isoformat()})
 
     run_concurrently(lake.spark, rebuild, report.merged_runs)
     return report
 
 
-def merge_entity(lake: Lakehouse, entity: Entity, bronze: DataFrame, progress: Mapping[str, str] | None = None) -> None:
+def merge_entity(lake: Lakehouse, entity: Entity, bronze: DataFrame, progress: Progress | None = None) -> None:
     """Merge any bronze rows into the entity's silver table. An older version never overwrites a newer one."""
     versions = silver.versions(entity, bronze)
     merge_versions(lake.silver(entity), versions, silver.precedence(entity, versions.columns), progress)

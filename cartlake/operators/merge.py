@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from cartlake.functions.rules import first_label
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.joins import broadcast_if_small, lookup
 from cartlake.operators.lineage import checkpoint
-from cartlake.sources.table import Partitions, Table, Version
+from cartlake.sources.table import Partitions, Progress, Table, Version
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -26,7 +26,7 @@ def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFr
     return source.join(stored, list(keys), "left").withColumn("change_type", first_label(cases, UNCHANGED))
 
 
-def upsert(table: Table, source: DataFrame, sparse: bool = False) -> DataFrame:
+def upsert(table: Table, source: DataFrame, sparse: bool = False, progress: Progress | None = None) -> DataFrame:
     """Merge `source`, which has one row per key and no null key, into `table`, creating it if missing.
 
     Only partitions in which a row is replaced are rewritten, and a merge that changes nothing writes
@@ -35,7 +35,7 @@ def upsert(table: Table, source: DataFrame, sparse: bool = False) -> DataFrame:
     """
     base = table.current()
     if base is None:
-        table.publish(table.balanced(source), base)
+        table.publish(table.balanced(source), base, progress=progress)
         return compare(source.limit(0), source, table.keys)
 
     source = _conformed(source, table, base)
@@ -51,14 +51,14 @@ def upsert(table: Table, source: DataFrame, sparse: bool = False) -> DataFrame:
         updates = changes.where(F.col("change_type") == UPDATED).select(*table.keys)
         updates = broadcast_if_small(updates, sum(replaced.values()))
         kept = table.read(base, rewritten).join(updates, table.keys, "left_anti")
-        table.publish(table.balanced(written.unionByName(kept)), base, replacing=rewritten)
+        table.publish(table.balanced(written.unionByName(kept)), base, replacing=rewritten, progress=progress)
     elif counts:
-        table.publish(table.balanced(written), base, replacing=())
+        table.publish(table.balanced(written), base, replacing=(), progress=progress)
     return changes
 
 
 def merge_versions(
-    table: Table, versions: DataFrame, precedence: Sequence[Column], progress: Mapping[str, str] | None = None
+    table: Table, versions: DataFrame, precedence: Sequence[Column], progress: Progress | None = None
 ) -> None:
     """Leave in `table`, for each key, the first by `precedence` of its stored row and its new `versions`.
 

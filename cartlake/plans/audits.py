@@ -56,25 +56,36 @@ def manifest_audit(manifest: DataFrame, bronze_tables: Iterable[DataFrame]) -> D
 
 def orphans(silver_rows: Callable[[Entity], DataFrame], bronze_rows: Callable[[Entity], DataFrame]) -> DataFrame:
     """Foreign key values that no row of their target ever had, with the silver rows that hold them."""
+    links = [(entity, column, target) for entity in FOREIGN_KEYS for column, target in FOREIGN_KEYS[entity].items()]
+    targets = list(dict.fromkeys(target for *_, target in links))
 
-    def pointers(entity: Entity) -> DataFrame:
-        structs = (
-            F.struct(F.lit(name).alias("column_name"), F.lit(target.name).alias("target"), F.col(name).alias("value"))
-            for name, target in FOREIGN_KEYS[entity].items()
-        )
-        return silver_rows(entity).select(F.lit(entity.name).alias("entity"), F.inline(F.array(*structs)))
+    def mention(target: Entity, column: str, link: int | None = None) -> Column:
+        number = F.lit(link).cast("int").alias("link")
+        return F.struct(F.lit(targets.index(target)).alias("target"), F.col(column).alias("missing_value"), number)
+
+    def pointers(source: Entity) -> DataFrame:
+        own = (mention(target, column, n) for n, (entity, column, target) in enumerate(links) if entity is source)
+        return silver_rows(source).select(F.inline(F.array(*own)))
 
     def keys(target: Entity) -> DataFrame:
-        return bronze_rows(target).select(F.lit(target.name).alias("target"), F.col(target.keys[0]).alias("value"))
+        return bronze_rows(target).select(F.inline(F.array(mention(target, target.keys[0]))))
 
-    targets = dict.fromkeys(target for columns in FOREIGN_KEYS.values() for target in columns.values())
-    return (
-        union_all(map(pointers, FOREIGN_KEYS))
-        .where(F.col("value").isNotNull())
-        .groupBy("entity", "column_name", "target", "value")
-        .agg(F.count("*").alias("row_count"))
-        .join(union_all(map(keys, targets)).distinct(), ["target", "value"], "left_anti")
-        .select("entity", "column_name", F.col("value").alias("missing_value"), "row_count")
+    # Keys and pointers meet in one aggregation, which shuffles less than counting first and then joining.
+    values = (
+        union_all([*map(pointers, FOREIGN_KEYS), *map(keys, targets)])
+        .where(F.col("missing_value").isNotNull())
+        .groupBy("target", "missing_value")
+        .agg(
+            F.bool_or(F.col("link").isNull()).alias("is_key"),
+            F.array(*(F.count_if(F.col("link") == n) for n in range(len(links)))).alias("counts"),
+        )
+    )
+    missing = values.where(~F.col("is_key")).select("missing_value", F.posexplode("counts").alias("link", "row_count"))
+    return missing.where(F.col("row_count") > 0).select(
+        F.get(F.lit([entity.name for entity, _, _ in links]), "link").alias("entity"),
+        F.get(F.lit([column for _, column, _ in links]), "link").alias("column_name"),
+        "missing_value",
+        "row_count",
     )
 
 

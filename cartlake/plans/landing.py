@@ -51,7 +51,7 @@ def pending_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def bronze_rows(records: DataFrame) -> DataFrame:
-    """Every record with its file's columns and with each source column as raw text.
+    """Every record with its file and chunk, and with each source column as raw text.
 
     `extra_fields` keeps what has no column, so that nothing is lost: unknown columns, surplus fields,
     and the second of two columns with one name.
@@ -63,7 +63,7 @@ def bronze_rows(records: DataFrame) -> DataFrame:
 
     has_extras = F.size("fields") > F.size(F.array_remove("positions", -1))
     extras = F.when(has_extras, F.array_compact(F.transform("fields", unclaimed))).alias("extra_fields")
-    return records.where("is_record").select(*FILE_COLUMNS, *_values(SOURCE_COLUMNS), extras)
+    return records.where("is_record").select(*FILE_COLUMNS, "chunk", *_values(SOURCE_COLUMNS), extras)
 
 
 def entity_rows(records: DataFrame, entity: Entity) -> DataFrame:

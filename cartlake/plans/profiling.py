@@ -71,13 +71,19 @@ def duplicate_keys(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
 
 
 def _duplicate_keys_of(entity: Entity, rows: DataFrame) -> DataFrame:
-    variants = rows.where(has_key(entity.keys)).groupBy(*entity.columns).count()
-    keys = variants.groupBy(*entity.keys).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+    # Only a 64-bit digest of the values is shuffled. The hash skips nulls, so their places go in as well.
+    digest = F.xxhash64(*entity.columns, *(F.col(name).isNull() for name in entity.columns))
+    keys = (
+        rows.where(has_key(entity.keys))
+        .withColumn("digest", digest)
+        .groupBy(*entity.keys)
+        .agg(F.count("*").alias("rows"), (F.min("digest") != F.max("digest")).alias("conflicts"))
+    )
     return keys.agg(
         F.lit(entity.name).alias("entity"),
         F.count("*").alias("key_count"),
         F.count_if(F.col("rows") > 1).alias("repeated_keys"),
-        F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+        F.count_if("conflicts").alias("conflicting_keys"),
         F.zeroifnull(F.sum(F.col("rows") - 1)).alias("surplus_rows"),
         F.zeroifnull(F.max("rows")).alias("max_rows_per_key"),
     )

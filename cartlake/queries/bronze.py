@@ -10,7 +10,7 @@ from cartlake.jobs.bronze import ingest
 from cartlake.marketplace import open_source
 from cartlake.plans import landing
 from cartlake.queries.common import output_lake
-from cartlake.sources.landing import read_records
+from cartlake.sources.landing import read_records, split_chunks
 
 
 def landing_run_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,13 +26,13 @@ def landing_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file, its missing and unexpected columns and its too short and too long records."""
-    return landing.schema_check(read_records(open_source(spark, data_dir).landing()))
+    return landing.schema_check(read_records(split_chunks(open_source(spark, data_dir).landing())))
 
 
 def landing_reviews_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all review files, with comments of several lines kept whole."""
     files = open_source(spark, data_dir).landing().where(F.col("entity") == ORDER_REVIEWS.name)
-    return landing.entity_rows(read_records(files), ORDER_REVIEWS)
+    return landing.entity_rows(read_records(split_chunks(files)), ORDER_REVIEWS)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake import tables
 from cartlake.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
 from cartlake.functions import money
-from cartlake.jobs.gold import build_gold, restate
+from cartlake.jobs.gold import build_gold, restate, update_sales
 from cartlake.jobs.maintenance import optimize_tables
 from cartlake.jobs.refresh import refresh
 from cartlake.jobs.silver import load_silver
@@ -120,7 +120,8 @@ def fact_sales_partition_upsert(spark: SparkSession, data_dir: str, cutoff: date
     lake = output_lake(spark, data_dir)
     stored = _built_before(lake, tables.FACT_SALES, cutoff)
     before = stored.read()
-    changes = upsert(stored, Marketplace(lake).derive(tables.FACT_SALES))
+    new_rows = [lake.bronze(entity).where(F.col("run_date") >= str(cutoff)) for entity in (ORDERS, ORDER_ITEMS)]
+    changes = update_sales(lake, new_rows)
     return history.partition_changes(before, stored.read(), changes)
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cartlake.session import shared_folder
 
@@ -18,6 +20,11 @@ def partition_value(folder: str) -> str | None:
     return None if text == _NULL_PARTITION else text
 
 
+def file_stream(spark: SparkSession, schema: str, options: Mapping[str, str]) -> DataStreamReader:
+    """A reader of new files that, unlike Spark's default, also takes one that arrives with an old timestamp."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options)
+
+
 class Folder:
     """A folder reached through Hadoop, with the session's own file system settings."""
 

@@ -11,7 +11,7 @@ from cartlake import tables
 from cartlake.entities import AUDIT_COLUMNS, SOURCE_COLUMNS, Entity
 from cartlake.session import configure
 from cartlake.sources import frames, landing
-from cartlake.sources.files import Folder, partition_value
+from cartlake.sources.files import Folder, file_stream, partition_value
 from cartlake.sources.raw import RawSource
 from cartlake.sources.table import Table
 from cartlake.tables import TableSpec
@@ -22,7 +22,7 @@ LAYERS = ("landing", "bronze", "silver", "gold", "_checkpoints", "_meta")
 # Parquet stores the columns that an entity leaves null in a few bytes.
 _INGESTED_SCHEMA = (
     "".join(f"{column} string, " for column in SOURCE_COLUMNS)
-    + "extra_fields array<struct<name: string, value: string>>, "
+    + "extra_fields array<struct<name: string, value: string>>, chunk int, "
     + landing.MANIFEST_SCHEMA
 )
 
@@ -52,8 +52,10 @@ class Lakehouse:
         return self
 
     def table(self, spec: TableSpec) -> Table:
-        table = Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec.keys, spec.partition_by)
-        return self._tables.setdefault(spec, table)
+        if spec not in self._tables:
+            path = f"{self.root}/{spec.layer}/{spec.name}"
+            self._tables[spec] = Table(self.spark, path, spec.keys, spec.partition_by)
+        return self._tables[spec]
 
     def silver(self, entity: Entity) -> Table:
         return self.table(tables.SILVER[entity])
@@ -103,7 +105,7 @@ class Lakehouse:
         self._folder.create(_folder_of(entity))
         # A file stream delivers the partition column last, whatever the schema says.
         schema = f"{entity.bronze_schema.replace('run_date string, ', '')}, run_date string"
-        rows = self.spark.readStream.schema(schema).options(**options).parquet(f"{self.root}/{_folder_of(entity)}")
+        rows = file_stream(self.spark, schema, options).parquet(f"{self.root}/{_folder_of(entity)}")
         if self._has_history(entity):
             rows = rows.unionByName(self._history.bronze_stream(entity, **options))
         return rows.select(*entity.columns, *AUDIT_COLUMNS)

@@ -21,7 +21,7 @@ from cartlake.functions import csv_text
 from cartlake.operators.joins import union_all
 from cartlake.session import run_concurrently
 from cartlake.sources import frames
-from cartlake.sources.files import Folder
+from cartlake.sources.files import Folder, file_stream
 
 FILE_COLUMNS = ["source_file", "entity", "run_date", "file_size", "file_mod_time"]
 TABLE_SCHEMA = (
@@ -32,6 +32,7 @@ MANIFEST_SCHEMA = (
     "run_date string, ingested_at timestamp"
 )
 
+RECORDS_PER_CHUNK = 20_000
 LARGE_ABOVE_BYTES = 16 << 20
 _HEADER_BYTES = 64 << 10
 
@@ -59,25 +60,40 @@ def read_folder(spark: SparkSession, folder: str, run_date: date | None = None)
 
 def stream_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The same files as a stream, in which each path occurs once."""
-    return _listed(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTING_OPTIONS, **options))
+    return _listed(file_stream(spark, _BINARY_FILE_SCHEMA, options).load(folder, "binaryFile", **_LISTING_OPTIONS))
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its `fields` and with its file's columns and cleaned `header`.
+def split_chunks(files: DataFrame) -> DataFrame:
+    """Each file as one or more rows of a `chunk` number, the cleaned `header` and a bounded list of `records`.
 
-    `positions` tells where each of the `SOURCE_COLUMNS` stands in that header, counting from 0, or
+    A large file stays a single chunk, to be read later.
+    """
+    starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
+    chunks = F.transform(starts, lambda start: F.slice("records", start, F.lit(RECORDS_PER_CHUNK)))
+    return (
+        files.withColumn("records", csv_text.records(F.col("content")))
+        .withColumn("header", csv_text.header_names(F.col("records")))
+        .select(*FILE_COLUMNS, "is_large", "header", F.posexplode(chunks).alias("chunk", "body"))
+        .withColumnRenamed("body", "records")
+    )
+
+
+def read_records(chunks: DataFrame) -> DataFrame:
+    """One row per record, with its `fields` and the columns of its chunk. A chunk stays in one task.
+
+    `positions` tells where each of the `SOURCE_COLUMNS` stands in the header, counting from 0, or
     -1. A file without records has a single row, in which `is_record` is false.
     """
     texts = (
-        files.where(~F.col("is_large"))
-        .select(*FILE_COLUMNS, csv_text.records(F.col("content")).alias("records"))
-        .withColumn("header", csv_text.header_names(F.col("records")))
+        chunks.where(~F.col("is_large"))
+        # Gathers the many short files of a run, and spreads the chunks of a long one.
+        .hint("rebalance", "entity", "run_date", "chunk")
         .withColumn("positions", _positions())
-        .withColumn("record", F.explode_outer(csv_text.body(F.col("records"))))
+        .withColumn("record", F.explode_outer("records"))
         .withColumns({"fields": csv_text.fields(F.col("record")), "is_record": F.col("record").isNotNull()})
     )
-    columns = [*FILE_COLUMNS, "header", "positions", "fields", "is_record"]
-    return union_all(records.select(*columns) for records in [texts, *_scan_large_files(files)])
+    columns = [*FILE_COLUMNS, "chunk", "header", "positions", "fields", "is_record"]
+    return union_all(records.select(*columns) for records in [texts, *_scan_large_files(chunks)])
 
 
 def _listed(listing: DataFrame) -> DataFrame:
@@ -106,10 +122,10 @@ def _positions() -> Column:
     return F.expr(f"array({lookups})")
 
 
-def _scan_large_files(files: DataFrame) -> list[DataFrame]:
+def _scan_large_files(chunks: DataFrame) -> list[DataFrame]:
     """One CSV scan for each distinct header among the large files, since a scan has but one schema."""
-    spark = files.sparkSession
-    paths = [unquote(path) for (path,) in files.where("is_large").select("source_file").collect()]
+    spark = chunks.sparkSession
+    paths = [unquote(path) for (path,) in chunks.where("is_large").select("source_file").collect()]
     headers = run_concurrently(spark, lambda path: _read_header(spark, path), paths)
     by_header = defaultdict(list)
     for path, header in zip(paths, headers, strict=True):
@@ -139,4 +155,5 @@ def _scan(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> Dat
         F.array(*(csv_text.column_name(F.lit(name)) for name in header)).alias("header"),
         F.coalesce(csv_text.fields(F.col("misfit")), F.array(*slots)).alias("fields"),
         F.lit(True).alias("is_record"),
+        F.lit(0).alias("chunk"),
     ).withColumn("positions", _positions())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.entities import Entity
 from cartlake.session import configure
 from cartlake.sources import frames, landing
-from cartlake.sources.files import Folder
+from cartlake.sources.files import Folder, file_stream
 
 
 class RawSource(Protocol):
@@ -67,4 +67,4 @@ class Extract:
     def _stream(self, table: str, schema: str, options: dict[str, str]) -> DataFrame:
         # A file stream accepts a folder or a pattern, but not the path of a single file.
         pattern = f"{self._folder.path}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(schema).options(**options).parquet(pattern)
+        return file_stream(self.spark, schema, options).parquet(pattern)

@@ -26,6 +26,7 @@ from cartlake.sources.files import Folder, partition_value
 ROWS_PER_FILE = 2_000_000
 
 Partitions = Collection[str | None]
+Progress = Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Version:
     # Whole writes, or single partitions of a write.
     folders: tuple[str, ...]
     # How far the writer had got in its input. It is published with the rows, so the two always agree.
-    progress: Mapping[str, str]
+    progress: Progress
 
 
 class Table:
@@ -50,18 +51,19 @@ class Table:
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self._own_writes: set[str] = set()
+        self._last_seen = 0
         self.path = self._folder.path
         self.data_path = f"{self.path}/data"
 
     def exists(self) -> bool:
-        return bool(self._folder.list("_versions"))
+        return self._folder.exists(_version_file(1))
 
     def history(self) -> Iterator[Version]:
         """The versions from the newest back, each read only when it is asked for."""
-        for name in reversed(self._folder.list("_versions")):
-            record = json.loads(self._folder.read_text(f"_versions/{name}"))
+        for number in range(self._newest_number(), 0, -1):
+            record = json.loads(self._folder.read_text(_version_file(number)))
             yield Version(
-                number=int(name.removesuffix(".json")),
+                number=number,
                 published_at=datetime.fromisoformat(record["published_at"]),
                 schema=StructType.fromJson(record["schema"]),
                 folders=tuple(record["folders"]),
@@ -71,7 +73,7 @@ class Table:
     def current(self) -> Version | None:
         return next(self.history(), None)
 
-    def progress(self) -> Mapping[str, str]:
+    def progress(self) -> Progress:
         version = self.current()
         return version.progress if version else {}
 
@@ -92,7 +94,7 @@ class Table:
         """The partition values among `rows`, as text. Partitions are dates, so they are few."""
         return {row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
 
-    def replace(self, rows: DataFrame, progress: Mapping[str, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole table."""
         self.publish(self.balanced(rows), self.current(), progress=progress)
 
@@ -108,7 +110,7 @@ class Table:
         rows: DataFrame,
         base: Version | None,
         replacing: Partitions | None = None,
-        progress: Mapping[str, str] | None = None,
+        progress: Progress | None = None,
         rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
         """Write `rows` as they are arranged, and publish the version that follows `base`.
@@ -131,8 +133,7 @@ class Table:
             "folders": [*kept, write],
             "progress": progress or (base.progress if base else {}),
         }
-        number = base.number + 1 if base else 1
-        self._folder.publish_text(f"_versions/{number:08d}.json", json.dumps(record))
+        self._folder.publish_text(_version_file(base.number + 1 if base else 1), json.dumps(record))
         self._own_writes.add(write)
 
     def leaf_folders(self, folders: Iterable[str]) -> list[str]:
@@ -152,3 +153,15 @@ class Table:
             self._folder.remove(f"data/{leaf}")
         self._own_writes -= set(unneeded)
         return unneeded
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a stream lists years of them once and not in every batch."""
+        number = self._last_seen or len(self._folder.list("_versions"))
+        while self._folder.exists(_version_file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:08d}.json"

@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake import tables
 from cartlake.entities import ORDER_ITEMS, ORDERS, Entity
+from cartlake.jobs.gold import update_sales
 from cartlake.jobs.silver import merge_entity
-from cartlake.operators.joins import broadcast_if_small
-from cartlake.operators.lineage import checkpoint
-from cartlake.operators.merge import append_new, upsert
-from cartlake.plans import gold, silver
+from cartlake.operators.merge import append_new
+from cartlake.plans import silver
 from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.streaming import runner
@@ -36,22 +35,15 @@ def start_sales(
     lake: Lakehouse, bronze_orders: DataFrame, bronze_items: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Maintain silver orders, silver items and the sales fact. A new order version updates all its items."""
-    name, sales = tables.FACT_SALES.name, lake.table(tables.FACT_SALES)
+    name = tables.FACT_SALES.name
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        def merged(entity: Entity) -> DataFrame:
+        def merge_side(entity: Entity) -> None:
             _merge_into_silver(lake, entity, batch.where(F.col("entity") == entity.name), f"{name}/{batch_id}")
-            return lake.silver(entity).read()
 
-        items, orders = run_concurrently(lake.spark, merged, [ORDER_ITEMS, ORDERS])
-        if not sales.exists():
-            upsert(sales, gold.fact_sales(items, orders))
-            return
-        # Taken from the batch and not from what the merges change, which is nothing on a replay.
-        affected = checkpoint(batch.select("order_id").distinct())
-        affected = broadcast_if_small(affected, affected.count())
-        items, orders = (rows.join(affected, "order_id", "left_semi") for rows in (items, orders))
-        upsert(sales, checkpoint(gold.fact_sales(items, orders)), sparse=True)
+        run_concurrently(lake.spark, merge_side, [ORDERS, ORDER_ITEMS])
+        # The orders come from the batch and not from what the merges changed, which is nothing on a replay.
+        update_sales(lake, [batch])
 
     both = bronze_orders.withColumn("entity", F.lit(ORDERS.name)).unionByName(
         bronze_items.withColumn("entity", F.lit(ORDER_ITEMS.name)), allowMissingColumns=True

@@ -20,6 +20,7 @@ from tests.support import (
     files_to_ingest,
     land_run,
     parse_csv,
+    settings,
     stop_at_publication,
 )
 
@@ -114,6 +115,21 @@ def test_a_stop_halfway_through_the_commit_of_the_files_loses_and_repeats_nothin
     assert record_counts(lake) == {"orders": 3, "sellers": 1}
 
 
+def test_a_long_file_is_written_by_many_tasks_and_resumed_chunk_by_chunk(spark, lake, monkeypatch):
+    monkeypatch.setattr(landing, "RECORDS_PER_CHUNK", 10)
+    sellers = [f"s{number // 2}" for number in range(100)]
+    land_run(lake.root, str(RUN), sellers="\n".join(["seller_id", *sellers]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        with stop_at_publication("bronze_manifest"):
+            ingest_run(spark, lake.root, RUN)
+
+    uncommitted, *committed = data_files(lake.bronze_path)
+    assert len(committed) > 2
+    uncommitted.unlink()
+    ingest_run(spark, lake.root, RUN)
+    assert_same_rows(lake.bronze(SELLERS).select("seller_id"), zip(sellers))
+
+
 def test_fields_without_a_column_are_kept(spark, lake):
     land_run(lake.root, str(RUN), sellers="Seller_ID,rating,seller_id \ns1,4.5,again,surplus\n")
     ingest_run(spark, lake.root, RUN)

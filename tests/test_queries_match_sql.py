@@ -1,5 +1,8 @@
 """Every query whose result SQL can state gives the columns, types and rows that DuckDB gives."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cartlake.queries import catalogue, expected
@@ -9,11 +12,29 @@ STATEMENTS = expected.statements()
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected queries, run a few at a time, because each alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        result = catalogue()[name](spark, data_dir)
+        return result, result.collect()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], request.getfixturevalue(params["any_dir"])) for params in selected]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, any_dir, name):
-    result = catalogue()[name](spark, any_dir)
+def test_query_matches_its_sql(results, any_dir, name, capsys):
+    result, rows = results[name, any_dir].result()
     stated = connect(any_dir).sql(STATEMENTS[name])
 
     stated_types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
     assert result.dtypes == list(zip(stated.columns, stated_types))
-    assert_same_rows(result, stated.fetchall(), ordered=name.startswith("report_"))
+    assert_same_rows(rows, stated.fetchall(), ordered=name.startswith("report_"))
+
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)

@@ -9,7 +9,7 @@ from cartlake.entities import ORDER_ITEMS, ORDERS, SILVER_ENTITIES
 from cartlake.jobs.catalog import register_tables
 from cartlake.jobs.gold import build_gold
 from cartlake.jobs.refresh import refresh
-from cartlake.jobs.silver import load_silver
+from cartlake.jobs.silver import load_silver, rebuild_silver
 from cartlake.marketplace import Marketplace
 from cartlake.queries import catalogue, expected, gold
 from cartlake.queries.common import REPORTING_CLOCK, output_lake
@@ -86,6 +86,23 @@ def test_a_refresh_that_is_stopped_in_every_layer_ends_in_the_same_tables(lake):
     assert all(lake.silver(entity).exists() for entity in SILVER_ENTITIES)
 
 
+def test_a_refresh_derives_only_touched_sales_until_silver_is_rebuilt(lake):
+    sales = lake.table(tables.FACT_SALES)
+
+    def statuses_after_a_refresh():
+        refresh(lake, lake.landing())
+        return dict(sales.read().select("order_id", "order_status").collect())
+
+    land_run(lake.root, "2018-08-01", orders=AUGUST["orders"], order_items=AUGUST["order_items"])
+    assert statuses_after_a_refresh() == {"o1": "shipped", "o2": "delivered"}
+    sales.replace(sales.read().replace(["shipped", "delivered"], "not derived again"))
+
+    land_run(lake.root, "2018-09-01", **SEPTEMBER)
+    assert statuses_after_a_refresh() == {"o1": "delivered", "o2": "not derived again", "o3": "created"}
+    rebuild_silver(lake, [ORDERS])
+    assert statuses_after_a_refresh() == {"o1": "delivered", "o2": "delivered", "o3": "created"}
+
+
 @pytest.mark.parametrize("spec", tables.STAR_SCHEMA[1:], ids=lambda spec: spec.name)
 def test_gold_built_on_earlier_gold_is_what_sql_states(built, odd_dir, spec):
     assert_same_rows(built.table(spec).read(), stated(odd_dir, spec.name))
@@ -150,8 +167,8 @@ def test_the_command_line_loads_and_queries_a_lakehouse(spark, tmp_path, capsys)
     run("init", root)
     run("ingest", root, "--run-date", "2018-08-01", status=cli.REFUSED)
     land_run(root, "2018-08-01", **AUGUST)
-    assert "1,031.50" in run("refresh", root, "--clock", "2018-08-01")
-    assert "1,031.50" in run("sql", root, revenue)
+    assert "1,031.50" in run("refresh", root, "--clock", "2018-08-01", "--register", "shop")
+    assert_same_rows(spark.sql(revenue), [("1,031.50",)])
 
     land_run(root, "2018-09-01", **SEPTEMBER)
     run("stream", root, "landing_ingest")

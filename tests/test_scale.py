@@ -86,6 +86,12 @@ def test_scans_read_only_the_columns_that_are_needed(spark, odd_dir, capsys, nam
     assert schemas and not [column for column in unread if column in schemas]
 
 
+@pytest.mark.parametrize("name", ["landing_reviews_parse", "landing_schema_check"])
+def test_the_text_of_a_file_is_split_once(spark, odd_dir, capsys, name):
+    catalogue()[name](spark, odd_dir).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(content") == 1
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
     with settings(spark, allowed), settings(spark, {"spark.checkpoint.dir": tmp_path}):

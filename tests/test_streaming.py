@@ -1,7 +1,9 @@
 """Each stream ends in what SQL states over all rows, whatever their order and batches, and across a stop."""
 
+import os
 import random
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -31,6 +33,8 @@ class Feed:
         folder.mkdir(parents=True, exist_ok=True)
         for part in parts:
             pq.write_table(rows.take(shuffled[part::PARTS]), folder / f"part-{part}.parquet")
+            # Each part looks a year older than the one before, as a copy that keeps its timestamp may.
+            os.utime(folder / f"part-{part}.parquet", (0, datetime(2020 - part, 1, 1).timestamp()))
 
 
 @pytest.fixture
