@@ -80,7 +80,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = _lake(spark, args)
     match args.job:
         case "landing_ingest":
-            query = landing.start_ingest(lake, lake.landing_stream(), args.every)
+            query = landing.start_ingest(lake, lake, args.every)
         case "fact_sales":
             query = upserts.start_sales(lake, lake.bronze_stream(ORDERS), lake.bronze_stream(ORDER_ITEMS), args.every)
         case "hourly_orders":

@@ -176,4 +176,3 @@ SILVER_ENTITIES = (
 )
 ENTITIES = (*SILVER_ENTITIES, CATEGORY_TRANSLATION)
 ENTITY_NAMES = [entity.name for entity in ENTITIES]
-SOURCE_COLUMNS = list(dict.fromkeys(column for entity in ENTITIES for column in entity.columns))

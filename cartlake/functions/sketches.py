@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 _HLL_PRECISION = 14
 # With this many counters, a frequent item's count is off by less than 0.04 % of all rows.
 _FREQUENT_ITEM_COUNTERS = 10_000
+TASKS_PER_MERGE = 256
+
+
+def merge_group() -> Column:
+    """A grouping key for sketches of a whole table, so that no single task has to merge those of all others."""
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE).alias("merge_group")
 
 
 def distinct_sketch(text: Column) -> Column:
@@ -17,6 +23,17 @@ def distinct_sketch(text: Column) -> Column:
     return F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), _HLL_PRECISION)
 
 
-def most_frequent(value: Column, limit: int) -> Column:
-    """Aggregate: the `limit` commonest values, null included, as structs of `item` and estimated `count`."""
-    return F.call_function("approx_top_k", value, F.lit(limit), F.lit(max(limit, _FREQUENT_ITEM_COUNTERS)))
+def distinct_count(sketch: Column) -> Column:
+    """Aggregate over `distinct_sketch`es: the estimated number of values in all of them."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def frequency_sketch(value: Column) -> Column:
+    """Aggregate: a sketch of how often the commonest values occur, null included."""
+    return F.call_function("approx_top_k_accumulate", value, F.lit(_FREQUENT_ITEM_COUNTERS))
+
+
+def most_frequent(sketch: Column, limit: int) -> Column:
+    """Aggregate over `frequency_sketch`es: the `limit` commonest values as structs of `item` and `count`."""
+    merged = F.call_function("approx_top_k_combine", sketch, F.lit(_FREQUENT_ITEM_COUNTERS))
+    return F.call_function("approx_top_k_estimate", merged, F.lit(limit))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import tables
-from cartlake.entities import ENTITY_NAMES
+from cartlake.entities import ENTITIES, ENTITY_NAMES, Entity
 from cartlake.operators.joins import broadcast_if_small
 from cartlake.operators.lineage import checkpoint
-from cartlake.plans.landing import bronze_rows, pending_files
+from cartlake.plans.landing import pending_files
+from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.landing import FILE_COLUMNS, read_records, split_chunks
 
@@ -78,24 +79,43 @@ class BronzeLoad:
     def __init__(self, lake: Lakehouse, files: DataFrame):
         self._lake = lake
         self.files = checkpoint(files.select(*FILE_COLUMNS))
-        files_per_run = dict(self.files.groupBy("run_date").count().collect())
-        self._runs = list(files_per_run)
-        self.file_count = sum(files_per_run.values())
+        counts = self.files.groupBy("entity", "run_date").count().collect()
+        self._entity_names = {row.entity for row in counts}
+        self._runs = sorted({row.run_date for row in counts})
+        self.file_count = sum(row["count"] for row in counts)
 
     def stored_counts(self) -> DataFrame:
         """The records that bronze holds of each file version in the runs of this load."""
         return self._lake.ingested(self._runs).groupBy(*FILE_COLUMNS).agg(F.count("*").alias("record_count"))
 
     def write(self, landing: DataFrame, clock: datetime) -> None:
-        """Append the records that bronze lacks, in one pass over the files' texts in `landing`."""
+        """Append the records that bronze lacks, taking the files' texts from `landing`."""
         wanted = broadcast_if_small(self.files, self.file_count)
         files = landing.where(F.col("run_date").isin(self._runs)).join(wanted, FILE_COLUMNS, "left_semi")
-        written = self._lake.ingested(self._runs).join(wanted, FILE_COLUMNS, "left_semi").select(*FILE_COLUMNS, "chunk")
-        chunks = split_chunks(files).join(written.distinct(), written.columns, "left_anti")
-        records = bronze_rows(read_records(chunks)).withColumn("ingested_at", F.lit(clock))
+        written = self._lake.ingested(self._runs).select(*FILE_COLUMNS, "chunk").distinct()
+        chunks = split_chunks(files).join(written, written.columns, "left_anti")
+
+        registered = {entity.name: entity for entity in ENTITIES}
+        entities = {registered.get(name) for name in self._entity_names}
+        run_concurrently(self._lake.spark, lambda entity: self._append(entity, chunks, clock), entities)
+
+    def _append(self, entity: Entity | None, chunks: DataFrame, clock: datetime) -> None:
+        """Write one entity, or with None all unregistered ones, whose values are all extra fields.
+
+        The filter on the entity reaches the scan, which skips the files and row groups of the others.
+        """
+        if entity:
+            own, columns = F.col("entity") == entity.name, list(entity.columns)
+            folder, partitioning = self._lake.bronze_folder(entity), ["run_date"]
+        else:
+            own, columns = ~F.col("entity").isin(ENTITY_NAMES), []
+            folder, partitioning = self._lake.bronze_path, ["entity", "run_date"]
+        lineage = ["source_file", "file_size", "file_mod_time", "chunk", F.lit(clock).alias("ingested_at")]
+        records = read_records(chunks.where(own), columns).where("is_record")
         options = {
             "maxRecordsPerFile": 0,
             # A staging folder of its own, or the commit would also publish what a killed job left staged.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        records.write.options(**options).parquet(self._lake.bronze_path, "append", partitionBy=["entity", "run_date"])
+        writer = records.select(*columns, "extra_fields", *lineage, *partitioning).write.options(**options)
+        writer.parquet(folder, "append", partitionBy=partitioning)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions import dates
-from cartlake.operators.joins import lookup
 from cartlake.operators.lineage import checkpoint
 
 _LEVEL_WEEKS = 8
@@ -29,8 +28,8 @@ def forecast_units(sales: DataFrame, products: DataFrame, first_week: date, week
     # Weeks are numbered from 0 for the first forecast week; the history is negative.
     week = F.floor(F.datediff("date_key", F.lit(first_week)) / 7).cast("int").alias("week")
     counted = sales.where((F.col("date_key") >= dates.CALENDAR_START) & (week < weeks))
-    categorised = lookup(counted, products.where(F.col("category").isNotNull()), "product_key")
-    weekly = checkpoint(categorised.groupBy("category", week).agg(F.count("*").alias("units")))
+    categorised = counted.groupBy("product_key", week).count().join(products.dropna(subset="category"), "product_key")
+    weekly = checkpoint(categorised.groupBy("category", "week").agg(F.sum("count").alias("units")))
     history = weekly.where(F.col("week") < 0)
 
     market = dict(history.groupBy("week").agg(F.sum("units")).collect())

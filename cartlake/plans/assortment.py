@@ -81,14 +81,17 @@ def best_sellers(items: DataFrame, min_share: float = 0.0045) -> DataFrame:
     One sketch per task replaces a shuffle by id. Its error is below 0.04 % of all items, so the
     default finds everything from 0.5 % up and nothing below 0.4 %.
     """
-    limit = math.ceil(1 / min_share) + 1
-    tops = (
-        F.struct(F.lit(name).alias("column_name"), sketches.most_frequent(F.col(name), limit).alias("top"))
+    sketched = (
+        F.struct(F.lit(name).alias("column_name"), sketches.frequency_sketch(F.col(name)).alias("sketch"))
         for name in ("product_id", "seller_id")
     )
+    top = sketches.most_frequent(F.col("sketch"), limit=math.ceil(1 / min_share) + 1)
     return (
-        items.agg(F.array(*tops).alias("tops"), F.count("*").alias("total_items"))
-        .select(F.inline("tops"), "total_items")
+        items.groupBy(sketches.merge_group())
+        .agg(F.array(*sketched).alias("sketched"), F.count("*").alias("items"))
+        .select(F.inline("sketched"), "items")
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("items").alias("total_items"))
         .select("column_name", F.inline("top").alias("id_value", "approx_items"), "total_items")
         .where(F.col("id_value").isNotNull() & (F.col("approx_items") >= F.col("total_items") * min_share))
     )

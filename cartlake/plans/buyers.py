@@ -85,8 +85,5 @@ def distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy(*cell)
         .agg(F.count("*").alias("orders"), sketches.distinct_sketch(F.col(BUYER)).alias("buyers"))
         .cube(*cell)
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
-        )
+        .agg(F.sum("orders").alias("order_count"), sketches.distinct_count(F.col("buyers")).alias("approx_buyers"))
     )

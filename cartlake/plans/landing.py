@@ -1,13 +1,11 @@
-"""Checking landing files and sorting their fields into columns. See `sources.landing` for the inputs."""
+"""Checks of the landing files and their records, as `sources.landing` gives them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITIES, ENTITY_NAMES, SOURCE_COLUMNS, Entity
+from cartlake.entities import ENTITIES, ENTITY_NAMES, Entity
 from cartlake.sources import frames
 from cartlake.sources.landing import FILE_COLUMNS
 
@@ -50,27 +48,11 @@ def pending_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
     return matches.select(*FILE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def bronze_rows(records: DataFrame) -> DataFrame:
-    """Every record with its file and chunk, and with each source column as raw text.
-
-    `extra_fields` keeps what has no column, so that nothing is lost: unknown columns, surplus fields,
-    and the second of two columns with one name.
-    """
-
-    def unclaimed(value: Column, position: Column) -> Column:
-        field = F.struct(F.get("header", position).alias("name"), value.alias("value"))
-        return F.when(~F.array_contains("positions", position) & (value != ""), field)
-
-    has_extras = F.size("fields") > F.size(F.array_remove("positions", -1))
-    extras = F.when(has_extras, F.array_compact(F.transform("fields", unclaimed))).alias("extra_fields")
-    return records.where("is_record").select(*FILE_COLUMNS, "chunk", *_values(SOURCE_COLUMNS), extras)
-
-
 def entity_rows(records: DataFrame, entity: Entity) -> DataFrame:
     """The entity's columns of every record. A header in which two names collide is an error."""
     collision = F.raise_error(F.concat(F.lit("column names collide in "), F.col("source_file")))
     checked = records.where(F.when(_has_name_collision(), collision).otherwise(F.col("is_record")))
-    return checked.select("source_file", "run_date", *_values(entity.columns))
+    return checked.select("source_file", "run_date", *entity.columns)
 
 
 def schema_check(records: DataFrame) -> DataFrame:
@@ -103,10 +85,5 @@ def schema_check(records: DataFrame) -> DataFrame:
     )
 
 
-def _values(columns: Iterable[str]) -> list[Column]:
-    """The named source columns of a record, null where a field is empty or absent."""
-    return [F.expr(f"nullif(get(fields, positions[{SOURCE_COLUMNS.index(name)}]), '') AS {name}") for name in columns]
-
-
 def _has_name_collision() -> Column:
     return F.size(F.array_distinct("header")) < F.size("header")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,36 +13,41 @@ from cartlake.functions import sketches
 from cartlake.functions.parsing import read_as
 from cartlake.operators.dedup import has_key
 from cartlake.operators.joins import union_all
-
-
-def _per_column(rows: DataFrame, columns: Iterable[str], measures: Callable[[str], list[Column]]) -> DataFrame:
-    """A row of aggregates for each of `columns`, also when there are no rows."""
-    profiles = (F.struct(F.lit(name).alias("column_name"), *measures(name)) for name in columns)
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+from cartlake.sources import frames
 
 
 def column_profile(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """Nulls, empty values, greatest length and estimated distinct values of every source column."""
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "null_count", "empty_count"))
+    distinct = sketches.distinct_count(F.col("sketch")).alias("approx_distinct")
+    columns = union_all(starmap(_partial_profiles, bronze.items())).groupBy("table_name", "column_name")
+    return columns.agg(*counts, F.max("max_length").alias("max_length"), distinct)
+
+
+def _partial_profiles(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Figures that add up to each column's profile. A column has a row even if the table has none."""
 
-    def measures(name: str) -> list[Column]:
+    def profile(name: str) -> Column:
         value = F.col(name)
-        return [
+        return F.struct(
+            F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
             F.count_if(value == "").alias("empty_count"),
             F.max(F.char_length(value)).alias("max_length"),
-            F.hll_sketch_estimate(sketches.distinct_sketch(value)).alias("approx_distinct"),
-        ]
+            sketches.distinct_sketch(value).alias("sketch"),
+        )
 
-    return union_all(
-        _per_column(rows, entity.columns, measures).select(F.lit(entity.bronze_table).alias("table_name"), "*")
-        for entity, rows in bronze.items()
-    )
+    measured = rows.groupBy(sketches.merge_group()).agg(F.array(*map(profile, entity.columns)).alias("profiles"))
+    names = ({"column_name": name} for name in entity.columns)
+    listed = frames.constant(rows.sparkSession, names, "column_name string")
+    parts = measured.select(F.inline("profiles")).unionByName(listed, allowMissingColumns=True)
+    return parts.withColumn("table_name", F.lit(entity.bronze_table))
 
 
 def cast_failures(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """For every typed column, the values that typing turns into null, and the first run that had one."""
-    return union_all(_cast_failures_of(entity, rows) for entity, rows in bronze.items())
+    return union_all(starmap(_cast_failures_of, bronze.items()))
 
 
 def _cast_failures_of(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -53,21 +58,23 @@ def _cast_failures_of(entity: Entity, rows: DataFrame) -> DataFrame:
         if kind is not Kind.TEXT
     }
 
-    def measures(name: str) -> list[Column]:
+    def failures(name: str) -> Column:
         unreadable = F.col(name)
-        return [
+        return F.struct(
+            F.lit(entity.name).alias("entity"),
+            F.lit(name).alias("column_name"),
             F.count("*").alias("total_rows"),
             F.count_if(unreadable.isNull()).alias("null_values"),
             F.count_if(unreadable).alias("unreadable_values"),
             F.min(F.when(unreadable, F.col("run_date"))).alias("first_bad_run"),
-        ]
+        )
 
-    return _per_column(rows.withColumns(verdicts), verdicts, measures).select(F.lit(entity.name).alias("entity"), "*")
+    return rows.withColumns(verdicts).agg(F.array(*map(failures, verdicts)).alias("all")).select(F.inline("all"))
 
 
 def duplicate_keys(bronze: Mapping[Entity, DataFrame]) -> DataFrame:
     """For every entity, how many keys repeat, and for how many the choice of survivor matters."""
-    return union_all(_duplicate_keys_of(entity, rows) for entity, rows in bronze.items())
+    return union_all(starmap(_duplicate_keys_of, bronze.items()))
 
 
 def _duplicate_keys_of(entity: Entity, rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def landing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_reviews_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all review files, with comments of several lines kept whole."""
     files = open_source(spark, data_dir).landing().where(F.col("entity") == ORDER_REVIEWS.name)
-    return landing.entity_rows(read_records(split_chunks(files)), ORDER_REVIEWS)
+    return landing.entity_rows(read_records(split_chunks(files), ORDER_REVIEWS.columns), ORDER_REVIEWS)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

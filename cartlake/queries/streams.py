@@ -15,7 +15,7 @@ from cartlake.streaming import landing, monitors, upserts
 def stream_landing_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream landing files into bronze, each path once, and count its files and records per entity and run."""
     lake = output_lake(spark, output_dir=output_dir)
-    landing.start_ingest(lake, open_source(spark, data_dir).landing_stream()).awaitTermination()
+    landing.start_ingest(lake, open_source(spark, data_dir)).awaitTermination()
     runs = lake.ingested().groupBy("entity", "run_date")
     return runs.agg(F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count"))
 

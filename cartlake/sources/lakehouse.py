@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import tables
-from cartlake.entities import AUDIT_COLUMNS, SOURCE_COLUMNS, Entity
+from cartlake.entities import AUDIT_COLUMNS, Entity
 from cartlake.session import configure
 from cartlake.sources import frames, landing
 from cartlake.sources.files import Folder, file_stream, partition_value
@@ -18,13 +18,8 @@ from cartlake.tables import TableSpec
 
 LAYERS = ("landing", "bronze", "silver", "gold", "_checkpoints", "_meta")
 
-# All entities share one schema, so that a single pass over the landing files writes them all.
-# Parquet stores the columns that an entity leaves null in a few bytes.
-_INGESTED_SCHEMA = (
-    "".join(f"{column} string, " for column in SOURCE_COLUMNS)
-    + "extra_fields array<struct<name: string, value: string>>, chunk int, "
-    + landing.MANIFEST_SCHEMA
-)
+# What every bronze record holds besides its entity's own columns.
+_INGESTED_SCHEMA = f"{landing.MANIFEST_SCHEMA}, chunk int, extra_fields array<struct<name: string, value: string>>"
 
 
 class Lakehouse:
@@ -76,7 +71,7 @@ class Lakehouse:
         return logged.unionByName(self._history.manifest()) if self._history else logged
 
     def ingested(self, runs: Collection[str] | None = None) -> DataFrame:
-        """The records of all entities that this lakehouse loaded itself, with file versions and extra fields."""
+        """File version, chunk and extra fields of every record that this lakehouse loaded itself."""
         folders = [
             f"{self.bronze_path}/{entity}/{run}"
             for entity in self._folder.list("bronze")
@@ -87,6 +82,9 @@ class Lakehouse:
             return frames.empty(self.spark, _INGESTED_SCHEMA)
         return self.spark.read.schema(_INGESTED_SCHEMA).option("basePath", self.bronze_path).parquet(*folders)
 
+    def bronze_folder(self, entity: Entity) -> str:
+        return f"{self.root}/{_folder_of(entity)}"
+
     def has_bronze(self, entity: Entity) -> bool:
         return self._has_ingested(entity) or self._has_history(entity)
 
@@ -96,7 +94,7 @@ class Lakehouse:
             return frames.empty(self.spark, entity.bronze_schema)
         if not self._has_ingested(entity):
             return self._history.bronze(entity)
-        rows = self.spark.read.schema(entity.bronze_schema).parquet(f"{self.root}/{_folder_of(entity)}")
+        rows = self.spark.read.schema(entity.bronze_schema).parquet(self.bronze_folder(entity))
         if self._has_history(entity):
             rows = rows.unionByName(self._history.bronze(entity))
         return rows.select(*entity.columns, *AUDIT_COLUMNS)
@@ -105,13 +103,13 @@ class Lakehouse:
         self._folder.create(_folder_of(entity))
         # A file stream delivers the partition column last, whatever the schema says.
         schema = f"{entity.bronze_schema.replace('run_date string, ', '')}, run_date string"
-        rows = file_stream(self.spark, schema, options).parquet(f"{self.root}/{_folder_of(entity)}")
+        rows = file_stream(self.spark, schema, options).parquet(self.bronze_folder(entity))
         if self._has_history(entity):
             rows = rows.unionByName(self._history.bronze_stream(entity, **options))
         return rows.select(*entity.columns, *AUDIT_COLUMNS)
 
     def _has_ingested(self, entity: Entity) -> bool:
-        return self._folder.exists(_folder_of(entity))
+        return bool(self._folder.list(_folder_of(entity)))
 
     def _has_history(self, entity: Entity) -> bool:
         return self._history is not None and self._history.has_bronze(entity)

@@ -10,13 +10,14 @@ import csv
 import io
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITY_NAMES, SOURCE_COLUMNS
+from cartlake.entities import ENTITY_NAMES
 from cartlake.functions import csv_text
 from cartlake.operators.joins import union_all
 from cartlake.session import run_concurrently
@@ -78,59 +79,69 @@ def split_chunks(files: DataFrame) -> DataFrame:
     )
 
 
-def read_records(chunks: DataFrame) -> DataFrame:
-    """One row per record, with its `fields` and the columns of its chunk. A chunk stays in one task.
+def read_records(chunks: DataFrame, columns: Collection[str] = ()) -> DataFrame:
+    """One row per record, with its chunk's columns, its `fields`, and those that the header names as `columns`.
 
-    `positions` tells where each of the `SOURCE_COLUMNS` stands in the header, counting from 0, or
-    -1. A file without records has a single row, in which `is_record` is false.
+    A column is null where its field is empty or absent. `extra_fields` keeps all other values: those
+    of unknown columns, surplus ones, and the second of two columns with one name. A file without
+    records has a single row, in which `is_record` is false. The records of a chunk stay in one task.
     """
+    places = (F.array_position("header", name) - 1 for name in columns)
+    positions = F.array(*places).cast("array<int>")
     texts = (
         chunks.where(~F.col("is_large"))
         # Gathers the many short files of a run, and spreads the chunks of a long one.
         .hint("rebalance", "entity", "run_date", "chunk")
-        .withColumn("positions", _positions())
+        .withColumn("positions", positions)
         .withColumn("record", F.explode_outer("records"))
         .withColumns({"fields": csv_text.fields(F.col("record")), "is_record": F.col("record").isNotNull()})
     )
-    columns = [*FILE_COLUMNS, "chunk", "header", "positions", "fields", "is_record"]
-    return union_all(records.select(*columns) for records in [texts, *_scan_large_files(chunks)])
+    scans = (records.withColumn("positions", positions) for records in _scan_large_files(chunks))
+
+    kept = [*FILE_COLUMNS, "chunk", "header", "fields", "is_record"]
+    values = (F.nullif(F.get("fields", F.col("positions")[n]), F.lit("")).alias(name) for n, name in enumerate(columns))
+    records = union_all(part.select(*kept, "positions") for part in (texts, *scans))
+    return records.select(*kept, *values, _extra_fields().alias("extra_fields"))
+
+
+def _extra_fields() -> Column:
+    def unclaimed(value: Column, position: Column) -> Column:
+        field = F.struct(F.get("header", position).alias("name"), value.alias("value"))
+        return F.when(~F.array_contains("positions", position) & (value != ""), field)
+
+    has_extras = F.size("fields") > F.size(F.array_remove("positions", -1))
+    return F.when(has_extras, F.array_compact(F.transform("fields", unclaimed)))
 
 
 def _listed(listing: DataFrame) -> DataFrame:
-    # Two scans, because the source applies a filter on the length before it opens a file.
+    """The files of a binary scan. One that names no known entity counts as an entity of its own name."""
+    # A filter on what is derived from `_metadata` prunes the listing, before any file is opened.
+    name = F.col("_metadata.file_name")
+    entity = F.when(name.rlike(_ENTITY_IN_NAME), F.regexp_extract(name, _ENTITY_IN_NAME, 1))
+    run_date = F.regexp_extract("_metadata.file_path", _RUN_DATE_IN_PATH, 1)
+    described = _file_columns(entity.otherwise(F.substring_index(name, ".", 1)), run_date)
+    # So does a filter on the length, hence the two scans.
     is_large = F.col("length") > LARGE_ABOVE_BYTES
-    small = listing.where(~is_large).select(*_file_columns(), F.col("content").cast("string"), F.lit(False))
-    large = listing.where(is_large).select(*_file_columns(), F.lit(None), F.lit(True))
+    small = listing.where(~is_large).select(*described, F.col("content").cast("string"), F.lit(False))
+    large = listing.where(is_large).select(*described, F.lit(None), F.lit(True))
     return small.union(large).toDF(*FILE_COLUMNS, "content", "is_large").where(F.col("run_date") != "")
 
 
-def _file_columns() -> list[Column]:
-    """The `FILE_COLUMNS` of a file scan. A file of no known entity counts as one of its own name."""
-    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    known = F.nullif(F.regexp_extract(name, _ENTITY_IN_NAME, 1), F.lit(""))
-    return [
-        path.alias("source_file"),
-        F.coalesce(known, F.substring_index(name, ".", 1)).alias("entity"),
-        F.regexp_extract(path, _RUN_DATE_IN_PATH, 1).alias("run_date"),
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_modification_time").alias("file_mod_time"),
-    ]
-
-
-def _positions() -> Column:
-    lookups = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in SOURCE_COLUMNS)
-    return F.expr(f"array({lookups})")
+def _file_columns(entity: Column, run_date: Column) -> list[Column]:
+    """The `FILE_COLUMNS` of a file scan."""
+    path, size, modified = (F.col(f"_metadata.file_{name}") for name in ("path", "size", "modification_time"))
+    return [value.alias(name) for value, name in zip((path, entity, run_date, size, modified), FILE_COLUMNS)]
 
 
 def _scan_large_files(chunks: DataFrame) -> list[DataFrame]:
-    """One CSV scan for each distinct header among the large files, since a scan has but one schema."""
+    """One CSV scan for the large files of each entity, run and header, since a scan has but one schema."""
     spark = chunks.sparkSession
-    paths = [unquote(path) for (path,) in chunks.where("is_large").select("source_file").collect()]
-    headers = run_concurrently(spark, lambda path: _read_header(spark, path), paths)
-    by_header = defaultdict(list)
-    for path, header in zip(paths, headers, strict=True):
-        by_header[header].append(path)
-    return [_scan(spark, header, group) for header, group in by_header.items()]
+    files = chunks.where("is_large").select("entity", "run_date", "source_file").collect()
+    headers = run_concurrently(spark, lambda file: _read_header(spark, unquote(file.source_file)), files)
+    alike = defaultdict(list)
+    for file, header in zip(files, headers, strict=True):
+        alike[file.entity, file.run_date, header].append(unquote(file.source_file))
+    return [_scan(spark, paths, *shared) for shared, paths in alike.items()]
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
@@ -139,7 +150,7 @@ def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(filter(None, csv.reader(beginning)), [""]))
 
 
-def _scan(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], entity: str, run_date: str, header: tuple[str, ...]) -> DataFrame:
     slots = [f"field_{position}" for position in range(len(header))]
     records = spark.read.csv(
         [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths],
@@ -151,9 +162,9 @@ def _scan(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> Dat
         columnNameOfCorruptRecord="misfit",
     )
     return records.select(
-        *_file_columns(),
+        *_file_columns(F.lit(entity), F.lit(run_date)),
         F.array(*(csv_text.column_name(F.lit(name)) for name in header)).alias("header"),
         F.coalesce(csv_text.fields(F.col("misfit")), F.array(*slots)).alias("fields"),
         F.lit(True).alias("is_record"),
         F.lit(0).alias("chunk"),
-    ).withColumn("positions", _positions())
+    )

@@ -9,11 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.jobs.bronze import BronzeLoad
 from cartlake.sources.lakehouse import Lakehouse
+from cartlake.sources.raw import RawSource
 from cartlake.streaming import runner
 
+# A batch is cached while it is written, so a backlog is taken in batches that fit the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
 
-def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the records of a stream of landing files to bronze, each path once.
+
+def start_ingest(lake: Lakehouse, source: RawSource, every: str | None = None) -> StreamingQuery:
+    """Append the records of the landing files of `source` to bronze as they arrive, each path once.
 
     Unlike the batch ingest, this takes files of any entity, waits for no complete run, keeps no
     manifest, and does not notice when a file changes under a path that it has seen.
@@ -27,4 +31,6 @@ def start_ingest(lake: Lakehouse, landing: DataFrame, every: str | None = None)
         finally:
             files.unpersist()
 
+    batch_bytes = BATCH_BYTES_PER_CORE * lake.spark.sparkContext.defaultParallelism
+    landing = source.landing_stream(maxBytesPerTrigger=str(batch_bytes))
     return runner.start(lake, "landing_ingest", landing, append, every)

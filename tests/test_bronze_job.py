@@ -108,8 +108,7 @@ def test_a_stop_halfway_through_the_commit_of_the_files_loses_and_repeats_nothin
     ingest(finished, lake.landing())
     # What such a stop leaves: the orders in place, and the sellers still in the job's staging folder.
     for entity, target in {ORDERS: "", SELLERS: "_temporary/0/task_201808010300_0001_m_000000"}.items():
-        folder = f"entity={entity.name}"
-        shutil.copytree(Path(finished.bronze_path, folder), Path(lake.bronze_path, target, folder))
+        shutil.copytree(finished.bronze_folder(entity), Path(lake.bronze_folder(entity), target))
 
     ingest_run(spark, lake.root, RUN)
     assert record_counts(lake) == {"orders": 3, "sellers": 1}
@@ -133,5 +132,5 @@ def test_a_long_file_is_written_by_many_tasks_and_resumed_chunk_by_chunk(spark,
 def test_fields_without_a_column_are_kept(spark, lake):
     land_run(lake.root, str(RUN), sellers="Seller_ID,rating,seller_id \ns1,4.5,again,surplus\n")
     ingest_run(spark, lake.root, RUN)
-    (row,) = lake.ingested().collect()
+    (row,) = spark.read.parquet(lake.bronze_folder(SELLERS)).collect()
     assert (row.seller_id, row.extra_fields) == ("s1", [("rating", "4.5"), ("seller_id", "again"), (None, "surplus")])

@@ -6,8 +6,16 @@ from collections import Counter
 import pytest
 
 from cartlake.entities import ENTITIES, ORDER_ITEMS, SILVER_ENTITIES
+from cartlake.functions import sketches
 from cartlake.queries import analytics, quality
-from tests.support import assert_same_rows, loaded, read_table, select, write_extract
+from tests.support import assert_same_rows, loaded, read_table, select, settings, write_extract
+
+
+@pytest.fixture(autouse=True)
+def many_sketches_to_merge(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_MERGE", 2)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield
 
 
 def about(count):

@@ -68,6 +68,14 @@ def test_a_folder_gives_entity_and_run_by_the_path(lake):
     assert_same_rows(lake.landing().select("source_file", "entity", "run_date", "file_size"), expected)
 
 
+def test_reading_one_entity_opens_no_file_of_another(lake):
+    run = land_run(lake.root, "2018-08-01")
+    files = lake.landing()
+    (run / "shop_sellers_export.csv").unlink()
+    (orders,) = files.where("entity = 'orders'").collect()
+    assert orders.content.startswith("order_id,")
+
+
 @pytest.mark.parametrize("large_above", [landing.LARGE_ABOVE_BYTES, 0], ids=["held whole", "streamed"])
 def test_files_of_any_size_give_the_same_records(spark, lake, monkeypatch, large_above):
     monkeypatch.setattr(landing, "LARGE_ABOVE_BYTES", large_above)

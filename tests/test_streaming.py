@@ -14,6 +14,7 @@ from cartlake.entities import ORDERS
 from cartlake.jobs.silver import load_silver
 from cartlake.queries import expected, streams
 from cartlake.queries.common import output_lake
+from cartlake.streaming import landing
 from tests.support import assert_same_rows, connect, parse_csv, read_table, stop_at_publication
 
 PARTS = 3
@@ -104,6 +105,13 @@ def test_every_landing_file_is_ingested(spark, any_dir):
     assert_same_rows(streams.stream_landing_ingest(spark, any_dir), ingested_counts(any_dir))
 
 
+def test_a_backlog_of_landing_files_is_drained_in_several_batches(spark, odd_dir, feed, lake, monkeypatch):
+    monkeypatch.setattr(landing, "BATCH_BYTES_PER_CORE", 1)
+    feed.deliver("landing_files", *range(PARTS))
+    assert_same_rows(streams.stream_landing_ingest(spark, feed.path, lake.root), ingested_counts(odd_dir))
+    assert lake.ingested().select("ingested_at").distinct().count() == PARTS
+
+
 def test_a_replayed_batch_of_landing_files_adds_nothing(spark, odd_dir, feed, lake):
     feed.deliver("landing_files", 0, 1)
     streams.stream_landing_ingest(spark, feed.path, lake.root)
