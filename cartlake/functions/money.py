@@ -1,7 +1,8 @@
 """Exact arithmetic on amounts.
 
 Tables store amounts as doubles, but a sum of doubles depends on the order in which tasks finish.
-Amounts are therefore added and compared as decimals, and turned back into doubles last.
+Amounts are therefore added and compared as decimals, and turned back into doubles last. That is
+exact for any number of amounts, as long as each is below a billion and has at most six decimals.
 """
 
 from __future__ import annotations

@@ -41,6 +41,12 @@ def optimize(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PER
     table.publish(arranged, base, rows_per_file=rows_per_file)
 
 
+def remove_expired(lake: Lakehouse, retention: timedelta = RETENTION) -> None:
+    """Remove the files that this run wrote through `lake` and that no version within `retention` needs."""
+    for table in map(lake.table, tables.ALL):
+        table.remove_own_folders(unless_in=_needed_folders(table, datetime.now(UTC) - retention))
+
+
 def clean_up(table: Table, retention: timedelta = RETENTION, now: datetime | None = None) -> DataFrame:
     """Remove what no version within `retention` needs, as far as this run wrote it, and list all files.
 

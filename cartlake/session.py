@@ -32,7 +32,7 @@ PREFERRED_SETTINGS = {
     # Join by hashing, without sorting both sides, where one side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A small shuffle can feed hundreds of date partitions; keep every core writing them.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Unlike the INT96 default, this type has min/max statistics that scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has a row per order, which must not have to fit the heap.

@@ -15,8 +15,7 @@ from tests import odd_marketplace
 from tests.support import write_extract
 
 JVM_OPTIONS = (
-    # Thousands of tiny jobs never run long enough to repay the optimizing compiler.
-    "-XX:TieredStopAtLevel=1",
+    # Thousands of tiny jobs generate a lot of code and of short-lived garbage.
     "-XX:ReservedCodeCacheSize=512m",
     "-XX:+UseParallelGC",
     # Without its native library, Hadoop starts a chmod process for every local file.

@@ -1,6 +1,8 @@
 """The whole load, from landing files to reports, SQL and the command line."""
 
+import re
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -181,7 +183,9 @@ def test_the_command_line_loads_and_queries_a_lakehouse(spark, tmp_path, capsys)
     assert spark.read.parquet(saved).where("date_key = '2018-08-31'").first().open_orders == 3
 
 
-def test_the_command_line_describes_every_query(capsys):
+def test_the_command_line_and_the_guide_describe_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
     assert set(catalogue()) <= set(capsys.readouterr().out.split())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(catalogue())

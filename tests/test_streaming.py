@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,10 +12,12 @@ import pytest
 from cartlake import tables
 from cartlake.entities import ORDERS
 from cartlake.jobs.silver import load_silver
+from cartlake.marketplace import Marketplace
 from cartlake.queries import expected, streams
 from cartlake.queries.common import output_lake
-from cartlake.streaming import landing
-from tests.support import assert_same_rows, connect, parse_csv, read_table, stop_at_publication
+from cartlake.sources.raw import Extract
+from cartlake.streaming import landing, runner, upserts
+from tests.support import assert_same_rows, connect, data_files, parse_csv, read_table, stop_at_publication
 
 PARTS = 3
 
@@ -101,6 +103,23 @@ def test_a_batch_load_continues_the_table_that_a_stream_began(spark, odd_dir, fe
     assert_same_rows(orders, stated(odd_dir, streams.stream_orders_upsert))
 
 
+def test_a_running_stream_removes_its_expired_files(spark, odd_dir, feed, lake, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_CLEANUP", PARTS)
+    monkeypatch.setattr(runner, "RETENTION", timedelta(0))
+    feed.deliver("bronze_orders", *range(PARTS))
+    file_by_file = Extract(spark, feed.path).bronze_stream(ORDERS, maxFilesPerTrigger="1")
+    stream = upserts.start_silver(lake, ORDERS, file_by_file, every="1 second")
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    orders = Marketplace(lake).orders
+    assert_same_rows(orders, stated(odd_dir, streams.stream_orders_upsert))
+    assert lake.silver(ORDERS).current().number == PARTS
+    assert len(data_files(lake.silver(ORDERS).path)) == len(orders.inputFiles())
+
+
 def test_every_landing_file_is_ingested(spark, any_dir):
     assert_same_rows(streams.stream_landing_ingest(spark, any_dir), ingested_counts(any_dir))
 
