@@ -29,6 +29,9 @@ STARTUP_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Split a hot join partition even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed bytes, and the rows of one key compress better than the others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hashing, without sorting both sides, where one side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A small shuffle can feed hundreds of date partitions; keep every core writing them.
@@ -54,15 +57,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def configure(spark: SparkSession) -> SparkSession:
     """Put the session on UTC, the zone of all source times, and fill in settings left unset."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # Spark would otherwise start one listing task for each date partition of a fact.
-    listing_tasks = str(max(16, spark.sparkContext.defaultParallelism))
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    for key, value in (PREFERRED_SETTINGS | listing).items():
+    for key, value in (PREFERRED_SETTINGS | _sized_settings(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _sized_settings(spark: SparkSession) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    # Spark would otherwise start one listing task for each date partition of a fact.
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(16, cores))}
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # The default of 200 would leave most of a cluster idle. Small partitions are coalesced again.
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(max(200, 4 * cores))
+    return settings
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, reachable from every executor, where intermediate results are kept.
 

@@ -1,7 +1,8 @@
 """The landing zone: a DataFrame with one row per CSV file, and the records in those files.
 
 A file's row has the `FILE_COLUMNS`, its text as `content`, and `is_large`. A large file has no
-`content`: its records are streamed from `source_file`, so that no task has to hold it whole.
+`content`: its records are streamed from `source_file`, so that no task has to hold it whole. Spark's
+CSV reader does that, and it may turn a CRLF inside quotes into LF.
 """
 
 from __future__ import annotations
