@@ -59,7 +59,7 @@ def update_sales(lake: Lakehouse, touched: Iterable[DataFrame], progress: Progre
 
     order_ids = checkpoint(union_all(rows.select("order_id") for rows in touched).distinct())
     order_ids = broadcast_if_small(order_ids, order_ids.count())
-    items, orders = (rows.join(order_ids, "order_id", "left_semi") for rows in (market.items, market.orders))
+    items, orders = (market.silver_with_lineage(entity, among=order_ids) for entity in (ORDER_ITEMS, ORDERS))
     return upsert(sales, checkpoint(gold.fact_sales(items, orders)), sparse=True, progress=progress)
 
 

@@ -47,10 +47,16 @@ class Marketplace:
     def silver(self, entity: Entity) -> DataFrame:
         return silver.without_lineage(entity, self.silver_with_lineage(entity))
 
-    def silver_with_lineage(self, entity: Entity) -> DataFrame:
-        """The silver rows with the run, load time and file that each came from."""
+    def silver_with_lineage(self, entity: Entity, among: DataFrame | None = None) -> DataFrame:
+        """The silver rows with the run, load time and file that each came from.
+
+        `among` has some or all of the key columns, and limits the result to the keys that match a row of it.
+        """
         stored = self._stored(tables.SILVER[entity])
-        return stored.read() if stored else silver.survivors(entity, self.bronze(entity))
+        rows = stored.read() if stored else self.bronze(entity)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        return rows if stored else silver.survivors(entity, rows)
 
     def gold(self, table: TableSpec) -> DataFrame:
         stored = self._stored(table)
