@@ -6,63 +6,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.operators.lineage import checkpoint
+from cartlake.operators.lineage import stage
 
+# A group of up to this size has fewer than eight pairs per member, so listing them is linear work.
+SMALL_GROUP = 16
 BLOCK_SIZE = 128
 
 
-def repeated_pairs(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def repeated_pairs(memberships: DataFrame, small_group: int = SMALL_GROUP, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Every pair that shares at least two groups, from distinct, non-null (`group`, `member`) rows.
 
     Returns `member_a` < `member_b`, the groups they share as `shared`, and the groups that each is in
     as `groups_a` and `groups_b`. `memberships` is read several times and should be checkpointed.
 
     Listing each group's pairs would be quadratic in the largest group. Prefix filtering (Chaudhuri,
-    Ganti and Kaushik, 2006) avoids that and stays exact: every member withdraws from its own largest
-    group. A pair loses at most one shared group that way, so a repeated pair still meets somewhere,
+    Ganti and Kaushik, 2006) avoids that and stays exact: a member of large groups withdraws from its
+    largest. A pair loses at most one shared group that way, so a repeated pair still meets somewhere,
     and one lookup restores its count. The largest group of all yields no candidate, and the
     second largest only true results.
     """
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    members = (
-        lookup(memberships, sizes, "group")
-        .groupBy("member")
-        .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group")).alias("largest"))
-        .where(F.col("groups") > 1)
-    )
-    remaining = lookup(memberships, members, "member").where(F.col("group") != F.col("largest.group"))
+    sizes = stage(memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > small_group))
+    sized = lookup(memberships, sizes, "group", "left")
+    in_large_groups = stage(sized.where(F.col("size").isNotNull()))
+    largest = in_large_groups.groupBy("member").agg(F.max(F.struct("size", "group")).alias("largest"))
+    counts = memberships.groupBy("member").agg(F.count("*").alias("groups"))
+    members = counts.where(F.col("groups") > 1).join(largest, "member", "left")
+    remaining = lookup(sized, members, "member").where(~F.col("group").eqNullSafe(F.col("largest.group")))
 
-    # Only the smaller of the two withdrawn groups can hold both members.
-    a_is_smaller = F.col("a.largest") <= F.col("b.largest")
-    candidates = (
-        _meetings(checkpoint(remaining), block_size)
-        .groupBy(
-            F.col("a.member").alias("member_a"),
-            F.col("b.member").alias("member_b"),
-            F.col("a.groups").alias("groups_a"),
-            F.col("b.groups").alias("groups_b"),
-            F.least("a.largest", "b.largest")["group"].alias("group"),
-            a_is_smaller.alias("seek_b"),
-        )
-        .count()
-        .withColumn("member", F.when(F.col("seek_b"), F.col("member_b")).otherwise(F.col("member_a")))
-    )
-    checked = lookup(candidates, memberships.withColumn("withdrawn", F.lit(1)), ["group", "member"], "left")
-    shared = (F.col("count") + F.zeroifnull("withdrawn")).alias("shared")
+    # Only the smaller of the two withdrawn groups can hold both members. One is known to be in it.
+    withdrawn = F.least("a.largest", "b.largest")
+    sought = F.when(F.col("a.largest") == withdrawn, F.col("b.member")).otherwise(F.col("a.member"))
+    ends = [F.col(f"{end}.{name}").alias(f"{name}_{end}") for name in ("member", "groups") for end in "ab"]
+    meetings = _meetings(remaining, block_size)
+    candidates = meetings.groupBy(*ends, withdrawn["group"].alias("group"), sought.alias("member")).count()
+
+    checked = lookup(candidates, in_large_groups, ["group", "member"], "left")
+    shared = (F.col("count") + F.col("size").isNotNull().cast("int")).alias("shared")
     return checked.select("member_a", "member_b", shared, "groups_a", "groups_b").where(F.col("shared") > 1)
 
 
 def _meetings(remaining: DataFrame, block_size: int) -> DataFrame:
     """Members `a` < `b` that remain in one group.
 
-    A group is hashed into blocks and every two blocks meet under a key of their own, so a task
-    holds about two blocks of a group at a time, and a large group spreads over the cluster.
+    A large group is hashed into blocks and every two blocks meet under a key of their own, so a task
+    holds about two blocks of a group at a time, and the group spreads over the cluster.
     """
-    block_counts = remaining.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = lookup(remaining, block_counts, "group").select(
+    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
+    placed = remaining.select(
         "group",
-        F.struct("member", "groups", "largest", F.pmod(F.xxhash64("member"), "blocks").alias("block")).alias("entry"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other_block"),
+        F.struct("member", "groups", "largest", F.pmod(F.xxhash64("member"), blocks).alias("block")).alias("entry"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
     )
     tiles = placed.groupBy(
         "group",

@@ -56,15 +56,15 @@ def test_percentiles_are_exact_across_ranges(spark, many_ranges, rng):
     assert_same_rows(ranking.distribution(rows, ["g"], "v").groupBy("g").agg(*figures), expected)
 
 
-@pytest.mark.parametrize("block_size", [3, 128])
-def test_repeated_pairs_are_those_of_brute_force(spark, rng, block_size):
+@pytest.mark.parametrize(("small_group", "block_size"), [(0, 3), (0, 128), (3, 3), (16, 128), (40, 3), (99, 3)])
+def test_repeated_pairs_are_those_of_brute_force(spark, rng, small_group, block_size):
     groups = [sorted(rng.sample(range(60), size)) for size in (50, 30, 30, 12, *rng.choices([1, 2, 3, 5], k=60))]
     sizes = Counter(member for group in groups for member in group)
     pairs = Counter(pair for group in groups for pair in combinations(group, 2))
 
     memberships = frame(spark, "group int, member int", ((n, m) for n, group in enumerate(groups) for m in group))
     expected = [(a, b, shared, sizes[a], sizes[b]) for (a, b), shared in pairs.items() if shared > 1]
-    assert_same_rows(repeated_pairs(memberships, block_size), expected)
+    assert_same_rows(repeated_pairs(memberships, small_group, block_size), expected)
 
 
 def test_a_huge_group_is_never_paired_up(spark):
