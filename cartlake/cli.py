@@ -61,8 +61,9 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the star schema from silver."""
-    build_gold(_lake(spark, args), clock=args.clock)
+    """Build the star schema, or single gold tables, from silver."""
+    specs = [_TABLES[name] for name in args.table] if args.table else tables.STAR_SCHEMA
+    build_gold(_lake(spark, args), specs, args.clock)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -171,7 +172,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_init)
     add(_ingest, run_date, register)
     add(_silver, register).add_argument("--rebuild", action="store_true", help="derive all rows again")
-    add(_gold, clock, register)
+    derived = [spec.name for spec in (*tables.STAR_SCHEMA, tables.ORDER_SUMMARY)]
+    add(_gold, clock, register).add_argument("--table", action="append", choices=derived)
     add(_refresh, run_date, clock, register)
     stream = add(_stream)
     stream.add_argument("job", choices=_STREAMS)

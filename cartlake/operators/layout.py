@@ -29,6 +29,7 @@ def z_order(rows: DataFrame, within: Sequence[str], columns: Sequence[str], row_
     """
     if len(columns) * _RANK_BITS > 63:
         raise ValueError(f"cannot interleave {len(columns)} columns in one 64-bit value")
+    # The sample only places the bin borders; every row is rewritten.
     fraction = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
     sample = rows.select(*columns).sample(fraction, seed=0).collect()
 

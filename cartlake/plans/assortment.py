@@ -55,15 +55,18 @@ def category_seasonality(sales: DataFrame, products: DataFrame, translations: Da
     named = lookup(products, english, "category", "left").select(
         "product_key", F.coalesce("product_category_name_english", "category").alias("category_english")
     )
+    figures = {
+        "items": F.count("*"),
+        "value": money.total("sales_amount"),
+        "weekend_value": money.total(F.when(dates.is_weekend("date_key"), F.col("sales_amount"))),
+    }
     months = (
-        lookup(priced, named, "product_key", "left")
+        priced.groupBy("product_key", F.year("date_key").alias("year"), F.month("date_key").alias("month"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .join(named, "product_key", "left")
         .fillna("unknown", ["category_english"])
-        .groupBy("category_english", F.year("date_key").alias("year"), F.month("date_key").alias("month"))
-        .agg(
-            F.count("*").alias("items"),
-            money.total("sales_amount").alias("value"),
-            money.total(F.when(dates.is_weekend("date_key"), F.col("sales_amount"))).alias("weekend_value"),
-        )
+        .groupBy("category_english", "year", "month")
+        .agg(*(F.sum(name).alias(name) for name in figures))
     )
     holiday_value = F.when(dates.is_holiday_month(F.col("month")), F.col("value"))
     return months.groupBy("category_english", "year").agg(

@@ -42,6 +42,7 @@ def replay_counts(bronze_orders: DataFrame) -> DataFrame:
         F.count("*").alias("bronze_rows"), F.count_if(~has_key(ORDERS.keys)).alias("rejected_rows")
     )
     per_run = runs.join(merges, "run_date", "left").fillna(0, list(kinds))
+    # This window sees one row per run, however many orders there are.
     return per_run.withColumn("table_rows", F.sum(INSERTED).over(Window.orderBy("run_date")))
 
 

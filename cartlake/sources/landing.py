@@ -137,6 +137,7 @@ def _file_columns(entity: Column, run_date: Column) -> list[Column]:
 def _scan_large_files(chunks: DataFrame) -> list[DataFrame]:
     """One CSV scan for the large files of each entity, run and header, since a scan has but one schema."""
     spark = chunks.sparkSession
+    # Only paths come back, which Spark's own listing of the folder already holds in one place.
     files = chunks.where("is_large").select("entity", "run_date", "source_file").collect()
     headers = run_concurrently(spark, lambda file: _read_header(spark, unquote(file.source_file)), files)
     alike = defaultdict(list)

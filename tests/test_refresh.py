@@ -177,6 +177,10 @@ def test_the_command_line_loads_and_queries_a_lakehouse(spark, tmp_path, capsys)
     run("stream", root, "fact_sales")
     assert "1,036.75" in run("sql", root, revenue)
 
+    run("silver", root)
+    run("gold", root, "--table", "order_summary")
+    assert "1025.0" in run("sql", root, "SELECT sum(goods_amount) FROM shop_gold.order_summary")
+
     run("optimize", root, "--table", "fact_sales")
     assert "expired" in run("files", root, "fact_sales", "--retain-hours", "0")
     run("query", "open_order_backlog", root, "--as-of", "2018-09-01", "--save", saved)

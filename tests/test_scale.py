@@ -107,3 +107,13 @@ def test_a_cluster_never_falls_back_to_a_folder_on_one_machine():
 def test_settings_that_the_caller_chose_are_kept(spark):
     with settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"}):
         assert configure(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+
+
+def test_shuffles_grow_with_the_cluster_unless_the_caller_sized_them():
+    def initial_partitions(chosen):
+        conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)
+        configure(SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(defaultParallelism=4000)))
+        return chosen.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+    assert initial_partitions({}) == "16000"
+    assert initial_partitions({"spark.sql.shuffle.partitions": "50000"}) is None
