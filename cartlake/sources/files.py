@@ -69,12 +69,15 @@ class Folder:
         return bytes(content).decode("utf-8-sig", errors="replace")
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Its name must not be taken."""
         target = self._at(name)
         draft = self._path_class(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
