@@ -26,13 +26,17 @@ _SETTINGS = {
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of the data folder, in a session whose unset settings are filled in for long texts."""
+def prepare(spark: SparkSession) -> SparkSession:
+    """Fill in the settings that the session leaves unset, with values that suit long texts."""
     configure(spark)
     for key, value in _SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def key_columns(names: tuple[str, ...] = KEY) -> list[Column]:

@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import simhash, substring_dedup, suffix_dedup
+from cartlake.llm import (
+    decontamination,
+    domains,
+    language_id,
+    mixing,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    token_counts,
+)
 from cartlake.llm.corpus import read_table
+from cartlake.llm.pages import extraction, layouts
+from cartlake.operators.joins import broadcast_if_small
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +42,46 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good and not toxic, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+    model = quality.train_on_trusted(docs.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi"))
+    return quality.judge_quality(docs, model).select("doc_id", "lang", "n_words", "perplexity", "threshold", "keep")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The pre-tokens and tokens of each document."""
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), model_file)
+    return counted.select("doc_id", "lang", "source", "n_pretokens", "n_tokens")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items of which it holds at least 80 % of the five-word shingles."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contaminated(docs, benchmark)
+    return flagged.select("doc_id", "contaminated", "item_ids", "containment")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate and copies of each document that give every source the same share of the corpus's tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    mixed = mixing.mix_to_targets(docs, domains.train(docs, "source"), declared="source")
+    return mixed.select("doc_id", "source", "n_tokens", "posterior", "rate", "copies")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. About a third are `held_out` of training, so that accuracy can be measured."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    identified = language_id.identify_language(docs, language_id.train(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model of common layouts."""
+    pages = read_table(spark, data_dir, "pages")
+    model = extraction.train(layouts.labelled_layouts(spark, extraction.LABELLED_PAGES))
+    return extraction.extract_main_text(pages, model).select("page_id", "url", "text", "n_chars")

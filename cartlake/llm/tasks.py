@@ -27,9 +27,12 @@ def map_batches(
 
 
 def array_function(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
-    """A decorator that makes a column function of a function of Arrow arrays."""
+    """A decorator that makes a column function of a function of Arrow arrays.
+
+    The function is declared non-deterministic only so that a filter on its result does not run it a second time.
+    """
     _supply_package(SparkSession.active())
-    return F.arrow_udf(return_type)
+    return lambda function: F.arrow_udf(function, return_type).asNondeterministic()
 
 
 def _supply_package(spark: SparkSession) -> None:
