@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.session import shared_folder
 from cartlake.sources.files import Folder
 
+Stage = Callable[..., DataFrame]
+
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, so that all later uses see the same rows."""
@@ -14,13 +21,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None, folder: Folder | None = None, **options: str) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size Spark knows.
 
     A checkpoint inherits the size estimate of its plan. A small result of large inputs would therefore
     not be broadcast, and in a loop of self-joins the estimate is squared until it stalls the planner.
     """
     spark = rows.sparkSession
-    path = f"{Folder.scratch(spark).path}/rows"
-    rows.write.parquet(path)
+    path = f"{(folder or Folder.scratch(spark)).path}/{uuid.uuid4().hex}"
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession, write: Stage = stage) -> Iterator[Stage]:
+    """A `stage` function for tables that are needed only inside the block, and are removed at its end."""
+    folder = Folder.scratch(spark)
+    try:
+        yield partial(write, folder=folder)
+    finally:
+        folder.remove("")
