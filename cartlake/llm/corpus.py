@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators import lineage
 from cartlake.operators.joins import broadcast_if_small, lookup
 from cartlake.session import configure
 from cartlake.sources.files import Folder
 
-Stage = Callable[[DataFrame], DataFrame]
-
 # Rows that agree in these columns have the same id and text, and so the same results.
 KEY = ("key_id", "key_text")
 
@@ -23,6 +20,8 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }
+# A byte of text costs far more to process than to read, so row groups are small enough to keep all cores busy.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -97,28 +96,17 @@ def labelled_sample(rows: DataFrame, label: Column, per_label: int) -> DataFrame
     return chosen.drop("cutoff").distinct()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a table in the shared folder that lasts as long as the application."""
-    return _write(rows, Folder.scratch(rows.sparkSession).path)
-
-
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Stage]:
-    """A `stage` function for tables that are needed only inside the block, and are removed at its end."""
-    folder = Folder.scratch(spark)
+def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute `rows` once, into a table in the shared folder. It replaces their shuffles, whose files are freed."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
     try:
-        yield lambda rows: _write(rows, f"{folder.path}/tables")
+        return lineage.stage(rows, folder=folder, **_PARQUET_OPTIONS)
     finally:
-        folder.remove("tables")
+        conf.set(_FREE_SHUFFLES, before)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """The written table replaces the shuffles that made it, so their files are freed at once."""
-    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.options(compression="zstd", **{"parquet.block.size": str(16 << 20)}).parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+def workspace(spark: SparkSession) -> AbstractContextManager[lineage.Stage]:
+    """A `stage` function for tables that are needed only inside the block, and are removed at its end."""
+    return lineage.workspace(spark, stage)

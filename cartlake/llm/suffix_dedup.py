@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import corpus, windows
 from cartlake.llm.batches import text_bytes, whole_groups
-from cartlake.llm.corpus import KEY, Stage
+from cartlake.llm.corpus import KEY
 from cartlake.llm.suffix_sort import deep_shallow_sort
 from cartlake.llm.tasks import array_function, map_batches
 from cartlake.operators.joins import lookup, union_all
+from cartlake.operators.lineage import Stage
 
 MIN_BYTES = 200
 BUCKET_CAPACITY = 50_000
