@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions import dates
+from cartlake.functions import dates, money
 from cartlake.operators.joins import lookup
 from cartlake.operators.lineage import checkpoint
 
@@ -57,16 +57,19 @@ def late_risk(orders: DataFrame, shipments: DataFrame, cutoff: date) -> DataFram
 
 def _examples(orders: DataFrame, shipments: DataFrame, cutoff: date, label: Column) -> tuple[DataFrame, DataFrame]:
     """The training orders and the later ones, with `features` that were known at purchase."""
-    # An order is described by the first of its items whose route is known.
-    item = F.struct("seller_id", "customer_state", "km", "shipping_limit_ts", "freight_value", "weight_g")
-    item_order = F.struct(F.col("km").isNull(), F.length("order_item_id"), "order_item_id")
-    leading = shipments.groupBy("order_id").agg(F.min_by(item, item_order).alias("item"))
+    # An order has arrived when its last item has, so the farthest and the latest item count.
+    of_all_items = [
+        *(F.max(name).alias(name) for name in ("customer_state", "km", "shipping_limit_ts")),
+        F.sum("weight_g").alias("weight_g"),
+        money.total("freight_value").alias("freight_value"),
+    ]
+    parcels = checkpoint(shipments.groupBy("order_id", "seller_id").agg(*of_all_items))
 
     is_training = F.col("order_purchase_date") < cutoff
     handling_days = F.datediff("shipped_ts", "purchase_ts")
     rows = checkpoint(
         orders.where(F.col("lead_time_days").between(0, MAX_LEAD_DAYS))
-        .join(leading, "order_id", "left")
+        .join(parcels.groupBy("order_id").agg(*of_all_items), "order_id", "left")
         .select(
             "order_id",
             "lead_time_days",
@@ -74,29 +77,30 @@ def _examples(orders: DataFrame, shipments: DataFrame, cutoff: date, label: Colu
             label.alias("label"),
             is_training.alias("is_training"),
             F.when(is_training & handling_days.between(0, MAX_LEAD_DAYS), F.log1p(handling_days)).alias("handling"),
-            "item.seller_id",
-            "item.customer_state",
-            "item.km",
-            "item.weight_g",
-            F.col("item.freight_value").alias("freight"),
+            "customer_state",
+            "km",
+            "weight_g",
+            F.col("freight_value").cast("double").alias("freight"),
             F.datediff("estimated_ts", "purchase_ts").alias("promised_days"),
-            F.datediff("item.shipping_limit_ts", "purchase_ts").alias("dispatch_limit_days"),
+            F.datediff("shipping_limit_ts", "purchase_ts").alias("dispatch_limit_days"),
             dates.is_holiday_month(F.month("order_purchase_date")).cast("double").alias("holiday"),
         )
     )
     kept = ["order_id", "lead_time_days", "delay_days", "promised_days", "is_training", "label", "features"]
-    featured = checkpoint(_with_features(_with_seller_pace(rows)).select(*kept))
+    featured = checkpoint(_with_features(_with_seller_pace(rows, parcels)).select(*kept))
     return featured.where("is_training"), featured.where(~F.col("is_training"))
 
 
-def _with_seller_pace(rows: DataFrame) -> DataFrame:
-    """Add how much slower than average the seller handed its other training orders to the carrier."""
+def _with_seller_pace(rows: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Add how much slower than average the order's slowest seller handed its other training orders to the carrier."""
     average = rows.agg(F.avg("handling")).first()[0] or 0.0
     excess = F.col("handling") - average
-    sellers = rows.groupBy("seller_id").agg(F.sum(excess).alias("excess"), F.count(excess).alias("orders"))
+    handled = lookup(parcels.select("order_id", "seller_id"), rows.select("order_id", "handling"), "order_id")
+    sellers = handled.groupBy("seller_id").agg(F.sum(excess).alias("excess"), F.count(excess).alias("orders"))
     others = F.col("orders") - excess.isNotNull().cast("int")
     pace = (F.col("excess") - F.zeroifnull(excess)) / (others + _SELLER_PRIOR_ORDERS)
-    return lookup(rows, sellers, "seller_id", "left").withColumn("pace", F.zeroifnull(pace))
+    slowest = lookup(handled, sellers, "seller_id").groupBy("order_id").agg(F.max(F.zeroifnull(pace)).alias("pace"))
+    return rows.join(slowest, "order_id", "left").fillna(0.0, "pace")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions import rules, text
-from cartlake.operators.lineage import checkpoint
+from cartlake.operators.dedup import top_per_group
+from cartlake.operators.joins import lookup
+from cartlake.operators.lineage import checkpoint, stage
 from cartlake.sources import frames
 
 _TOPIC_SMOOTHING = 0.3
 _TERMS_PER_TOPIC = 8
+# Words are hashed into at most this many slots; beyond that they share slots, and none is dropped.
+_MAX_WORD_SLOTS = 1 << 20
 # A word in more than this share of all comments is filler, whatever the language.
 _FILLER_SHARE = 0.1
 _TOPIC_SCHEMA = (
@@ -27,7 +30,8 @@ _TOPIC_SCHEMA = (
 
 
 def _review_words() -> Column:
-    return text.words(F.concat_ws(" ", "review_comment_title", "review_comment_message")).alias("words")
+    """The distinct words of title and message."""
+    return F.array_distinct(text.words(F.concat_ws(" ", "review_comment_title", "review_comment_message"))).alias("words")
 
 
 def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -46,18 +50,23 @@ def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     training, scored = commented.where("is_training"), commented.where(~F.col("is_training"))
-    if training.where(F.size("words") > 0).isEmpty():
-        predicted = F.lit("Neutral")
-    else:
-        stages = [
-            StringIndexer(inputCol="score_sentiment", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", binary=True),
-            NaiveBayes(),
-        ]
-        model = Pipeline(stages=stages).fit(training)
-        scored = model.stages[2].transform(model.stages[1].transform(scored))
-        predicted = F.lit(model.stages[0].labels)[F.col("prediction").cast("int")]
-    return scored.select("review_id", "score_sentiment", predicted.alias("predicted_sentiment"))
+    classes = sorted(training.groupBy("score_sentiment").agg(F.count("*"), F.sum(F.size("words"))).collect())
+    if not any(words for _, _, words in classes):
+        return scored.select("review_id", "score_sentiment", F.lit("Neutral").alias("predicted_sentiment"))
+
+    # The model is a table with a row for every word, so no vocabulary is too large for it.
+    uses = (F.count_if(F.col("score_sentiment") == label).alias(label) for label, _, _ in classes)
+    counts = stage(training.withColumn("word", F.explode("words")).groupBy("word").agg(*uses))
+    vocabulary = counts.count()
+
+    def posterior(label: str, reviews: int, words: int) -> Column:
+        # Summed as decimals, so that equal texts score the same in whatever order their words are added.
+        evidence = F.sum(F.log((F.col(label) + 1) / (words + vocabulary)).cast("decimal(18,12)"))
+        return F.struct((F.zeroifnull(evidence) + math.log(reviews)).alias("score"), F.lit(label).alias("label"))
+
+    likeliest = F.array_max(F.array(*(posterior(*row) for row in classes)))["label"]
+    weighed = lookup(scored.withColumn("word", F.explode_outer("words")), counts, "word", "left")
+    return weighed.groupBy("review_id", "score_sentiment").agg(likeliest.alias("predicted_sentiment"))
 
 
 def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> DataFrame:
@@ -67,6 +76,7 @@ def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> D
     """
     comments = checkpoint(
         reviews.where("has_comment").select(
+            "review_id",
             F.trunc("created_at", "month").alias("review_month"),
             rules.star_rating(F.col("review_score")).alias("stars"),
             _review_words(),
@@ -76,18 +86,21 @@ def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> D
     if not comment_count:
         return frames.empty(reviews.sparkSession, _TOPIC_SCHEMA)
 
+    uses = comments.select("review_id", F.explode("words").alias("word"))
     filler_from = max(2, int(comment_count * _FILLER_SHARE))
-    counter = CountVectorizer(inputCol="words", outputCol="features", binary=True, minDF=2, maxDF=filler_from)
-    counter = counter.fit(comments)
-    labels, topic = [""], F.lit(0)
-    if vocabulary := counter.vocabulary:
-        counted = checkpoint(counter.transform(comments).drop("words"))
-        is_telling = F.size(_word_numbers()) > 0
-        model = _fit_mixture(counted.where(is_telling), topics, iterations)
-        typical = np.argsort(-model.theta.toArray(), kind="stable")[:, :_TERMS_PER_TOPIC]
-        labels += [" ".join(vocabulary[number] for number in numbers) for numbers in typical]
-        comments = model.transform(counted)
-        topic = F.when(is_telling, F.col("prediction") + 1).otherwise(0).cast("int")
+    vocabulary = stage(uses.groupBy("word").count().where(F.col("count").between(2, filler_from)).select("word"))
+    labels, topic = [""] * (topics + 1), F.lit(0)
+    if word_count := vocabulary.count():
+        telling = lookup(uses, vocabulary, "word").groupBy("review_id").agg(F.collect_list("word").alias("words"))
+        slots = min(1 << (16 * word_count).bit_length(), _MAX_WORD_SLOTS)
+        hashed = checkpoint(HashingTF(inputCol="words", outputCol="features", numFeatures=slots).transform(telling))
+        model = _fit_mixture(hashed, topics, iterations, _TOPIC_SMOOTHING * word_count / slots)
+        assigned = model.transform(hashed).select("review_id", "words", (F.col("prediction") + 1).cast("int").alias("topic"))
+        counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+        typical = top_per_group(counts, ["topic"], [F.desc("count"), F.asc("word")], _TERMS_PER_TOPIC)
+        terms = sorted(typical.select("topic", "position", "word").collect())
+        labels = [" ".join(row.word for row in terms if row.topic == number) for number in range(topics + 1)]
+        comments, topic = comments.join(assigned.drop("words"), "review_id", "left"), F.zeroifnull("topic")
 
     months = comments.groupBy(topic.alias("topic"), "review_month").agg(
         F.count("*").alias("review_count"),
@@ -105,13 +118,13 @@ def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> D
     )
 
 
-def _fit_mixture(comments: DataFrame, topics: int, iterations: int) -> NaiveBayesModel:
+def _fit_mixture(comments: DataFrame, topics: int, iterations: int, smoothing: float) -> NaiveBayesModel:
     """A mixture of word distributions, by expectation maximisation (Nigam et al., 2000).
 
     Comments are too short to mix topics, as latent Dirichlet allocation would assume. Each iteration
     is one aggregation: it fits naive Bayes to the topic probabilities that the previous fit gives.
     """
-    learner = NaiveBayes(weightCol="weight", smoothing=_TOPIC_SMOOTHING)
+    learner = NaiveBayes(weightCol="weight", smoothing=smoothing)
     # Starting from a word of each comment, and not at random, keeps the topics apart at any data size.
     first_guess = F.pmod(F.array_min(F.transform(_word_numbers(), lambda number: F.hash(number))), F.lit(topics))
     model = learner.fit(comments.withColumns({"label": first_guess, "weight": F.lit(1.0)}))

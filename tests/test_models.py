@@ -14,6 +14,7 @@ from cartlake.marketplace import Marketplace
 from cartlake.models import delivery
 from cartlake.models.demand import forecast_market
 from cartlake.models.recommendations import recommend
+from cartlake.models.review_text import predict_sentiment
 from cartlake.models.tariff import fit_tariff
 from cartlake.queries import models
 from cartlake.queries.common import CUTOFF
@@ -73,6 +74,22 @@ def test_predictions_do_not_depend_on_what_became_of_the_scored_orders(spark, od
     assert_same_rows(real.drop("lead_time_days"), other.drop("lead_time_days"))
 
 
+def test_a_slow_or_distant_second_seller_lengthens_the_estimate(spark):
+    days = F.expr("int(3 + 12 * (id % 2) + 10 * (id % 3))")
+    purchase = F.expr("timestamp(if(id < 600, '2017-06-01', '2018-06-01'))")
+    orders = spark.range(603).withColumns({"order_id": F.col("id"), "lead_time_days": days, "delay_days": F.lit(0)})
+    orders = orders.withColumns(dict.fromkeys(["purchase_ts", "estimated_ts", "order_purchase_date"], purchase))
+    orders = orders.withColumn("shipped_ts", F.date_add(purchase, F.expr("int(12 * (id % 2))")))
+    items = [(n, ["quick", "slow"][n % 2], 10.0 + 900 * (n % 3)) for n in range(600)]
+    items += [*((n, "quick", 10.0) for n in (600, 601, 602)), (601, "slow", 10.0), (602, "quick", 1800.0)]
+    alike = {"customer_state": F.lit("XL"), "weight_g": F.lit(0), "freight_value": F.lit(0.0)}
+    shipments = frame(spark, "order_id long, seller_id string, km double", items).withColumns(alike)
+    shipments = shipments.withColumn("shipping_limit_ts", F.lit(None).cast("timestamp"))
+
+    predicted = dict(delivery.estimate_lead_times(orders, shipments, CUTOFF).drop("lead_time_days").collect())
+    assert min(predicted[601], predicted[602]) > 1.5 * predicted[600]
+
+
 def test_freight_tariff_is_the_least_squares_fit(spark, any_dir):
     priced = "SELECT 1, weight_g / 1000, km, freight FROM routed_items WHERE weight_g > 0 AND freight > 0"
     sales = np.array(select(any_dir, priced), dtype=float).reshape(-1, 4)
@@ -104,6 +121,22 @@ def test_review_sentiment(spark, data_dir, has_signal):
         assert statistics.mean(actual == predicted for _, actual, predicted in rated) >= commonest + 0.08
 
 
+def test_the_rarest_word_of_a_huge_vocabulary_still_counts(spark):
+    # Made-up reviews: 270,000 words occur once in praise and once in a complaint, and two words once in all.
+    word = "translate(string(id DIV 2 * 1000 + n), '0123456789', 'abcdefghij')"
+    filler = spark.range(540).selectExpr("id", f"array_join(transform(sequence(0, 999), n -> {word}), ' ')", "id % 2 * 4 + 1")
+    telling = [(-1, "superb", 5), (-2, "awful", 1), (-3, "superb", None), (-4, "awful", None)]
+    reviews = frame(spark, "review_id long, review_comment_message string, review_score long", telling).union(filler)
+    reviews = reviews.selectExpr(
+        "*",
+        "'' AS review_comment_title",
+        "true AS has_comment",
+        "date'2017-01-01' AS created_at",
+        "if(review_score = 5, 'Positive', 'Negative') AS sentiment",
+    )
+    assert_same_rows(predict_sentiment(reviews, CUTOFF), [(-3, None, "Positive"), (-4, None, "Negative")])
+
+
 def test_review_topics_account_for_every_comment(spark, any_dir):
     months = models.review_topics(spark, any_dir).groupBy("review_month").sum("review_count", "topic_share")
     comments = """
