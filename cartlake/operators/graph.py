@@ -54,14 +54,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(adjacent: DataFrame, node_count: int, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank from a uniform start: `node`, the sum of its edges' `weight`, and `score`.
 
-    `edges` is read several times and should be checkpointed.
+    `adjacent` has a `weight` for each `node` and `neighbour`. A row may stand for several interchangeable nodes,
+    of `node_count` in all; its weight is then that from one `node` to all the nodes that `neighbour` stands for.
+    It is read in every iteration and should be stored.
     """
-    adjacent = both_ways(edges)
     nodes = stage(adjacent.groupBy("node").agg(F.sum("weight").alias("strength")))
-    uniform = 1 / max(nodes.count(), 1)
+    uniform = 1 / max(node_count, 1)
     scores = nodes.withColumn("score", F.lit(uniform))
     for done in range(1, iterations + 1):
         offered = scores.select(F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("offer"))

@@ -1,6 +1,9 @@
 """Products that are bought together: pairs, connected groups and the products that anchor baskets.
 
 Two products are linked if at least two orders contain both. Orders of every size count.
+
+Products in exactly the same orders are twins: they are linked to each other, and to everything else alike. The graph
+has one node for each set of twins, so a huge order that is placed twice adds one node and not all its pairs.
 """
 
 from __future__ import annotations
@@ -19,8 +22,25 @@ def _memberships(items: DataFrame) -> DataFrame:
     return checkpoint(rows.dropna().distinct())
 
 
-def _links(memberships: DataFrame) -> DataFrame:
-    return stage(repeated_pairs(memberships).select("member_a", "member_b", "shared").toDF("a", "b", "weight"))
+def _twins(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `member` of two or more orders with its `node`, the smallest twin, and each node's `size` and `orders`.
+
+    Sets of orders are compared by their size and a 128-bit digest, so that of a best seller is never gathered.
+    """
+    halves = {f"digest{half}": F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)}
+    signed = memberships.groupBy("member").agg(F.count("*").alias("orders"), *(v.alias(k) for k, v in halves.items()))
+    signed, same_orders = stage(signed.where("orders > 1")), ["orders", *halves]
+    nodes = stage(signed.groupBy(same_orders).agg(F.min("member").alias("node"), F.count("*").alias("size")))
+    return lookup(signed, nodes, same_orders).select("member", "node"), nodes.select("node", "size", "orders")
+
+
+def _adjacent(memberships: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For one product of a `node`: its `links` to the products of `neighbour`, and their total `weight`."""
+    representatives = stage(lookup(memberships, nodes.select(F.col("node").alias("member")), "member", "left_semi"))
+    edges = repeated_pairs(representatives).select("member_a", "member_b", "shared").toDF("a", "b", "orders")
+    others = lookup(graph.both_ways(edges), nodes.select("node", "size").toDF("neighbour", "links"), "neighbour")
+    twins = nodes.where("size > 1").selectExpr("node", "node AS neighbour", "orders", "size - 1 AS links")
+    return stage(others.unionByName(twins).withColumn("weight", F.col("links") * F.col("orders")).drop("orders"))
 
 
 def bought_together(items: DataFrame) -> DataFrame:
@@ -43,21 +63,27 @@ def bought_together(items: DataFrame) -> DataFrame:
 def copurchase_groups(items: DataFrame) -> DataFrame:
     """Every sold product with the group that chains of links join it to; an unlinked one is its own."""
     memberships = _memberships(items)
-    links = _links(memberships)
-    components = graph.connected_components(links)
-    sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    degrees = graph.both_ways(links).groupBy("node").agg(F.count("*").alias("degree"))
-    linked = lookup(components, sizes, "component").join(degrees, "node")
-    products = memberships.select(F.col("member").alias("node")).distinct()
-    return products.join(linked, "node", "left").select(
-        F.col("node").alias("product_key"),
-        F.coalesce("component", "node").alias("group_key"),
-        F.coalesce("size", F.lit(1)).alias("group_size"),
+    members, nodes = _twins(memberships)
+    adjacent = _adjacent(memberships, nodes)
+    components = graph.connected_components(adjacent.where("node < neighbour").select("node", "neighbour").toDF("a", "b"))
+    placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("component").agg(F.sum("size").alias("products"))
+    degrees = adjacent.groupBy("node").agg(F.sum("links").alias("degree"))
+    grouped = lookup(members, lookup(placed, sizes, "component").join(degrees, "node", "left"), "node")
+    products = memberships.select("member").distinct()
+    return products.join(grouped, "member", "left").select(
+        F.col("member").alias("product_key"),
+        F.coalesce("component", "member").alias("group_key"),
+        F.coalesce("products", F.lit(1)).alias("group_size"),
         F.zeroifnull("degree").alias("link_count"),
     )
 
 
 def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every linked product, with links weighted by their shared orders."""
-    ranks = graph.page_rank(_links(_memberships(items)), iterations, damping)
-    return ranks.withColumnsRenamed({"node": "product_key", "weight": "link_weight"})
+    memberships = _memberships(items)
+    members, nodes = _twins(memberships)
+    adjacent = _adjacent(memberships, nodes)
+    linked = nodes.join(adjacent.select("node").distinct(), "node").agg(F.sum("size")).first()[0] or 0
+    ranks = lookup(members, graph.page_rank(adjacent, linked, iterations, damping), "node")
+    return ranks.select(F.col("member").alias("product_key"), F.col("weight").alias("link_weight"), "score")
