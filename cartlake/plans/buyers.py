@@ -11,6 +11,7 @@ from cartlake.functions import dates, money, rules, sketches
 from cartlake.operators.joins import lookup
 from cartlake.operators.lineage import checkpoint, stage
 from cartlake.operators.ranking import distribution
+from cartlake.sources import frames
 
 BUYER = "customer_unique_id"
 
@@ -79,11 +80,15 @@ def distinct_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     The totals merge the sketches of their cells, so an order is read and hashed only once.
     """
-    cell = ["purchase_month", "customer_state"]
-    return (
+    cell, figures = ["purchase_month", "customer_state"], ["order_count", "approx_buyers"]
+    cube = (
         _buyer_orders(orders, customers.where(F.col("customer_state").isNotNull()))
         .groupBy(*cell)
         .agg(F.count("*").alias("orders"), sketches.distinct_sketch(F.col(BUYER)).alias("buyers"))
         .cube(*cell)
         .agg(F.sum("orders").alias("order_count"), sketches.distinct_count(F.col("buyers")).alias("approx_buyers"))
     )
+    # A cube of no rows has no grand total, which should be zero.
+    zero = frames.constant(orders.sparkSession, [dict.fromkeys(figures, 0)], "order_count long, approx_buyers long")
+    both = cube.unionByName(zero, allowMissingColumns=True)
+    return both.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in figures))

@@ -25,7 +25,7 @@ def about(count):
 def test_distinct_buyers(spark, any_dir):
     exact = """
         SELECT purchase_month, customer_state, count(*), count(DISTINCT customer_unique_id) FROM buyer_orders
-        WHERE customer_state IS NOT NULL GROUP BY CUBE (purchase_month, customer_state) HAVING count(*) > 0
+        WHERE customer_state IS NOT NULL GROUP BY CUBE (purchase_month, customer_state)
     """
     found = {row[:3]: row.approx_buyers for row in analytics.approx_distinct_buyers(spark, any_dir).collect()}
     assert found == {row[:3]: about(row[3]) for row in select(any_dir, exact)}
