@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import tables
 from cartlake.entities import ORDER_ITEMS, ORDERS, SILVER_ENTITIES
+from cartlake.functions.dates import CALENDAR_END, CALENDAR_START
 from cartlake.jobs import catalog, maintenance
 from cartlake.jobs.bronze import IngestReport, ingest
 from cartlake.jobs.gold import build_gold
@@ -23,7 +24,7 @@ from cartlake.session import build_session
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.streaming import landing, monitors, upserts
 
-# The exit status when all else went well, but a landing run was refused.
+# The exit status when all else went well, but a landing run or file was refused.
 REFUSED = 3
 
 _TABLES = {spec.name: spec for spec in tables.ALL}
@@ -38,10 +39,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(args.master)
-    status = args.command(spark, args)
     if args.register:
         catalog.register_tables(_lake(spark, args), args.register)
-    return status or 0
+    return args.command(spark, args) or 0
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,13 +63,13 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the star schema, or single gold tables, from silver."""
     specs = [_TABLES[name] for name in args.table] if args.table else tables.STAR_SCHEMA
-    build_gold(_lake(spark, args), specs, args.clock)
+    build_gold(_lake(spark, args), specs, args.clock, args.incremental, args.start, args.end)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run ingest, silver and gold, and show the standing reports."""
     lake = _lake(spark, args)
-    report = refresh(lake, lake.landing(args.run_date), args.clock, _expected_runs(args))
+    report = refresh(lake, lake.landing(args.run_date), args.clock, _expected_runs(args), args.start, args.end)
     for name, rows in report.reports.items():
         print(name)
         rows.show(truncate=False)
@@ -96,7 +96,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _optimize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact tables and order them by their lookup columns."""
-    maintenance.optimize_tables(_lake(spark, args), [_TABLES[name] for name in args.table or _TABLES])
+    specs = [_TABLES[name] for name in args.table or _TABLES]
+    maintenance.optimize_tables(_lake(spark, args), specs, args.first, args.last)
 
 
 def _files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,7 +126,7 @@ def _expected_runs(args: argparse.Namespace) -> list[date]:
 
 
 def _status(report: IngestReport) -> int:
-    return REFUSED if report.refused_runs else 0
+    return REFUSED if report.refused_runs or not report.refused_files.isEmpty() else 0
 
 
 def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -155,7 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--history", help="extract or lakehouse whose raw data counts as already loaded")
     run_date = shared("--run-date", type=date.fromisoformat, help="only this landing run (default: all)")
     clock = shared("--clock", type=_utc_time, help="time at which open orders are judged (default: now)")
-    register = shared("--register", metavar="PREFIX", help="then show the tables in the schemas PREFIX_gold and so on")
+    register = shared("--register", metavar="PREFIX", help="keep the tables in the schemas PREFIX_gold and so on")
+    calendar = shared("--start", type=date.fromisoformat, default=CALENDAR_START, help="first day of the calendar")
+    calendar.add_argument("--end", type=date.fromisoformat, default=CALENDAR_END, help="last day of the calendar")
     output = shared("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print otherwise")
 
@@ -173,13 +176,17 @@ def _parser() -> argparse.ArgumentParser:
     add(_ingest, run_date, register)
     add(_silver, register).add_argument("--rebuild", action="store_true", help="derive all rows again")
     derived = [spec.name for spec in (*tables.STAR_SCHEMA, tables.ORDER_SUMMARY)]
-    add(_gold, clock, register).add_argument("--table", action="append", choices=derived)
-    add(_refresh, run_date, clock, register)
-    stream = add(_stream)
+    gold = add(_gold, clock, calendar, register)
+    gold.add_argument("--table", action="append", choices=derived)
+    gold.add_argument("--incremental", action="store_true", help="derive only the rows touched since the last build")
+    add(_refresh, run_date, clock, calendar, register)
+    stream = add(_stream, register)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='such as "5 minutes"')
     optimize = add(_optimize, register)
     optimize.add_argument("--table", action="append", choices=_TABLES, metavar="NAME", help="default: all")
+    for end in ("first", "last"):
+        optimize.add_argument(f"--{end}", type=date.fromisoformat, help=f"{end} date partition to rewrite")
     files = add(_files, output)
     files.add_argument("table", choices=_TABLES, metavar="table")
     files.add_argument("--retain-hours", type=float, default=maintenance.RETENTION / timedelta(hours=1))

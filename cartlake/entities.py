@@ -176,3 +176,5 @@ SILVER_ENTITIES = (
 )
 ENTITIES = (*SILVER_ENTITIES, CATEGORY_TRANSLATION)
 ENTITY_NAMES = [entity.name for entity in ENTITIES]
+# Silver keeps these as they arrive, with their audit columns and with any column that a file adds.
+PASSED_THROUGH = (CUSTOMERS, SELLERS)

@@ -2,6 +2,8 @@
 
 Spark's CSV reader applies one header to all files of a scan, but landing files each have their own
 column order. These expressions let a single scan read any number of files, each by its own header.
+
+A quote opens a field only at the field's start, and one that is never closed is plain text.
 """
 
 from __future__ import annotations
@@ -13,11 +15,16 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_INSIDE_QUOTES}")?+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+# For blocks of whole lines, in which a quote may be left open for a later block to close.
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
+_REST_OF_FIELD = rf'{_INSIDE_QUOTES}"[^,\n]*+'
+_REST_OF_RECORD = rf"(?:,{_CLOSED_FIELD})*+\n"
 
 
 def records(content: Column) -> Column:
-    """The records of a file, header first. Quoted line breaks stay inside; blank lines go."""
+    """The records of a text, header first. Quoted line breaks stay inside; blank lines go."""
     return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
 
 
@@ -38,6 +45,33 @@ def column_name(header_field: Column) -> Column:
     return F.lower(F.regexp_replace(header_field, r'^[\s"]+|[\s"]+$', ""))
 
 
+def has_record(block: Column) -> Column:
+    return block.rlike(r"[^\r\n]|\r(?!\n)")
+
+
+def ends_inside_quotes(block: Column, starts_inside: bool) -> Column:
+    """Whether a block of whole lines leaves a quoted field open."""
+    opening = rf"{_REST_OF_FIELD}[,\n]" if starts_inside else ""
+    closed = block.rlike(rf"\A{opening}(?:{_CLOSED_FIELD}[,\n])*+\z")
+    return F.when(block.contains('"'), ~closed).otherwise(starts_inside)
+
+
+def closes_quote(block: Column) -> Column:
+    """Whether a block that starts inside a quoted field ends that field."""
+    return block.contains('"') & block.rlike(rf"\A{_REST_OF_FIELD}")
+
+
+def rest_of_record(block: Column) -> Column:
+    """Of a block that starts inside a quoted field, the lines that finish that record; null if it goes on."""
+    rest = F.regexp_extract(block, rf"\A{_REST_OF_FIELD}{_REST_OF_RECORD}", 0)
+    return F.when(block.contains('"'), F.nullif(rest, F.lit("")))
+
+
+def first_record(block: Column) -> Column:
+    """The lines of a block up to the end of its first record, or all of them if that goes on."""
+    return F.regexp_extract(block, rf"\A(?:\r?\n)*+(?:{_CLOSED_FIELD}{_REST_OF_RECORD}|(?s:.*+))", 0)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.regexp_replace(field, rf'^"({_INSIDE_QUOTES})"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

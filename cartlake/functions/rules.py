@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # The two order statuses that end an order's life.
 DELIVERED = "delivered"
 CANCELED = "canceled"
+DELAYED = "Delayed In Transit"
+UNDER_WAY = "In Transit OnTime"
 
 SENTIMENTS = ("Negative", "Neutral", "Positive")
 
@@ -26,7 +28,7 @@ NEUTRAL_SCORE = 3
 HIGH_TICKET_ABOVE = 500
 
 
-def first_label(cases: dict[str, Column], otherwise: str) -> Column:
+def first_label(cases: dict[str, Column], otherwise: str | None) -> Column:
     """The label of the first case that holds."""
     return F.coalesce(*(F.when(holds, label) for label, holds in cases.items()), F.lit(otherwise))
 
@@ -78,6 +80,18 @@ def delivery_status(status: Column, delay_days: Column, promised: Column, clock:
         "Canceled": status == CANCELED,
         "Delivered Late": (status == DELIVERED) & (delay_days > 0),
         "Delivered OnTime": status == DELIVERED,
-        "Delayed In Transit": promised < F.lit(clock),
     }
-    return first_label(cases, "In Transit OnTime")
+    return first_label(cases, _transit_status(promised, clock))
+
+
+def delivery_status_again(stored: Column, promised: Column, clock: datetime) -> Column:
+    """A `delivery_status` that was stored at some other time, as it stands at `clock`."""
+    return F.when(stored.isin(DELAYED, UNDER_WAY), _transit_status(promised, clock)).otherwise(stored)
+
+
+def is_closed(status: Column) -> Column:
+    return is_true(status.isin(DELIVERED, CANCELED))
+
+
+def _transit_status(promised: Column, clock: datetime) -> Column:
+    return first_label({DELAYED: promised < F.lit(clock)}, UNDER_WAY)

@@ -6,22 +6,28 @@ import logging
 import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import tables
-from cartlake.entities import ENTITIES, ENTITY_NAMES, Entity
-from cartlake.operators.joins import broadcast_if_small
-from cartlake.operators.lineage import checkpoint
+from cartlake.entities import AUDIT_COLUMNS, ENTITIES, ENTITY_NAMES, Entity
+from cartlake.jobs import catalog
+from cartlake.operators.joins import broadcast_if_small, union_all
+from cartlake.operators.lineage import checkpoint, workspace
 from cartlake.plans.landing import pending_files
 from cartlake.session import run_concurrently
-from cartlake.sources.lakehouse import Lakehouse
-from cartlake.sources.landing import FILE_COLUMNS, read_records, split_chunks
+from cartlake.sources import frames
+from cartlake.sources.csv_files import CHUNK_KEY, UNREGISTERED, CsvFiles, other_values, value_of
+from cartlake.sources.lakehouse import Lakehouse, stored_name
+from cartlake.sources.landing import FILE_COLUMNS
 
 log = logging.getLogger(__name__)
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+_RESERVED_NAMES = [*AUDIT_COLUMNS, *tables.STORAGE_COLUMNS]
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -29,6 +35,8 @@ class IngestReport:
     files: DataFrame
     # For each run that was left out, the entities that it has no file of.
     refused_runs: dict[str, list[str]]
+    # The files that were neither loaded nor logged, each with its `problem`. They stay pending.
+    refused_files: DataFrame
 
 
 def ingest_run(spark: SparkSession, base_folder: str, run_date: date | None = None) -> IngestReport:
@@ -39,25 +47,38 @@ def ingest_run(spark: SparkSession, base_folder: str, run_date: date | None = No
 
 
 def ingest(
-    lake: Lakehouse, landing: DataFrame, clock: datetime | None = None, expected_runs: Iterable[date] = ()
+    lake: Lakehouse,
+    landing: DataFrame,
+    clock: datetime | None = None,
+    expected_runs: Iterable[date] = (),
+    outrank_stored: bool = False,
 ) -> IngestReport:
     """Load the new and changed files of all complete runs in `landing`, then log them in the manifest.
 
-    A run that lacks an entity is refused whole, as is one of `expected_runs` without any file.
+    A run that lacks an entity is refused whole, as is one of `expected_runs` without any file. A single file is
+    refused if it cannot be read in full or its column names collide. To `outrank_stored` rows of the same runs,
+    the load is dated just after them if their clock ran ahead.
     """
-    clock = clock or datetime.now(UTC)
-    refused = incomplete_runs(landing, expected_runs)
-    for run, missing in refused.items():
+    expected_runs = list(expected_runs)
+    for path in (path for run in expected_runs or [None] for path in lake.passed_over(run)):
+        log.warning("passing over %s, which is not a .csv file in a dated folder", path)
+    refused_runs = incomplete_runs(landing, expected_runs)
+    for run, missing in refused_runs.items():
         log.warning("refusing run %s, which has no file of: %s", run, ", ".join(missing))
 
-    accepted = landing.where(F.col("entity").isin(ENTITY_NAMES) & ~F.col("run_date").isin(list(refused)))
+    accepted = landing.where(F.col("entity").isin(ENTITY_NAMES) & ~F.col("run_date").isin(list(refused_runs)))
     load = BronzeLoad(lake, pending_files(accepted, lake.manifest()))
-    entries = load.files.withColumn("ingested_at", F.lit(clock))
-    if load.file_count:
-        load.write(accepted, clock)
+    clock = clock or datetime.now(UTC)
+    if outrank_stored and load.file_count:
+        clock = max(clock, load.latest_stored_time() + timedelta(microseconds=1))
+    refused_files, refused_count = load.write(accepted, clock, refuse_collisions=True)
+    entries = load.files.join(refused_files, FILE_COLUMNS, "left_anti").withColumn("ingested_at", F.lit(clock))
+    if load.file_count > refused_count:
         lake.table(tables.MANIFEST).append(entries)
-    log.info("ingested %d files", load.file_count)
-    return IngestReport(entries.join(load.stored_counts(), FILE_COLUMNS, "left").fillna(0, ["record_count"]), refused)
+    catalog.keep_current(lake, [tables.MANIFEST])
+    log.info("ingested %d files", load.file_count - refused_count)
+    counted = entries.join(load.stored_counts(), FILE_COLUMNS, "left").fillna(0, ["record_count"])
+    return IngestReport(counted, refused_runs, refused_files)
 
 
 def incomplete_runs(landing: DataFrame, expected_runs: Iterable[date] = ()) -> dict[str, list[str]]:
@@ -80,7 +101,8 @@ class BronzeLoad:
         self._lake = lake
         self.files = checkpoint(files.select(*FILE_COLUMNS))
         counts = self.files.groupBy("entity", "run_date").count().collect()
-        self._entity_names = {row.entity for row in counts}
+        registered = {entity.name: entity for entity in ENTITIES}
+        self._entities = {registered.get(row.entity) for row in counts}
         self._runs = sorted({row.run_date for row in counts})
         self.file_count = sum(row["count"] for row in counts)
 
@@ -88,34 +110,66 @@ class BronzeLoad:
         """The records that bronze holds of each file version in the runs of this load."""
         return self._lake.ingested(self._runs).groupBy(*FILE_COLUMNS).agg(F.count("*").alias("record_count"))
 
-    def write(self, landing: DataFrame, clock: datetime) -> None:
-        """Append the records that bronze lacks, taking the files' texts from `landing`."""
+    def latest_stored_time(self) -> datetime:
+        """The greatest `ingested_at` in the runs of this load, the only rows that it could tie with."""
+        loads = union_all(self._lake.bronze(entity, self._runs).select("ingested_at") for entity in self._entities)
+        return _EPOCH + timedelta(microseconds=loads.agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0)
+
+    def write(self, landing: DataFrame, clock: datetime, refuse_collisions: bool = False) -> tuple[DataFrame, int]:
+        """Append the records that bronze lacks, reading `landing` once. Returns the refused files and their number."""
+        spark = self._lake.spark
+        refused = self.files.withColumn("problem", F.lit("")).limit(0)
+        if not self.file_count:
+            return refused, 0
         wanted = broadcast_if_small(self.files, self.file_count)
         files = landing.where(F.col("run_date").isin(self._runs)).join(wanted, FILE_COLUMNS, "left_semi")
-        written = self._lake.ingested(self._runs).select(*FILE_COLUMNS, "chunk").distinct()
-        chunks = split_chunks(files).join(written, written.columns, "left_anti")
-
-        registered = {entity.name: entity for entity in ENTITIES}
-        entities = {registered.get(name) for name in self._entity_names}
-        run_concurrently(self._lake.spark, lambda entity: self._append(entity, chunks, clock), entities)
-
-    def _append(self, entity: Entity | None, chunks: DataFrame, clock: datetime) -> None:
-        """Write one entity, or with None all unregistered ones, whose values are all extra fields.
-
-        The filter on the entity reaches the scan, which skips the files and row groups of the others.
-        """
+        problem = F.coalesce("problem", _collision()) if refuse_collisions else F.col("problem")
+
+        with workspace(spark) as stage:
+            texts = CsvFiles(files, stage)
+            refused_count = self._register_columns(texts.files.withColumn("problem", problem))
+            if refused_count:
+                refused = checkpoint(texts.files.select(*FILE_COLUMNS, problem.alias("problem")).dropna())
+                for file in refused.take(20):
+                    log.warning("refusing %s, which %s (%d refused in all)", file.source_file, file.problem, refused_count)
+
+            chunks, stored = texts.chunks.where(problem.isNull()), self._lake.ingested(self._runs)
+            if self._lake.ingested_folders(self._runs):
+                chunks = stage(chunks.join(stored.select(*CHUNK_KEY).distinct(), CHUNK_KEY, "left_anti"))
+
+            def append(entity: Entity | None) -> None:
+                self._append(entity, texts.records(entity.name if entity else UNREGISTERED, chunks), clock)
+
+            run_concurrently(spark, append, self._entities)
+        return refused, refused_count
+
+    def _register_columns(self, files: DataFrame) -> int:
+        """Give the new header names of sound files a column, before any row needs it. Counts the other files."""
+        names = F.when(F.isnull("problem"), F.array_except("header", frames.array(["", *_RESERVED_NAMES], "string")))
+        found = files.select("entity", "problem", F.explode_outer(names).alias("name")).groupBy("entity", "name")
+        rows = found.agg(F.count("problem").alias("refused")).collect()
+        for entity in filter(None, self._entities):
+            self._lake.add_bronze_columns(entity, (row.name for row in rows if row.name and row.entity == entity.name))
+        return sum(row.refused for row in rows)
+
+    def _append(self, entity: Entity | None, records: DataFrame, clock: datetime) -> None:
+        """Write one entity, or with None all unregistered ones. Values without a column go to `extra_fields`."""
         if entity:
-            own, columns = F.col("entity") == entity.name, list(entity.columns)
-            folder, partitioning = self._lake.bronze_folder(entity), ["run_date"]
+            columns, folder, partitioning = self._lake.bronze_columns(entity), self._lake.bronze_folder(entity), ["run_date"]
         else:
-            own, columns = ~F.col("entity").isin(ENTITY_NAMES), []
-            folder, partitioning = self._lake.bronze_path, ["entity", "run_date"]
+            columns, folder, partitioning = [], self._lake.bronze_path, ["entity", "run_date"]
+        values = [*(value_of(name).alias(stored_name(name)) for name in columns), other_values(columns).alias("extra_fields")]
         lineage = ["source_file", "file_size", "file_mod_time", "chunk", F.lit(clock).alias("ingested_at")]
-        records = read_records(chunks.where(own), columns).where("is_record")
         options = {
             "maxRecordsPerFile": 0,
             # A staging folder of its own, or the commit would also publish what a killed job left staged.
             "mapreduce.job.application.attempt.id": secrets.randbits(31),
         }
-        writer = records.select(*columns, "extra_fields", *lineage, *partitioning).write.options(**options)
+        writer = records.where("is_record").select(*values, *lineage, *partitioning).write.options(**options)
         writer.parquet(folder, "append", partitionBy=partitioning)
+
+
+def _collision() -> Column:
+    """The problem of a header that has a name twice, or one that the lakehouse uses itself."""
+    names = F.concat(F.array_remove("header", ""), frames.array(_RESERVED_NAMES, "string"))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), "has column names that collide")

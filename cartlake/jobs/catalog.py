@@ -7,6 +7,8 @@ import re
 from collections.abc import Iterable
 
 from cartlake import tables
+from cartlake.functions.names import quoted
+from cartlake.session import run_concurrently
 from cartlake.sources.files import Folder, partition_value
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.table import Table, Version
@@ -20,33 +22,64 @@ def register_tables(
 ) -> list[str]:
     """Create the schemas `<prefix>_meta`, `_silver` and `_gold`, with a view of each table that exists.
 
-    A view shows the version that was current when it was registered, so readers see the outcome of a
-    whole refresh and not its steps. Run this again after a load. Returns the names of the views.
+    The lakehouse remembers the prefix, and from then on every batch and streaming job points the views of the tables
+    it writes at their new versions. A view is replaced in one step, so a reader sees the old table or the new.
+    Registering again changes nothing. Returns the names of the views.
     """
-    if not re.fullmatch(r"\w+", prefix):
+    if not re.fullmatch(r"[A-Za-z0-9]\w*", prefix, re.ASCII):
         raise ValueError(f"a schema name cannot start with {prefix!r}")
-    schemas = {"_meta": f"{prefix}_meta", "silver": f"{prefix}_silver", "gold": f"{prefix}_gold"}
-    for schema in schemas.values():
-        lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-
-    views = []
-    for spec in specs:
-        table = lake.table(spec)
-        if version := table.current():
-            files = _register_files(table, version, f"{schemas['_meta']}.{spec.name}")
-            view = f"{schemas[spec.layer]}.{spec.name}"
-            select = f"SELECT {', '.join(version.schema.names)} FROM {files} WHERE {_in_version(table, version)}"
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")
-            views.append(view)
-    return views
+    prefixes = _prefixes(lake)
+    if not prefixes.exists(prefix):
+        prefixes.publish_text(prefix, "")
+    return _show(lake, prefix, specs)
+
+
+def keep_current(lake: Lakehouse, specs: Iterable[TableSpec] = tables.ALL) -> None:
+    """Bring the views of these tables up to date, under every prefix that the lakehouse was registered with."""
+    specs = list(specs)
+    for prefix in _prefixes(lake).list():
+        _show(lake, prefix, specs)
+
+
+def view_name(prefix: str, spec: TableSpec) -> str:
+    return f"{prefix}_{spec.layer.lstrip('_')}.{spec.name}"
+
+
+def _prefixes(lake: Lakehouse) -> Folder:
+    return Folder(lake.spark, f"{lake.root}/_meta/catalog")
+
+
+def _show(lake: Lakehouse, prefix: str, specs: Iterable[TableSpec]) -> list[str]:
+    spark, root = lake.spark, Folder(lake.spark, lake.root).uri
+    for schema in (f"{prefix}_{layer}" for layer in ("meta", "silver", "gold")):
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(f'{root}/_meta/schemas/{schema}')}")
+
+    def show(spec: TableSpec) -> str:
+        table, view = lake.table(spec), view_name(prefix, spec)
+        version = table.current()
+        shown = f"{table.path} as published at {version.published_at.isoformat()}"
+        if not spark.catalog.tableExists(view) or spark.catalog.getTable(view).description != shown:
+            files = _register_files(table, version, f"{prefix}_meta.{spec.name}")
+            columns = ", ".join(quoted(name) for name in version.schema.names if name not in spec.hidden)
+            select = f"SELECT {columns} FROM {files} WHERE {_in_version(table, version)}"
+            if spark.catalog.tableExists(view):
+                # Replacing a view would drop it first, and a reader could find none.
+                spark.sql(f"ALTER VIEW {view} AS {select}")
+                spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = {_literal(shown)})")
+            else:
+                spark.sql(f"CREATE VIEW {view} COMMENT {_literal(shown)} AS {select}")
+        return view
+
+    return run_concurrently(spark, show, [spec for spec in specs if lake.table(spec).exists()])
 
 
 def _register_files(table: Table, version: Version, name: str) -> str:
     """An external table over the files of all versions, in which each write is a partition."""
-    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in version.schema)
-    partitioning = f"write, {table.partition_by}" if table.partition_by else "write"
+    partitioning = ["write", *filter(None, [table.partition_column])]
+    types = dict.fromkeys(partitioning, "string") | {field.name: field.dataType.simpleString() for field in version.schema}
+    columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in types.items())
     location = _literal(Folder(table.spark, table.data_path).uri)
-    definition = f"({columns}, write string) USING parquet PARTITIONED BY ({partitioning}) LOCATION {location}"
+    definition = f"({columns}) USING parquet PARTITIONED BY ({', '.join(partitioning)}) LOCATION {location}"
     # Named after its definition, so that another folder or schema never requires dropping a table.
     files = f"{name}_files_{hashlib.sha256(definition.encode()).hexdigest()[:8]}"
     table.spark.sql(f"CREATE TABLE IF NOT EXISTS {files} {definition}")
@@ -65,7 +98,7 @@ def _in_version(table: Table, version: Version) -> str:
             whole_writes.append(_literal(write))
     condition = f"write IN ({', '.join(whole_writes)})"
     if single_partitions:
-        condition += f" OR concat_ws('', write, string({table.partition_by})) IN ({', '.join(single_partitions)})"
+        condition += f" OR concat_ws('', write, string({table.partition_column})) IN ({', '.join(single_partitions)})"
     return condition
 
 

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartlake import tables
-from cartlake.entities import ORDER_ITEMS, ORDERS
-from cartlake.functions.dates import midnight
-from cartlake.jobs.silver import REBUILT
+from cartlake.functions.dates import CALENDAR_END, CALENDAR_START, midnight
+from cartlake.jobs import catalog
+from cartlake.jobs.touched import INPUTS, Touched, sales_of
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import broadcast_if_small, union_all
 from cartlake.operators.lineage import checkpoint
 from cartlake.operators.merge import upsert
 from cartlake.plans import gold
@@ -31,36 +29,43 @@ def build_gold(
     specs: Iterable[TableSpec] = tables.STAR_SCHEMA,
     clock: datetime | None = None,
     incremental: bool = False,
-) -> None:
-    """Replace the calendar and upsert the other tables, creating the layer and the tables if missing.
-
-    Open orders are judged at `clock`, by default now. An `incremental` build, which is meant to follow
-    a silver load, derives only the sales that the runs merged since its last build have touched.
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
+) -> dict[TableSpec, DataFrame]:
+    """Replace the calendar with the days from `start` to `end` and upsert the other tables, creating what is missing.
+
+    Open orders are judged at `clock`, by default now. Each table records that clock and the silver versions that it
+    was built from. An `incremental` build derives only the rows that have been touched since, and reads nothing for
+    a table whose inputs are the same. Returns the changed rows of each table that was merged into.
     """
+    specs, clock = list(specs), (clock or datetime.now(UTC)).astimezone(UTC)
     market = Marketplace(lake.create_layers(), clock)
 
-    def build(spec: TableSpec) -> None:
+    def build(spec: TableSpec) -> DataFrame | None:
+        table = lake.table(spec)
+        inputs = {"days": f"{start} to {end}"} if spec == tables.DIM_DATE else _inputs(lake, spec, clock)
+        recorded = table.progress() if incremental else {}
+        if inputs and inputs == recorded:
+            return None
+        log.info("building gold %s", spec.name)
         if spec == tables.DIM_DATE:
-            lake.table(spec).replace(market.derive(spec))
-        elif spec == tables.FACT_SALES and incremental:
-            _catch_up_sales(lake)
-        else:
-            upsert(lake.table(spec), market.derive(spec))
-        log.info("built gold %s", spec.name)
+            return table.replace(gold.dim_date(lake.spark, start, end), inputs)
+        if inputs and inputs.keys() == recorded.keys():
+            touched = checkpoint(Touched(lake, recorded, clock).derive(spec))
+            return upsert(table, touched, sparse=True, progress=inputs)
+        return upsert(table, market.derive(spec), progress=inputs)
 
-    run_concurrently(lake.spark, build, specs)
+    changes = run_concurrently(lake.spark, build, specs)
+    catalog.keep_current(lake, specs)
+    return {spec: rows for spec, rows in zip(specs, changes) if rows is not None}
 
 
-def update_sales(lake: Lakehouse, touched: Iterable[DataFrame], progress: Progress | None = None) -> DataFrame:
+def update_sales(lake: Lakehouse, touched: Iterable[DataFrame]) -> DataFrame:
     """Upsert the sales of every `order_id` in `touched`, or all if there is no fact yet. Returns the changes."""
     sales, market = lake.table(tables.FACT_SALES), Marketplace(lake)
     if not sales.exists():
-        return upsert(sales, market.derive(tables.FACT_SALES), progress=progress)
-
-    order_ids = checkpoint(union_all(rows.select("order_id") for rows in touched).distinct())
-    order_ids = broadcast_if_small(order_ids, order_ids.count())
-    items, orders = (market.silver_with_lineage(entity, among=order_ids) for entity in (ORDER_ITEMS, ORDERS))
-    return upsert(sales, checkpoint(gold.fact_sales(items, orders)), sparse=True, progress=progress)
+        return upsert(sales, market.derive(tables.FACT_SALES))
+    return upsert(sales, checkpoint(sales_of(market, touched)), sparse=True)
 
 
 def restate(lake: Lakehouse, spec: TableSpec, run_date: date) -> Table:
@@ -71,14 +76,10 @@ def restate(lake: Lakehouse, spec: TableSpec, run_date: date) -> Table:
     return table
 
 
-def _catch_up_sales(lake: Lakehouse) -> None:
-    """Update the sales of the silver rows in those runs whose state the fact has not recorded yet."""
-    recorded = lake.table(tables.FACT_SALES).progress()
-    progress, touched = {}, []
-    for entity in (ORDERS, ORDER_ITEMS):
-        states = lake.silver(entity).progress()
-        due = [run for run, state in states.items() if recorded.get(f"{entity.name}/{run}") != state]
-        progress |= {f"{entity.name}/{run}": state for run, state in states.items()}
-        rows = Marketplace(lake).silver_with_lineage(entity)
-        touched.append(rows if REBUILT in due else rows.where(F.col("run_date").isin(due)))
-    update_sales(lake, touched, progress)
+def _inputs(lake: Lakehouse, spec: TableSpec, clock: datetime) -> Progress:
+    """The silver versions and the clock that a table follows from; nothing if an input exists only in bronze."""
+    versions = {entity: lake.silver(entity).version_number() for entity in INPUTS[spec]}
+    if any(lake.has_bronze(entity) for entity, number in versions.items() if not number):
+        return {}
+    timed = {"clock": clock.isoformat()} if spec == tables.FACT_LOGISTICS else {}
+    return {entity.name: str(number) for entity, number in versions.items()} | timed

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import tables
+from cartlake.jobs import catalog
 from cartlake.operators import layout
 from cartlake.operators.lineage import checkpoint
 from cartlake.session import run_concurrently
 from cartlake.sources import frames
+from cartlake.sources.files import partition_value
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.table import ROWS_PER_FILE, Table
 from cartlake.tables import TableSpec
@@ -20,25 +22,44 @@ from cartlake.tables import TableSpec
 RETENTION = timedelta(hours=168)
 
 
-def optimize_tables(lake: Lakehouse, specs: Iterable[TableSpec] = tables.ALL) -> None:
+def optimize_tables(
+    lake: Lakehouse, specs: Iterable[TableSpec] = tables.ALL, first: date | None = None, last: date | None = None
+) -> None:
     """Compact those of the tables that exist, each in the order of its lookup columns or else of its key."""
     stored = [spec for spec in specs if lake.table(spec).exists()]
-    run_concurrently(lake.spark, lambda spec: optimize(lake.table(spec), spec.cluster_by or spec.keys[:1]), stored)
 
+    def compact(spec: TableSpec) -> None:
+        optimize(lake.table(spec), spec.cluster_by or spec.keys[:1], first=first, last=last)
 
-def optimize(table: Table, columns: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> None:
+    run_concurrently(lake.spark, compact, stored)
+    catalog.keep_current(lake, stored)
+
+
+def optimize(
+    table: Table,
+    columns: Sequence[str],
+    rows_per_file: int = ROWS_PER_FILE,
+    first: date | None = None,
+    last: date | None = None,
+) -> None:
     """Rewrite each partition into few files, sorted by one column or in Z-order of several.
 
-    The result is a new version, so the table stays readable during the rewrite and if it stops.
+    `first` and `last` limit a table that is partitioned by date to those days. The result is a new version,
+    so the table stays readable during the rewrite and if it stops.
     """
-    base = table.current()
-    rows = table.read(base)
-    partition = [table.partition_by] if table.partition_by else []
+    base, chosen = table.current(), None
+    if table.partition_by and (first or last):
+        dated = filter(None, map(partition_value, table.leaf_folders(base.folders)))
+        chosen = {value for value in dated if str(first or date.min) <= value.partition("_")[0] <= str(last or date.max)}
+        if not chosen:
+            return
+    rows = table.placed(table.read(base, chosen))
+    partition = [table.partition_column] if table.partition_column else []
     if len(columns) > 1:
         arranged = layout.z_order(rows, partition, columns, table.keys)
     else:
         arranged = layout.cluster(rows, [*partition, *columns], table.keys)
-    table.publish(arranged, base, rows_per_file=rows_per_file)
+    table.publish(arranged, base, chosen, rows_per_file=rows_per_file)
 
 
 def remove_expired(lake: Lakehouse, retention: timedelta = RETENTION) -> None:

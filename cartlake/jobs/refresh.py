@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cartlake.entities import SILVER_ENTITIES
+from cartlake import tables
+from cartlake.functions.dates import CALENDAR_END, CALENDAR_START
 from cartlake.jobs.bronze import IngestReport, ingest
 from cartlake.jobs.gold import build_gold
 from cartlake.jobs.silver import SilverReport, load_silver
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import union_all
 from cartlake.plans import reports
 from cartlake.sources.lakehouse import Lakehouse
 
-_EPOCH = datetime.fromtimestamp(0, UTC)
-
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -30,18 +27,25 @@ class RefreshReport:
 
 
 def refresh(
-    lake: Lakehouse, landing: DataFrame, clock: datetime | None = None, expected_runs: Iterable[date] = ()
+    lake: Lakehouse,
+    landing: DataFrame,
+    clock: datetime | None = None,
+    expected_runs: Iterable[date] = (),
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
 ) -> RefreshReport:
-    """Run all layers in order. `clock` is when open orders are judged, by default now.
+    """Run all layers in order, and keep the order mart current if it has ever been built.
 
-    Each layer catches up with what the one below has stored, not with what this call added to it, so
-    running again after a stop at any point ends in the same tables.
+    `clock` is when open orders are judged, by default now. The calendar, and with it the monthly and
+    weekend reports, covers `start` to `end`. Each layer catches up with what the one below has stored,
+    not with what this call added to it, so running again after a stop at any point ends in the same tables.
     """
-    lake.create_layers()
-    bronze = ingest(lake, landing, _ingest_time(lake), expected_runs)
+    clock = clock or datetime.now(UTC)
+    bronze = ingest(lake.create_layers(), landing, expected_runs=expected_runs, outrank_stored=True)
     silver = load_silver(lake)
-    build_gold(lake, clock=clock, incremental=True)
-    return RefreshReport(bronze, silver, standing_reports(Marketplace(lake)))
+    mart = [tables.ORDER_SUMMARY] if lake.table(tables.ORDER_SUMMARY).exists() else []
+    build_gold(lake, [*tables.STAR_SCHEMA, *mart], clock, incremental=True, start=start, end=end)
+    return RefreshReport(bronze, silver, standing_reports(Marketplace(lake, clock)))
 
 
 def standing_reports(market: Marketplace) -> dict[str, DataFrame]:
@@ -54,10 +58,3 @@ def standing_reports(market: Marketplace) -> dict[str, DataFrame]:
         "revenue_by_state": reports.revenue_by_state(sales, customers),
         "premium_weekend": reports.premium_weekend(sales, calendar, customers),
     }
-
-
-def _ingest_time(lake: Lakehouse) -> datetime:
-    """Now, or just after the latest load if its clock ran ahead, so fresh rows always beat stored ones."""
-    loads = union_all(lake.bronze(entity).select("ingested_at") for entity in SILVER_ENTITIES)
-    latest_micros = loads.agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0
-    return max(datetime.now(UTC), _EPOCH + timedelta(microseconds=latest_micros + 1))

@@ -5,68 +5,91 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake import tables
-from cartlake.entities import AUDIT_COLUMNS, SILVER_ENTITIES, Entity
-from cartlake.marketplace import Marketplace
+from cartlake.entities import AUDIT_COLUMNS, PASSED_THROUGH, SILVER_ENTITIES, Entity
+from cartlake.jobs import catalog
 from cartlake.operators.joins import union_all
 from cartlake.operators.merge import append_new, merge_versions
 from cartlake.plans import silver
 from cartlake.session import run_concurrently
 from cartlake.sources.lakehouse import Lakehouse
-from cartlake.sources.table import Progress
+from cartlake.sources.raw import ALL_RUNS
+from cartlake.sources.table import Progress, Table
 
 log = logging.getLogger(__name__)
 
-# A silver table's progress has the state of each merged run, and under this key the time of its last rebuild.
-REBUILT = "rebuilt"
+
+@dataclass(frozen=True)
+class DueRun:
+    """A bronze run that has more `rows` than were `merged_before`."""
+
+    run_date: str
+    rows: int
+    merged_before: int
 
 
 @dataclass(frozen=True)
 class SilverReport:
     # For each entity with bronze data, the runs that were new or had grown.
-    merged_runs: dict[Entity, list[str]]
+    due_runs: dict[Entity, list[DueRun]]
     # The entities that have no bronze data yet.
     skipped: list[Entity]
 
+    @property
+    def merged_runs(self) -> dict[Entity, list[str]]:
+        return {entity: [run.run_date for run in runs] for entity, runs in self.due_runs.items()}
+
 
 def load_silver(
-    lake: Lakehouse, entities: Sequence[Entity] = SILVER_ENTITIES, runs_before: date | None = None
+    lake: Lakehouse,
+    entities: Sequence[Entity] = SILVER_ENTITIES,
+    runs_before: date | None = None,
+    ingested_before: datetime | None = None,
 ) -> SilverReport:
-    """Bring the silver tables up to date with all bronze runs, or with those before `runs_before`.
+    """Bring the silver tables up to date with bronze, or with its rows before a run date or a load time.
 
-    The layer and its tables are created by the first load. Each table remembers the state in which it
-    merged every run, so only runs that are new or have grown since are typed and shuffled, and a load
-    with nothing to do writes nothing.
+    The layer and its tables are created by the first load. Each table remembers the files and the number of rows
+    that it has seen of every run. Rows are counted only in runs whose files have changed, and merged only in runs
+    that have grown, so a load with nothing to do opens no bronze file and writes nothing. The manifest plays no
+    part, so streamed and unlogged rows are found too.
     """
-    market = Marketplace(lake.create_layers(), runs_before=runs_before)
-    bronze = {entity: market.bronze(entity) for entity in entities if lake.has_bronze(entity)}
-    skipped = [entity for entity in entities if entity not in bronze]
+    present = [entity for entity in entities if lake.has_bronze(entity)]
+    skipped = [entity for entity in entities if entity not in present]
     for entity in skipped:
         log.warning("skipping %s, which has no bronze data", entity.name)
-
-    states = _run_states(bronze)
-    merged = {entity: lake.silver(entity).progress() for entity in bronze}
-    due = {entity: sorted(run for run, _ in states[entity].items() - merged[entity].items()) for entity in bronze}
-    batches = {
-        entity: rows.where(F.col("run_date").isin(due[entity]))
-        for entity, rows in bronze.items()
-        if due[entity] or not lake.silver(entity).exists()
-    }
+    lake.create_layers()
+
+    def visible(entity: Entity, runs: Sequence[str]) -> DataFrame:
+        rows = lake.bronze(entity, None if ALL_RUNS in runs else runs)
+        rows = rows.where(F.col("run_date") < str(runs_before)) if runs_before else rows
+        return rows.where(F.col("ingested_at") < F.lit(ingested_before)) if ingested_before else rows
+
+    # Listed before anything is read, so that files which arrive meanwhile make their run due again.
+    limits = "".join(f" before {limit}" for limit in (runs_before, ingested_before) if limit)
+    files = {entity: {run: state + limits for run, state in lake.bronze_files(entity).items()} for entity in present}
+    seen = {entity: lake.silver(entity).progress() for entity in present}
+    changed = {e: [run for run, state in files[e].items() if seen[e].get(f"files/{run}") != state] for e in present}
+    stale = [entity for entity in present if changed[entity] or _lacks_columns(lake, entity)]
+    report = SilverReport(_due_runs({entity: visible(entity, changed[entity]) for entity in stale}, seen), skipped)
+    batches = {entity: visible(entity, report.merged_runs[entity]) for entity in stale}
 
     def merge(entity: Entity) -> None:
-        merge_entity(lake, entity, batches[entity], progress={**merged[entity], **states[entity]})
-        log.info("merged %d runs into silver %s", len(due[entity]), entity.name)
+        progress = {f"files/{run}": state for run, state in files[entity].items()}
+        progress |= {f"rows/{run.run_date}": str(run.rows) for run in report.due_runs[entity]}
+        merge_entity(lake, entity, batches[entity], {**seen[entity], **progress})
+        log.info("merged %d runs into silver %s", len(report.due_runs[entity]), entity.name)
 
     if batches:
         # First, because a run is not looked at again once its merge is published.
         quarantine(lake, batches)
         run_concurrently(lake.spark, merge, batches)
-    return SilverReport(due, skipped)
+    catalog.keep_current(lake, [tables.QUARANTINE, *(tables.SILVER[entity] for entity in present)])
+    return report
 
 
 def rebuild_silver(lake: Lakehouse, entities: Sequence[Entity] = SILVER_ENTITIES) -> SilverReport:
@@ -74,17 +97,18 @@ def rebuild_silver(lake: Lakehouse, entities: Sequence[Entity] = SILVER_ENTITIES
     report = load_silver(lake, entities)
 
     def rebuild(entity: Entity) -> None:
-        table, rows = lake.silver(entity), silver.survivors(entity, lake.bronze(entity), settle_ties=True)
-        table.replace(rows, {**table.progress(), REBUILT: datetime.now(UTC).isoformat()})
+        table = lake.silver(entity)
+        table.replace(_stamped(silver.survivors(entity, lake.bronze(entity), settle_ties=True), table))
 
-    run_concurrently(lake.spark, rebuild, report.merged_runs)
+    run_concurrently(lake.spark, rebuild, report.due_runs)
+    catalog.keep_current(lake, [tables.SILVER[entity] for entity in report.due_runs])
     return report
 
 
 def merge_entity(lake: Lakehouse, entity: Entity, bronze: DataFrame, progress: Progress | None = None) -> None:
     """Merge any bronze rows into the entity's silver table. An older version never overwrites a newer one."""
-    versions = silver.versions(entity, bronze)
-    merge_versions(lake.silver(entity), versions, silver.precedence(entity, versions.columns), progress)
+    table, versions = lake.silver(entity), silver.versions(entity, bronze)
+    merge_versions(table, _stamped(versions, table), silver.precedence(entity, versions.columns), progress)
 
 
 def quarantine(lake: Lakehouse, bronze: Mapping[Entity, DataFrame]) -> None:
@@ -93,15 +117,25 @@ def quarantine(lake: Lakehouse, bronze: Mapping[Entity, DataFrame]) -> None:
     append_new(lake.table(tables.QUARANTINE), rejects, identity=["entity", *AUDIT_COLUMNS])
 
 
-def _run_states(bronze: Mapping[Entity, DataFrame]) -> dict[Entity, dict[str, str]]:
-    """For each entity and run, a text that changes when the run receives rows. Bronze only ever grows."""
-    states = {entity.name: {} for entity in bronze}
+def _stamped(rows: DataFrame, table: Table) -> DataFrame:
+    """`rows` with the number of the merge that is about to store them, by which gold finds what has changed."""
+    return rows.withColumn(tables.MERGED_IN, F.lit(table.version_number() + 1))
+
+
+def _lacks_columns(lake: Lakehouse, entity: Entity) -> bool:
+    """Whether the table is missing, or a file without records has brought a column that it should pass through."""
+    version = lake.silver(entity).current()
+    wanted = lake.bronze_columns(entity) if entity in PASSED_THROUGH else []
+    return version is None or not set(wanted) <= set(version.schema.names)
+
+
+def _due_runs(bronze: Mapping[Entity, DataFrame], seen: Mapping[Entity, Progress]) -> dict[Entity, list[DueRun]]:
+    """One count over the given rows of all entities. Bronze only ever grows."""
+    due = {entity.name: [] for entity in seen}
     if bronze:
-        loads = union_all(
-            rows.select(F.lit(entity.name).alias("entity"), "run_date", "ingested_at")
-            for entity, rows in bronze.items()
-        )
-        state = F.concat_ws(" rows up to ", F.count("*"), F.max("ingested_at"))
-        for name, run, text in loads.groupBy("entity", "run_date").agg(state).collect():
-            states[name][run] = text
-    return {entity: states[entity.name] for entity in bronze}
+        progress = {entity.name: seen[entity] for entity in bronze}
+        runs = union_all(rows.select(F.lit(entity.name).alias("entity"), "run_date") for entity, rows in bronze.items())
+        for name, run, rows in sorted(runs.groupBy("entity", "run_date").count().collect()):
+            if rows > (merged_before := int(progress[name].get(f"rows/{run}", 0))):
+                due[name].append(DueRun(run, rows, merged_before))
+    return {entity: due[entity.name] for entity in seen}

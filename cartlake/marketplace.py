@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cartlake import entities, tables
 from cartlake.entities import Entity
+from cartlake.functions import rules
+from cartlake.operators.joins import lookup
 from cartlake.plans import geography, gold, logistics, silver
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.raw import Extract, RawSource
@@ -27,8 +29,8 @@ class Marketplace:
     """Gives each table as the source has stored it, or else derives it from the layer below.
 
     The same query therefore runs on a refreshed lakehouse and on a raw extract. `clock` is the time
-    at which a derived logistics fact judges open orders, by default now. With `runs_before`, all
-    tables are derived as the runs before that date left them.
+    at which the logistics fact, stored or not, judges open orders, by default now. With `runs_before`,
+    all tables are derived as the runs before that date left them.
     """
 
     def __init__(self, source: RawSource, clock: datetime | None = None, runs_before: date | None = None):
@@ -45,17 +47,23 @@ class Marketplace:
         return rows.where(F.col("run_date") < str(self._runs_before)) if self._runs_before else rows
 
     def silver(self, entity: Entity) -> DataFrame:
-        return silver.without_lineage(entity, self.silver_with_lineage(entity))
+        """The silver rows as analyses see them: only customers and sellers show their audit columns."""
+        return self.silver_with_lineage(entity).drop(*tables.SILVER[entity].hidden)
 
     def silver_with_lineage(self, entity: Entity, among: DataFrame | None = None) -> DataFrame:
         """The silver rows with the run, load time and file that each came from.
 
-        `among` has some or all of the key columns, and limits the result to the keys that match a row of it.
+        `among` limits the result to the rows that match one of its own, and a stored table to their buckets.
+        Unless the table is stored, its columns must be key columns.
         """
         stored = self._stored(tables.SILVER[entity])
-        rows = stored.read() if stored else self.bronze(entity)
+        if stored:
+            version = stored.current()
+            rows = stored.read(version, None if among is None else stored.partitions_for(among, version))
+        else:
+            rows = self.bronze(entity)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = lookup(rows, among, among.columns, "left_semi")
         return rows if stored else silver.survivors(entity, rows)
 
     def gold(self, table: TableSpec) -> DataFrame:
@@ -103,11 +111,12 @@ class Marketplace:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self.silver(entities.CUSTOMERS)
+        """Without the columns that files have added, whose names could clash in a join; likewise the sellers."""
+        return self.silver(entities.CUSTOMERS).select(*entities.CUSTOMERS.columns, *entities.AUDIT_COLUMNS)
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return self.silver(entities.SELLERS)
+        return self.silver(entities.SELLERS).select(*entities.SELLERS.columns, *entities.AUDIT_COLUMNS)
 
     @cached_property
     def geolocation(self) -> DataFrame:
@@ -134,7 +143,11 @@ class Marketplace:
 
     @cached_property
     def fact_logistics(self) -> DataFrame:
-        return self.gold(tables.FACT_LOGISTICS)
+        stored = self._stored(tables.FACT_LOGISTICS)
+        if not stored:
+            return self.derive(tables.FACT_LOGISTICS)
+        status = rules.delivery_status_again(F.col("delivery_status_detail"), F.col("estimated_ts"), self._clock)
+        return stored.read().withColumn("delivery_status_detail", status)
 
     @cached_property
     def zip_positions(self) -> DataFrame:

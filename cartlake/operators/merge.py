@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.functions.names import named
 from cartlake.functions.rules import first_label
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.joins import broadcast_if_small, lookup
@@ -30,8 +31,8 @@ def upsert(table: Table, source: DataFrame, sparse: bool = False, progress: Prog
     """Merge `source`, which has one row per key and no null key, into `table`, creating it if missing.
 
     Only partitions in which a row is replaced are rewritten, and a merge that changes nothing writes
-    nothing. A `sparse` source has few of the table's keys: it is compared only with the partitions
-    that hold them, and is read twice for that. Returns the changed rows as `compare` describes them.
+    no data. A `sparse` source has few of the table's keys: it is compared only with the partitions
+    that hold them, and is read again for that. Returns the changed rows as `compare` describes them.
     """
     base = table.current()
     if base is None:
@@ -41,19 +42,8 @@ def upsert(table: Table, source: DataFrame, sparse: bool = False, progress: Prog
     source = _conformed(source, table, base)
     stored = table.read(base, _partitions_holding(table, base, source) if sparse else None)
     changes = checkpoint(compare(stored, source, table.keys).where(F.col("change_type") != UNCHANGED))
-
-    left_partition = F.col(f"previous.{table.partition_by}") if table.partition_by else F.lit(None)
-    counts = changes.groupBy("change_type", left_partition.cast("string")).count().collect()
-    replaced = {partition: count for change_type, partition, count in counts if change_type == UPDATED}
-    written = changes.select(*source.columns)
-    if replaced:
-        rewritten = replaced if table.partition_by else None
-        updates = changes.where(F.col("change_type") == UPDATED).select(*table.keys)
-        updates = broadcast_if_small(updates, sum(replaced.values()))
-        kept = table.read(base, rewritten).join(updates, table.keys, "left_anti")
-        table.publish(table.balanced(written.unionByName(kept)), base, replacing=rewritten, progress=progress)
-    elif counts:
-        table.publish(table.balanced(written), base, replacing=(), progress=progress)
+    replaced = F.when(F.col("change_type") == UPDATED, F.struct(table.partition("previous.").alias("partition")))
+    _write_changes(table, base, changes.select(*source.columns, replaced.alias("_replaced")), progress)
     return changes
 
 
@@ -63,15 +53,23 @@ def merge_versions(
     """Leave in `table`, for each key, the first by `precedence` of its stored row and its new `versions`.
 
     If `precedence` leaves no ties, the outcome does not depend on how the versions are divided into
-    merges, on the order of those, or on their repetition. Only partitions that hold one of the keys
-    are rewritten. `versions` is read twice and has no null key.
+    merges, on the order of those, or on their repetition. A stored row wins a tie, and only partitions
+    in which one loses are rewritten. `versions` is read several times and has no null key. A column
+    that only one side has is null on the other, so new columns widen the table.
     """
-    base, rewritten = table.current(), None
-    if base:
-        versions = _conformed(versions, table, base)
-        rewritten = _partitions_holding(table, base, versions)
-        versions = versions.unionByName(table.read(base, rewritten))
-    table.publish(table.balanced(first_per_key(versions, table.keys, precedence)), base, rewritten, progress)
+    base = table.current()
+    if base is None:
+        table.publish(table.balanced(first_per_key(versions, table.keys, precedence)), base, progress=progress)
+        return
+
+    stored = table.read(base, _partitions_holding(table, base, versions))
+    stored = stored.withColumn("_replaced", F.struct(table.partition().alias("partition")))
+    both = stored.unionByName(first_per_key(versions, table.keys, precedence), allowMissingColumns=True)
+    # A key has two rows at most by now: the stored one and its best new version.
+    rivals = Window.partitionBy(*table.keys).orderBy(*precedence, F.isnull("_replaced"))
+    wins = (F.row_number().over(rivals) == 1) & F.isnull("_replaced")
+    judged = both.withColumns({"_wins": wins, "_replaced": F.lead("_replaced").over(rivals)})
+    _write_changes(table, base, checkpoint(judged.where("_wins").drop("_wins")), progress)
 
 
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -85,22 +83,41 @@ def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
     table.publish(rows.hint("rebalance"), base, replacing=())
 
 
+def _write_changes(table: Table, base: Version, changes: DataFrame, progress: Progress | None) -> None:
+    """Publish new rows, of which those that overwrite a stored one name its partition in `_replaced`."""
+    counts = dict(changes.groupBy("_replaced").agg(F.count("*")).collect())
+    replaced = {place.partition: count for place, count in counts.items() if place is not None}
+    written = changes.drop("_replaced")
+    if replaced:
+        rewritten = replaced if table.partition_column else None
+        updates = changes.where(F.isnotnull("_replaced")).select(*table.keys)
+        updates = broadcast_if_small(updates, sum(replaced.values()))
+        kept = table.read(base, rewritten).join(updates, table.keys, "left_anti")
+        table.publish(table.balanced(written.unionByName(kept, allowMissingColumns=True)), base, rewritten, progress)
+    elif counts:
+        table.publish(table.balanced(written), base, replacing=(), progress=progress)
+    else:
+        table.annotate(base, written.schema, progress)
+
+
 def _conformed(rows: DataFrame, table: Table, version: Version) -> DataFrame:
     """`rows` in the table's column order; other names or types are an error."""
     stored_types = {field.name: field.dataType.simpleString() for field in version.schema}
     if dict(rows.dtypes) != stored_types:
         raise ValueError(f"{table.path} has the columns {stored_types}, not {dict(rows.dtypes)}")
-    return rows.select(*stored_types)
+    return rows.select(*map(named, stored_types))
 
 
 def _partitions_holding(table: Table, version: Version, rows: DataFrame) -> Partitions | None:
     """The partitions that hold a key of `rows`; None, which means everything, if the table has none.
 
-    Joins hashes of the keys, so eight bytes per stored row move at most. A collision is harmless:
-    it adds a partition that is rewritten as it was.
+    Only the buckets of those keys are searched. That joins hashes of the keys, so eight bytes per stored
+    row move at most. A collision is harmless: it adds a partition that is read in vain.
     """
+    possible = table.partitions_for(rows, version)
     if not table.partition_by:
-        return None
+        return possible
     key = F.xxhash64(*table.keys).alias("key")
-    stored = table.read(version).select(key, table.partition_by)
-    return table.partitions_of(stored.join(rows.select(key).distinct(), "key", "left_semi"))
+    stored = table.read(version, possible).select(key, table.partition().alias("partition"))
+    holding = stored.join(rows.select(key).distinct(), "key", "left_semi").select("partition").distinct()
+    return {row.partition for row in holding.collect()}

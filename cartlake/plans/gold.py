@@ -25,6 +25,8 @@ GOLD_NAMES = {
 
 def dim_date(spark: SparkSession, first: date = dates.CALENDAR_START, last: date = dates.CALENDAR_END) -> DataFrame:
     """One row per calendar day. `day_of_week` runs from 1 for Sunday to 7 for Saturday."""
+    if last < first:
+        raise ValueError(f"the calendar cannot end on {last}, before it starts on {first}")
     parts = {
         "year": F.year,
         "month": F.month,

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.entities import AUDIT_COLUMNS, ORDER_ITEMS, ORDERS, SILVER_ENTITIES, Entity
@@ -124,6 +124,46 @@ def load_counts(
     )
 
 
+def merged_runs(due: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `due` runs of each load and entity, with how many of the rows `stored` after that load came from each."""
+    table = ["load_no", "entity"]
+    by_run = stored.groupBy(*table, "run_date").count()
+    sizes = by_run.groupBy(*table).agg(F.sum("count").alias("size"))
+    return (
+        due.join(by_run, [*table, "run_date"], "left")
+        .join(sizes, table, "left")
+        .select(
+            *table,
+            "run_date",
+            first_label({"new": F.col("merged_before") == 0}, "grown").alias("reason"),
+            F.col("rows").alias("run_rows"),
+            (F.col("rows") - F.col("merged_before")).alias("added_rows"),
+            F.zeroifnull("count").alias("winning_keys"),
+            F.zeroifnull("size").alias("table_rows"),
+        )
+    )
+
+
+def changed_rows(table_name: str, keys: Sequence[str], changes: DataFrame) -> DataFrame:
+    """The rows that a merge inserted or updated, the latter with the columns that differ. Amounts count to the cent."""
+
+    def differs(name: str, kind: str) -> Column:
+        new, old = F.col(name), F.col(f"previous.{name}")
+        if kind == "double":
+            new, old = money.to_cents(money.exact(new)), money.to_cents(money.exact(old))
+        return ~new.eqNullSafe(old)
+
+    values = sorted(changes.select("previous.*").dtypes)
+    names = F.concat_ws(",", *(F.when(differs(name, kind), name) for name, kind in values))
+    return changes.select(
+        F.lit(table_name).alias("table_name"),
+        F.col(keys[0]).alias("row_key"),
+        (F.col("order_item_id") if "order_item_id" in keys else F.lit(None)).cast("string").alias("order_item_id"),
+        "change_type",
+        F.when(F.col("change_type") == UPDATED, names).alias("changed_columns"),
+    ).where("changed_columns IS DISTINCT FROM ''")
+
+
 def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every order of the silver table `after` a merge, with what the merge did to it.
 

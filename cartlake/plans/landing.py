@@ -1,12 +1,18 @@
-"""Checks of the landing files and their records, as `sources.landing` gives them."""
+"""Checks of the landing files and their records, as `sources.landing` and `sources.csv_files` give them."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITIES, ENTITY_NAMES, Entity
+from cartlake.entities import AUDIT_COLUMNS, ENTITIES, ENTITY_NAMES, Entity
+from cartlake.functions.names import named
+from cartlake.functions.rules import first_label
+from cartlake.operators.joins import lookup, union_all
 from cartlake.sources import frames
+from cartlake.sources.csv_files import value_of
 from cartlake.sources.landing import FILE_COLUMNS
 
 
@@ -52,7 +58,7 @@ def entity_rows(records: DataFrame, entity: Entity) -> DataFrame:
     """The entity's columns of every record. A header in which two names collide is an error."""
     collision = F.raise_error(F.concat(F.lit("column names collide in "), F.col("source_file")))
     checked = records.where(F.when(_has_name_collision(), collision).otherwise(F.col("is_record")))
-    return checked.select("source_file", "run_date", *entity.columns)
+    return checked.select("source_file", "run_date", *(value_of(name).alias(name) for name in entity.columns))
 
 
 def schema_check(records: DataFrame) -> DataFrame:
@@ -85,5 +91,65 @@ def schema_check(records: DataFrame) -> DataFrame:
     )
 
 
+def reconciliation(
+    files: DataFrame, records: DataFrame, bronze: Mapping[Entity, DataFrame], manifest: DataFrame
+) -> DataFrame:
+    """For each file, the records and the rows of its latest load that have no equal on the other side.
+
+    Repeats count, and null equals empty text. Both sides are counted by a digest of their values in one
+    aggregation, so no record is ever paired with a row and a file of any size spreads over all tasks.
+    """
+    file = ["source_file", "entity"]
+    reasons = files.join(pending_files(files, manifest), FILE_COLUMNS, "left")
+    listed = reasons.select(*file, F.isnotnull("reason").alias("is_pending"))
+
+    def digest(values: Column) -> Column:
+        return F.unhex(F.sha2(F.to_json(values), 256)).alias("digest")
+
+    in_file = (F.when(F.col("entity") == entity.name, F.array(*map(value_of, entity.columns))) for entity in bronze)
+    parsed = records.select(*file, digest(F.coalesce(*in_file)), F.col("is_record").cast("int").alias("records"))
+    loads = union_all(
+        rows.select(
+            "source_file",
+            F.lit(entity.name).alias("entity"),
+            "ingested_at",
+            F.array(*(F.nullif(F.col(name), F.lit("")) for name in entity.columns)).alias("values"),
+        )
+        for entity, rows in bronze.items()
+    )
+    latest = loads.groupBy(*file).agg(F.max("ingested_at").alias("ingested_at")).join(listed, file, "left_semi")
+    loaded = lookup(loads, latest, latest.columns, "left_semi").select(*file, digest(F.col("values")), F.expr("1 AS rows"))
+
+    gap = F.col("records") - F.col("rows")
+    cases = {"match": F.col("missing_records") + F.col("surplus_rows") == 0, "pending": F.col("is_pending")}
+    return (
+        parsed.unionByName(loaded, allowMissingColumns=True)
+        .groupBy(*file, "digest")
+        .agg(*(F.zeroifnull(F.sum(side)).alias(side) for side in ("records", "rows")))
+        .groupBy(*file)
+        .agg(
+            F.sum("records").alias("file_records"),
+            F.sum("rows").alias("loaded_rows"),
+            F.sum(F.greatest(gap, F.lit(0))).alias("missing_records"),
+            F.sum(F.greatest(-gap, F.lit(0))).alias("surplus_rows"),
+        )
+        .join(listed, file)
+        .withColumn("status", first_label(cases, "mismatch"))
+        .drop("is_pending")
+    )
+
+
+def column_census(layer: str, entity: Entity, rows: DataFrame, known: Collection[str]) -> DataFrame:
+    """For each source column of a table: whether it is not among those `known`, and how many rows fill it."""
+    columns = (
+        F.struct(F.lit(name).alias("column_name"), F.lit(name not in known).alias("is_new"), F.count(named(name)).alias("filled_rows"))
+        for name in rows.columns
+        if name not in AUDIT_COLUMNS
+    )
+    counted = rows.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns")).select("*", F.inline("columns"))
+    table = F.lit(layer).alias("layer"), F.lit(entity.name).alias("entity")
+    return counted.select(*table, "column_name", "is_new", "row_count", "filled_rows")
+
+
 def _has_name_collision() -> Column:
     return F.size(F.array_distinct("header")) < F.size("header")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartlake import entities
 from cartlake.entities import AUDIT_COLUMNS, VERSION_COLUMNS, Entity, Kind
 from cartlake.functions import rules
+from cartlake.functions.names import named
 from cartlake.functions.parsing import read_as, read_whole_number
 from cartlake.operators.dedup import first_per_key, has_key
 
@@ -47,7 +48,8 @@ def versions(entity: Entity, bronze: DataFrame) -> DataFrame:
         read_as(F.col(name), Kind.TEXT if name in _KEPT_AS_TEXT else kind).alias(SILVER_NAMES.get(name, name))
         for name, kind in entity.columns.items()
     )
-    rows = bronze.where(has_key(entity.keys)).select(*typed, *AUDIT_COLUMNS)
+    added = _added_columns(entity, bronze) if entity in entities.PASSED_THROUGH else []
+    rows = bronze.where(has_key(entity.keys)).select(*typed, *added, *AUDIT_COLUMNS)
     return rows.withColumns(_DERIVED[entity]()) if entity in _DERIVED else rows
 
 
@@ -61,7 +63,7 @@ def precedence(entity: Entity, settle_ties_by: Sequence[str] = ()) -> list[Colum
         order = [F.asc_nulls_last(column) for column in (*VERSION_COLUMNS, "lat", "lng", "city", "state")]
     else:
         order = [*map(F.desc, VERSION_COLUMNS), *map(F.asc_nulls_last, entity.tie_breakers)]
-    return [*order, *(F.desc(column) for column in settle_ties_by if column not in (*entity.keys, *VERSION_COLUMNS))]
+    return [*order, *(named(name).desc() for name in settle_ties_by if name not in (*entity.keys, *VERSION_COLUMNS))]
 
 
 def survivors(entity: Entity, bronze: DataFrame, settle_ties: bool = False) -> DataFrame:
@@ -70,11 +72,6 @@ def survivors(entity: Entity, bronze: DataFrame, settle_ties: bool = False) -> D
     return first_per_key(rows, entity.keys, precedence(entity, rows.columns if settle_ties else ()))
 
 
-def without_lineage(entity: Entity, rows: DataFrame) -> DataFrame:
-    """Silver rows as analyses see them: only customers and sellers show their audit columns."""
-    return rows if entity in (entities.CUSTOMERS, entities.SELLERS) else rows.drop(*AUDIT_COLUMNS)
-
-
 def rejects(entity: Entity, bronze: DataFrame) -> DataFrame:
     """The bronze rows that cannot be merged because a key column is null, with their values as JSON."""
     null_keys = (F.when(F.col(key).isNull(), key) for key in entity.keys)
@@ -88,6 +85,10 @@ def rejects(entity: Entity, bronze: DataFrame) -> DataFrame:
     )
 
 
+def _added_columns(entity: Entity, bronze: DataFrame) -> list[Column]:
+    return [named(name) for name in bronze.columns if name not in (*entity.columns, *AUDIT_COLUMNS)]
+
+
 def _order_columns() -> dict[str, Column]:
     return {
         "lead_time_days": F.datediff("delivered_ts", "purchase_ts"),

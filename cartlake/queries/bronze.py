@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.entities import ORDER_REVIEWS
+from cartlake.entities import ENTITIES, ENTITY_NAMES, ORDER_REVIEWS, PASSED_THROUGH
 from cartlake.jobs.bronze import ingest
-from cartlake.marketplace import open_source
+from cartlake.jobs.silver import load_silver
+from cartlake.marketplace import Marketplace, open_source
+from cartlake.operators.joins import union_all
 from cartlake.plans import landing
 from cartlake.queries.common import output_lake
-from cartlake.sources.landing import read_records, split_chunks
+from cartlake.sources.csv_files import CsvFiles
 
 
 def landing_run_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,15 +28,35 @@ def landing_pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file, its missing and unexpected columns and its too short and too long records."""
-    return landing.schema_check(read_records(split_chunks(open_source(spark, data_dir).landing())))
+    return landing.schema_check(CsvFiles(open_source(spark, data_dir).landing()).records())
 
 
 def landing_reviews_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all review files, with comments of several lines kept whole."""
     files = open_source(spark, data_dir).landing().where(F.col("entity") == ORDER_REVIEWS.name)
-    return landing.entity_rows(read_records(split_chunks(files), ORDER_REVIEWS.columns), ORDER_REVIEWS)
+    return landing.entity_rows(CsvFiles(files).records(), ORDER_REVIEWS)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the pending files of complete runs into bronze; one row per file logged in the manifest."""
     return ingest(output_lake(spark, data_dir, output_dir), open_source(spark, data_dir).landing()).files
+
+
+def landing_schema_evolution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the new columns of pending files into bronze and silver customers and sellers, and list all columns."""
+    source, lake = open_source(spark, data_dir), output_lake(spark, data_dir, output_dir)
+    known = {entity: source.bronze(entity).columns if source.has_bronze(entity) else () for entity in ENTITIES}
+    load_silver(lake, PASSED_THROUGH)
+    ingest(lake, source.landing(), outrank_stored=True)
+    load_silver(lake, PASSED_THROUGH)
+    stored = [("bronze", entity, lake.bronze(entity)) for entity in ENTITIES]
+    stored += [("silver", entity, Marketplace(lake).silver(entity)) for entity in PASSED_THROUGH]
+    return union_all(landing.column_census(layer, entity, rows, known[entity]) for layer, entity, rows in stored)
+
+
+def landing_bronze_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file, the records that its latest load lost or altered, and whether an ingest would repair that."""
+    source = open_source(spark, data_dir)
+    files = source.landing().where(F.col("entity").isin(ENTITY_NAMES))
+    bronze = {entity: source.bronze(entity) for entity in ENTITIES}
+    return landing.reconciliation(files, CsvFiles(files).records(), bronze, source.manifest())

@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake import tables
-from cartlake.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
-from cartlake.functions import money
+from cartlake.entities import CUSTOMERS, GEOLOCATION, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, SILVER_ENTITIES
+from cartlake.functions import money, rules
+from cartlake.functions.dates import CALENDAR_END, CALENDAR_START, midnight
+from cartlake.jobs import catalog
 from cartlake.jobs.gold import build_gold, restate, update_sales
 from cartlake.jobs.maintenance import optimize_tables
 from cartlake.jobs.refresh import refresh
 from cartlake.jobs.silver import load_silver
 from cartlake.marketplace import Marketplace, open_source
 from cartlake.operators.joins import union_all
+from cartlake.operators.lineage import stage
 from cartlake.operators.merge import upsert
 from cartlake.plans import history
 from cartlake.queries.common import CUTOFF, REPORTING_CLOCK, REPORTING_DATE, output_lake
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.table import Table
+from cartlake.streaming.upserts import start_sales
 from cartlake.tables import TableSpec
 
+_STAR_INPUTS = (ORDERS, ORDER_ITEMS, PRODUCTS, CUSTOMERS, SELLERS, GEOLOCATION)
+_EARLIER_CLOCK = midnight(date(2018, 6, 1))
+
 
 def _built(lake: Lakehouse, spec: TableSpec, clock: datetime | None = None) -> Table:
     build_gold(lake, [spec], clock)
@@ -71,12 +80,17 @@ def fact_logistics(
 
 
 def gold_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime | None = REPORTING_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime | None = REPORTING_CLOCK,
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
 ) -> DataFrame:
     """Load silver, build the whole star schema from it, and give control totals for each stored table."""
     lake = output_lake(spark, data_dir, output_dir)
-    load_silver(lake, [ORDERS, ORDER_ITEMS, PRODUCTS, CUSTOMERS, SELLERS, GEOLOCATION])
-    build_gold(lake, clock=clock)
+    load_silver(lake, _STAR_INPUTS)
+    build_gold(lake, clock=clock, start=start, end=end)
 
     def control_totals(table: TableSpec) -> DataFrame:
         rows = lake.table(table).read()
@@ -93,11 +107,82 @@ def gold_build(
 
 
 def lakehouse_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: datetime | None = REPORTING_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: datetime | None = REPORTING_CLOCK,
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
 ) -> DataFrame:
     """Take pending landing files through bronze, silver and gold, and report monthly sales from gold."""
-    landing = open_source(spark, data_dir).landing()
-    return refresh(output_lake(spark, data_dir, output_dir), landing, clock).reports["monthly_sales"]
+    lake, landing = output_lake(spark, data_dir, output_dir), open_source(spark, data_dir).landing()
+    return refresh(lake, landing, clock, start=start, end=end).reports["monthly_sales"]
+
+
+def gold_incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = REPORTING_DATE,
+    earlier_clock: datetime = _EARLIER_CLOCK,
+    clock: datetime | None = REPORTING_CLOCK,
+) -> DataFrame:
+    """Build gold from the runs before `cutoff`, refresh it with the rest, and list every row that changed."""
+    lake = output_lake(spark, data_dir)
+    load_silver(lake, _STAR_INPUTS, runs_before=cutoff)
+    built = build_gold(lake, clock=earlier_clock)
+    load_silver(lake, _STAR_INPUTS)
+    changes = {spec: rows.limit(0) for spec, rows in built.items()} | build_gold(lake, clock=clock, incremental=True)
+    return union_all(history.changed_rows(spec.name, spec.keys, rows) for spec, rows in changes.items())
+
+
+def dim_date_range(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = CALENDAR_START, end: date = CALENDAR_END
+) -> DataFrame:
+    """Store and return the calendar from `start` to `end`, widened to the whole year of any purchase outside them."""
+    lake, day = output_lake(spark, data_dir, output_dir), F.col("order_purchase_date")
+    first, last = Marketplace(lake).orders.agg(F.min(day), F.max(day)).first()
+    start = date(first.year, 1, 1) if first and first < start else start
+    end = date(last.year, 12, 31) if last and last > end else end
+    build_gold(lake, [tables.DIM_DATE], start=start, end=end)
+    return lake.table(tables.DIM_DATE).read()
+
+
+def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Name silver and gold once, and describe what those names show then, after a batch load and after a stream."""
+    lake, prefix = output_lake(spark, data_dir, output_dir), prefix or f"scratch_{uuid.uuid4().hex[:12]}"
+    both_layers = [*(tables.SILVER[entity] for entity in SILVER_ENTITIES), *tables.STAR_SCHEMA]
+
+    def load(runs_before: date) -> None:
+        load_silver(lake, runs_before=runs_before)
+        build_gold(lake, clock=REPORTING_CLOCK, incremental=True)
+
+    load(CUTOFF)
+    catalog.register_tables(lake, prefix)
+    first = _read_by_name(spark, prefix, 1, both_layers)
+    load(REPORTING_DATE)
+    second = _read_by_name(spark, prefix, 2, both_layers)
+    streams = (lake.bronze_stream(e).where(F.col("run_date") >= str(REPORTING_DATE)) for e in (ORDERS, ORDER_ITEMS))
+    start_sales(lake, *streams).awaitTermination()
+    third = _read_by_name(spark, prefix, 3, [tables.SILVER[ORDERS], tables.SILVER[ORDER_ITEMS], tables.FACT_SALES])
+    return union_all([first, second, third])
+
+
+def _read_by_name(spark: SparkSession, prefix: str, stage_no: int, specs: Iterable[TableSpec]) -> DataFrame:
+    """What a reader who knows only the tables' names finds right now."""
+
+    def described(spec: TableSpec) -> DataFrame:
+        rows = spark.table(catalog.view_name(prefix, spec))
+        delivered = F.count_if(F.col("order_status") == rules.DELIVERED) if "order_status" in rows.columns else F.lit(None)
+        return rows.agg(
+            F.lit(stage_no).alias("stage"),
+            F.lit(spec.layer).alias("layer"),
+            F.lit(spec.name).alias("table_name"),
+            F.lit(",".join(sorted(rows.columns))).alias("column_names"),
+            F.count("*").alias("row_count"),
+            delivered.cast("long").alias("delivered_rows"),
+        )
+
+    return stage(union_all(map(described, specs)))
 
 
 def order_summary_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,16 @@ from pyspark.sql import functions as F
 
 from cartlake import entities, tables
 from cartlake.entities import ORDERS, Entity
+from cartlake.functions.dates import midnight
 from cartlake.jobs.silver import load_silver, merge_entity
 from cartlake.marketplace import Marketplace, open_source
+from cartlake.operators.joins import union_all
 from cartlake.plans import history
 from cartlake.queries.common import CUTOFF, output_lake
+from cartlake.sources import frames
+
+# The days on which `silver_incremental_load` looks at bronze, before a last load that sees all of it.
+LOAD_DAYS = (date(2017, 8, 5), date(2017, 8, 11), date(2018, 6, 2))
 
 
 def _loaded(entity: Entity, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
@@ -67,14 +74,27 @@ def silver_load(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> Da
     loaded = load_silver(lake, runs_before=cutoff).merged_runs
     first_load = {entity: lake.silver(entity).read() for entity in loaded}
     load_silver(lake)
+    quarantine = lake.table(tables.QUARANTINE)
     return history.load_counts(
         bronze={entity: lake.bronze(entity) for entity in loaded},
-        rejected=lake.table(tables.QUARANTINE).read(),
+        rejected=quarantine.read() if quarantine.exists() else frames.empty(spark, "entity string"),
         before=first_load,
         after={entity: lake.silver(entity).read() for entity in loaded},
     )
 
 
+def silver_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver four times as bronze grows, and report the new and grown runs that each load read."""
+    lake, due, stored = output_lake(spark, data_dir), [], []
+    for load_no, limit in enumerate([*map(midnight, LOAD_DAYS), None], 1):
+        for entity, runs in load_silver(lake, ingested_before=limit).due_runs.items():
+            load = {"load_no": load_no, "entity": entity.name}
+            due += [load | asdict(run) for run in runs]
+            stored.append(lake.silver(entity).read().select(*(F.lit(v).alias(k) for k, v in load.items()), "run_date"))
+    read = frames.constant(spark, due, "load_no int, entity string, run_date string, rows long, merged_before long")
+    return history.merged_runs(read, union_all([read.drop("rows", "merged_before").limit(0), *stored]))
+
+
 def silver_orders_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild silver orders from all runs, and count what each run inserted, updated and left alone."""
     lake = output_lake(spark, data_dir, output_dir)
@@ -89,7 +109,7 @@ def orders_upsert_changes(spark: SparkSession, data_dir: str, cutoff: date = CUT
     merge_entity(lake, ORDERS, bronze.where(~in_batch))
     before = lake.silver(ORDERS).read()
     merge_entity(lake, ORDERS, bronze.where(in_batch))
-    return history.order_changes(before, lake.silver(ORDERS).read())
+    return history.order_changes(before, lake.silver(ORDERS).read().drop(tables.MERGED_IN))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:

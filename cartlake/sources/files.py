@@ -59,14 +59,17 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def read_text(self, name: str, max_bytes: int | None = None) -> str:
-        """The text of a file, or of its beginning."""
+    def summary(self, name: str) -> str:
+        """The number and size of the files at or under a name, which change whenever one is added."""
+        contents = self._fs.getContentSummary(self._at(name))
+        return f"{contents.getFileCount()} files of {contents.getLength()} bytes"
+
+    def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
-            content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-        return bytes(content).decode("utf-8-sig", errors="replace")
 
     def publish_text(self, name: str, text: str) -> None:
         self.publish(name, text.encode())

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+import uuid
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import tables
 from cartlake.entities import AUDIT_COLUMNS, Entity
+from cartlake.functions.names import named, quoted
 from cartlake.session import configure
 from cartlake.sources import frames, landing
 from cartlake.sources.files import Folder, file_stream, partition_value
@@ -18,8 +21,17 @@ from cartlake.tables import TableSpec
 
 LAYERS = ("landing", "bronze", "silver", "gold", "_checkpoints", "_meta")
 
+KEY_BUCKETS = "spark.cartlake.keyBuckets"
+_CORES_PER_BUCKET = 8
+
 # What every bronze record holds besides its entity's own columns.
 _INGESTED_SCHEMA = f"{landing.MANIFEST_SCHEMA}, chunk int, extra_fields array<struct<name: string, value: string>>"
+_INGESTED_NAMES = ("entity", "file_size", "file_mod_time", "chunk", "extra_fields")
+
+
+def stored_name(column: str) -> str:
+    """A source column's name in bronze files. One that bronze uses itself gets quotes, which no header name has."""
+    return f'"{column}"' if column in _INGESTED_NAMES else column
 
 
 class Lakehouse:
@@ -49,7 +61,7 @@ class Lakehouse:
     def table(self, spec: TableSpec) -> Table:
         if spec not in self._tables:
             path = f"{self.root}/{spec.layer}/{spec.name}"
-            self._tables[spec] = Table(self.spark, path, spec.keys, spec.partition_by)
+            self._tables[spec] = Table(self.spark, path, spec.keys, spec.partition_by, self._key_buckets(spec))
         return self._tables[spec]
 
     def silver(self, entity: Entity) -> Table:
@@ -61,6 +73,9 @@ class Lakehouse:
     def landing(self, run_date: date | None = None) -> DataFrame:
         return landing.read_folder(self.spark, f"{self.root}/landing", run_date)
 
+    def passed_over(self, run_date: date | None = None) -> list[str]:
+        return landing.passed_over(self.spark, f"{self.root}/landing/{run_date or ''}")
+
     def landing_stream(self, **options: str) -> DataFrame:
         return landing.stream_folder(self.spark, f"{self.root}/landing", **options)
 
@@ -72,44 +87,64 @@ class Lakehouse:
 
     def ingested(self, runs: Collection[str] | None = None) -> DataFrame:
         """File version, chunk and extra fields of every record that this lakehouse loaded itself."""
-        folders = [
-            f"{self.bronze_path}/{entity}/{run}"
-            for entity in self._folder.list("bronze")
-            for run in self._folder.list(f"bronze/{entity}")
-            if runs is None or partition_value(run) in runs
-        ]
-        if not folders:
-            return frames.empty(self.spark, _INGESTED_SCHEMA)
-        return self.spark.read.schema(_INGESTED_SCHEMA).option("basePath", self.bronze_path).parquet(*folders)
+        return self._read_bronze(self.ingested_folders(runs), _INGESTED_SCHEMA)
+
+    def ingested_folders(self, runs: Collection[str] | None = None, entity: Entity | None = None) -> list[str]:
+        parents = [_folder_of(entity)] if entity else [f"bronze/{name}" for name in self._folder.list("bronze")]
+        folders = (f"{parent}/{run}" for parent in parents for run in self._folder.list(parent))
+        return [folder for folder in folders if runs is None or partition_value(folder) in runs]
 
     def bronze_folder(self, entity: Entity) -> str:
         return f"{self.root}/{_folder_of(entity)}"
 
     def has_bronze(self, entity: Entity) -> bool:
-        return self._has_ingested(entity) or self._has_history(entity)
-
-    def bronze(self, entity: Entity) -> DataFrame:
-        """The raw rows of all runs. A filter on `run_date` prunes the folders that are read."""
-        if not self.has_bronze(entity):
-            return frames.empty(self.spark, entity.bronze_schema)
-        if not self._has_ingested(entity):
-            return self._history.bronze(entity)
-        rows = self.spark.read.schema(entity.bronze_schema).parquet(self.bronze_folder(entity))
-        if self._has_history(entity):
-            rows = rows.unionByName(self._history.bronze(entity))
-        return rows.select(*entity.columns, *AUDIT_COLUMNS)
+        return self._has_history(entity) or bool(self.ingested_folders(entity=entity))
+
+    def bronze_columns(self, entity: Entity) -> list[str]:
+        """The entity's registered columns, then those that landing files have brought. None ever goes."""
+        folder = f"_meta/bronze_columns/{entity.name}"
+        added = {name for file in self._folder.list(folder) for name in json.loads(self._folder.read_text(f"{folder}/{file}"))}
+        return [*entity.columns, *sorted(added - set(entity.columns))]
+
+    def add_bronze_columns(self, entity: Entity, names: Iterable[str]) -> None:
+        """Note those of the names that are new, so that readers need not merge the schemas of all files."""
+        if new := sorted(set(names) - set(self.bronze_columns(entity))):
+            self._folder.publish_text(f"_meta/bronze_columns/{entity.name}/{uuid.uuid4().hex}.json", json.dumps(new))
+
+    def bronze(self, entity: Entity, runs: Collection[str] | None = None) -> DataFrame:
+        """The raw rows of the given runs or of all. A column is null in rows whose file lacked it."""
+        rows = self._read_bronze(self.ingested_folders(runs, entity), self._bronze_schema(entity))
+        return _with_history(rows, self._history.bronze(entity, runs) if self._has_history(entity) else None)
 
     def bronze_stream(self, entity: Entity, **options: str) -> DataFrame:
+        """The same rows as they arrive, with the columns that are known when the stream starts."""
         self._folder.create(_folder_of(entity))
+        rows = file_stream(self.spark, self._bronze_schema(entity), options).parquet(self.bronze_folder(entity))
+        earlier = self._history.bronze_stream(entity, **options) if self._has_history(entity) else None
+        return _with_history(rows, earlier)
+
+    def bronze_files(self, entity: Entity) -> dict[str, str]:
+        states = self._history.bronze_files(entity) if self._has_history(entity) else {}
+        for folder in self.ingested_folders(entity=entity):
+            run = partition_value(folder)
+            states[run] = " and ".join(filter(None, [states.get(run), self._folder.summary(folder)]))
+        return states
+
+    def _bronze_schema(self, entity: Entity) -> str:
         # A file stream delivers the partition column last, whatever the schema says.
-        schema = f"{entity.bronze_schema.replace('run_date string, ', '')}, run_date string"
-        rows = file_stream(self.spark, schema, options).parquet(self.bronze_folder(entity))
-        if self._has_history(entity):
-            rows = rows.unionByName(self._history.bronze_stream(entity, **options))
-        return rows.select(*entity.columns, *AUDIT_COLUMNS)
+        source = ", ".join(f"{quoted(stored_name(name))} string" for name in self.bronze_columns(entity))
+        return f"{source}, ingested_at timestamp, source_file string, run_date string"
+
+    def _read_bronze(self, folders: list[str], schema: str) -> DataFrame:
+        if not folders:
+            return frames.empty(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.bronze_path)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
-    def _has_ingested(self, entity: Entity) -> bool:
-        return bool(self._folder.list(_folder_of(entity)))
+    def _key_buckets(self, spec: TableSpec) -> int:
+        """The buckets of a new table: as the setting says, or else more on a larger cluster."""
+        sized = max(spec.min_buckets, self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+        return spec.min_buckets and int(self.spark.conf.get(KEY_BUCKETS, None) or sized)
 
     def _has_history(self, entity: Entity) -> bool:
         return self._history is not None and self._history.has_bronze(entity)
@@ -117,3 +152,11 @@ class Lakehouse:
 
 def _folder_of(entity: Entity) -> str:
     return f"bronze/entity={entity.name}"
+
+
+def _with_history(stored: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Stored bronze rows under their source names, and any earlier ones, with the audit columns last."""
+    rows = stored.drop("entity").withColumnsRenamed({stored_name(name): name for name in _INGESTED_NAMES})
+    if earlier is not None:
+        rows = rows.unionByName(earlier, allowMissingColumns=True)
+    return rows.select(*(named(name) for name in rows.columns if name not in AUDIT_COLUMNS), *AUDIT_COLUMNS)

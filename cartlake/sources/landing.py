@@ -1,17 +1,12 @@
-"""The landing zone: a DataFrame with one row per CSV file, and the records in those files.
+"""The landing zone, as a DataFrame with one row per CSV file, and the text of those files in blocks of whole lines.
 
-A file's row has the `FILE_COLUMNS`, its text as `content`, and `is_large`. A large file has no
-`content`: its records are streamed from `source_file`, so that no task has to hold it whole. Spark's
-CSV reader does that, and it may turn a CRLF inside quotes into LF.
+A file's row has the `FILE_COLUMNS`. If the zone is a table, it also has the file's text as `content`. If it is a
+folder, the text stays in `source_file` until its blocks are asked for.
 """
 
 from __future__ import annotations
 
-import csv
-import io
 import re
-from collections import defaultdict
-from collections.abc import Collection
 from datetime import date
 from urllib.parse import unquote
 
@@ -19,9 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.entities import ENTITY_NAMES
-from cartlake.functions import csv_text
-from cartlake.operators.joins import union_all
-from cartlake.session import run_concurrently
+from cartlake.operators.joins import broadcast_if_small, lookup
 from cartlake.sources import frames
 from cartlake.sources.files import Folder, file_stream
 
@@ -34,139 +27,105 @@ MANIFEST_SCHEMA = (
     "run_date string, ingested_at timestamp"
 )
 
-RECORDS_PER_CHUNK = 20_000
-LARGE_ABOVE_BYTES = 16 << 20
-_HEADER_BYTES = 64 << 10
+# A stopped load resumes block by block, so these must not change while one is unfinished.
+BLOCK_BYTES = 4 << 20
+BLOCK_LINES = 20_000
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_LISTING_OPTIONS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+_BLOCKS_PER_TASK = 32
 
 # An entity's name stands alone or between underscores: orders.csv, shop_orders_0001.csv.
 _ENTITY_IN_NAME = rf"(?:^|_)({'|'.join(ENTITY_NAMES)})[_.]"
-_RUN_DATE_IN_PATH = r".*/(\d{4}-\d\d-\d\d)/"
+_RUN_FOLDER = r"(.*/(\d{4}-\d\d-\d\d))/"
 
 
 def from_table(rows: DataFrame) -> DataFrame:
     """The files that a table or stream of `TABLE_SCHEMA` holds."""
-    dated = rows.withColumn("file_mod_time", F.timestamp_millis("file_mod_time_ms"))
-    return dated.select(*FILE_COLUMNS, "content", F.lit(False).alias("is_large"))
+    return rows.withColumn("file_mod_time", F.timestamp_millis("file_mod_time_ms")).select(*FILE_COLUMNS, "content")
 
 
 def read_folder(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
-    """The files under `<folder>/<run date>/`, of one run or of all. Only a use of `content` opens them."""
+    """The files under `<folder>/<run date>/`, of one run or of all. None is opened, and Spark lists no empty one."""
     path = f"{folder}/{run_date}" if run_date else folder
     if not Folder(spark, path).exists():
         return from_table(frames.empty(spark, TABLE_SCHEMA))
-    return _listed(spark.read.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTING_OPTIONS))
+    return _described(spark.read.load(path, "binaryFile", _BINARY_FILE_SCHEMA, **_LISTING_OPTIONS))
 
 
 def stream_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The same files as a stream, in which each path occurs once."""
-    return _listed(file_stream(spark, _BINARY_FILE_SCHEMA, options).load(folder, "binaryFile", **_LISTING_OPTIONS))
+    return _described(file_stream(spark, _BINARY_FILE_SCHEMA, options).load(folder, "binaryFile", **_LISTING_OPTIONS))
 
 
-def split_chunks(files: DataFrame) -> DataFrame:
-    """Each file as one or more rows of a `chunk` number, the cleaned `header` and a bounded list of `records`.
-
-    A large file stays a single chunk, to be read later.
-    """
-    starts = F.sequence(F.lit(2), F.greatest(F.size("records"), F.lit(2)), F.lit(RECORDS_PER_CHUNK))
-    chunks = F.transform(starts, lambda start: F.slice("records", start, F.lit(RECORDS_PER_CHUNK)))
-    return (
-        files.withColumn("records", csv_text.records(F.col("content")))
-        .withColumn("header", csv_text.header_names(F.col("records")))
-        .select(*FILE_COLUMNS, "is_large", "header", F.posexplode(chunks).alias("chunk", "body"))
-        .withColumnRenamed("body", "records")
-    )
+def passed_over(spark: SparkSession, folder: str, limit: int = 20) -> list[str]:
+    """The first `limit` files under `folder` that no load takes, for not being `.csv` or not in a dated folder."""
+    if not Folder(spark, folder).list():
+        return []
+    paths = spark.read.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup="true").select("path")
+    strays = paths.where(~F.col("path").rlike(rf"(?i){_RUN_FOLDER}.*\.csv$"))
+    return [row.path for row in strays.orderBy("path").take(limit)]
 
 
-def read_records(chunks: DataFrame, columns: Collection[str] = ()) -> DataFrame:
-    """One row per record, with its chunk's columns, its `fields`, and those that the header names as `columns`.
+def blocks(files: DataFrame) -> DataFrame:
+    """Each file as blocks of `text` in the order of `chunk`: whole lines that end in LF, without a byte-order mark.
 
-    A column is null where its field is empty or absent. `extra_fields` keeps all other values: those
-    of unknown columns, surplus ones, and the second of two columns with one name. A file without
-    records has a single row, in which `is_record` is false. The records of a chunk stay in one task.
+    Every file also has an empty block numbered -1, so that one without any line is not lost.
     """
-    places = (F.array_position("header", name) - 1 for name in columns)
-    positions = F.array(*places).cast("array<int>")
-    texts = (
-        chunks.where(~F.col("is_large"))
-        # Gathers the many short files of a run, and spreads the chunks of a long one.
-        .hint("rebalance", "entity", "run_date", "chunk")
-        .withColumn("positions", positions)
-        .withColumn("record", F.explode_outer("records"))
-        .withColumns({"fields": csv_text.fields(F.col("record")), "is_record": F.col("record").isNotNull()})
+    empty = files.select(*FILE_COLUMNS, F.lit(-1).alias("chunk"), F.lit("").alias("text"))
+    if "content" in files.columns:
+        return empty.unionByName(_blocks_of_content(files))
+    return empty if files.isEmpty() else empty.unionByName(_blocks_of_paths(files))
+
+
+def _blocks_of_content(files: DataFrame) -> DataFrame:
+    lines = F.split(F.regexp_replace("content", r"\A﻿", ""), "\n")
+    starts = F.sequence(F.lit(1), F.size("lines"), F.lit(BLOCK_LINES))
+    texts = F.transform(starts, lambda start: _text_of(F.slice("lines", start, F.lit(BLOCK_LINES))))
+    return files.withColumn("lines", lines).select(*FILE_COLUMNS, F.posexplode(texts).alias("chunk", "text"))
+
+
+def _blocks_of_paths(files: DataFrame) -> DataFrame:
+    """A block is the lines that start in one split of a text scan, so any number of tasks share a long file."""
+    folders, entities, oldest, size, count = files.select(
+        F.collect_set(F.regexp_extract("source_file", _RUN_FOLDER, 1)),
+        F.collect_set("entity"),
+        F.unix_micros(F.min("file_mod_time")),
+        F.sum("file_size"),
+        F.count("*"),
+    ).first()
+    reader = _with_fixed_splits(files.sparkSession, 2 * (size // BLOCK_BYTES) + count).read
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(folder)) for folder in folders]
+    chunk = (F.col("_metadata.file_block_start") / BLOCK_BYTES).cast("int").alias("chunk")
+    lines = (
+        _described(reader.text(paths, lineSep="\n", **_LISTING_OPTIONS), chunk, "value")
+        .where(F.col("entity").isin(entities) & (F.unix_micros("file_mod_time") >= oldest))
+        .withColumn("line", F.struct(F.monotonically_increasing_id(), "value"))
     )
-    scans = (records.withColumn("positions", positions) for records in _scan_large_files(chunks))
+    wanted = lookup(lines, broadcast_if_small(files, count), FILE_COLUMNS, "left_semi")
+    return wanted.groupBy(*FILE_COLUMNS, "chunk").agg(_text_of(F.sort_array(F.collect_list("line"))["value"]).alias("text"))
 
-    kept = [*FILE_COLUMNS, "chunk", "header", "fields", "is_record"]
-    values = (F.nullif(F.get("fields", F.col("positions")[n]), F.lit("")).alias(name) for n, name in enumerate(columns))
-    records = union_all(part.select(*kept, "positions") for part in (texts, *scans))
-    return records.select(*kept, *values, _extra_fields().alias("extra_fields"))
 
+def _with_fixed_splits(spark: SparkSession, splits: int) -> SparkSession:
+    """A session whose scans cut files at multiples of `BLOCK_BYTES`, whatever else they read and on any cluster."""
+    tasks = max(spark.sparkContext.defaultParallelism, splits // _BLOCKS_PER_TASK)
+    sizes = {"maxPartitionBytes": BLOCK_BYTES, "openCostInBytes": BLOCK_BYTES, "maxPartitionNum": tasks}
+    session = spark.newSession()
+    for name, value in sizes.items():
+        session.conf.set(f"spark.sql.files.{name}", str(value))
+    return session
 
-def _extra_fields() -> Column:
-    def unclaimed(value: Column, position: Column) -> Column:
-        field = F.struct(F.get("header", position).alias("name"), value.alias("value"))
-        return F.when(~F.array_contains("positions", position) & (value != ""), field)
 
-    has_extras = F.size("fields") > F.size(F.array_remove("positions", -1))
-    return F.when(has_extras, F.array_compact(F.transform("fields", unclaimed)))
+def _text_of(lines: Column) -> Column:
+    """Bytes that are not UTF-8 become replacement characters here, so that all later offsets agree."""
+    return F.make_valid_utf8(F.concat(F.array_join(lines, "\n"), F.lit("\n")))
 
 
-def _listed(listing: DataFrame) -> DataFrame:
-    """The files of a binary scan. One that names no known entity counts as an entity of its own name."""
+def _described(scan: DataFrame, *more: Column | str) -> DataFrame:
+    """The `FILE_COLUMNS` of a file scan. A file that names no known entity counts as an entity of its own name."""
     # A filter on what is derived from `_metadata` prunes the listing, before any file is opened.
-    name = F.col("_metadata.file_name")
-    entity = F.when(name.rlike(_ENTITY_IN_NAME), F.regexp_extract(name, _ENTITY_IN_NAME, 1))
-    run_date = F.regexp_extract("_metadata.file_path", _RUN_DATE_IN_PATH, 1)
-    described = _file_columns(entity.otherwise(F.substring_index(name, ".", 1)), run_date)
-    # So does a filter on the length, hence the two scans.
-    is_large = F.col("length") > LARGE_ABOVE_BYTES
-    small = listing.where(~is_large).select(*described, F.col("content").cast("string"), F.lit(False))
-    large = listing.where(is_large).select(*described, F.lit(None), F.lit(True))
-    return small.union(large).toDF(*FILE_COLUMNS, "content", "is_large").where(F.col("run_date") != "")
-
-
-def _file_columns(entity: Column, run_date: Column) -> list[Column]:
-    """The `FILE_COLUMNS` of a file scan."""
-    path, size, modified = (F.col(f"_metadata.file_{name}") for name in ("path", "size", "modification_time"))
-    return [value.alias(name) for value, name in zip((path, entity, run_date, size, modified), FILE_COLUMNS)]
-
-
-def _scan_large_files(chunks: DataFrame) -> list[DataFrame]:
-    """One CSV scan for the large files of each entity, run and header, since a scan has but one schema."""
-    spark = chunks.sparkSession
-    # Only paths come back, which Spark's own listing of the folder already holds in one place.
-    files = chunks.where("is_large").select("entity", "run_date", "source_file").collect()
-    headers = run_concurrently(spark, lambda file: _read_header(spark, unquote(file.source_file)), files)
-    alike = defaultdict(list)
-    for file, header in zip(files, headers, strict=True):
-        alike[file.entity, file.run_date, header].append(unquote(file.source_file))
-    return [_scan(spark, paths, *shared) for shared, paths in alike.items()]
-
-
-def _read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    folder, _, name = path.rpartition("/")
-    beginning = io.StringIO(Folder(spark, folder).read_text(name, _HEADER_BYTES), newline="")
-    return tuple(next(filter(None, csv.reader(beginning)), [""]))
-
-
-def _scan(spark: SparkSession, paths: list[str], entity: str, run_date: str, header: tuple[str, ...]) -> DataFrame:
-    slots = [f"field_{position}" for position in range(len(header))]
-    records = spark.read.csv(
-        [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths],
-        ", ".join(f"{name} string" for name in (*slots, "misfit")),
-        header=True,
-        multiLine=True,
-        escape='"',
-        # Receives the text of a record with too few or too many fields.
-        columnNameOfCorruptRecord="misfit",
-    )
-    return records.select(
-        *_file_columns(F.lit(entity), F.lit(run_date)),
-        F.array(*(csv_text.column_name(F.lit(name)) for name in header)).alias("header"),
-        F.coalesce(csv_text.fields(F.col("misfit")), F.array(*slots)).alias("fields"),
-        F.lit(True).alias("is_record"),
-        F.lit(0).alias("chunk"),
-    )
+    name, path, size, modified = (F.col(f"_metadata.file_{part}") for part in ("name", "path", "size", "modification_time"))
+    known = F.when(name.rlike(_ENTITY_IN_NAME), F.regexp_extract(name, _ENTITY_IN_NAME, 1))
+    values = path, known.otherwise(F.substring_index(name, ".", 1)), F.regexp_extract(path, _RUN_FOLDER, 2), size, modified
+    described = scan.select(*(value.alias(column) for value, column in zip(values, FILE_COLUMNS)), *more)
+    return described.where(F.col("run_date") != "")

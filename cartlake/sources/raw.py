@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.entities import Entity
 from cartlake.session import configure
 from cartlake.sources import frames, landing
 from cartlake.sources.files import Folder, file_stream
 
+# Stands for the run of files that are not kept apart by run.
+ALL_RUNS = "*"
+
 
 class RawSource(Protocol):
     """What an extract and a lakehouse have in common. Streams take Spark's file source options."""
@@ -25,7 +30,10 @@ class RawSource(Protocol):
 
     def has_bronze(self, entity: Entity) -> bool: ...
 
-    def bronze(self, entity: Entity) -> DataFrame: ...
+    def bronze(self, entity: Entity, runs: Collection[str] | None = None) -> DataFrame: ...
+
+    def bronze_files(self, entity: Entity) -> dict[str, str]:
+        """For each run, or for `ALL_RUNS`, a text that changes when its files do. No file is opened."""
 
     def bronze_stream(self, entity: Entity, **options: str) -> DataFrame: ...
 
@@ -55,8 +63,12 @@ class Extract:
     def has_bronze(self, entity: Entity) -> bool:
         return self._folder.exists(f"{entity.bronze_table}.parquet")
 
-    def bronze(self, entity: Entity) -> DataFrame:
-        return self._read(entity.bronze_table, entity.bronze_schema)
+    def bronze(self, entity: Entity, runs: Collection[str] | None = None) -> DataFrame:
+        rows = self._read(entity.bronze_table, entity.bronze_schema)
+        return rows if runs is None else rows.where(F.col("run_date").isin(list(runs)))
+
+    def bronze_files(self, entity: Entity) -> dict[str, str]:
+        return {ALL_RUNS: self._folder.summary(f"{entity.bronze_table}.parquet")}
 
     def bronze_stream(self, entity: Entity, **options: str) -> DataFrame:
         return self._stream(entity.bronze_table, entity.bronze_schema, options)

@@ -16,14 +16,17 @@ from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.functions.names import named
 from cartlake.sources.files import Folder, partition_value
 
 # Keeps a file of fact rows near 256 MB.
 ROWS_PER_FILE = 2_000_000
+# Names the partitions of a bucketed table, as in key_bucket=2018-06-01_3.
+KEY_BUCKET = "key_bucket"
 
 Partitions = Collection[str | None]
 Progress = Mapping[str, str]
@@ -40,12 +43,19 @@ class Version:
     folders: tuple[str, ...]
     # How far the writer had got in its input. It is published with the rows, so the two always agree.
     progress: Progress
+    buckets: int
 
 
 class Table:
-    """A keyed, optionally partitioned table with any number of readers and one writer at a time."""
+    """A keyed, optionally partitioned table with any number of readers and one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: str | None = None):
+    With `buckets`, each partition, or the whole table, is divided further by a hash of the first key column. A merge
+    of a few keys then reads and rewrites only their buckets. A table keeps the number that it was created with.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: str | None = None, buckets: int = 0
+    ):
         self.spark = spark
         self.keys = list(keys)
         self.partition_by = partition_by
@@ -54,13 +64,15 @@ class Table:
         self._last_seen = 0
         self.path = self._folder.path
         self.data_path = f"{self.path}/data"
+        self.buckets = version.buckets if (version := self.current()) else buckets
+        self.partition_column = KEY_BUCKET if self.buckets else partition_by
 
     def exists(self) -> bool:
         return self._folder.exists(_version_file(1))
 
     def history(self) -> Iterator[Version]:
         """The versions from the newest back, each read only when it is asked for."""
-        for number in range(self._newest_number(), 0, -1):
+        for number in range(self.version_number(), 0, -1):
             record = json.loads(self._folder.read_text(_version_file(number)))
             yield Version(
                 number=number,
@@ -68,6 +80,7 @@ class Table:
                 schema=StructType.fromJson(record["schema"]),
                 folders=tuple(record["folders"]),
                 progress=record["progress"],
+                buckets=record.get("buckets", 0),
             )
 
     def current(self) -> Version | None:
@@ -87,12 +100,25 @@ class Table:
             folders = [folder for folder in self.leaf_folders(folders) if partition_value(folder) in partitions]
         reader = self.spark.read.schema(StructType(list(version.schema)).add("write", "string"))
         paths = [f"{self.data_path}/{folder}" for folder in folders]
-        rows = reader.option("basePath", self.data_path).parquet(*paths).select(*version.schema.names)
+        rows = reader.option("basePath", self.data_path).parquet(*paths).select(*map(named, version.schema.names))
         return rows if paths else rows.limit(0)
 
-    def partitions_of(self, rows: DataFrame) -> set[str | None]:
-        """The partition values among `rows`, as text. Partitions are dates, so they are few."""
-        return {row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
+    def partition(self, prefix: str = "") -> Column:
+        """The partition of a row, as text. `prefix` names a struct that holds the row's values."""
+        value = F.col(prefix + self.partition_by).cast("string") if self.partition_by else F.lit(None).cast("string")
+        return F.concat_ws("_", value, self._bucket()) if self.buckets else value
+
+    def partitions_for(self, keys: DataFrame, version: Version) -> Partitions | None:
+        """The partitions in the buckets of `keys`; None, which means everything, where buckets narrow nothing."""
+        if self.buckets < 2 or self.keys[0] not in keys.columns:
+            return None
+        wanted = {bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()}
+        stored = map(partition_value, self.leaf_folders(version.folders))
+        return {partition for partition in stored if partition.rpartition("_")[2] in wanted}
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the `partition_column`."""
+        return rows.withColumn(KEY_BUCKET, self.partition()) if self.buckets and KEY_BUCKET not in rows.columns else rows
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole table."""
@@ -103,7 +129,7 @@ class Table:
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """`rows` arranged for writing: one file for a small partition, many tasks for a hot one."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        return self.placed(rows).hint("rebalance", self.partition_column) if self.partition_column else rows
 
     def publish(
         self,
@@ -124,23 +150,21 @@ class Table:
             kept = [folder for folder in self.leaf_folders(kept) if partition_value(folder) not in replacing]
 
         write = f"write={uuid.uuid4().hex}"
-        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(f"{self.data_path}/{write}", partitionBy=self.partition_by)
-
-        record = {
-            "published_at": datetime.now(UTC).isoformat(),
-            "schema": rows.schema.jsonValue(),
-            "folders": [*kept, write],
-            "progress": progress or (base.progress if base else {}),
-        }
-        self._folder.publish_text(_version_file(base.number + 1 if base else 1), json.dumps(record))
+        writer = self.placed(rows).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{self.data_path}/{write}", partitionBy=self.partition_column)
+        self._follow(base, rows.drop(KEY_BUCKET).schema, [*kept, write], progress)
         self._own_writes.add(write)
 
+    def annotate(self, base: Version, schema: StructType, progress: Progress | None) -> None:
+        """Publish the same files with other progress or more columns, if there are any."""
+        if progress not in (None, base.progress) or schema.names != base.schema.names:
+            self._follow(base, schema, base.folders, progress)
+
     def leaf_folders(self, folders: Iterable[str]) -> list[str]:
         """The folders that directly hold the files of a version's `folders`."""
         leaves = []
         for folder in folders:
-            if self.partition_by and "/" not in folder:
+            if self.partition_column and "/" not in folder:
                 leaves += [f"{folder}/{name}" for name in self._folder.list(f"data/{folder}")]
             else:
                 leaves.append(folder)
@@ -154,14 +178,27 @@ class Table:
         self._own_writes -= set(unneeded)
         return unneeded
 
-    def _newest_number(self) -> int:
-        """Versions are numbered without gaps, so a stream lists years of them once and not in every batch."""
+    def version_number(self) -> int:
+        """That of the current version, or 0. There are no gaps, so a stream lists years of them only once."""
         number = self._last_seen or len(self._folder.list("_versions"))
         while self._folder.exists(_version_file(number + 1)):
             number += 1
         self._last_seen = number
         return number
 
+    def _follow(self, base: Version | None, schema: StructType, folders: Sequence[str], progress: Progress | None) -> None:
+        record = {
+            "published_at": datetime.now(UTC).isoformat(),
+            "schema": schema.jsonValue(),
+            "folders": folders,
+            "progress": (base.progress if base else {}) if progress is None else progress,
+            "buckets": self.buckets,
+        }
+        self._folder.publish_text(_version_file(base.number + 1 if base else 1), json.dumps(record))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)).cast("string")
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"

@@ -12,7 +12,7 @@ from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.raw import RawSource
 from cartlake.streaming import runner
 
-# A batch is cached while it is written, so a backlog is taken in batches that fit the cluster.
+# A batch is staged while it is written, so a backlog is taken in batches that fit the cluster.
 BATCH_BYTES_PER_CORE = 256 << 20
 
 
@@ -20,7 +20,8 @@ def start_ingest(lake: Lakehouse, source: RawSource, every: str | None = None) -
     """Append the records of the landing files of `source` to bronze as they arrive, each path once.
 
     Unlike the batch ingest, this takes files of any entity, waits for no complete run, keeps no
-    manifest, and does not notice when a file changes under a path that it has seen.
+    manifest, and does not notice when a file changes under a path that it has seen. As it never comes
+    back to a path, it also takes a file whose column names collide, keeping the second in `extra_fields`.
     """
 
     def append(batch: DataFrame, _batch_id: int) -> None:

@@ -57,7 +57,7 @@ def start_overdue_alerts(lake: Lakehouse, bronze_orders: DataFrame, every: str |
 
     The state of an order is its newest status and the runs that found it overdue. Both merge in any order.
     """
-    overdue = ~_is_closed("order_status") & (F.col("estimated_ts") < read_time(F.col("run_date")))
+    overdue = ~rules.is_closed(F.col("order_status")) & (F.col("estimated_ts") < read_time(F.col("run_date")))
     changed = (
         silver.versions(ORDERS, bronze_orders)
         .groupBy("order_id")
@@ -71,7 +71,7 @@ def start_overdue_alerts(lake: Lakehouse, bronze_orders: DataFrame, every: str |
             F.array_min("runs").alias("first_alert_run"),
             F.size("runs").cast("long").alias("overdue_runs"),
             "current_status",
-            _is_closed("current_status").alias("is_resolved"),
+            rules.is_closed(F.col("current_status")).alias("is_resolved"),
         )
     )
 
@@ -79,7 +79,3 @@ def start_overdue_alerts(lake: Lakehouse, bronze_orders: DataFrame, every: str |
         upsert(lake.table(tables.OVERDUE_ALERTS), checkpoint(batch), sparse=True)
 
     return runner.start(lake, tables.OVERDUE_ALERTS.name, changed, merge, every, output_mode="update")
-
-
-def _is_closed(status: str) -> Column:
-    return rules.is_true(F.col(status).isin(rules.DELIVERED, rules.CANCELED))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.jobs import catalog
 from cartlake.jobs.maintenance import RETENTION, remove_expired
 from cartlake.sources.lakehouse import Lakehouse
 
@@ -24,12 +25,13 @@ def start(
     """Run `apply_batch` at an interval such as "5 minutes", or without one until the input is drained.
 
     Progress is kept in the lakehouse under `name`. After a stop Spark offers the unfinished batch
-    again, so `apply_batch` must leave the same tables however often it sees a batch. Now and then
-    the stream removes those of its own files that have expired.
+    again, so `apply_batch` must leave the same tables however often it sees a batch. Registered table
+    names follow every batch, and now and then the stream removes those of its own files that have expired.
     """
 
     def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
         apply_batch(batch, batch_id)
+        catalog.keep_current(lake)
         if (batch_id + 1) % BATCHES_PER_CLEANUP == 0:
             remove_expired(lake, RETENTION)
 

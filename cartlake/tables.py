@@ -5,7 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import date
 
-from cartlake.entities import ENTITIES, ORDER_ITEMS, ORDERS
+from cartlake.entities import AUDIT_COLUMNS, ENTITIES, ORDER_ITEMS, ORDERS, PASSED_THROUGH
+
+# In a silver row, the number of the table version that its merge made.
+MERGED_IN = "_merged_in"
+# Stored tables and their merges use these names, so no source column may have one.
+STORAGE_COLUMNS = ("write", "key_bucket", MERGED_IN, "_position", "_replaced", "_wins")
 
 
 @dataclass(frozen=True)
@@ -16,6 +21,10 @@ class TableSpec:
     partition_by: str | None = None
     # The columns by which rows are looked up, and by which compaction therefore orders them.
     cluster_by: tuple[str, ...] = ()
+    # The fewest buckets into which a hash of the key divides each partition; 0 for a table without buckets.
+    min_buckets: int = 0
+    # Columns that only merges need, and that readers by name do not see.
+    hidden: tuple[str, ...] = ()
 
 
 MANIFEST = TableSpec("_meta", "bronze_manifest", cluster_by=("run_date",))
@@ -26,17 +35,27 @@ STREAM_QUARANTINE = {
 
 # A silver row lies in the run that delivered it. A new run mostly corrects rows of the runs just
 # before it, so its merge leaves the older partitions alone.
-SILVER = {entity: TableSpec("silver", entity.name, entity.keys, "run_date") for entity in ENTITIES}
+SILVER = {
+    entity: TableSpec(
+        "silver",
+        entity.name,
+        entity.keys,
+        "run_date",
+        min_buckets=1,
+        hidden=(MERGED_IN,) if entity in PASSED_THROUGH else (MERGED_IN, *AUDIT_COLUMNS),
+    )
+    for entity in ENTITIES
+}
 
 DIM_DATE = TableSpec("gold", "dim_date", ("date_key",))
-DIM_PRODUCT = TableSpec("gold", "dim_product", ("product_key",))
-DIM_CUSTOMER = TableSpec("gold", "dim_customer", ("customer_key",))
-DIM_SELLER = TableSpec("gold", "dim_seller", ("seller_key",))
+DIM_PRODUCT = TableSpec("gold", "dim_product", ("product_key",), min_buckets=8)
+DIM_CUSTOMER = TableSpec("gold", "dim_customer", ("customer_key",), min_buckets=32)
+DIM_SELLER = TableSpec("gold", "dim_seller", ("seller_key",), min_buckets=8)
 FACT_SALES = TableSpec("gold", "fact_sales", ORDER_ITEMS.keys, "date_key", ("product_key", "customer_key"))
 FACT_LOGISTICS = TableSpec("gold", "fact_logistics", ORDERS.keys, "date_key", ("customer_key",))
 STAR_SCHEMA = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER, DIM_SELLER, FACT_SALES, FACT_LOGISTICS)
 
-ORDER_SUMMARY = TableSpec("gold", "order_summary", ORDERS.keys)
+ORDER_SUMMARY = TableSpec("gold", "order_summary", ORDERS.keys, "purchase_date")
 HOURLY_ORDERS = TableSpec("gold", "hourly_orders", ("window_start",))
 OVERDUE_ALERTS = TableSpec("gold", "overdue_alerts", ORDERS.keys, "first_alert_run")
 

@@ -200,6 +200,20 @@ def stop_at_publication(table_name: str, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, so that any job which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 

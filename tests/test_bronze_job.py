@@ -7,12 +7,16 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITIES, ORDERS, SELLERS
+from cartlake.entities import ENTITIES, ORDERS, PASSED_THROUGH, SELLERS
 from cartlake.jobs.bronze import ingest, ingest_run
-from cartlake.queries.bronze import bronze_ingest
-from cartlake.sources import landing
+from cartlake.jobs.silver import load_silver
+from cartlake.marketplace import Marketplace
+from cartlake.queries.bronze import bronze_ingest, landing_schema_evolution
+from cartlake.sources import csv_files, landing
 from cartlake.sources.lakehouse import LAYERS, Lakehouse
+from cartlake.sources.raw import Extract
 from tests.support import (
     assert_same_rows,
     csv_records,
@@ -20,6 +24,7 @@ from tests.support import (
     files_to_ingest,
     land_run,
     parse_csv,
+    read_table,
     settings,
     stop_at_publication,
 )
@@ -48,7 +53,7 @@ def test_the_pending_files_of_complete_runs_are_loaded_and_logged(spark, any_dir
             if file["entity"] == entity.name
             for record in csv_records(file, entity)
         ]
-        assert_same_rows(lake.bronze(entity).drop("ingested_at"), expected)
+        assert_same_rows(lake.bronze(entity).select(*entity.columns, "run_date", "source_file"), expected)
 
 
 def test_a_second_ingest_writes_nothing(spark, tmp_path):
@@ -89,9 +94,9 @@ def test_an_incomplete_run_is_refused_until_it_is_complete(spark, lake):
     assert record_counts(lake) == {"orders": 3, "sellers": 1}
 
 
-@pytest.mark.parametrize("large_above", [landing.LARGE_ABOVE_BYTES, 0], ids=["held whole", "streamed"])
-def test_a_stop_before_the_manifest_loads_no_record_twice(spark, lake, monkeypatch, large_above):
-    monkeypatch.setattr(landing, "LARGE_ABOVE_BYTES", large_above)
+@pytest.mark.parametrize("block_bytes", [landing.BLOCK_BYTES, 16], ids=["one block", "many blocks"])
+def test_a_stop_before_the_manifest_loads_no_record_twice(spark, lake, monkeypatch, block_bytes):
+    monkeypatch.setattr(landing, "BLOCK_BYTES", block_bytes)
     land_run(lake.root, str(RUN), **FILES)
     with stop_at_publication("bronze_manifest"):
         ingest_run(spark, lake.root, RUN)
@@ -115,7 +120,7 @@ def test_a_stop_halfway_through_the_commit_of_the_files_loses_and_repeats_nothin
 
 
 def test_a_long_file_is_written_by_many_tasks_and_resumed_chunk_by_chunk(spark, lake, monkeypatch):
-    monkeypatch.setattr(landing, "RECORDS_PER_CHUNK", 10)
+    monkeypatch.setattr(landing, "BLOCK_BYTES", 40)
     sellers = [f"s{number // 2}" for number in range(100)]
     land_run(lake.root, str(RUN), sellers="\n".join(["seller_id", *sellers]))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
@@ -130,7 +135,74 @@ def test_a_long_file_is_written_by_many_tasks_and_resumed_chunk_by_chunk(spark,
 
 
 def test_fields_without_a_column_are_kept(spark, lake):
-    land_run(lake.root, str(RUN), sellers="Seller_ID,rating,seller_id \ns1,4.5,again,surplus\n")
+    land_run(lake.root, str(RUN), sellers="Seller_ID,,rating,\ns1,unnamed,4.5,,surplus\n")
     ingest_run(spark, lake.root, RUN)
     (row,) = spark.read.parquet(lake.bronze_folder(SELLERS)).collect()
-    assert (row.seller_id, row.extra_fields) == ("s1", [("rating", "4.5"), ("seller_id", "again"), (None, "surplus")])
+    assert (row.seller_id, row.rating, row.extra_fields) == ("s1", "4.5", [("", "unnamed"), (None, "surplus")])
+
+
+def test_unsound_files_are_reported_and_neither_loaded_nor_logged(lake, monkeypatch, caplog):
+    monkeypatch.setattr(landing, "BLOCK_BYTES", 64)
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 500)
+    run = land_run(lake.root, str(RUN), **FILES)
+    # Made-up faults: colliding names, a stray quote that swallows its neighbours, and a file that is still growing.
+    unsound = ["seller_id,Seller_ID \ns2,s3", "seller_id,run_date\ns4,x", 'seller_id\n"' + "s5\n" * 300 + '"', "seller_id\ns6"]
+    for number, content in enumerate(unsound):
+        (run / f"sellers_{number}.csv").write_text(content)
+    for name in ("sellers_upper.CSV", "sellers.csv.gz", "../sellers.csv"):
+        (run / name).write_text("seller_id\ns7\n")
+    listed = lake.landing()
+    (run / "sellers_3.csv").write_text("seller_id\ns6\ns8\n")
+
+    refused = ingest(lake, listed).refused_files.orderBy("source_file").collect()
+    assert [file.problem.split()[-1] for file in refused] == ["collide", "collide", "long", "read"]
+    assert (record_counts(lake), lake.manifest().count()) == ({"orders": 3, "sellers": 2}, len(ENTITIES) + 1)
+    assert caplog.text.count("refusing file:") == 4 and caplog.text.count("passing over") == 2
+
+
+def test_the_landing_texts_and_the_stored_chunks_are_read_once(spark, odd_dir, lake, monkeypatch):
+    texts, rows = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    count_text = F.udf(lambda text: texts.add(1) or text)("content")
+    # Non-deterministic, so that a filter on it does not count the same row again.
+    count_row = F.udf(lambda chunk: rows.add(1) or chunk, "int").asNondeterministic()("chunk")
+
+    with stop_at_publication("bronze_manifest"):
+        ingest(lake, Extract(spark, odd_dir).landing())
+    ingested = lake.ingested
+    monkeypatch.setattr(lake, "ingested", lambda runs: ingested(runs).withColumn("chunk", count_row))
+    logged = ingest(lake, Extract(spark, odd_dir).landing().withColumn("content", count_text)).files
+    assert (texts.value, rows.value) == (logged.count(), ingested().count())
+
+
+def test_new_columns_reach_bronze_and_silver_under_any_name(spark, lake):
+    contents = {
+        "2018-08-01": "seller_id\ns1\ns2\n",
+        "2018-09-01": "Tier ,seller_id,chunk,entity,a.b `c`\ngold,s2,x,y,z\n",
+        "2018-10-01": "seller_id,announced\n",
+    }
+    for run, content in contents.items():
+        land_run(lake.root, run, sellers=content)
+        ingest(lake, lake.landing())
+        load_silver(lake)
+
+    added = {"tier": "gold", "chunk": "x", "entity": "y", "a.b `c`": "z", "announced": None}
+    for table, empty_rows in ((lake.bronze(SELLERS), 2), (Marketplace(lake).silver(SELLERS), 1)):
+        found = [{name: row[name] for name in added} for row in table.orderBy("run_date").collect()]
+        assert found == [dict.fromkeys(added)] * empty_rows + [added]
+
+
+def test_schema_evolution_counts_as_python_counts(spark, any_dir):
+    expected, files = [], files_to_ingest(any_dir)
+    for entity in ENTITIES:
+        rows, columns = read_table(any_dir, entity.bronze_table), set(entity.columns)
+        for file in (file for file in files if file["entity"] == entity.name):
+            header, records = parse_csv(file["content"])
+            columns |= set(filter(None, header))
+            fresh = {"run_date": file["run_date"], "ingested_at": datetime.max}
+            rows += [{name: value or None for name, value in zip(header, record)} | fresh for record in records]
+        newest = {row.get(entity.keys[0]): row for row in sorted(rows, key=lambda r: (r["run_date"], r["ingested_at"]))}
+        silver = [row for key, row in newest.items() if key is not None]
+        for layer, table in [("bronze", rows), ("silver", silver)][: 1 + (entity in PASSED_THROUGH)]:
+            filled = {name: sum(row.get(name) is not None for row in table) for name in columns}
+            expected += [(layer, entity.name, name, name not in entity.columns, len(table), n) for name, n in filled.items()]
+    assert_same_rows(landing_schema_evolution(spark, any_dir), expected)

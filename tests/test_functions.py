@@ -149,7 +149,7 @@ def csv_files(draw):
         line = io.StringIO()
         csv.writer(line, quoting=quoting).writerow(record)
         lines += [line.getvalue().removesuffix("\r\n")] + [""] * draw(st.integers(0, 1))
-    return records, draw(st.sampled_from(["", "\ufeff"])) + ending.join(lines)
+    return records, ending.join(lines)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -1,11 +1,30 @@
 """Reading landing files, against Python's own CSV reader. The malformed files are made up for the tests."""
 
+import random
+from collections import Counter, defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITIES, ORDER_REVIEWS
+from cartlake.entities import ENTITIES, ORDER_REVIEWS, SELLERS
+from cartlake.functions import csv_text
 from cartlake.queries import bronze
+from cartlake.queries.expected import statements
 from cartlake.sources import landing
-from tests.support import assert_same_rows, csv_records, land_run, landing_file, parse_csv, read_table, write_extract
+from cartlake.sources.csv_files import CsvFiles
+from cartlake.sources.raw import Extract
+from tests.support import (
+    assert_same_rows,
+    csv_records,
+    frame,
+    land_run,
+    landing_file,
+    loaded,
+    parse_csv,
+    read_table,
+    select,
+    write_extract,
+)
 
 AWKWARD_REVIEWS = (
     '\ufeff" Review_Comment_Message ",REVIEW_ID ,note\n'
@@ -71,14 +90,17 @@ def test_a_folder_gives_entity_and_run_by_the_path(lake):
 def test_reading_one_entity_opens_no_file_of_another(lake):
     run = land_run(lake.root, "2018-08-01")
     files = lake.landing()
-    (run / "shop_sellers_export.csv").unlink()
-    (orders,) = files.where("entity = 'orders'").collect()
-    assert orders.content.startswith("order_id,")
+    # Hadoop refuses to read a file whose checksum is wrong.
+    (run / ".shop_sellers_export.csv.crc").write_bytes(b"crc\0\0\0\2\0oops")
+    (orders,) = CsvFiles(files.where("entity = 'orders'")).files.collect()
+    assert orders.header[0] == "order_id"
+    with pytest.raises(Exception, match="shop_sellers_export"):
+        CsvFiles(files)
 
 
-@pytest.mark.parametrize("large_above", [landing.LARGE_ABOVE_BYTES, 0], ids=["held whole", "streamed"])
-def test_files_of_any_size_give_the_same_records(spark, lake, monkeypatch, large_above):
-    monkeypatch.setattr(landing, "LARGE_ABOVE_BYTES", large_above)
+@pytest.mark.parametrize("block_bytes", [landing.BLOCK_BYTES, 16], ids=["one block", "many blocks"])
+def test_files_of_any_size_give_the_same_records(spark, lake, monkeypatch, block_bytes):
+    monkeypatch.setattr(landing, "BLOCK_BYTES", block_bytes)
     run = land_run(lake.root, "2018-08-01", order_reviews=AWKWARD_REVIEWS)
     (run / "order_reviews_[copy 2] 100%.csv").write_bytes(b"review_id,review_comment_message\r\nr5,fine\r\n")
 
@@ -89,3 +111,66 @@ def test_files_of_any_size_give_the_same_records(spark, lake, monkeypatch, large
     checked = bronze.landing_schema_check(spark, lake.root).where("record_count > 0")
     counts = checked.select("unexpected_columns", "record_count", "short_records", "long_records")
     assert_same_rows(counts, [("note", 4, 1, 1), ("", 1, 0, 0)])
+
+
+HARD_FILES = {
+    '\ufeff\n\r\n"a\nb",c\n"l1\r\nl2",x\r\n\r\n2018-01-02,\r\n': [["l1\r\nl2", "x"], ["2018-01-02", ""]],
+    'a,b\n1,"never closed\n2,plain\n3,""\n4,last': [["1", '"never closed'], ["2", "plain"], ["3", ""], ["4", "last"]],
+    'a,b\n5" disk,"\n\n""\n,\n"\n\ufeffkept,\U0001f4e6': [['5" disk', '\n\n"\n,\n'], ["\ufeffkept", "\U0001f4e6"]],
+    "\ufeff": [],
+    "": [],
+}
+
+
+@pytest.mark.parametrize("size", [None, 1, 3], ids=["one block", "tiny blocks", "small blocks"])
+def test_the_same_bytes_give_the_same_records_as_a_table_row_and_as_a_file(spark, lake, tmp_path, monkeypatch, size):
+    if size:
+        monkeypatch.setattr(landing, "BLOCK_LINES", size)
+        monkeypatch.setattr(landing, "BLOCK_BYTES", 5 * size)
+    draw, pieces = random.Random(1), ["a", "é", ",", ',"', '"', '""', "\n", "\n", "\r\n", '"\n']
+    contents = [*HARD_FILES, *("".join(draw.choices(pieces, k=30)) for _ in range(80))]
+    run = land_run(lake.root, "2018-08-01", **{entity.name: None for entity in ENTITIES})
+    for number, content in enumerate(contents):
+        (run / f"{number}.csv").write_bytes(content.encode())
+    table = Extract(spark, write_extract(tmp_path, {}, [landing_file(str(n), text) for n, text in enumerate(contents)]))
+
+    texts = frame(spark, "n int, text string", ((n, text.removeprefix("\ufeff")) for n, text in enumerate(contents)))
+    records = csv_text.records(F.col("text"))
+    in_one_piece = texts.select("n", csv_text.header_names(records), F.transform(records, csv_text.fields)).collect()
+    assert [rows[1:] for _, _, rows in in_one_piece[: len(HARD_FILES)]] == list(HARD_FILES.values())
+
+    expected = [(str(number), header, fields) for number, header, rows in in_one_piece for fields in rows[1:]]
+    for files in (CsvFiles(table.landing()), CsvFiles(lake.landing())):
+        assert_same_rows(files.records().where("is_record").select("entity", "header", "fields"), expected)
+        assert files.files.where("file_size > 0").count() == sum(map(bool, contents))
+        assert bool(size) == (files.chunks.count() > 3 * len(contents))
+
+
+def reconciled(data_dir):
+    """By brute force, with Python's own CSV reader."""
+    pending = {row[0] for row in select(data_dir, statements()["landing_pending_files"])}
+    for entity in ENTITIES:
+        loads = defaultdict(lambda: defaultdict(Counter))
+        for row in read_table(data_dir, entity.bronze_table):
+            loads[row["source_file"]][row["ingested_at"]][tuple(row[name] or None for name in entity.columns)] += 1
+        for file in read_table(data_dir, "landing_files"):
+            if file["entity"] == entity.name:
+                path, records = file["source_file"], Counter(tuple(r.values()) for r in csv_records(file, entity))
+                rows = loads[path][max(loads[path], default=None)]
+                status = "match" if records == rows else "pending" if path in pending else "mismatch"
+                yield path, entity.name, *(c.total() for c in (records, rows, records - rows, rows - records)), status
+
+
+def test_reconciliation_pairs_records_with_the_latest_load(spark, any_dir):
+    assert_same_rows(bronze.landing_bronze_reconciliation(spark, any_dir), reconciled(any_dir))
+
+
+def test_reconciliation_counts_repeats_and_takes_null_for_empty(spark, tmp_path):
+    file = landing_file("sellers", "seller_id,seller_city\ns1,\ns1,\ns2,a\n")
+    old, *latest = [("01", "s2", "a"), ("02", "s1", ""), ("02", "s2", "a ")]
+    rows = [
+        loaded("2018-08-01", f"2018-08-{day}", seller_id=key, seller_city=city, source_file=file["source_file"])
+        for day, key, city in (old, *latest)
+    ]
+    (row,) = bronze.landing_bronze_reconciliation(spark, write_extract(tmp_path, {SELLERS: rows}, [file])).collect()
+    assert row[2:] == (3, 2, 2, 1, "pending")

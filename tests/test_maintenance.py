@@ -2,7 +2,7 @@
 
 import hashlib
 from collections import defaultdict
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -68,6 +68,14 @@ def test_small_files_are_combined_and_a_stop_leaves_the_table_readable(sales):
     assert len(sales.read().inputFiles()) <= 8
 
 
+def test_a_date_range_leaves_other_dates_alone(sales):
+    sales.publish(sales.read().withColumn("day", F.lit("2017-11-25")), sales.current(), replacing=())
+    before = set(sales.read().inputFiles())
+    optimize(sales, ["customer"], first=date(2017, 11, 25))
+    assert before & set(sales.read().inputFiles()) == {file for file in before if "day=2017-11-24" in file}
+    assert sales.read().count() == 2 * ROWS
+
+
 def by_file(rows):
     files = defaultdict(list)
     for row in rows:

@@ -9,22 +9,22 @@ from pyspark.sql import functions as F
 from cartlake.operators import joins
 from cartlake.operators.merge import append_new, merge_versions, upsert
 from cartlake.sources.table import Table
-from tests.support import assert_same_rows, data_files, frame, stop_at_publication
+from tests.support import assert_same_rows, data_files, frame, stop_at_publication, unreadable
 
 SCHEMA = "id int, day date, value string"
 MONDAY, TUESDAY, FRIDAY = date(2018, 1, 1), date(2018, 1, 2), date(2018, 1, 5)
 STORED = [(1, MONDAY, "a"), (2, TUESDAY, "b"), (3, TUESDAY, None), (4, None, "d")]
 
 
-def stored_table(spark, folder, partition_by):
-    table = Table(spark, f"{folder}/things", ["id"], partition_by)
+def stored_table(spark, folder, partition_by, buckets=0):
+    table = Table(spark, f"{folder}/things", ["id"], partition_by, buckets)
     upsert(table, frame(spark, SCHEMA, STORED))
     return table
 
 
-@pytest.fixture(params=["day", None], ids=["partitioned", "plain"])
+@pytest.fixture(params=[("day", 0), (None, 0), ("day", 3)], ids=["partitioned", "plain", "bucketed"])
 def table(request, spark, tmp_path):
-    return stored_table(spark, tmp_path, request.param)
+    return stored_table(spark, tmp_path, *request.param)
 
 
 @pytest.fixture
@@ -138,6 +138,32 @@ def test_progress_is_published_with_the_rows_and_outlives_other_writes(spark, ta
     assert (table.progress(), table.read().count()) == ({"batch": "7"}, 5)
 
 
+def test_versions_that_all_lose_write_no_data_but_record_progress(spark, table):
+    before = data_files(table.path)
+    merge_versions(table, frame(spark, SCHEMA, [*STORED, (2, MONDAY, "older")]), [F.desc("day")], {"batch": "1"})
+    assert (data_files(table.path), table.progress()) == (before, {"batch": "1"})
+    upsert(table, frame(spark, SCHEMA, STORED), progress={"batch": "2"})
+    assert (data_files(table.path), table.progress()) == (before, {"batch": "2"})
+
+
+@pytest.mark.parametrize("partition_by", ["day", None])
+def test_a_few_keys_read_and_rewrite_only_their_buckets(spark, tmp_path, partition_by):
+    table = Table(spark, str(tmp_path), ["id"], partition_by, buckets=16)
+    table.replace(spark.range(1600).selectExpr("int(id) AS id", "date'2018-01-01' + int(id % 2) AS day", "'old' AS value"))
+    own_buckets = {file.split("/")[-2].rpartition("_")[2] for key, file in files_by_id(table).items() if key in (7, 8)}
+    others = [file for file in data_files(table.path) if file.parent.name.rpartition("_")[2] not in own_buckets]
+    assert len(others) >= 14
+
+    def merge():
+        reopened = Table(spark, table.path, ["id"], partition_by, buckets=5)
+        with unreadable(others):
+            merge_versions(reopened, frame(spark, SCHEMA, [(7, FRIDAY, "new")]), [F.desc("day")])
+            upsert(reopened, frame(spark, SCHEMA, [(8, FRIDAY, "new")]), sparse=True)
+
+    assert len(rewritten_ids(table, merge)) < 1600 / 6
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 1598, "new": 2}
+
+
 def test_append_new_keeps_repeats_within_a_load_but_takes_a_load_once(spark, tmp_path):
     table, schema = Table(spark, str(tmp_path)), "value string, load int"
     first, second = [("a", 1), ("a", 1)], [("a", 2)]

@@ -8,6 +8,7 @@ import pytest
 
 from cartlake import cli, tables
 from cartlake.entities import ORDER_ITEMS, ORDERS, SILVER_ENTITIES
+from cartlake.functions.dates import midnight
 from cartlake.jobs.catalog import register_tables
 from cartlake.jobs.gold import build_gold
 from cartlake.jobs.refresh import refresh
@@ -19,12 +20,14 @@ from tests.support import (
     assert_same_rows,
     connect,
     csv_records,
+    data_files,
     files_to_ingest,
     land_run,
     loaded,
     read_table,
     select,
     stop_at_publication,
+    unreadable,
     write_extract,
 )
 
@@ -105,6 +108,52 @@ def test_a_refresh_derives_only_touched_sales_until_silver_is_rebuilt(lake):
     assert statuses_after_a_refresh() == {"o1": "delivered", "o2": "delivered", "o3": "created"}
 
 
+def test_a_refresh_costs_only_what_is_new(lake):
+    customers = "customer_id,customer_zip_code_prefix\n" + "".join(f"c{n},{n:05}\n" for n in range(500))
+    land_run(lake.root, "2018-08-01", **AUGUST | {"customers": customers})
+    refresh(lake, lake.landing(), REPORTING_CLOCK)
+    dimension, everything = lake.table(tables.DIM_CUSTOMER), set(Path(lake.root).rglob("*"))
+    before = set(dimension.read().inputFiles())
+
+    with unreadable(data_files(lake.root) - data_files(lake.table(tables.MANIFEST).path)):
+        refresh(lake, lake.landing(), REPORTING_CLOCK)
+    assert set(Path(lake.root).rglob("*")) == everything
+
+    point = "geolocation_zip_code_prefix,geolocation_lat\n00009,1.5\n"
+    land_run(lake.root, "2018-09-01", customers="customer_id,customer_state\nc7,XL\n", geolocation=point)
+    with unreadable(data_files(lake.bronze_path) | data_files(lake.table(tables.FACT_SALES).path)):
+        refresh(lake, lake.landing(), REPORTING_CLOCK)
+    changed = dimension.read().where("coalesce(customer_state, customer_lat) IS NOT NULL")
+    assert_same_rows(changed.select("customer_key"), [("c7",), ("c9",)])
+    assert len(before - set(dimension.read().inputFiles())) <= 2 < len(before) / 10
+
+
+def test_incremental_builds_end_in_the_tables_of_a_full_build(spark, odd_dir, tmp_path):
+    lake, specs = output_lake(spark, odd_dir, str(tmp_path)), [*tables.STAR_SCHEMA[1:], tables.ORDER_SUMMARY]
+    for runs_before, clock in [(date(2018, 1, 1), midnight(date(2019, 1, 1))), (None, REPORTING_CLOCK)]:
+        load_silver(lake, runs_before=runs_before)
+        build_gold(lake, specs, clock, incremental=True)
+    for spec in specs:
+        assert_same_rows(lake.table(spec).read(), stated(odd_dir, spec.name.replace("summary", "summary_mart")))
+
+
+@pytest.mark.parametrize("name", ["report_delivery_sla", "sentiment_by_delivery_status"])
+def test_stored_gold_is_judged_at_the_clock_that_is_asked_for(spark, built, odd_dir, name):
+    answers = []
+    for clock in (midnight(date(2016, 1, 1)), midnight(date(2030, 1, 1))):
+        answers.append(catalogue()[name](spark, odd_dir, clock).collect())
+        assert_same_rows(catalogue()[name](spark, built.root, clock), answers[-1])
+    assert set(answers[0]) != set(answers[1])
+
+
+def test_reports_follow_the_range_of_the_calendar(lake):
+    land_run(lake.root, "2026-04-01", **AUGUST | {"orders": f"{ORDERS_HEADER}o1,c1,created,2026-03-07,\n"})
+    assert refresh(lake, lake.landing()).reports["monthly_revenue"].isEmpty()
+    reports = refresh(lake, lake.landing(), end=date(2026, 12, 31)).reports
+    assert_same_rows(reports["monthly_revenue"], [(2026, 3, 1, "1,010.00", 1)])
+    assert reports["premium_weekend"].first().day_name == "Saturday"
+
+
 @pytest.mark.parametrize("spec", tables.STAR_SCHEMA[1:], ids=lambda spec: spec.name)
 def test_gold_built_on_earlier_gold_is_what_sql_states(built, odd_dir, spec):
     assert_same_rows(built.table(spec).read(), stated(odd_dir, spec.name))
@@ -150,7 +199,8 @@ def test_catalog_views_show_exactly_the_current_versions(spark, built):
     views = register_tables(built, "odd", [*specs, tables.HOURLY_ORDERS])
     assert views == ["odd_meta.quarantine", "odd_silver.orders", "odd_gold.dim_product", "odd_gold.fact_sales"]
     for spec, view in zip(specs, views):
-        assert_same_rows(spark.table(view), built.table(spec).read())
+        assert_same_rows(spark.table(view), built.table(spec).read().drop(*spec.hidden))
+    assert "run_date" not in spark.table("odd_silver.orders").columns
     with pytest.raises(ValueError, match="schema name"):
         register_tables(built, "odd name")
 
@@ -175,7 +225,7 @@ def test_the_command_line_loads_and_queries_a_lakehouse(spark, tmp_path, capsys)
     land_run(root, "2018-09-01", **SEPTEMBER)
     run("stream", root, "landing_ingest")
     run("stream", root, "fact_sales")
-    assert "1,036.75" in run("sql", root, revenue)
+    assert_same_rows(spark.sql(revenue), [("1,036.75",)])
 
     run("silver", root)
     run("gold", root, "--table", "order_summary")

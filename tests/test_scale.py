@@ -1,19 +1,26 @@
 """Properties of the plans that only matter on a cluster, checked on small data with lowered thresholds."""
 
 import re
+import uuid
 from collections import Counter
 from types import SimpleNamespace
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cartlake import tables
+from cartlake.entities import ORDER_ITEMS, ORDERS, SELLERS
+from cartlake.marketplace import Marketplace
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from cartlake.operators.lineage import stage
+from cartlake.plans import baskets
 from cartlake.queries import catalogue
 from cartlake.session import configure, shared_folder
 from cartlake.sources.table import Table
-from tests.support import final_plan, settings
+from tests.support import assert_same_rows, final_plan, frame, loaded, settings, write_extract
 
 ROWS = 90_000
 
@@ -58,6 +65,55 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, as_on_a_cluster, skewed
     assert len(table.read(partitions={"2"}).inputFiles()) == 1
 
 
+def most_rows_read_by_a_task(spark, rows):
+    """Of all the tasks that compute `rows`, by the session's own record of their shuffle reads."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "")
+    rows.write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, highest = context.statusTracker(), context._gateway.new_array(context._jvm.double, 1)
+    highest[0] = 1.0
+    stages = {stage_id for job in tracker.getJobIdsForGroup(group) for stage_id in tracker.getJobInfo(job).stageIds}
+    summaries = (context._jsc.sc().statusStore().taskSummary(stage_id, 0, highest) for stage_id in stages)
+    return max(found.get().shuffleReadMetrics().readRecords().head() for found in summaries if found.isDefined())
+
+
+def test_no_task_gets_a_hot_order_or_a_hot_seller_whole(spark, as_on_a_cluster, tmp_path):
+    ids, hot_rows = [uuid.uuid5(uuid.NAMESPACE_OID, str(n)).hex for n in range(ROWS // 3)], ROWS // 9
+    items = [
+        loaded(order_id=ids[n if n % 3 else 0], order_item_id=key, seller_id=ids[0 if n % 3 == 1 else n % 500], price="1.00")
+        for n, key in enumerate(ids)
+    ]
+    bronze = {ORDERS: [loaded(order_id=key) for key in ids], SELLERS: [loaded(seller_id=key) for key in ids[:500]]}
+    data_dir = write_extract(tmp_path, bronze | {ORDER_ITEMS: items})
+    path = f"{data_dir}/{ORDER_ITEMS.bronze_table}.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=1000)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        sales = Marketplace.open(spark, data_dir).derive(tables.FACT_SALES)
+        for rows in (sales, catalogue()["seller_scorecard"](spark, data_dir)):
+            assert 0 < most_rows_read_by_a_task(spark, rows) < hot_rows / 2
+
+
+def test_a_huge_order_that_is_placed_twice_is_not_expanded_into_pairs(spark):
+    size = 50_000
+    huge = spark.range(2 * size).selectExpr("id % 2", "id DIV 2")
+    small = [(order, product) for order in (2, 3, 4) for product in (0, size)] + [(4, size + 1)]
+    items = frame(spark, "order_id long, product_id long", small).union(huge)
+    groups = baskets.copurchase_groups(items).groupBy("group_key", "group_size", "link_count").count()
+    links = [(size, 1), (size - 1, size - 1), (1, 1)]
+    assert_same_rows(groups, [*((0, size + 1, *counted) for counted in links), (size + 1, 1, 0, 1)])
+
+    # The weights from product 0, from any other of the huge order, and from the outsider, to each of the three.
+    weights = np.array([[0, 2 * (size - 1), 3], [2, 2 * (size - 2), 0], [3, 0, 0]])
+    scores = np.full(3, 1 / (size + 1))
+    for _ in range(20):
+        scores = 0.15 / (size + 1) + 0.85 * weights @ (scores / weights.sum(axis=1))
+    ranks = baskets.copurchase_rank(items).groupBy("link_weight").agg(F.count("*"), size * F.max("score"))
+    assert_same_rows(ranks, zip(weights.sum(axis=1).tolist(), [1, size - 1, 1], (size * scores).tolist()))
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(skewed):
     plan = final_plan(first_per_key(skewed, ["key"], [F.desc("id")]))
     assert re.search(r"Exchange hashpartitioning\(key.*\n.*WindowGroupLimit .* Partial", plan)
@@ -89,7 +145,7 @@ def test_scans_read_only_the_columns_that_are_needed(spark, odd_dir, capsys, nam
 @pytest.mark.parametrize("name", ["landing_reviews_parse", "landing_schema_check"])
 def test_the_text_of_a_file_is_split_once(spark, odd_dir, capsys, name):
     catalogue()[name](spark, odd_dir).explain()
-    assert capsys.readouterr().out.count("regexp_extract_all(content") == 1
+    assert capsys.readouterr().out.count(r"(?:\r?\n|\z)") == 1
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):

@@ -10,6 +10,7 @@ from cartlake.jobs.silver import load_silver, rebuild_silver
 from cartlake.marketplace import Marketplace
 from cartlake.queries import expected
 from cartlake.queries.common import output_lake
+from cartlake.queries.silver import silver_load
 from tests.support import assert_same_rows, connect, data_files, loaded, stop_at_publication, write_bronze
 
 
@@ -72,6 +73,18 @@ def test_entities_without_bronze_data_are_skipped_and_reported(lake, deliver):
     assert [entity for entity in SILVER_ENTITIES if lake.silver(entity).exists()] == [SELLERS]
 
 
+def test_a_load_without_any_bronze_table_counts_nothing(spark, history_dir):
+    assert_same_rows(silver_load(spark, str(history_dir)), [(entity.name, 0, 0, 0, 0, 0) for entity in SILVER_ENTITIES])
+
+
+def test_a_run_of_known_prefixes_writes_no_data_and_is_not_read_again(lake, deliver):
+    for run in ("2018-01-01", "2018-02-01"):
+        before = data_files(lake.root)
+        deliver(GEOLOCATION, loaded(run, geolocation_zip_code_prefix="01037", geolocation_lat=run))
+        assert load_silver(lake).merged_runs == {GEOLOCATION: [run]}
+    assert (data_files(lake.root), load_silver(lake).merged_runs) == (before, {GEOLOCATION: []})
+
+
 def test_a_prefix_moves_only_to_a_point_of_an_earlier_run(lake, deliver):
     for run, lat, stored in [("2018-02-01", "2", "2"), ("2018-03-01", "1", "2"), ("2018-01-01", "3", "3")]:
         deliver(GEOLOCATION, loaded(run, geolocation_zip_code_prefix="01037", geolocation_lat=lat))
