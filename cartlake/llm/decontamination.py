@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm import corpus
+from cartlake.llm import bloom, corpus
 from cartlake.llm.corpus import KEY
 from cartlake.llm.shingles import PUNCTUATION, SHINGLE_WORDS, each_shingle, words_of
+from cartlake.operators import joins
 from cartlake.operators.joins import broadcast_if_small, lookup
 from cartlake.sources import frames
 
@@ -62,6 +63,9 @@ def contained_items(
     index = items.select("item", "required_hits", F.explode("signature").alias("hash"))
 
     probes = _shingle_hashes(docs, widths).where(F.col("hash") <= F.lit(ceiling))
+    if (size or 0) > joins.BROADCAST_ROWS:
+        # The join has to shuffle, but need not move the shingles that are in no signature.
+        probes = bloom.possibly_among(probes, index, "hash")
     hits = lookup(probes, broadcast_if_small(index, size or 0), "hash").groupBy(*KEY, "item", "required_hits")
     enough = hits.agg(F.count_distinct("hash").alias("hits")).where("hits >= required_hits")
     candidates = corpus.stage(enough.select(*KEY, "item"))

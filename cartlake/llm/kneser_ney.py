@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm import corpus
+from cartlake.llm import bloom, corpus
 from cartlake.llm.batches import Words, offsets_of, slices
 from cartlake.llm.corpus import KEY
 from cartlake.llm.tasks import map_batches
@@ -29,9 +29,6 @@ ORDER = 3
 _BEGIN, _END = np.uint64(0x6A09E667F3BCC908), np.uint64(0xBB67AE8584CAA73B)
 # An n-gram's key is the exclusive or of its words, each rotated by this many bits more than the next.
 _ROTATION = 11
-# The broadcast front of the model has two to the power of this many slots, of 24 bytes each.
-_SLOT_BITS = 20
-_FILTER_SHIFTS = (0, 6, 12, 18)
 
 
 @dataclass(frozen=True)
@@ -146,13 +143,11 @@ def _ngrams(texts: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _front(weights: DataFrame) -> tuple[np.ndarray, ...]:
-    """By slot: the key and weight of its commonest n-gram, and a 64-bit Bloom filter of all its n-grams."""
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS))
-    slots = weights.groupBy(F.shiftrightunsigned("key", 64 - _SLOT_BITS).alias("slot")).agg(
-        F.max_by("key", "seen").alias("key"), F.max_by("weight", "seen").alias("weight"), F.bit_or(bits).alias("bits")
-    )
+    """By slot, in 24 MB: the key and weight of its commonest n-gram, and the Bloom filter word of all its n-grams."""
+    commonest = (F.max_by(name, "seen").alias(name) for name in ("key", "weight"))
+    slots = weights.groupBy(bloom.slot("key")).agg(*commonest, F.bit_or(bloom.bits("key")).alias("bits"))
     table = slots.toArrow()
-    keys, values, filters = (np.zeros(1 << _SLOT_BITS, kind) for kind in (np.int64, np.float64, np.int64))
+    keys, values, filters = (np.zeros(1 << bloom.SLOT_BITS, kind) for kind in (np.int64, np.float64, np.int64))
     for array, name in ((keys, "key"), (values, "weight"), (filters, "bits")):
         array[table["slot"].to_numpy()] = table[name].to_numpy()
     return keys.view(np.uint64), values, filters.view(np.uint64)
@@ -169,9 +164,8 @@ def _consult_front(
     # N-grams that end at the last start mark count too: they are the contexts of the first word.
     counts = place[:, None] >= np.maximum(np.arange(order), order - 2)
 
-    slot = (keys >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+    slot, bits = bloom.slots_and_bits(keys)
     held = front_keys[slot] == keys
-    bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> np.uint64(s) & np.uint64(63)) for s in _FILTER_SHIFTS))
     is_open = (counts & ~held & (filters[slot] & bits == bits)).ravel()
     answered = np.add.reduceat((front_weights[slot] * (counts & held)).ravel(), order * offsets[:-1])
     open_offsets = offsets_of(is_open)[order * offsets].astype(np.int32)
