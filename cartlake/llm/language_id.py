@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm import corpus
-from cartlake.llm.batches import slices, starts_of_runs, text_bytes
+from cartlake.llm.batches import scramble, slices, starts_of_runs, text_bytes
 from cartlake.llm.tasks import array_function, map_batches
 
 UNDETERMINED = "und"
@@ -25,7 +25,11 @@ LABELLED_PER_LANGUAGE = 2000
 LANDMARKS = 384
 RIDGE = 1e-2
 
+# Outputs add up to about one for a text of ordinary length, and to more than this for a single known word.
+_LEAST_OUTPUT = 0.15
 _LONGEST_GRAM = 4
+# A landmark is only a basis vector, so that of a long text may have just some of its n-grams. This bounds the model.
+_GRAMS_PER_LANDMARK = 4096
 # No UTF-8 text has this byte; it pads the n-grams at a text's end and those shorter than the longest.
 _PAD = 0xFF
 # Digits, punctuation and white space say nothing about the language; they all read as a space.
@@ -63,24 +67,27 @@ def train(
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     chosen = sample.select("label", "draw", turn.alias("turn")).orderBy("turn", "label").limit(landmarks)
     texts = sample.join(F.broadcast(chosen), ["label", "draw"]).select("turn", "label", "text")
-    grams, present = _landmark_features(texts)
-    scale = present.sum(axis=0) ** -0.5
+    grams, members, scale = _landmark_features(texts)
+    count = len(scale)
 
-    products = _summed_products(sample, languages, grams, present)
-    gram_matrix, right_side = products[:, : len(scale)] * np.outer(scale, scale), products[:, len(scale) :]
-    blocks = [present[start : start + 20_000] for start in range(0, len(grams), 20_000)]
-    among_landmarks = sum(block.T.astype(float) @ block for block in blocks) * np.outer(scale, scale)
-    coefficients = np.linalg.lstsq(gram_matrix + ridge * among_landmarks, scale[:, None] * right_side, rcond=1e-10)[0]
-    weights = np.concatenate([block @ (scale[:, None] * coefficients) for block in blocks])
-    return LanguageModel(languages, grams, weights.astype(np.float32))
+    def features() -> Iterator[np.ndarray]:
+        """The landmarks' unit vectors, some thousand n-grams at a time."""
+        for part in np.array_split(members, len(grams) // 10_000 + 1):
+            yield np.unpackbits(part, axis=1, count=count) * scale
+
+    products = scale[:, None] * _summed_products(sample, languages, grams, members, count)
+    penalty = ridge * sum(part.T @ part for part in features())
+    coefficients = np.linalg.lstsq(products[:, :count] * scale + penalty, products[:, count:], rcond=1e-10)[0]
+    weights = np.concatenate([(part @ coefficients).astype(np.float32) for part in features()])
+    return LanguageModel(languages, grams, weights)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `score`, that language's share of all positive regression outputs. Only `text` is read.
 
     A null text, one without a letter, and any text under a model without languages are `und` with the score zero.
-    A text unlike every language also scores zero, and ties go to the first language by name. The rules in
-    `cartlake.llm` cover other odd input. Nothing is shuffled.
+    A text unlike every language, as in another script, scores little, and ties go to the first language by name.
+    The rules in `cartlake.llm` cover other odd input. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -89,11 +96,11 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known, best, score = shared.value, np.full(len(texts), -1), np.zeros(len(texts))
         rows = np.flatnonzero(lettered.to_numpy(False))
         if known.languages and len(rows):
-            parts = slices(texts.filter(lettered), **_BATCH)
-            outputs = np.concatenate([_times_features(part, known.grams, known.weights) for part in parts])
+            parts = (_features(part, known.grams) for part in slices(texts.filter(lettered), **_BATCH))
+            outputs = np.concatenate([vectors @ known.weights[used] for vectors, used in parts])
             positive = np.maximum(outputs, 0)
             best[rows] = outputs.argmax(axis=1)
-            score[rows] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-12)
+            score[rows] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), _LEAST_OUTPUT)
         names = pa.array(np.array([*known.languages, UNDETERMINED], object)[best], pa.string())
         return pa.StructArray.from_arrays([names, score.round(6)], ["lang_pred", "score"])
 
@@ -122,40 +129,48 @@ def _present_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (pairs >> np.uint64(32)).view(np.int64), pairs.astype(np.uint32)
 
 
-def _times_features(texts: pa.Array, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The texts' unit-length presence vectors times a matrix with a row for each of `grams`."""
+def _features(texts: pa.Array, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' unit-length presence vectors, cut down to those of `grams` that any has, and which these are."""
     owner, present = _present_grams(texts)
     coded = pa.array(present).dictionary_encode()
     distinct = coded.dictionary.to_numpy()
-    rows = np.searchsorted(grams, distinct).clip(max=len(grams) - 1)
-    presence = np.zeros((len(texts), len(distinct)))
-    presence[owner, coded.indices.to_numpy()] = 1
-    product = presence @ (matrix[rows] * (grams[rows] == distinct)[:, None])
-    return product / np.sqrt(np.bincount(owner))[:, None]
+    places = np.searchsorted(grams, distinct).clip(max=len(grams) - 1)
+    is_known = grams[places] == distinct
+    # All unknown n-grams land in a spare first column.
+    vectors = np.zeros((len(texts), is_known.sum() + 1))
+    vectors[owner, (np.cumsum(is_known) * is_known)[coded.indices.to_numpy()]] = 1
+    return vectors[:, 1:] / np.sqrt(np.bincount(owner))[:, None], places[is_known]
 
 
-def _landmark_features(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted n-grams of the landmarks, but for those of spaces alone, and which landmark has which."""
+def _landmark_features(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The landmarks' sorted n-grams, a row of bits for each that tells which have it, and their inverse lengths."""
+    blank = [int.from_bytes((b" " * size).ljust(_LONGEST_GRAM, bytes([_PAD]))) for size in range(_LONGEST_GRAM + 1)]
 
     @array_function("binary")
     def grams_of(texts: pa.Array) -> pa.Array:
-        return pa.array([_present_grams(text)[1].tobytes() for text in slices(texts, max_rows=1)], pa.binary())
+        sets = (np.setdiff1d(_present_grams(text)[1], np.uint32(blank)) for text in slices(texts, max_rows=1))
+        drawn = (grams[np.argsort(scramble(np.uint64(grams)))[:_GRAMS_PER_LANDMARK]] for grams in sets)
+        return pa.array([grams.tobytes() for grams in drawn], pa.binary())
 
     sets = [np.frombuffer(row[-1], np.uint32) for row in sorted(texts.withColumn("text", grams_of("text")).collect())]
-    blank = [int.from_bytes((b" " * length).ljust(_LONGEST_GRAM, bytes([_PAD]))) for length in range(_LONGEST_GRAM + 1)]
-    grams = np.setdiff1d(np.concatenate(sets), np.array(blank, np.uint32))
-    return grams, np.column_stack([np.isin(grams, members, assume_unique=True) for members in sets])
+    grams = np.unique(np.concatenate(sets))
+    members = np.zeros((len(grams), len(sets) // 8 + 1), np.uint8)
+    for number, own in enumerate(sets):
+        members[np.searchsorted(grams, own), number // 8] |= 128 >> number % 8
+    return grams, members, np.array([len(own) ** -0.5 for own in sets])
 
 
-def _summed_products(sample: DataFrame, languages: list[str], grams: np.ndarray, present: np.ndarray) -> np.ndarray:
+def _summed_products(
+    sample: DataFrame, languages: list[str], grams: np.ndarray, members: np.ndarray, count: int
+) -> np.ndarray:
     """K'K beside K'Y, for the sample's kernel values K against the unscaled landmarks and its one-hot labels Y."""
-    shared = sample.sparkSession.sparkContext.broadcast((grams, present))
-    count, width = present.shape[1], present.shape[1] + len(languages)
+    shared, width = sample.sparkSession.sparkContext.broadcast((grams, members)), count + len(languages)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((count, width))
         for rows in (part for batch in batches for part in slices(batch, **_BATCH)):
-            kernel = _times_features(rows["text"], *shared.value)
+            vectors, used = _features(rows["text"], shared.value[0])
+            kernel = vectors @ np.unpackbits(shared.value[1][used], axis=1, count=count)
             labels = np.eye(len(languages))[pc.index_in(rows["label"], pa.array(languages)).to_numpy()]
             total += kernel.T @ np.hstack([kernel, labels])
         if total.any():
