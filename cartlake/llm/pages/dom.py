@@ -51,7 +51,7 @@ class Page:
 
 def parse(markup: str) -> Page:
     """Character references are decoded, and white space within a run of text becomes one space."""
-    builder, position = _Builder(), int(markup.startswith("﻿"))
+    builder, position = _Builder(), int(markup.startswith("\N{BYTE ORDER MARK}"))
     while found := _MARKUP.search(markup, position):
         if found.start() > position:
             builder.add_text(markup[position : found.start()])
@@ -72,7 +72,7 @@ def parse(markup: str) -> Page:
 
 def _decode(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and none of over seven is a character.
-    return html.unescape(re.sub(r"&#[0-9]{99,};?", "�", text)) if "&" in text else text
+    return html.unescape(re.sub(r"&#[0-9]{99,};?", "\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 class _Builder:
@@ -129,5 +129,6 @@ class _Builder:
     def _end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self.page.nodes.append(Node(self._path[-1], TEXT, "", text, len(text), min(self._link_chars, len(text))))
+                linked = min(self._link_chars, len(text))
+                self.page.nodes.append(Node(self._path[-1], TEXT, text=text, chars=len(text), link_chars=linked))
             self._run, self._link_chars = [], 0

@@ -67,10 +67,14 @@ def describe(page: Page) -> np.ndarray:
     """One row of small whole numbers for each node."""
     nodes = page.nodes
     cues = [0, *(_read_attributes(node.tag, node.attributes)[0] for node in nodes[1:])]
+    for number, node in enumerate(nodes):
+        # Some site builders put the whole page into one form.
+        if node.tag == "form" and node.chars > 0.9 * nodes[0].chars:
+            cues[number] = 0
     headline = _headline(page, _inherited(nodes, cues))
     titled = _ancestry(nodes, headline)
     for number in titled:
-        # Pages wrap their article in forms, and in boxes that are named after the sidebar next to it.
+        # A box around the article may be named after the sidebar that it also holds.
         cues[number] &= ~_FURNITURE
     context = _inherited(nodes, cues)
     scope, core = _headline_scope(nodes, titled, cues), _densest(nodes, context)
@@ -120,9 +124,10 @@ def forest(described: Sequence[np.ndarray]) -> Forest:
 
 @lru_cache(maxsize=4096)
 def _read_attributes(tag: str, attributes: str) -> tuple[int, bool | None]:
-    """An element's cues, and its label if it has one."""
+    """An element's cues, and its label if it has one. Names such as `has-sidebar` describe something else."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role", "itemprop"))])
+    names = re.sub(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*", "", names)
     cues = {_CUES.get(word.lower(), 0) for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
     style = values.get("style", "").replace(" ", "").lower()
     if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style:

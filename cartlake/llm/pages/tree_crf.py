@@ -57,9 +57,11 @@ class TreeModel:
         by_weight = np.bincount(forest.features.ravel(), surplus, len(self.weights))
         by_potential, above = np.zeros_like(self.potentials), content[forest.parent]
         for upper, lower in np.ndindex(2, 2):
-            expected = (above if upper else 1 - above) * (given_parent[:, upper] if lower else 1 - given_parent[:, upper])
+            below = given_parent[:, upper]
+            expected = (above if upper else 1 - above) * (below if lower else 1 - below)
             observed = (labels[forest.parent] == upper) & (labels == lower)
-            by_potential[:, upper, lower] = np.bincount(forest.edge, (observed - expected) * (forest.depth > 0), EDGE_KINDS)
+            by_edge = (observed - expected) * (forest.depth > 0)
+            by_potential[:, upper, lower] = np.bincount(forest.edge, by_edge, EDGE_KINDS)
         return np.concatenate([by_weight, by_potential.ravel()])
 
 

@@ -45,12 +45,14 @@ def model(spark) -> tree_crf.TreeModel:
 
 def test_marginals_and_gradient_equal_those_of_all_labellings():
     draw, parent = np.random.default_rng(0), np.array([0, 0, 1, 1, 0, 4, 5, 7, 7])
-    forest = tree_crf.Forest(parent, np.array([0, 1, 2, 2, 1, 2, 3, 0, 1]), draw.integers(5, size=9), draw.integers(6, size=(2, 9)))
+    depth = np.array([0, 1, 2, 2, 1, 2, 3, 0, 1])
+    forest = tree_crf.Forest(parent, depth, draw.integers(5, size=9), draw.integers(6, size=(2, 9)))
     model = tree_crf.TreeModel(draw.normal(size=6), draw.normal(size=(5, 2, 2)))
 
     def counts(states: np.ndarray) -> np.ndarray:
         cells = (4 * forest.edge + 2 * states[parent] + states)[forest.depth > 0]
-        return np.append(np.bincount(forest.features[:, states == 1].ravel(), minlength=6), np.bincount(cells, minlength=20))
+        active = forest.features[:, states == 1].ravel()
+        return np.append(np.bincount(active, minlength=6), np.bincount(cells, minlength=20))
 
     labellings = np.array(list(product((0, 1), repeat=9)))
     table = np.array([counts(states) for states in labellings])
@@ -65,7 +67,7 @@ def test_marginals_and_gradient_equal_those_of_all_labellings():
         ("<p>a<b>b</b> \n c<br>d<p>e &amp;amp; &#x41;&nbsp;&lt;p&gt;", ["ab c d", "e &amp; A <p>"]),
         ('<script>"</p>x"</SCRIPT>a<!-- <p>b --><style>p{}</style><img alt="1 > 0">c', ["ac"]),
         ("1 < 2 <div>a</span></p></div></div>b<div class='never closed>c", ["1 < 2", "a", "b", "c"]),
-        (f"a &#{'9' * 5000}; <!-- never closed <p>b", ["a �"]),
+        (f"a &#{'9' * 5000}; <!-- never closed <p>b", ["a \N{REPLACEMENT CHARACTER}"]),
     ],
 )
 def test_markup_is_read_as_a_browser_would(markup, runs):
@@ -107,5 +109,6 @@ def test_the_query_returns_each_article_whole(spark, sample_dir):
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1].replace("<b>", "")
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
-    expected = [(p["page_id"], p["url"], text := article(p["html"]), len(text)) for p in read_table(sample_dir, "pages")]
+    pages = read_table(sample_dir, "pages")
+    expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in pages]
     assert_same_rows(queries.page_texts(spark, sample_dir), expected)
