@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def key_columns(names: tuple[str, ...] = KEY) -> list[Column]:
     """A document's key, which is never null and tells apart different texts under one id."""
-    parts = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), F.hash("text")
+    parts = F.coalesce(F.col("doc_id").try_cast("long"), F.xxhash64("text")), F.hash("text")
     return [part.alias(name) for part, name in zip(parts, names)]
 
 

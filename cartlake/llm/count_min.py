@@ -1,7 +1,7 @@
 """A count-min sketch (Cormode and Muthukrishnan, 2005) whose non-zero counters are the rows of a table.
 
 The width has to grow with the corpus, or every counter would fill up. A table can grow to any size, where an array
-would have to fit each task and the driver.
+would have to fit every task.
 """
 
 from __future__ import annotations

@@ -63,7 +63,11 @@ def from_text(digits: Column) -> Column:
 
 
 def add_fingerprints(
-    docs: DataFrame, column: str = "text", prefix: str = "", fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    column: str = "text",
+    prefix: str = "",
+    fraction: float = FRACTION,
+    shingle_words: int = SHINGLE_WORDS,
 ) -> DataFrame:
     """Add `<prefix>sketch` of the text in `column`, and the same as the string `<prefix>fingerprint`.
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import (
     decontamination,
     domains,
+    fingerprints,
     language_id,
     mixing,
     quality,
@@ -20,6 +23,9 @@ from cartlake.llm.corpus import read_table
 from cartlake.llm.pages import extraction, layouts
 from cartlake.operators.joins import broadcast_if_small
 
+# The result of `repeated_words`, stated independently in DuckDB SQL.
+REPEATED_WORDS_SQL = (files(__package__) / "sql" / "repeated_words.sql").read_text(encoding="utf-8")
+
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document lie in 200-byte strings that occur twice, and a digest of the rest."""
@@ -72,6 +78,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "source", "n_tokens", "posterior", "rate", "copies")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's sketch of an eighth of its five-word shingles, as hashes and as text."""
+    sketched = fingerprints.add_fingerprints(read_table(spark, data_dir, "documents"))
+    return sketched.select("doc_id", "sketch", "fingerprint")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. About a third are `held_out` of training, so that accuracy can be measured."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1

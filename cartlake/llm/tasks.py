@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from cartlake.sources.files import Folder
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplying = threading.Lock()
 
 
 def map_batches(
@@ -38,14 +40,18 @@ def array_function(return_type: str) -> Callable[[Callable], Callable[..., Colum
 def _supply_package(spark: SparkSession) -> None:
     """Publish the package's sources in the shared folder, unless they came as an archive with `--py-files`."""
     package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if spark.sparkContext not in _supplied and package.is_dir():
+            folder = Folder.scratch(spark)
+            name = f"{folder.path.rpartition('/')[2]}.zip"
+            folder.publish(name, _archive_of(package))
+            spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
+            _supplied.add(spark.sparkContext)
+
+
+def _archive_of(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder.scratch(spark)
-    name = f"{folder.path.rpartition('/')[2]}.zip"
-    folder.publish(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()

@@ -37,4 +37,4 @@ def test_merged_and_downsampled_sketches_equal_direct_ones(spark, size):
     words = prose(4, size).split()
     whole, head, tail = (F.lit(" ".join(part)) for part in (words, words[: size // 3 + 4], words[size // 3 :]))
     merged, coarse = fingerprints.merge(sketch(head), sketch(tail)), fingerprints.downsample(sketch(whole), 1 / 64)
-    assert tuple(spark.range(1).select(merged == sketch(whole), coarse == sketch(whole, 1 / 64)).first()) == (True, True)
+    assert all(spark.range(1).select(merged == sketch(whole), coarse == sketch(whole, 1 / 64)).first())

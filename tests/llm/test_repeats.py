@@ -17,8 +17,8 @@ from cartlake.llm.count_min import CountMin
 from cartlake.llm.substring_dedup import remove_repeated_windows
 from cartlake.llm.suffix_dedup import remove_repeats
 from cartlake.llm.suffix_sort import deep_shallow_sort
-from tests.llm.corpora import documents, prose, rows_with_repeats
-from tests.support import assert_same_rows, read_table
+from tests.llm.corpora import documents, rows_with_repeats
+from tests.support import assert_same_rows, connect, read_table
 
 
 def removal_masks(texts: list[Sequence], window: int) -> list[bytearray]:
@@ -110,4 +110,9 @@ def test_the_queries_digest_what_is_kept(spark, data_root):
     in_bytes = [(*row[:3], len(row[3]), hashlib.sha256(row[4]).hexdigest()) for row in cut_bytes(rows, 200)]
     in_words = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in cut_words(rows, 35)]
     assert_same_rows(queries.repeated_bytes(spark, folder), in_bytes)
-    assert_same_rows(queries.repeated_words(spark, folder), in_words)
+    assert_same_rows(connect(folder).sql(queries.REPEATED_WORDS_SQL).fetchall(), in_words)
+
+
+def test_repeated_words_match_their_sql(spark, sample_dir):
+    stated = connect(sample_dir).sql(queries.REPEATED_WORDS_SQL).fetchall()
+    assert_same_rows(queries.repeated_words(spark, sample_dir), stated)

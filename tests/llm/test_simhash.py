@@ -65,7 +65,8 @@ def test_groups_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays(spark):
     one, other, third = (prose(seed, 300) for seed in range(3))
-    rows = [(5, one), (3, one, "b"), (3, one, "a"), (None, one), (4, other), (4, other), (None, third), (8, None), (9, "")]
+    rows = [(5, one), (3, one, "b"), (3, one, "a"), (None, one), (4, other), (4, other), (None, third)]
+    rows += [(8, None), (9, "")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert_same_rows(kept.select("doc_id", "text"), [(3, one), (4, other), (None, third), (8, None)])
 
