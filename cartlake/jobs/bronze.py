@@ -131,7 +131,7 @@ class BronzeLoad:
             if refused_count:
                 refused = checkpoint(texts.files.select(*FILE_COLUMNS, problem.alias("problem")).dropna())
                 for file in refused.take(20):
-                    log.warning("refusing %s, which %s (%d refused in all)", file.source_file, file.problem, refused_count)
+                    log.warning("refusing %s, which %s (one of %d)", file.source_file, file.problem, refused_count)
 
             chunks, stored = texts.chunks.where(problem.isNull()), self._lake.ingested(self._runs)
             if self._lake.ingested_folders(self._runs):
@@ -155,10 +155,12 @@ class BronzeLoad:
     def _append(self, entity: Entity | None, records: DataFrame, clock: datetime) -> None:
         """Write one entity, or with None all unregistered ones. Values without a column go to `extra_fields`."""
         if entity:
-            columns, folder, partitioning = self._lake.bronze_columns(entity), self._lake.bronze_folder(entity), ["run_date"]
+            columns = self._lake.bronze_columns(entity)
+            folder, partitioning = self._lake.bronze_folder(entity), ["run_date"]
         else:
             columns, folder, partitioning = [], self._lake.bronze_path, ["entity", "run_date"]
-        values = [*(value_of(name).alias(stored_name(name)) for name in columns), other_values(columns).alias("extra_fields")]
+        values = [value_of(name).alias(stored_name(name)) for name in columns]
+        values.append(other_values(columns).alias("extra_fields"))
         lineage = ["source_file", "file_size", "file_mod_time", "chunk", F.lit(clock).alias("ingested_at")]
         options = {
             "maxRecordsPerFile": 0,

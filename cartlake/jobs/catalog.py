@@ -76,7 +76,8 @@ def _show(lake: Lakehouse, prefix: str, specs: Iterable[TableSpec]) -> list[str]
 def _register_files(table: Table, version: Version, name: str) -> str:
     """An external table over the files of all versions, in which each write is a partition."""
     partitioning = ["write", *filter(None, [table.partition_column])]
-    types = dict.fromkeys(partitioning, "string") | {field.name: field.dataType.simpleString() for field in version.schema}
+    types = dict.fromkeys(partitioning, "string")
+    types |= {field.name: field.dataType.simpleString() for field in version.schema}
     columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in types.items())
     location = _literal(Folder(table.spark, table.data_path).uri)
     definition = f"({columns}) USING parquet PARTITIONED BY ({', '.join(partitioning)}) LOCATION {location}"

@@ -50,7 +50,7 @@ def build_gold(
         log.info("building gold %s", spec.name)
         if spec == tables.DIM_DATE:
             return table.replace(gold.dim_date(lake.spark, start, end), inputs)
-        if inputs and inputs.keys() == recorded.keys():
+        if inputs and _follows(inputs, recorded):
             touched = checkpoint(Touched(lake, recorded, clock).derive(spec))
             return upsert(table, touched, sparse=True, progress=inputs)
         return upsert(table, market.derive(spec), progress=inputs)
@@ -83,3 +83,9 @@ def _inputs(lake: Lakehouse, spec: TableSpec, clock: datetime) -> Progress:
         return {}
     timed = {"clock": clock.isoformat()} if spec == tables.FACT_LOGISTICS else {}
     return {entity.name: str(number) for entity, number in versions.items()} | timed
+
+
+def _follows(inputs: Progress, recorded: Progress) -> bool:
+    """Whether the same silver tables have only moved on, and none has been started afresh."""
+    versions = inputs.keys() - {"clock"}
+    return inputs.keys() == recorded.keys() and all(int(inputs[name]) >= int(recorded[name]) for name in versions)

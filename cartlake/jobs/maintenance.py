@@ -50,7 +50,8 @@ def optimize(
     base, chosen = table.current(), None
     if table.partition_by and (first or last):
         dated = filter(None, map(partition_value, table.leaf_folders(base.folders)))
-        chosen = {value for value in dated if str(first or date.min) <= value.partition("_")[0] <= str(last or date.max)}
+        earliest, latest = str(first or date.min), str(last or date.max)
+        chosen = {value for value in dated if earliest <= value.partition("_")[0] <= latest}
         if not chosen:
             return
     rows = table.placed(table.read(base, chosen))

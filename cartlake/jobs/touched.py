@@ -100,7 +100,8 @@ class Touched:
         changed = map(self._changed, (ORDERS, ORDER_ITEMS, ORDER_PAYMENTS))
         order_ids = _values("order_id", [*changed, of_customers, reviewed])
 
-        orders, *details = (rows_of(entity, order_ids) for entity in (ORDERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS))
+        orders = rows_of(ORDERS, order_ids)
+        details = (rows_of(entity, order_ids) for entity in (ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS))
         customers = rows_of(CUSTOMERS, _values("customer_id", [orders])).select(*CUSTOMERS.columns)
         return gold.order_summary(orders, *details, customers)
 

@@ -31,7 +31,8 @@ _TOPIC_SCHEMA = (
 
 def _review_words() -> Column:
     """The distinct words of title and message."""
-    return F.array_distinct(text.words(F.concat_ws(" ", "review_comment_title", "review_comment_message"))).alias("words")
+    whole = F.concat_ws(" ", "review_comment_title", "review_comment_message")
+    return F.array_distinct(text.words(whole)).alias("words")
 
 
 def predict_sentiment(reviews: DataFrame, cutoff: date) -> DataFrame:
@@ -95,7 +96,7 @@ def topic_trends(reviews: DataFrame, topics: int = 6, iterations: int = 20) -> D
         slots = min(1 << (16 * word_count).bit_length(), _MAX_WORD_SLOTS)
         hashed = checkpoint(HashingTF(inputCol="words", outputCol="features", numFeatures=slots).transform(telling))
         model = _fit_mixture(hashed, topics, iterations, _TOPIC_SMOOTHING * word_count / slots)
-        assigned = model.transform(hashed).select("review_id", "words", (F.col("prediction") + 1).cast("int").alias("topic"))
+        assigned = model.transform(hashed).selectExpr("review_id", "words", "int(prediction) + 1 AS topic")
         counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
         typical = top_per_group(counts, ["topic"], [F.desc("count"), F.asc("word")], _TERMS_PER_TOPIC)
         terms = sorted(typical.select("topic", "position", "word").collect())

@@ -65,7 +65,8 @@ def copurchase_groups(items: DataFrame) -> DataFrame:
     memberships = _memberships(items)
     members, nodes = _twins(memberships)
     adjacent = _adjacent(memberships, nodes)
-    components = graph.connected_components(adjacent.where("node < neighbour").select("node", "neighbour").toDF("a", "b"))
+    edges = adjacent.where("node < neighbour").select("node", "neighbour").toDF("a", "b")
+    components = graph.connected_components(edges)
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("component").agg(F.sum("size").alias("products"))
     degrees = adjacent.groupBy("node").agg(F.sum("links").alias("degree"))

@@ -118,7 +118,8 @@ def reconciliation(
         for entity, rows in bronze.items()
     )
     latest = loads.groupBy(*file).agg(F.max("ingested_at").alias("ingested_at")).join(listed, file, "left_semi")
-    loaded = lookup(loads, latest, latest.columns, "left_semi").select(*file, digest(F.col("values")), F.expr("1 AS rows"))
+    newest = lookup(loads, latest, latest.columns, "left_semi")
+    loaded = newest.select(*file, digest(F.col("values")), F.lit(1).alias("rows"))
 
     gap = F.col("records") - F.col("rows")
     cases = {"match": F.col("missing_records") + F.col("surplus_rows") == 0, "pending": F.col("is_pending")}
@@ -142,11 +143,16 @@ def reconciliation(
 def column_census(layer: str, entity: Entity, rows: DataFrame, known: Collection[str]) -> DataFrame:
     """For each source column of a table: whether it is not among those `known`, and how many rows fill it."""
     columns = (
-        F.struct(F.lit(name).alias("column_name"), F.lit(name not in known).alias("is_new"), F.count(named(name)).alias("filled_rows"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(name not in known).alias("is_new"),
+            F.count(named(name)).alias("filled_rows"),
+        )
         for name in rows.columns
         if name not in AUDIT_COLUMNS
     )
-    counted = rows.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns")).select("*", F.inline("columns"))
+    totals = rows.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+    counted = totals.select("row_count", F.inline("columns"))
     table = F.lit(layer).alias("layer"), F.lit(entity.name).alias("entity")
     return counted.select(*table, "column_name", "is_new", "row_count", "filled_rows")
 

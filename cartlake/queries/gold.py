@@ -136,7 +136,11 @@ def gold_incremental_refresh(
 
 
 def dim_date_range(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: date = CALENDAR_START, end: date = CALENDAR_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = CALENDAR_START,
+    end: date = CALENDAR_END,
 ) -> DataFrame:
     """Store and return the calendar from `start` to `end`, widened to the whole year of any purchase outside them."""
     lake, day = output_lake(spark, data_dir, output_dir), F.col("order_purchase_date")
@@ -147,7 +151,9 @@ def dim_date_range(
     return lake.table(tables.DIM_DATE).read()
 
 
-def catalog_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str | None = None) -> DataFrame:
+def catalog_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str | None = None
+) -> DataFrame:
     """Name silver and gold once, and describe what those names show then, after a batch load and after a stream."""
     lake, prefix = output_lake(spark, data_dir, output_dir), prefix or f"scratch_{uuid.uuid4().hex[:12]}"
     both_layers = [*(tables.SILVER[entity] for entity in SILVER_ENTITIES), *tables.STAR_SCHEMA]
@@ -172,7 +178,8 @@ def _read_by_name(spark: SparkSession, prefix: str, stage_no: int, specs: Iterab
 
     def described(spec: TableSpec) -> DataFrame:
         rows = spark.table(catalog.view_name(prefix, spec))
-        delivered = F.count_if(F.col("order_status") == rules.DELIVERED) if "order_status" in rows.columns else F.lit(None)
+        has_status = "order_status" in rows.columns
+        delivered = F.count_if(F.col("order_status") == rules.DELIVERED) if has_status else F.lit(None)
         return rows.agg(
             F.lit(stage_no).alias("stage"),
             F.lit(spec.layer).alias("layer"),

@@ -80,7 +80,8 @@ def other_values(names: Sequence[str]) -> Column:
         field = F.struct(F.get("header", place).alias("name"), value.alias("value"))
         return F.when((value != "") & ~F.array_contains(places, place), field)
 
-    return F.when(F.size("fields") > F.size(F.array_remove(places, -1)), F.array_compact(F.transform("fields", unclaimed)))
+    has_others = F.size("fields") > F.size(F.array_remove(places, -1))
+    return F.when(has_others, F.array_compact(F.transform("fields", unclaimed)))
 
 
 def _shelf() -> Column:

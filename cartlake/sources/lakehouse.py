@@ -103,7 +103,8 @@ class Lakehouse:
     def bronze_columns(self, entity: Entity) -> list[str]:
         """The entity's registered columns, then those that landing files have brought. None ever goes."""
         folder = f"_meta/bronze_columns/{entity.name}"
-        added = {name for file in self._folder.list(folder) for name in json.loads(self._folder.read_text(f"{folder}/{file}"))}
+        notes = (self._folder.read_text(f"{folder}/{file}") for file in self._folder.list(folder))
+        added = {name for note in notes for name in json.loads(note)}
         return [*entity.columns, *sorted(added - set(entity.columns))]
 
     def add_bronze_columns(self, entity: Entity, names: Iterable[str]) -> None:

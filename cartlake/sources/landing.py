@@ -79,7 +79,7 @@ def blocks(files: DataFrame) -> DataFrame:
 
 
 def _blocks_of_content(files: DataFrame) -> DataFrame:
-    lines = F.split(F.regexp_replace("content", r"\A﻿", ""), "\n")
+    lines = F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), "\n")
     starts = F.sequence(F.lit(1), F.size("lines"), F.lit(BLOCK_LINES))
     texts = F.transform(starts, lambda start: _text_of(F.slice("lines", start, F.lit(BLOCK_LINES))))
     return files.withColumn("lines", lines).select(*FILE_COLUMNS, F.posexplode(texts).alias("chunk", "text"))
@@ -103,7 +103,8 @@ def _blocks_of_paths(files: DataFrame) -> DataFrame:
         .withColumn("line", F.struct(F.monotonically_increasing_id(), "value"))
     )
     wanted = lookup(lines, broadcast_if_small(files, count), FILE_COLUMNS, "left_semi")
-    return wanted.groupBy(*FILE_COLUMNS, "chunk").agg(_text_of(F.sort_array(F.collect_list("line"))["value"]).alias("text"))
+    in_order = F.sort_array(F.collect_list("line"))["value"]
+    return wanted.groupBy(*FILE_COLUMNS, "chunk").agg(_text_of(in_order).alias("text"))
 
 
 def _with_fixed_splits(spark: SparkSession, splits: int) -> SparkSession:
@@ -124,8 +125,9 @@ def _text_of(lines: Column) -> Column:
 def _described(scan: DataFrame, *more: Column | str) -> DataFrame:
     """The `FILE_COLUMNS` of a file scan. A file that names no known entity counts as an entity of its own name."""
     # A filter on what is derived from `_metadata` prunes the listing, before any file is opened.
-    name, path, size, modified = (F.col(f"_metadata.file_{part}") for part in ("name", "path", "size", "modification_time"))
+    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
     known = F.when(name.rlike(_ENTITY_IN_NAME), F.regexp_extract(name, _ENTITY_IN_NAME, 1))
-    values = path, known.otherwise(F.substring_index(name, ".", 1)), F.regexp_extract(path, _RUN_FOLDER, 2), size, modified
+    entity, run_date = known.otherwise(F.substring_index(name, ".", 1)), F.regexp_extract(path, _RUN_FOLDER, 2)
+    values = path, entity, run_date, F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
     described = scan.select(*(value.alias(column) for value, column in zip(values, FILE_COLUMNS)), *more)
     return described.where(F.col("run_date") != "")

@@ -54,7 +54,12 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), partition_by: str | None = None, buckets: int = 0
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        partition_by: str | None = None,
+        buckets: int = 0,
     ):
         self.spark = spark
         self.keys = list(keys)
@@ -118,7 +123,8 @@ class Table:
 
     def placed(self, rows: DataFrame) -> DataFrame:
         """`rows` with the `partition_column`."""
-        return rows.withColumn(KEY_BUCKET, self.partition()) if self.buckets and KEY_BUCKET not in rows.columns else rows
+        is_missing = self.buckets and KEY_BUCKET not in rows.columns
+        return rows.withColumn(KEY_BUCKET, self.partition()) if is_missing else rows
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Make `rows` the whole table."""
@@ -186,7 +192,9 @@ class Table:
         self._last_seen = number
         return number
 
-    def _follow(self, base: Version | None, schema: StructType, folders: Sequence[str], progress: Progress | None) -> None:
+    def _follow(
+        self, base: Version | None, schema: StructType, folders: Sequence[str], progress: Progress | None
+    ) -> None:
         record = {
             "published_at": datetime.now(UTC).isoformat(),
             "schema": schema.jsonValue(),

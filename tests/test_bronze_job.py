@@ -146,7 +146,8 @@ def test_unsound_files_are_reported_and_neither_loaded_nor_logged(lake, monkeypa
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 500)
     run = land_run(lake.root, str(RUN), **FILES)
     # Made-up faults: colliding names, a stray quote that swallows its neighbours, and a file that is still growing.
-    unsound = ["seller_id,Seller_ID \ns2,s3", "seller_id,run_date\ns4,x", 'seller_id\n"' + "s5\n" * 300 + '"', "seller_id\ns6"]
+    runaway = 'seller_id\n"' + "s5\n" * 300 + '"'
+    unsound = ["seller_id,Seller_ID \ns2,s3", "seller_id,run_date\ns4,x", runaway, "seller_id\ns6"]
     for number, content in enumerate(unsound):
         (run / f"sellers_{number}.csv").write_text(content)
     for name in ("sellers_upper.CSV", "sellers.csv.gz", "../sellers.csv"):
@@ -204,5 +205,6 @@ def test_schema_evolution_counts_as_python_counts(spark, any_dir):
         silver = [row for key, row in newest.items() if key is not None]
         for layer, table in [("bronze", rows), ("silver", silver)][: 1 + (entity in PASSED_THROUGH)]:
             filled = {name: sum(row.get(name) is not None for row in table) for name in columns}
-            expected += [(layer, entity.name, name, name not in entity.columns, len(table), n) for name, n in filled.items()]
+            for name, count in filled.items():
+                expected.append((layer, entity.name, name, name not in entity.columns, len(table), count))
     assert_same_rows(landing_schema_evolution(spark, any_dir), expected)

@@ -42,7 +42,8 @@ def test_names_that_were_published_once_follow_batch_loads_and_streams(spark, an
     everything = [*(tables.SILVER[entity] for entity in SILVER_ENTITIES), *tables.STAR_SCHEMA]
     streamed = [tables.SILVER[ORDERS], tables.SILVER[ORDER_ITEMS], tables.FACT_SALES]
     described = []
-    for stage, (specs, runs_before) in enumerate([(everything, "2018-01-01"), (everything, "2018-07-01"), (streamed, "9999")], 1):
+    stages = {1: (everything, "2018-01-01"), 2: (everything, "2018-07-01"), 3: (streamed, "9999")}
+    for stage, (specs, runs_before) in stages.items():
         for spec in specs:
             columns, rows = stated(any_dir, spec, runs_before)
             delivered = sum(row["order_status"] == "delivered" for row in rows) if "order_status" in columns else None

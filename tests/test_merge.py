@@ -149,7 +149,8 @@ def test_versions_that_all_lose_write_no_data_but_record_progress(spark, table):
 @pytest.mark.parametrize("partition_by", ["day", None])
 def test_a_few_keys_read_and_rewrite_only_their_buckets(spark, tmp_path, partition_by):
     table = Table(spark, str(tmp_path), ["id"], partition_by, buckets=16)
-    table.replace(spark.range(1600).selectExpr("int(id) AS id", "date'2018-01-01' + int(id % 2) AS day", "'old' AS value"))
+    columns = "int(id) AS id", "date'2018-01-01' + int(id % 2) AS day", "'old' AS value"
+    table.replace(spark.range(1600).selectExpr(*columns))
     own_buckets = {file.split("/")[-2].rpartition("_")[2] for key, file in files_by_id(table).items() if key in (7, 8)}
     others = [file for file in data_files(table.path) if file.parent.name.rpartition("_")[2] not in own_buckets]
     assert len(others) >= 14

@@ -124,7 +124,8 @@ def test_review_sentiment(spark, data_dir, has_signal):
 def test_the_rarest_word_of_a_huge_vocabulary_still_counts(spark):
     # Made-up reviews: 270,000 words occur once in praise and once in a complaint, and two words once in all.
     word = "translate(string(id DIV 2 * 1000 + n), '0123456789', 'abcdefghij')"
-    filler = spark.range(540).selectExpr("id", f"array_join(transform(sequence(0, 999), n -> {word}), ' ')", "id % 2 * 4 + 1")
+    message = f"array_join(transform(sequence(0, 999), n -> {word}), ' ')"
+    filler = spark.range(540).selectExpr("id", message, "id % 2 * 4 + 1")
     telling = [(-1, "superb", 5), (-2, "awful", 1), (-3, "superb", None), (-4, "awful", None)]
     reviews = frame(spark, "review_id long, review_comment_message string, review_score long", telling).union(filler)
     reviews = reviews.selectExpr(

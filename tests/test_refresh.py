@@ -226,6 +226,8 @@ def test_the_command_line_loads_and_queries_a_lakehouse(spark, tmp_path, capsys)
     run("stream", root, "landing_ingest")
     run("stream", root, "fact_sales")
     assert_same_rows(spark.sql(revenue), [("1,036.75",)])
+    published_at = output_lake(spark, output_dir=root).table(tables.FACT_SALES).current().published_at
+    assert spark.catalog.getTable("shop_gold.fact_sales").description.endswith(published_at.isoformat())
 
     run("silver", root)
     run("gold", root, "--table", "order_summary")

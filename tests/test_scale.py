@@ -82,7 +82,7 @@ def most_rows_read_by_a_task(spark, rows):
 def test_no_task_gets_a_hot_order_or_a_hot_seller_whole(spark, as_on_a_cluster, tmp_path):
     ids, hot_rows = [uuid.uuid5(uuid.NAMESPACE_OID, str(n)).hex for n in range(ROWS // 3)], ROWS // 9
     items = [
-        loaded(order_id=ids[n if n % 3 else 0], order_item_id=key, seller_id=ids[0 if n % 3 == 1 else n % 500], price="1.00")
+        loaded(order_id=ids[n if n % 3 else 0], order_item_id=key, seller_id=ids[0 if n % 3 == 1 else n % 500])
         for n, key in enumerate(ids)
     ]
     bronze = {ORDERS: [loaded(order_id=key) for key in ids], SELLERS: [loaded(seller_id=key) for key in ids[:500]]}
