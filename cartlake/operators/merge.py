@@ -18,6 +18,9 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
+# Partitions of up to this size in all are quicker to read than to search for a few keys first.
+UNSEARCHED_BYTES = 32 << 20
+
 
 def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`source` with the values that `target` has for its key, as `previous`, and a `change_type`. Null equals null."""
@@ -115,9 +118,10 @@ def _partitions_holding(table: Table, version: Version, rows: DataFrame) -> Part
     row move at most. A collision is harmless: it adds a partition that is read in vain.
     """
     possible = table.partitions_for(rows, version)
-    if not table.partition_by:
+    stored = table.read(version, possible)
+    if not table.partition_by or stored._jdf.queryExecution().analyzed().stats().sizeInBytes() <= UNSEARCHED_BYTES:
         return possible
     key = F.xxhash64(*table.keys).alias("key")
-    stored = table.read(version, possible).select(key, table.partition().alias("partition"))
+    stored = stored.select(key, table.partition().alias("partition"))
     holding = stored.join(rows.select(key).distinct(), "key", "left_semi").select("partition").distinct()
     return {row.partition for row in holding.collect()}

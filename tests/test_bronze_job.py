@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.entities import ENTITIES, ORDERS, PASSED_THROUGH, SELLERS
+from cartlake.entities import ENTITIES, ORDER_REVIEWS, ORDERS, PASSED_THROUGH, SELLERS
 from cartlake.jobs.bronze import ingest, ingest_run
 from cartlake.jobs.silver import load_silver
 from cartlake.marketplace import Marketplace
@@ -134,6 +134,19 @@ def test_a_long_file_is_written_by_many_tasks_and_resumed_chunk_by_chunk(spark,
     assert_same_rows(lake.bronze(SELLERS).select("seller_id"), zip(sellers))
 
 
+def test_files_of_many_megabytes_lose_and_change_nothing(spark, lake):
+    padding, count = "x" * 1000, 17_000
+    unclosed = 'seller_id,seller_city\ns,"open\n' + "".join(f"{n},{padding}\r\n\r\n" for n in range(count))
+    quoted = "review_id,review_comment_message\n" + "".join(f'{n},"{padding}\r\n""a"",\n"\r\n' for n in range(count))
+    land_run(lake.root, str(RUN), sellers=unclosed, order_reviews=quoted)
+    ingest_run(spark, lake.root, RUN)
+
+    assert dict(lake.bronze(SELLERS).groupBy("seller_city").count().collect()) == {'"open': 1, padding: count}
+    messages = lake.bronze(ORDER_REVIEWS).groupBy("review_comment_message").agg(F.count_distinct("review_id"))
+    assert dict(messages.collect()) == {f'{padding}\r\n"a",\n': count}
+    assert len(data_files(lake.bronze_folder(SELLERS))) > 1
+
+
 def test_fields_without_a_column_are_kept(spark, lake):
     land_run(lake.root, str(RUN), sellers="Seller_ID,,rating,\ns1,unnamed,4.5,,surplus\n")
     ingest_run(spark, lake.root, RUN)

@@ -6,7 +6,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators import joins
+from cartlake.operators import joins, merge
 from cartlake.operators.merge import append_new, merge_versions, upsert
 from cartlake.sources.table import Table
 from tests.support import assert_same_rows, data_files, frame, stop_at_publication, unreadable
@@ -16,6 +16,11 @@ MONDAY, TUESDAY, FRIDAY = date(2018, 1, 1), date(2018, 1, 2), date(2018, 1, 5)
 STORED = [(1, MONDAY, "a"), (2, TUESDAY, "b"), (3, TUESDAY, None), (4, None, "d")]
 
 
+@pytest.fixture(autouse=True)
+def searched_like_large_tables(monkeypatch):
+    monkeypatch.setattr(merge, "UNSEARCHED_BYTES", 0)
+
+
 def stored_table(spark, folder, partition_by, buckets=0):
     table = Table(spark, f"{folder}/things", ["id"], partition_by, buckets)
     upsert(table, frame(spark, SCHEMA, STORED))
@@ -36,9 +41,9 @@ def files_by_id(table):
     return dict(table.read().select("id", "_metadata.file_path").collect())
 
 
-def rewritten_ids(table, merge):
+def rewritten_ids(table, change):
     before = files_by_id(table)
-    merge()
+    change()
     return {key for key, _ in files_by_id(table).items() - before.items()}
 
 
@@ -155,13 +160,13 @@ def test_a_few_keys_read_and_rewrite_only_their_buckets(spark, tmp_path, partiti
     others = [file for file in data_files(table.path) if file.parent.name.rpartition("_")[2] not in own_buckets]
     assert len(others) >= 14
 
-    def merge():
+    def merge_two_keys():
         reopened = Table(spark, table.path, ["id"], partition_by, buckets=5)
         with unreadable(others):
             merge_versions(reopened, frame(spark, SCHEMA, [(7, FRIDAY, "new")]), [F.desc("day")])
             upsert(reopened, frame(spark, SCHEMA, [(8, FRIDAY, "new")]), sparse=True)
 
-    assert len(rewritten_ids(table, merge)) < 1600 / 6
+    assert len(rewritten_ids(table, merge_two_keys)) < 1600 / 6
     assert dict(table.read().groupBy("value").count().collect()) == {"old": 1598, "new": 2}
 
 
