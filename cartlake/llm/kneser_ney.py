@@ -55,25 +55,29 @@ def train(texts: DataFrame, order: int = ORDER) -> NgramModel:
             counts.append(stage(counts[-1].groupBy(*names[dropped:]).agg(*continuations)))
 
         uniform, shorter, parts = 1 / (counts[-1].count() + 1), None, []
-        for length, grams in enumerate(reversed(counts), 1):
+        for length, counted in enumerate(reversed(counts), 1):
             words = names[-length:]
-            grams = grams.withColumn("discount", _discount(grams))
-            contexts = grams.groupBy(*words[:-1]).agg(
+            keys = {"key": _key(words), "context": _key(words[:-1]), "suffix": _key(words[1:])}
+            grams = counted.withColumns(keys | {"discount": _discount(counted)})
+            contexts = grams.groupBy("context").agg(
                 F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
             )
             if shorter is None:
-                total, backoff = contexts.first()
-                unknown = (backoff or 1) * uniform
-                grams = grams.withColumns({"total": F.lit(total or 1), "backed_off": F.lit(unknown)})
+                _, total, backoff = contexts.first() or (None, 1, 1)
+                unknown = backoff * uniform
+                grams = grams.withColumns({"total": F.lit(total), "backed_off": F.lit(unknown)})
             else:
-                grams = lookup(lookup(grams, contexts, words[:-1]), shorter, words[1:])
+                contexts = stage(contexts)
+                grams = lookup(lookup(grams, contexts, "context"), shorter, "suffix")
                 grams = grams.withColumn("backed_off", F.expr("backoff * probability"))
-                parts.append(contexts.select(_key(words[:-1]), F.log("backoff").alias("weight"), F.expr("0 AS seen")))
+                parts.append(contexts.selectExpr("context AS key", "ln(backoff) AS weight", "0 AS seen"))
             probability = F.expr("(count - discount) / total + backed_off")
-            gain = F.log(probability / F.col("backed_off"))
-            level = stage(grams.select(*words, "seen", probability.alias("probability"), gain.alias("weight")))
-            parts.append(level.select(_key(words), "weight", "seen"))
-            shorter = level.select(*words, "probability")
+            gain = F.log(probability / F.col("backed_off")).alias("weight")
+            # Nothing backs off to the longest n-grams, which are the most, so their probabilities are not stored.
+            needed = F.when(F.lit(length < order), probability).alias("probability")
+            level = stage(grams.select("key", gain, "seen", needed))
+            parts.append(level.drop("probability"))
+            shorter = level.select(F.col("key").alias("suffix"), "probability")
 
         weights = union_all(parts).groupBy("key").agg(F.sum("weight").alias("weight"), F.sum("seen").alias("seen"))
         return NgramModel(order, math.log(unknown), corpus.stage(weights))
@@ -94,7 +98,8 @@ def log_likelihoods(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     schema = "key_id long, key_text int, n_words long, answered double, open_keys array<long>"
     with corpus.workspace(docs.sparkSession) as stage:
-        texts = stage(map_batches(corpus.keyed_texts(docs), read, schema).withColumn("row", F.monotonically_increasing_id()))
+        texts = map_batches(corpus.keyed_texts(docs), read, schema)
+        texts = stage(texts.withColumn("row", F.monotonically_increasing_id()))
         asked = texts.select("row", F.explode("open_keys").alias("key"))
         joined = lookup(asked, model.weights, "key").groupBy("row").agg(F.sum("weight").alias("joined"))
         total = (F.col("n_words") + 1) * model.log_unknown + F.col("answered") + F.zeroifnull("joined")
@@ -118,7 +123,7 @@ def _key(words: list[str]) -> Column:
         F.shiftleft(word, _ROTATION * back).bitwiseOR(F.shiftrightunsigned(word, -_ROTATION * back % 64))
         for back, word in enumerate(reversed(words))
     )
-    return reduce(lambda left, right: left.bitwiseXOR(right), rotated).alias("key")
+    return reduce(lambda left, right: left.bitwiseXOR(right), rotated, F.lit(0).cast("long"))
 
 
 def _padded_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,7 +151,8 @@ def _front(weights: DataFrame) -> tuple[np.ndarray, ...]:
     """By slot, in 24 MB: the key and weight of its commonest n-gram, and the Bloom filter word of all its n-grams."""
     commonest = (F.max_by(name, "seen").alias(name) for name in ("key", "weight"))
     slots = weights.groupBy(bloom.slot("key")).agg(*commonest, F.bit_or(bloom.bits("key")).alias("bits"))
-    table = slots.toArrow()
+    with corpus.workspace(weights.sparkSession) as stage:
+        table = stage(slots).toArrow()
     keys, values, filters = (np.zeros(1 << bloom.SLOT_BITS, kind) for kind in (np.int64, np.float64, np.int64))
     for array, name in ((keys, "key"), (values, "weight"), (filters, "bits")):
         array[table["slot"].to_numpy()] = table[name].to_numpy()
