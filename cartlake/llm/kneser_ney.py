@@ -29,6 +29,8 @@ ORDER = 3
 _BEGIN, _END = np.uint64(0x6A09E667F3BCC908), np.uint64(0xBB67AE8584CAA73B)
 # An n-gram's key is the exclusive or of its words, each rotated by this many bits more than the next.
 _ROTATION = 11
+# The model is joined in this many parts, one after another, so that only one part's shuffle is on disk at a time.
+_JOIN_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,10 @@ def log_likelihoods(docs: DataFrame, model: NgramModel) -> DataFrame:
         texts = map_batches(corpus.keyed_texts(docs), read, schema)
         texts = stage(texts.withColumn("row", F.monotonically_increasing_id()))
         asked = texts.select("row", F.explode("open_keys").alias("key"))
-        joined = lookup(asked, model.weights, "key").groupBy("row").agg(F.sum("weight").alias("joined"))
+        parts = (F.pmod("key", F.lit(_JOIN_PASSES)) == part for part in range(_JOIN_PASSES))
+        found = (lookup(asked.where(part), model.weights.where(part), "key") for part in parts)
+        sums = [stage(rows.groupBy("row").agg(F.sum("weight").alias("weight"))) for rows in found]
+        joined = union_all(sums).groupBy("row").agg(F.sum("weight").alias("joined"))
         total = (F.col("n_words") + 1) * model.log_unknown + F.col("answered") + F.zeroifnull("joined")
         scores = texts.join(joined, "row", "left").groupBy(*KEY, "n_words").agg(F.min(total).alias("log_likelihood"))
         return corpus.stage(scores)
