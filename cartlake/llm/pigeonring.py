@@ -2,13 +2,15 @@
 
 Cut the bits into a ring of m = distance + 1 segments. If two fingerprints are within the distance, there is a segment
 from which every chain of l consecutive segments differs in at most l * distance / m bits: in none for one segment, in
-one for two, and so on. The chain's first two links are the key of a shuffle. Longer chains prune the pairs within
-a bucket, and only what is left gets the full Hamming check.
+one for two, and so on. The chain's first links are the key of a shuffle: two, or more where there are so many
+fingerprints that unrelated ones would crowd every bucket. Longer chains prune the pairs within a bucket, and only what
+is left gets the full Hamming check.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,29 +21,36 @@ from cartlake.llm.batches import whole_groups
 from cartlake.llm.corpus import stage
 from cartlake.llm.tasks import map_batches
 from cartlake.operators.joins import lookup
+from cartlake.sources import frames
 
 BUCKET_CAPACITY = 512
-# The one bit in which the second segment may differ lies in one of this many blocks; each key leaves one block out.
+# A segment has this many blocks. A key leaves out one block for each bit in which its chain may differ.
 _BLOCKS = 4
+_MAX_KEY_SEGMENTS = 4
+# Roughly how many other members a bucket has when comparing a fingerprint with them costs as much as shuffling it.
+_MEMBERS_PER_SHUFFLE = 128
 
 
-def spanning_links(fingerprints: DataFrame, distance: int, capacity: int = BUCKET_CAPACITY) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, distance: int, capacity: int = BUCKET_CAPACITY, key_segments: int | None = None
+) -> DataFrame:
     """Edges `a`, `b` that connect exactly those distinct `fingerprint`s which a path of near pairs connects.
 
     Tasks emit a spanning forest of the near pairs they find, so a dense cluster gives few edges per member.
+    `key_segments` is by default the `cheapest_key` for their number. Neither it nor `capacity` changes the groups.
     """
     if not 0 <= distance < 32:
         raise ValueError("the bit distance must be from 0 to 31")
-    segments = np.array_split(np.arange(64), max(distance + 1, 2))
-    rings = [segments[start:] + segments[:start] for start in range(len(segments))]
-    chains = np.bitwise_or.accumulate([[_mask(segment) for segment in ring] for ring in rings], axis=1)
-    keys = [
-        F.struct(F.lit(start).alias("start"), F.lit(int(mask.view(np.int64))).cast("long").alias("mask"))
+    rings, key_segments = _rings(distance), key_segments or cheapest_key(fingerprints.count(), distance)
+    chains = np.bitwise_or.accumulate(np.array([list(map(_mask, ring)) for ring in rings], np.uint64), axis=1)
+    keys = (
+        {"start": start, "mask": int(np.uint64(mask).view(np.int64))}
         for start, ring in enumerate(rings)
-        for mask in {chains[start, 1] & ~_mask(block) for block in np.array_split(ring[1], _BLOCKS)}
-    ]
+        for mask in _key_masks(ring, key_segments, distance)
+    )
+    keyed = fingerprints.select("fingerprint", F.inline(frames.array(keys, "struct<start: int, mask: long>")))
     bucket = F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    members = fingerprints.select("fingerprint", F.inline(F.array(*keys))).withColumn("bucket", bucket).drop("mask")
+    members = keyed.withColumn("bucket", bucket).drop("mask")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile"):
@@ -56,8 +65,39 @@ def spanning_links(fingerprints: DataFrame, distance: int, capacity: int = BUCKE
     return map_batches(tiled, link, "a long, b long").distinct()
 
 
-def _mask(bits: np.ndarray) -> np.uint64:
-    return np.uint64(sum(1 << int(bit) for bit in bits))
+def cheapest_key(count: int, distance: int) -> int:
+    """The segments in a key that make the least work for `count` fingerprints: more keys, but smaller buckets."""
+
+    def work(length: int) -> float:
+        masks = (mask for ring in _rings(distance) for mask in _key_masks(ring, length, distance))
+        return sum(1 + count / 2 ** mask.bit_count() / _MEMBERS_PER_SHUFFLE for mask in masks)
+
+    return min(range(2, _MAX_KEY_SEGMENTS + 1), key=work)
+
+
+def _rings(distance: int) -> list[list[np.ndarray]]:
+    """The bit numbers of the segments, in order from each one on."""
+    segments = np.array_split(np.arange(64), max(distance + 1, 2))
+    return [segments[start:] + segments[:start] for start in range(len(segments))]
+
+
+def _key_masks(ring: list[np.ndarray], length: int, distance: int) -> list[int]:
+    """Masks of the first `length` segments. Fingerprints whose chains keep their budgets are equal under one."""
+    choices = {(0, 0)}
+    for size, segment in enumerate(ring[:length], 1):
+        budget, blocks = size * distance // len(ring), list(map(_mask, np.array_split(segment, _BLOCKS)))
+        choices = {
+            (mask | sum(kept), left_out + more)
+            for mask, left_out in choices
+            for more in range(min(budget - left_out, _BLOCKS) + 1)
+            for kept in combinations(blocks, _BLOCKS - more)
+        }
+    # A mask that leaves out fewer blocks than it may finds only pairs that another finds too.
+    return sorted(mask for mask, left_out in choices if left_out == budget)
+
+
+def _mask(bits: np.ndarray) -> int:
+    return sum(1 << int(bit) for bit in bits)
 
 
 def _tiles(members: DataFrame, capacity: int) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from cartlake.llm import queries
-from cartlake.llm.pigeonring import spanning_links
+from cartlake.llm.pigeonring import cheapest_key, spanning_links
 from cartlake.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import documents, prose, rows_with_repeats
 from tests.support import assert_same_rows, frame, read_table
@@ -40,8 +40,21 @@ def grouped(rows: list[tuple]) -> list[tuple]:
     return [(i, value, min((j for j, other in named if other in group[value]), default=None)) for i, value in prints]
 
 
-@pytest.mark.parametrize(("distance", "capacity"), [(4, 512), (4, 16), (0, 512), (1, 512), (9, 512)])
-def test_links_connect_what_all_near_pairs_connect(spark, distance, capacity):
+@pytest.mark.parametrize(
+    ("distance", "options"),
+    [
+        (4, {}),
+        (4, {"capacity": 16}),
+        (0, {}),
+        (1, {}),
+        (9, {}),
+        (4, {"key_segments": 3, "capacity": 16}),
+        (4, {"key_segments": 4}),
+        (1, {"key_segments": 4}),
+        (9, {"key_segments": 3}),
+    ],
+)
+def test_links_connect_what_all_near_pairs_connect(spark, distance, options):
     draw, values = random.Random(distance), set()
 
     def flipped(value: int, bits: int) -> int:
@@ -51,10 +64,14 @@ def test_links_connect_what_all_near_pairs_connect(spark, distance, capacity):
         values |= {centre := draw.getrandbits(64), flipped(centre, distance), flipped(centre, distance + 1)}
     values |= {flipped(0, draw.randint(0, 5)) for _ in range(300)}
     signed = [(value - (value >> 63 << 64),) for value in values]
-    links = spanning_links(frame(spark, "fingerprint long", signed), distance, capacity).collect()
+    links = spanning_links(frame(spark, "fingerprint long", signed), distance, **options).collect()
     assert groups_of(values, ((a % 2**64, b % 2**64) for a, b in links)) == near_groups(values, distance)
 
 
+def test_keys_lengthen_before_unrelated_fingerprints_crowd_the_buckets():
+    assert [cheapest_key(count, 4) for count in (0, 10**8, 10**10, 10**13)] == [2, 2, 3, 4]
+
+
 def test_groups_equal_brute_force(spark):
     words = prose(7, 3000).split()
     rows = [*rows_with_repeats(), *((500 + cut, " ".join(words[20 * cut :])) for cut in range(30))]
