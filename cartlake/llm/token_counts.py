@@ -4,27 +4,30 @@ from __future__ import annotations
 
 import math
 import os
-from array import array
-from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from cartlake.llm import corpus
-from cartlake.llm.batches import offsets_of, text_bytes
+from cartlake.llm.batches import offsets_of, slices, text_bytes
 from cartlake.llm.tasks import array_function
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-TRIE_NODES = 1_000_000
+# Longer pre-tokens share hardly any of their path, and are scored one by one.
+TRIE_DEPTH = 64
 
 _SPACE_MARK = "▁"
-# Pre-tokens hardly ever share a longer prefix than this, so deeper scores are computed but not stored.
-_STORED_DEPTH = 64
+_TEXT_BYTES_PER_TRIE = 12 << 20
+_CODE_POINTS = 0x110000
+# The first code points that take one, two, three and four bytes.
+_FIRST_OF_UTF8_LENGTH = (0, 0x80, 0x800, 0x10000)
+_NO_PIECE = -1
 # A character outside the vocabulary scores this much below the rarest piece.
 _UNKNOWN_PENALTY = 10
 
@@ -49,72 +52,103 @@ class Vocabulary:
         return cls(dict(zip(pieces, scores)), any(map(model.is_byte, range(len(model)))))
 
 
-class PrefixTrie:
-    """Pre-tokens by their prefixes. A node has the best forward score of its prefix and the tokens on that path.
+@dataclass(frozen=True)
+class TrieLevel:
+    """The nodes of one depth, by `parent` and `character`, and the `terminal` node of each pre-token that `ended`."""
+
+    parent: np.ndarray
+    character: np.ndarray
+    ended: np.ndarray
+    terminal: np.ndarray
+
+
+def trie_levels(pretokens: pa.Array) -> Iterator[TrieLevel]:
+    """Insert all the pre-tokens in one trie, a depth at a time. Nodes are numbered within their depth."""
+    characters = np.frombuffer(text_bytes(pretokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    sizes = pc.utf8_length(pretokens).to_numpy()
+    starts, rows = offsets_of(sizes), np.flatnonzero(sizes)
+    node = np.zeros_like(rows)
+    for depth in range(sizes.max(initial=0)):
+        edges, node = np.unique(node * _CODE_POINTS + characters[starts[rows] + depth], return_inverse=True)
+        ends = sizes[rows] == depth + 1
+        yield TrieLevel(*np.divmod(edges, _CODE_POINTS), rows[ends], node[ends])
+        rows, node = rows[~ends], node[~ends]
 
-    A forward score depends on the prefix alone, so it is computed once, when the node is made, for all pre-tokens
-    that start so. The count at a pre-token's terminal node is its answer. A full trie starts over.
+
+class Segmenter:
+    """Counts the tokens in the best segmentation; of equally likely ones, that with the shortest last piece.
+
+    A forward score depends on the prefix alone, so it is computed once for each trie node, however many pre-tokens
+    start so. A node also has the tokens on its best path, and the count at a terminal node is its pre-token's answer.
     """
 
-    def __init__(self, vocabulary: Vocabulary, max_nodes: int = TRIE_NODES):
-        self._byte_fallback, self._max_nodes = vocabulary.byte_fallback, max_nodes
+    def __init__(self, vocabulary: Vocabulary, trie_depth: int = TRIE_DEPTH):
+        self._byte_fallback, self._trie_depth = vocabulary.byte_fallback, trie_depth
         self._unknown = min(vocabulary.scores.values(), default=0) - _UNKNOWN_PENALTY
-        self._longest = max(map(len, vocabulary.scores), default=1)
-        # Looking back from a position can stop as soon as no piece ends in the characters seen.
-        self._endings = {piece[cut:]: -math.inf for piece in vocabulary.scores for cut in range(len(piece))}
-        self._endings |= vocabulary.scores
-        self._clear()
-
-    def __len__(self) -> int:
-        return len(self._scores)
-
-    def count(self, pretoken: str) -> int:
-        """The tokens in the best segmentation; of equally likely ones, that with the shortest last piece."""
-        if len(self) > self._max_nodes:
-            self._clear()
-        path, node, children = [0], 0, self._children
+        self._prefixes = {piece[:end]: -math.inf for piece in vocabulary.scores for end in range(1, len(piece))}
+        self._prefixes |= vocabulary.scores
+        # A state is a prefix of a piece. In this order the edges into the states ascend, so they can be searched.
+        ordered = sorted(self._prefixes, key=lambda prefix: (len(prefix), prefix))
+        state = {prefix: number for number, prefix in enumerate(["", *ordered])}
+        edges = (state[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) for prefix in ordered)
+        self._edges = np.array([-1, *edges, np.iinfo(np.int64).max])
+        self._scores = np.array([-math.inf, *map(self._prefixes.get, ordered), -math.inf])
+
+    def counts(self, pretokens: pa.Array) -> np.ndarray:
+        fits, counts = pc.utf8_length(pretokens).to_numpy() <= self._trie_depth, np.zeros(len(pretokens), np.int64)
+        counts[fits] = self._terminal_counts(pretokens.filter(fits))
+        counts[~fits] = [self._count_alone(pretoken) for pretoken in pretokens.filter(~fits).to_pylist()]
+        return counts
+
+    def _terminal_counts(self, pretokens: pa.Array) -> np.ndarray:
+        """`begun` has the pieces under way, shortest first: by node, the state, and the score and tokens before."""
+        counts, score, tokens, begun = np.zeros(len(pretokens), np.int64), np.zeros(1), np.zeros(1, np.int64), []
+        for level in trie_levels(pretokens):
+            pieces, begun = [(np.zeros_like(tokens), score, tokens), *begun], []
+            score = score[level.parent] + self._unknown
+            tokens = tokens[level.parent] + self._fallback_tokens(level.character)
+            for piece in pieces:
+                state, score_before, tokens_before = (values[level.parent] for values in piece)
+                state = self._advanced(state, level.character)
+                reached = score_before + self._scores[state]
+                score, tokens = np.maximum(reached, score), np.where(reached > score, tokens_before + 1, tokens)
+                if (state != _NO_PIECE).any():
+                    begun.append((state, score_before, tokens_before))
+            counts[level.ended] = tokens[level.terminal]
+        return counts
+
+    def _advanced(self, state: np.ndarray, character: np.ndarray) -> np.ndarray:
+        alive, after = np.flatnonzero(state != _NO_PIECE), np.full_like(state, _NO_PIECE)
+        edges = state[alive] * _CODE_POINTS + character[alive]
+        found = np.searchsorted(self._edges, edges)
+        after[alive] = np.where(self._edges[found] == edges, found, _NO_PIECE)
+        return after
+
+    def _fallback_tokens(self, character: np.ndarray) -> np.ndarray | int:
+        return np.searchsorted(_FIRST_OF_UTF8_LENGTH, character, "right") if self._byte_fallback else 1
+
+    def _count_alone(self, pretoken: str) -> int:
+        """The same recurrence along a single path."""
+        score, tokens, begun = 0.0, 0, []
         for character in pretoken:
-            node = children.get(node << 21 | ord(character))
-            if node is None:
-                return self._extend(pretoken, path)
-            path.append(node)
-        return self._counts[node]
-
-    def _extend(self, pretoken: str, path: list[int]) -> int:
-        node, endings, scores, counts = path[-1], self._endings, self._scores, self._counts
-        behind = deque(((scores[n], counts[n]) for n in path), self._longest)
-        for end in range(len(path), len(pretoken) + 1):
-            character, start = pretoken[end - 1], end
-            best, tokens = behind[-1]
-            best, tokens = best + self._unknown, tokens + (len(character.encode()) if self._byte_fallback else 1)
-            for score, count in reversed(behind):
-                start -= 1
-                piece = endings.get(pretoken[start:end])
-                if piece is None:
-                    break
-                if score + piece > best:
-                    best, tokens = score + piece, count + 1
-            behind.append((best, tokens))
-            if end <= _STORED_DEPTH:
-                edge, node = node << 21 | ord(character), len(scores)
-                self._children[edge] = node
-                scores.append(best)
-                counts.append(tokens)
+            pieces, begun = [("", score, tokens), *begun], []
+            score, tokens = score + self._unknown, tokens + (len(character.encode()) if self._byte_fallback else 1)
+            for prefix, score_before, tokens_before in pieces:
+                if (gain := self._prefixes.get(prefix := prefix + character)) is not None:
+                    begun.append((prefix, score_before, tokens_before))
+                    if score_before + gain > score:
+                        score, tokens = score_before + gain, tokens_before + 1
         return tokens
 
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0]), array("i", [0])
-
 
-def count_tokens(docs: DataFrame, model_file: str | None = None, trie_nodes: int = TRIE_NODES) -> DataFrame:
+def count_tokens(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Add `n_pretokens` and `n_tokens`, without marks for start and end. Nothing is shuffled.
 
     `model_file` is a SentencePiece model on the submitting machine, by default `DEFAULT_MODEL` in the folder that
     TOKENIZER_DIR names. A text is normalised as the model says, and a pre-token is a run of spaces with the
     characters up to the next. A null or empty text has none. The rules in `cartlake.llm` cover other odd input.
 
-    Each task keeps one trie of at most about `trie_nodes` nodes. The counts do not depend on that.
+    A trie holds the distinct pre-tokens of some megabytes of text, so memory does not grow with the corpus.
     """
     path = Path(model_file) if model_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     serialised = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
@@ -122,13 +156,12 @@ def count_tokens(docs: DataFrame, model_file: str | None = None, trie_nodes: int
     @array_function("n_pretokens long, n_tokens long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SentencePieceProcessor(model_proto=serialised.value)
-        trie = PrefixTrie(Vocabulary.of(model), trie_nodes)
-        for texts in batches:
+        segmenter = Segmenter(Vocabulary.of(model))
+        for texts in (part for batch in batches for part in slices(batch, _TEXT_BYTES_PER_TRIE)):
             normal = (model.normalize(text.as_py()).replace(_SPACE_MARK, " ") for text in texts)
             pretokens, offsets = _pretokens(pa.array(normal, pa.large_string()))
             coded = pretokens.dictionary_encode()
-            counts = np.fromiter(map(trie.count, coded.dictionary.to_numpy(False)), np.int64)
-            totals = offsets_of(counts[coded.indices.to_numpy()])[offsets]
+            totals = offsets_of(segmenter.counts(coded.dictionary)[coded.indices.to_numpy()])[offsets]
             yield pa.StructArray.from_arrays([np.diff(offsets), np.diff(totals)], ["n_pretokens", "n_tokens"])
 
     return corpus.with_fields(docs, count(corpus.text()))

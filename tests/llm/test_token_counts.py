@@ -4,11 +4,12 @@ import os
 import re
 from pathlib import Path
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from cartlake.llm.token_counts import DEFAULT_MODEL, PrefixTrie, Vocabulary, count_tokens
+from cartlake.llm.token_counts import DEFAULT_MODEL, Segmenter, Vocabulary, count_tokens, trie_levels
 from tests.llm.corpora import documents, odd_rows
 from tests.support import assert_same_rows
 
@@ -35,15 +36,22 @@ def viterbi_count(text: str, vocabulary: Vocabulary) -> int:
 
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=10)), st.sampled_from([3, 1000]))
-def test_the_trie_counts_the_best_of_all_segmentations(words, max_nodes):
-    trie = PrefixTrie(TOY, max_nodes)
-    assert [trie.count(word) for word in words] == [max(segmentations(word))[1] for word in words]
+def test_the_trie_counts_the_best_of_all_segmentations(words, trie_depth):
+    counts = Segmenter(TOY, trie_depth).counts(pa.array(words, pa.string()))
+    assert counts.tolist() == [max(segmentations(word))[1] for word in words]
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = PrefixTrie(TOY)
-    assert [trie.count(word) for word in ("abab", "abaa", "ab", "abab", "abé")] == [2, 3, 1, 2, 3]
-    assert len(trie) == len({"", "a", "ab", "aba", "abab", "abaa", "abé"})
+    words = pa.array(["abab", "abaa", "ab", "abab", "abé"])
+    assert Segmenter(TOY).counts(words).tolist() == [2, 3, 1, 2, 3]
+    assert sum(len(level.parent) for level in trie_levels(words)) == len({"a", "ab", "aba", "abab", "abaa", "abé"})
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abc\0\x7f\x80\u07ff\u0800\U00010000", max_size=12)), st.booleans())
+def test_ties_and_unknown_characters_count_alike_inside_and_outside_the_trie(words, byte_fallback):
+    tied, pretokens = Vocabulary({"a": -1, "b": -1, "ab": -2, "abc": -3}, byte_fallback), pa.array(words, pa.string())
+    assert Segmenter(tied).counts(pretokens).tolist() == Segmenter(tied, trie_depth=0).counts(pretokens).tolist()
 
 
 def test_counts_equal_a_search_over_whole_texts(spark):
