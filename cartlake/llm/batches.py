@@ -14,6 +14,8 @@ Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
 # Working arrays take tens of bytes per byte of text; at this size they stay in the processor's cache.
 SLICE_BYTES = 1 << 20
+# Words up to this length are hashed together, in one pass for every eight bytes. Longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 32
 
 
 def slices(rows: Rows, max_bytes: int = SLICE_BYTES, max_rows: int = 10_000) -> Iterator[Rows]:
@@ -65,6 +67,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _avalanche(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix in which every bit depends on all input bits: SplitMix64's finalizer (Steele et al., 2014)."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
 def rolling(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine each `width` consecutive values in log(width) passes. The combined parts may overlap."""
     covered = 1
@@ -85,9 +94,17 @@ class Words:
         self.counts = np.diff(self.offsets)
 
     def hashes(self) -> np.ndarray:
-        coded = self.values.cast(pa.large_binary()).dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-        return distinct[coded.indices.to_numpy()]
+        """A 64-bit hash of all the bytes of each word."""
+        data, offsets = text_bytes(self.values)
+        eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+        starts, sizes = offsets[:-1], np.diff(offsets)
+        hashes, rows = scramble(sizes.view(np.uint64)), slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            foreign_bits = (8 * np.maximum(done + 8 - sizes[rows], 0)).view(np.uint64)
+            hashes[rows] = _avalanche(hashes[rows] ^ (eights[starts[rows] + done] << foreign_bits))
+            rows = np.flatnonzero(sizes > done + 8)
+        hashes[rows] = [xxhash.xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]]) for row in rows]
+        return hashes
 
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """For each non-empty range of words, their UTF-8 bytes joined by one space."""
