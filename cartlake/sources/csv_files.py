@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cartlake.entities import ENTITY_NAMES
 from cartlake.functions import csv_text
-from cartlake.functions.rules import first_label
 from cartlake.operators import lineage
 from cartlake.operators.joins import lookup
 from cartlake.sources import landing
@@ -90,6 +89,34 @@ def _shelf() -> Column:
 
 def _chunks(blocks: DataFrame) -> DataFrame:
     """For each block: the bytes it has `handed_back`, the text `handed_in` by later ones, and its file's header."""
+    chunks = _seamless(blocks) if blocks.where("chunk > 0").isEmpty() else _mended(blocks)
+    file = Window.partitionBy(*FILE_COLUMNS)
+    opening = F.max(F.concat("opening", "handed_in")).over(file)
+    # A file of three bytes may be a byte-order mark alone, which is no line.
+    has_changed = (F.max("chunk").over(file) < 0) & (F.col("file_size") > 3)
+    problem = F.coalesce("problem", F.when(has_changed, "changed while it was read"))
+    return (
+        chunks.withColumns({"opening": opening, "problem": problem})
+        .withColumn("header", csv_text.header_names(csv_text.records(F.col("opening"))))
+        .select(*CHUNK_KEY, "handed_back", "handed_in", "has_header", "header", "problem")
+    )
+
+
+def _seamless(blocks: DataFrame) -> DataFrame:
+    """What `_mended` would find when every file's lines fit one block: nothing is handed over."""
+    has_header = csv_text.has_record(F.col("text"))
+    return blocks.select(
+        *CHUNK_KEY,
+        F.lit(0).alias("handed_back"),
+        F.lit("").alias("handed_in"),
+        has_header.alias("has_header"),
+        F.when(has_header, csv_text.first_record(F.col("text"))).alias("opening"),
+        F.lit(None).cast("string").alias("problem"),
+    )
+
+
+def _mended(blocks: DataFrame) -> DataFrame:
+    """What each block hands over to keep records whole, and the `opening` lines of the one that has the header."""
     states, text = _states(blocks), F.col("text")
     continues = F.col("handed_back") > 0
     needed = states.where((continues | F.col("has_header")) & F.isnull("problem"))
@@ -105,14 +132,7 @@ def _chunks(blocks: DataFrame) -> DataFrame:
         .groupBy(*CHUNK_KEY)
         .agg(F.sort_array(F.collect_list("piece"))["head"].alias("heads"), F.max("opening").alias("opening"))
     )
-    opening = F.max(F.concat("opening", "handed_in")).over(Window.partitionBy(*FILE_COLUMNS))
-    return (
-        states.join(seams, CHUNK_KEY, "left")
-        .withColumn("handed_in", F.concat_ws("", "heads"))
-        .withColumn("opening", opening)
-        .withColumn("header", csv_text.header_names(csv_text.records(F.col("opening"))))
-        .select(*CHUNK_KEY, "handed_back", "handed_in", "has_header", "header", "problem")
-    )
+    return states.join(seams, CHUNK_KEY, "left").withColumn("handed_in", F.concat_ws("", "heads"))
 
 
 def _states(blocks: DataFrame) -> DataFrame:
@@ -138,17 +158,13 @@ def _states(blocks: DataFrame) -> DataFrame:
     is_closed_later = chunk <= F.max(F.when(F.col("closes"), chunk)).over(whole)
     handed_back = F.when(starts_inside & is_closed_later, F.coalesce("rest_bytes", "bytes")).otherwise(0)
     began_in = F.max(F.when((F.col("handed_back") == 0) | F.isnotnull("rest_bytes"), chunk)).over(before)
-    problems = {
-        "has a record that is too long": F.max("record_bytes").over(whole) > MAX_RECORD_BYTES,
-        # A file of three bytes may be a byte-order mark alone, which is no line.
-        "changed while it was read": (F.max(chunk).over(whole) < 0) & (F.col("file_size") > 3),
-    }
+    problem = F.when(F.max("record_bytes").over(whole) > MAX_RECORD_BYTES, "has a record that is too long")
     has_header = chunk.eqNullSafe(F.min(F.when(F.col("has_record"), chunk)).over(whole))
     return (
         flags.withColumn("flipped", flipped)
         .withColumn("handed_back", handed_back)
         .withColumn("began_in", began_in)
         .withColumn("record_bytes", F.sum("handed_back").over(Window.partitionBy(*FILE_COLUMNS, "began_in")))
-        .withColumns({"has_header": has_header, "problem": first_label(problems, None)})
+        .withColumns({"has_header": has_header, "problem": problem})
         .select(*CHUNK_KEY, "handed_back", "began_in", "has_header", "problem")
     )

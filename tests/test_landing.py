@@ -113,6 +113,15 @@ def test_files_of_any_size_give_the_same_records(spark, lake, monkeypatch, block
     assert_same_rows(counts, [("note", 4, 1, 1), ("", 1, 0, 0)])
 
 
+@pytest.mark.parametrize("block_bytes", [landing.BLOCK_BYTES, 16], ids=["one block", "many blocks"])
+def test_a_file_that_changes_after_it_was_listed_is_reported(lake, monkeypatch, block_bytes):
+    monkeypatch.setattr(landing, "BLOCK_BYTES", block_bytes)
+    run, files = land_run(lake.root, "2018-08-01", order_reviews=AWKWARD_REVIEWS), lake.landing()
+    (run / "shop_sellers_export.csv").write_text("seller_id\ns1\n")
+    unsound = CsvFiles(files).files.select("entity", "problem").dropna()
+    assert_same_rows(unsound, [("sellers", "changed while it was read")])
+
+
 HARD_FILES = {
     '\ufeff\n\r\n"a\nb",c\n"l1\r\nl2",x\r\n\r\n2018-01-02,\r\n': [["l1\r\nl2", "x"], ["2018-01-02", ""]],
     'a,b\n1,"never closed\n2,plain\n3,""\n4,last': [["1", '"never closed'], ["2", "plain"], ["3", ""], ["4", "last"]],
