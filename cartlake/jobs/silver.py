@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -75,19 +76,20 @@ def load_silver(
     seen = {entity: lake.silver(entity).progress() for entity in present}
     changed = {e: [run for run, state in files[e].items() if seen[e].get(f"files/{run}") != state] for e in present}
     stale = [entity for entity in present if changed[entity] or _lacks_columns(lake, entity)]
-    report = SilverReport(_due_runs({entity: visible(entity, changed[entity]) for entity in stale}, seen), skipped)
-    batches = {entity: visible(entity, report.merged_runs[entity]) for entity in stale}
+    bronze = {entity: visible(entity, changed[entity]) for entity in stale}
+    # The quarantine comes before the merges, because a run is not looked at again once its merge is published.
+    preparations = [lambda: _due_runs(bronze, seen), lambda: quarantine(lake, bronze)]
+    due_runs, _ = run_concurrently(lake.spark, operator.call, preparations)
+    report = SilverReport(due_runs, skipped)
 
     def merge(entity: Entity) -> None:
         progress = {f"files/{run}": state for run, state in files[entity].items()}
         progress |= {f"rows/{run.run_date}": str(run.rows) for run in report.due_runs[entity]}
-        merge_entity(lake, entity, batches[entity], {**seen[entity], **progress})
+        batch = bronze[entity].where(F.col("run_date").isin(report.merged_runs[entity]))
+        merge_entity(lake, entity, batch, {**seen[entity], **progress})
         log.info("merged %d runs into silver %s", len(report.due_runs[entity]), entity.name)
 
-    if batches:
-        # First, because a run is not looked at again once its merge is published.
-        quarantine(lake, batches)
-        run_concurrently(lake.spark, merge, batches)
+    run_concurrently(lake.spark, merge, stale)
     catalog.keep_current(lake, [tables.QUARANTINE, *(tables.SILVER[entity] for entity in present)])
     return report
 
@@ -113,8 +115,9 @@ def merge_entity(lake: Lakehouse, entity: Entity, bronze: DataFrame, progress: P
 
 def quarantine(lake: Lakehouse, bronze: Mapping[Entity, DataFrame]) -> None:
     """Store the rows with a null key, which no merge could ever match, once per load of their file."""
-    rejects = union_all(silver.rejects(entity, rows) for entity, rows in bronze.items())
-    append_new(lake.table(tables.QUARANTINE), rejects, identity=["entity", *AUDIT_COLUMNS])
+    if bronze:
+        rejects = union_all(silver.rejects(entity, rows) for entity, rows in bronze.items())
+        append_new(lake.table(tables.QUARANTINE), rejects, identity=["entity", *AUDIT_COLUMNS])
 
 
 def _stamped(rows: DataFrame, table: Table) -> DataFrame:

@@ -114,8 +114,11 @@ class Lakehouse:
 
     def bronze(self, entity: Entity, runs: Collection[str] | None = None) -> DataFrame:
         """The raw rows of the given runs or of all. A column is null in rows whose file lacked it."""
-        rows = self._read_bronze(self.ingested_folders(runs, entity), self._bronze_schema(entity))
-        return _with_history(rows, self._history.bronze(entity, runs) if self._has_history(entity) else None)
+        folders = self.ingested_folders(runs, entity)
+        earlier = self._history.bronze(entity, runs) if self._has_history(entity) else None
+        if earlier is not None and not folders and earlier.columns == [*self.bronze_columns(entity), *AUDIT_COLUMNS]:
+            return earlier
+        return _with_history(self._read_bronze(folders, self._bronze_schema(entity)), earlier)
 
     def bronze_stream(self, entity: Entity, **options: str) -> DataFrame:
         """The same rows as they arrive, with the columns that are known when the stream starts."""
