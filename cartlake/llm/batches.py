@@ -67,7 +67,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _avalanche(values: np.ndarray) -> np.ndarray:
+def avalanche(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix in which every bit depends on all input bits: SplitMix64's finalizer (Steele et al., 2014)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -101,7 +101,7 @@ class Words:
         hashes, rows = scramble(sizes.view(np.uint64)), slice(None)
         for done in range(0, _SHORT_WORD_BYTES, 8):
             foreign_bits = (8 * np.maximum(done + 8 - sizes[rows], 0)).view(np.uint64)
-            hashes[rows] = _avalanche(hashes[rows] ^ (eights[starts[rows] + done] << foreign_bits))
+            hashes[rows] = avalanche(hashes[rows] ^ (eights[starts[rows] + done] << foreign_bits))
             rows = np.flatnonzero(sizes > done + 8)
         hashes[rows] = [xxhash.xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]]) for row in rows]
         return hashes

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +17,6 @@ def bits(column: str) -> Column:
     return F.expr(" | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in _SHIFTS))
 
 
-def slots_and_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """`slot` and `bits` of an array of unsigned hashes."""
-    single = (np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63)) for shift in _SHIFTS)
-    return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64), reduce(np.bitwise_or, single)
-
-
 def possibly_among(rows: DataFrame, members: DataFrame, column: str) -> DataFrame:
     """All rows whose hash a member has, and a few others. Only the filter is broadcast, and no row is shuffled."""
     words = members.groupBy(slot(column)).agg(F.bit_or(bits(column)).alias("word"))

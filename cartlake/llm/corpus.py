@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from cartlake.sources.files import Folder
 
 # Rows that agree in these columns have the same id and text, and so the same results.
 KEY = ("key_id", "key_text")
+# Parquet options for rows of megabytes that are compressed already.
+PACKED_ROWS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 
 _SETTINGS = {
     # Batches are sized for short rows by default; those of documents would take hundreds of megabytes.
@@ -23,6 +27,7 @@ _SETTINGS = {
 # A byte of text costs far more to process than to read, so row groups are small enough to keep all cores busy.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS = 100_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -96,17 +101,43 @@ def labelled_sample(rows: DataFrame, label: Column, per_label: int) -> DataFrame
     return chosen.drop("cutoff").distinct()
 
 
-def stage(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+def stage(rows: DataFrame, folder: Folder | None = None, **options: str) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder. It replaces their shuffles, whose files are freed."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
-        return lineage.stage(rows, folder=folder, **_PARQUET_OPTIONS)
-    finally:
-        conf.set(_FREE_SHUFFLES, before)
+    with _freeing_shuffles(rows.sparkSession):
+        return lineage.stage(rows, folder=folder, **_PARQUET_OPTIONS | options)
 
 
 def workspace(spark: SparkSession) -> AbstractContextManager[lineage.Stage]:
     """A `stage` function for tables that are needed only inside the block, and are removed at its end."""
     return lineage.workspace(spark, stage)
+
+
+@contextmanager
+def bucketed_table(spark: SparkSession, schema: str, key: str, buckets: int) -> Iterator[lineage.Stage]:
+    """A function that appends packed rows to a new table in the shared folder, and returns all its rows so far.
+
+    Those are grouped or joined by `key` without a shuffle. Only the table's catalog entry ends with the block.
+    """
+    name, path = f"cartlake_{uuid.uuid4().hex}", f"{Folder.scratch(spark).uri}/table"
+
+    def append(rows: DataFrame) -> DataFrame:
+        with _freeing_shuffles(spark):
+            rows.write.insertInto(name)
+        return spark.table(name)
+
+    empty = spark.createDataFrame([], schema).limit(0).write.bucketBy(min(buckets, _MAX_BUCKETS), key)
+    empty.saveAsTable(name, "parquet", path=path, **_PARQUET_OPTIONS | PACKED_ROWS)
+    try:
+        yield append
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)

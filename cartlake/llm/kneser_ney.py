@@ -1,8 +1,7 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), estimated and applied by joins.
 
-The log-probability of a word is a sum that telescopes: that of an unknown word, plus the log back-off mass of each
-known context before it, plus what each known n-gram ending in it gains over backing off. So the model is one table
-of n-grams with additive weights, sharded by their hash, and a text's score is the sum over its rows in that table.
+The model is a sharded table with the counts of every n-gram of its training text; nothing is pruned. A block of
+documents fetches the counts of its distinct n-grams from the shards, and works out its words' probabilities from them.
 """
 
 from __future__ import annotations
@@ -10,175 +9,123 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm import bloom, corpus
-from cartlake.llm.batches import Words, offsets_of, slices
+from cartlake.llm import corpus, ngram_counts
+from cartlake.llm.batches import offsets_of
 from cartlake.llm.corpus import KEY
+from cartlake.llm.ngram_counts import COUNT, FOLLOWERS, SHARD_WORDS, TOTAL, NgramCounts
+from cartlake.llm.packing import pack, unpack
 from cartlake.llm.tasks import map_batches
-from cartlake.operators.joins import lookup, union_all
+from cartlake.llm.word_codes import SMALL_CODE_BYTES, blocks_of
+from cartlake.operators.joins import union_all
 
 ORDER = 3
 
-# Arbitrary numbers that stand for the start and the end of a text among the 64-bit hashes of words.
-_BEGIN, _END = np.uint64(0x6A09E667F3BCC908), np.uint64(0xBB67AE8584CAA73B)
-# An n-gram's key is the exclusive or of its words, each rotated by this many bits more than the next.
-_ROTATION = 11
-# The model is joined in this many parts, one after another, so that only one part's shuffle is on disk at a time.
-_JOIN_PASSES = 3
+# A join moves about three times the bytes of its texts, so a corpus is joined in waves, one after another.
+_MAX_WAVES = 10
+_LEAST_WAVE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
-class NgramModel:
-    """`weights` has each known n-gram's `key`, its `weight`, and how often it was `seen` in training."""
+class Smoothing:
+    """`discounts` has a row for each length, for counts of 0, 1, 2 and more.
+
+    `word_total` sums the counts of single words, and `unknown` is the probability of a word that has none.
+    """
+
+    discounts: np.ndarray
+    word_total: int
+    unknown: float
 
-    order: int
-    log_unknown: float
-    weights: DataFrame
+    def probabilities(self, counts: np.ndarray, columns: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The probability of the word at each of the `places`, from what `counts_by_place` returns."""
+        count, total = counts[COUNT], counts[TOTAL]
+        kept = count - self.discounts[:, np.minimum(count, 3)]
+        probability = kept[0, columns[0, places]] / max(self.word_total, 1) + self.unknown
+        for level in range(1, len(columns)):
+            contexts = columns[level - 1, places - 1]
+            # An unknown context passes on all of its mass.
+            freed = sum(map(np.multiply, self.discounts[level, 1:], counts[FOLLOWERS])) + (total == 0)
+            mass = kept[level, columns[level, places]] + freed[contexts] * probability
+            probability = mass / np.maximum(total[contexts], 1)
+        return probability
 
 
-def train(texts: DataFrame, order: int = ORDER) -> NgramModel:
+@dataclass(frozen=True)
+class NgramModel:
+    counts: NgramCounts
+    smoothing: Smoothing
+
+
+def train(texts: DataFrame, order: int = ORDER, shard_words: int = SHARD_WORDS) -> NgramModel:
     """Estimate a model from every row's `text`. Words are split at ASCII white space and left unchanged.
 
     All unknown words share one place in the vocabulary. Without any text, every probability is one.
+    `shard_words` sizes the work of a task, and changes no score.
     """
     if not 1 <= order <= 6:
         raise ValueError("the order must be from 1 to 6")
-    names = [f"word{place}" for place in range(order)]
-    with corpus.workspace(texts.sparkSession) as stage:
-        counts = [stage(_ngrams(texts, names).groupBy(*names).count().withColumn("seen", F.col("count")))]
-        for dropped in range(1, order):
-            continuations = F.count("*").alias("count"), F.sum("seen").alias("seen")
-            counts.append(stage(counts[-1].groupBy(*names[dropped:]).agg(*continuations)))
-
-        uniform, shorter, parts = 1 / (counts[-1].count() + 1), None, []
-        for length, counted in enumerate(reversed(counts), 1):
-            words = names[-length:]
-            keys = {"key": _key(words), "context": _key(words[:-1]), "suffix": _key(words[1:])}
-            grams = counted.withColumns(keys | {"discount": _discount(counted)})
-            contexts = grams.groupBy("context").agg(
-                F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
-            )
-            if shorter is None:
-                _, total, backoff = contexts.first() or (None, 1, 1)
-                unknown = backoff * uniform
-                grams = grams.withColumns({"total": F.lit(total), "backed_off": F.lit(unknown)})
-            else:
-                contexts = stage(contexts)
-                grams = lookup(lookup(grams, contexts, "context"), shorter, "suffix")
-                grams = grams.withColumn("backed_off", F.expr("backoff * probability"))
-                parts.append(contexts.selectExpr("context AS key", "ln(backoff) AS weight", "0 AS seen"))
-            probability = F.expr("(count - discount) / total + backed_off")
-            gain = F.log(probability / F.col("backed_off")).alias("weight")
-            # Nothing backs off to the longest n-grams, which are the most, so their probabilities are not stored.
-            needed = F.when(F.lit(length < order), probability).alias("probability")
-            level = stage(grams.select("key", gain, "seen", needed))
-            parts.append(level.drop("probability"))
-            shorter = level.select(F.col("key").alias("suffix"), "probability")
-
-        weights = union_all(parts).groupBy("key").agg(F.sum("weight").alias("weight"), F.sum("seen").alias("seen"))
-        return NgramModel(order, math.log(unknown), corpus.stage(weights))
-
-
-def log_likelihoods(docs: DataFrame, model: NgramModel) -> DataFrame:
+    counts = ngram_counts.count_ngrams(texts, order, shard_words)
+    sums = counts.table.select("length", F.posexplode("spectrum")).groupBy("length", "pos").agg(F.sum("col"))
+    spectra = np.zeros((order, 6), np.int64)
+    for length, times, value in sums.collect():
+        spectra[length - 1, times] = value
+
+    discounts = np.array([_discounts(spectrum.tolist()) for spectrum in spectra])
+    total, words = int(spectra[0, 0]), spectra[0, 1:]
+    freed = discounts[0, [1, 2, 3, 3, 3]] @ words / total if total else 1.0
+    return NgramModel(counts, Smoothing(discounts, total, freed / (words.sum() + 1)))
+
+
+def log_likelihoods(docs: DataFrame, model: NgramModel, waves: int | None = None) -> DataFrame:
     """For each `KEY`: `n_words`, and the natural `log_likelihood` of those words and the text's end.
 
-    A fixed-size front of the model answers for the commonest n-grams, which would be the join's hot keys, and rules
-    out most unknown ones. All others are joined to the model's shards, so the front never changes a score.
+    Only one of the `waves` has its shuffles on disk at a time, but each scans `docs`. There are up to ten by default;
+    pass one where disk is plentiful. Their number changes no score.
     """
-    front, order = docs.sparkSession.sparkContext.broadcast(_front(model.weights)), model.order
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (part for batch in batches for part in slices(batch, 1 << 18)):
-            columns = _consult_front(rows["text"], order, *front.value)
-            yield pa.record_batch([*rows.select(KEY).columns, *columns], [*KEY, "n_words", "answered", "open_keys"])
-
-    schema = "key_id long, key_text int, n_words long, answered double, open_keys array<long>"
-    with corpus.workspace(docs.sparkSession) as stage:
-        texts = map_batches(corpus.keyed_texts(docs), read, schema)
-        texts = stage(texts.withColumn("row", F.monotonically_increasing_id()))
-        asked = texts.select("row", F.explode("open_keys").alias("key"))
-        parts = (F.pmod("key", F.lit(_JOIN_PASSES)) == part for part in range(_JOIN_PASSES))
-        found = (lookup(asked.where(part), model.weights.where(part), "key") for part in parts)
-        sums = [stage(rows.groupBy("row").agg(F.sum("weight").alias("weight"))) for rows in found]
-        joined = union_all(sums).groupBy("row").agg(F.sum("weight").alias("joined"))
-        total = (F.col("n_words") + 1) * model.log_unknown + F.col("answered") + F.zeroifnull("joined")
-        scores = texts.join(joined, "row", "left").groupBy(*KEY, "n_words").agg(F.min(total).alias("log_likelihood"))
-        return corpus.stage(scores)
-
-
-def _discount(grams: DataFrame) -> Column:
-    """The discounts for counts of one, two and more. Where the data is too thin to estimate one, half the count."""
-    n = dict(grams.where("count <= 4").groupBy(F.col("count").alias("times")).count().collect())
-    discounts = []
-    for times in (1, 2, 3):
-        scale = n.get(1, 0) / max(n.get(1, 0) + 2 * n.get(2, 0), 1)
-        estimate = times - (times + 1) * scale * n.get(times + 1, 0) / n.get(times, 1)
-        discounts.append(F.lit(estimate if 0 < estimate < times else times / 2))
-    return F.element_at(F.array(*discounts), F.least("count", F.lit(3)).cast("int"))
-
-
-def _key(words: list[str]) -> Column:
-    rotated = (
-        F.shiftleft(word, _ROTATION * back).bitwiseOR(F.shiftrightunsigned(word, -_ROTATION * back % 64))
-        for back, word in enumerate(reversed(words))
-    )
-    return reduce(lambda left, right: left.bitwiseXOR(right), rotated, F.lit(0).cast("long"))
-
-
-def _padded_words(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with `order - 1` starts before each text and an end after it, their places, and the offsets."""
-    words = Words(texts)
-    offsets = offsets_of(words.counts + order)
-    place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], words.counts + order)
-    stream, is_word = np.full(offsets[-1], _BEGIN), place >= order - 1
-    stream[offsets[1:] - 1], is_word[offsets[1:] - 1] = _END, False
-    stream[is_word] = words.hashes()
-    return stream, place, offsets
-
-
-def _ngrams(texts: DataFrame, names: list[str]) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (part for batch in batches for part in slices(batch)):
-            stream, place, _ = _padded_words(rows["text"], len(names))
-            starts = np.flatnonzero(place >= len(names) - 1) - len(names) + 1
-            yield pa.record_batch([stream[starts + step].view(np.int64) for step in range(len(names))], names)
-
-    return map_batches(texts.select(corpus.text().alias("text")), read, ", ".join(f"{name} long" for name in names))
-
-
-def _front(weights: DataFrame) -> tuple[np.ndarray, ...]:
-    """By slot, in 24 MB: the key and weight of its commonest n-gram, and the Bloom filter word of all its n-grams."""
-    commonest = (F.max_by(name, "seen").alias(name) for name in ("key", "weight"))
-    slots = weights.groupBy(bloom.slot("key")).agg(*commonest, F.bit_or(bloom.bits("key")).alias("bits"))
-    with corpus.workspace(weights.sparkSession) as stage:
-        table = stage(slots).toArrow()
-    keys, values, filters = (np.zeros(1 << bloom.SLOT_BITS, kind) for kind in (np.int64, np.float64, np.int64))
-    for array, name in ((keys, "key"), (values, "weight"), (filters, "bits")):
-        array[table["slot"].to_numpy()] = table[name].to_numpy()
-    return keys.view(np.uint64), values, filters.view(np.uint64)
-
-
-def _consult_front(
-    texts: pa.Array, order: int, front_keys: np.ndarray, front_weights: np.ndarray, filters: np.ndarray
-) -> list:
-    """For each text: its words, the weights that the front holds, and the keys that only the shards can answer."""
-    stream, place, offsets = _padded_words(texts, order)
-    turns = [np.uint64(_ROTATION * back) for back in range(order)]
-    rotated = [np.roll(stream << turn | stream >> (np.uint64(64) - turn), back) for back, turn in enumerate(turns)]
-    keys = np.column_stack(list(np.bitwise_xor.accumulate(rotated)))
-    # N-grams that end at the last start mark count too: they are the contexts of the first word.
-    counts = place[:, None] >= np.maximum(np.arange(order), order - 2)
-
-    slot, bits = bloom.slots_and_bits(keys)
-    held = front_keys[slot] == keys
-    is_open = (counts & ~held & (filters[slot] & bits == bits)).ravel()
-    answered = np.add.reduceat((front_weights[slot] * (counts & held)).ravel(), order * offsets[:-1])
-    open_offsets = offsets_of(is_open)[order * offsets].astype(np.int32)
-    open_keys = pa.ListArray.from_arrays(open_offsets, keys.ravel()[is_open].view(np.int64))
-    return [np.diff(offsets) - order, answered, open_keys]
+    texts = corpus.keyed_texts(docs)
+    if waves is None:
+        size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 1
+        waves = min(math.ceil(size / _LEAST_WAVE_BYTES), _MAX_WAVES)
+    wave = F.pmod(F.xxhash64("key_id"), F.lit(waves))
+    return union_all([_score(texts.where(wave == number), model) for number in range(waves)])
+
+
+def _discounts(n: list[int]) -> list[float]:
+    """From `n[k]`, the n-grams with a count of k. Where the data is too thin to estimate one, half the count."""
+    scale = n[1] / max(n[1] + 2 * n[2], 1)
+    estimates = {times: times - (times + 1) * scale * n[times + 1] / max(n[times], 1) for times in (1, 2, 3)}
+    return [0.0, *(estimate if 0 < estimate < times else times / 2 for times, estimate in estimates.items())]
+
+
+def _score(texts: DataFrame, model: NgramModel) -> DataFrame:
+    order, codes, smoothing = model.counts.order, model.counts.codes, model.smoothing
+    names = [*KEY, "n_words"]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks_of(batches):
+            stream, n_words = codes.value.encode(rows["text"], order - 1)
+            lists = (pa.ListArray.from_arrays([0, len(rows)], part) for part in (*rows.select(KEY).columns, n_words))
+            packed = pack(stream[None], SMALL_CODE_BYTES)
+            yield pa.record_batch([*lists, [len(stream)], [packed]], [*names, "size", "codes"])
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        documents = {name: block[name][0].values for name in names}
+        stream, n_words = unpack(block["codes"][0].as_py())[0], documents["n_words"].to_numpy()
+        counts, columns = ngram_counts.counts_by_place(stream, order, answers)
+        logs = np.log(smoothing.probabilities(counts, columns, ngram_counts.predicted_places(n_words, order)))
+        return pa.table(documents | {"log_likelihood": np.add.reduceat(logs, offsets_of(n_words + 1)[:-1])})
+
+    schema = "key_id array<long>, key_text array<int>, n_words array<long>, size long, codes binary"
+    # Stored with its block before it is used, so a repeated task cannot give a block two numbers.
+    number = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 1)
+    with corpus.workspace(texts.sparkSession) as stage:
+        blocks = stage(map_batches(texts, encode, schema).withColumn("block", number), **corpus.PACKED_ROWS)
+        answered = blocks.groupBy("block").cogroup(ngram_counts.join_counts(blocks, model.counts).groupBy("block"))
+        scores = answered.applyInArrow(score, "key_id long, key_text int, n_words long, log_likelihood double")
+        return corpus.stage(scores.groupBy(*names).agg(F.min("log_likelihood").alias("log_likelihood")))

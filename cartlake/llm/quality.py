@@ -10,14 +10,13 @@ from cartlake.llm.corpus import KEY
 from cartlake.operators.joins import broadcast_if_small, lookup
 from cartlake.operators.ranking import distribution, percentile_of
 
-TRUSTED_PER_LANGUAGE = 1000
 KEPT_PERCENT = 90
 
 
 def train_on_trusted(
-    trusted: DataFrame, per_language: int | None = TRUSTED_PER_LANGUAGE, order: int = kneser_ney.ORDER
+    trusted: DataFrame, per_language: int | None = None, order: int = kneser_ney.ORDER
 ) -> kneser_ney.NgramModel:
-    """One model for all languages, from at most `per_language` distinct texts of each `lang`, or from all rows."""
+    """One model for all languages, from all rows, or if asked from `per_language` distinct texts of each `lang`."""
     if per_language is not None:
         trusted = corpus.labelled_sample(trusted, _language(), per_language)
     return kneser_ney.train(trusted, order)

@@ -51,7 +51,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of those labelled good and not toxic, and whether to keep it."""
+    """Each document's perplexity under a model of all those labelled good and not toxic, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
     model = quality.train_on_trusted(docs.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi"))

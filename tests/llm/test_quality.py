@@ -58,6 +58,30 @@ def test_joined_scores_equal_the_recursive_definition(spark, order):
     assert_same_rows(scored, expected)
 
 
+@pytest.mark.parametrize("order, trusted_texts, shard_words, waves", [(2, 40, 1000, 2), (4, 1, 50, 1)])
+def test_shards_replicas_and_waves_change_no_score(spark, order, trusted_texts, shard_words, waves):
+    trusted = [prose(seed, 300) for seed in range(trusted_texts)] + ["again and " * 40, "", None]
+    rows = [(seed, prose(seed, 400)) for seed in range(30)] + [(30, "again and " * 5000), *odd_rows()]
+    textbook, docs = TextbookModel(trusted, order), documents(spark, rows)
+    model = kneser_ney.train(documents(spark, enumerate(trusted)), order, shard_words)
+    assert model.counts.shards > 5
+
+    scored = corpus.attach(docs, kneser_ney.log_likelihoods(docs, model, waves)).select("doc_id", "log_likelihood")
+    expected = [(i, sum(math.log(textbook.probability(gram)) for gram in textbook.grams(text))) for i, text in rows]
+    assert_same_rows(scored, expected)
+
+
+def test_every_trusted_text_is_counted_and_a_hot_context_is_spread(spark):
+    trusted = documents(spark, [(number, f"of the word{number}", "north") for number in range(5000)])
+    assert train_on_trusted(trusted).smoothing.word_total == 2 + 2 * 5000
+
+    counts = kneser_ney.train(trusted, shard_words=2000).counts
+    sizes = [sum(row.spectrum[1:]) for row in counts.table.where("length = 3").collect()]
+    assert len(sizes) == counts.shards and max(sizes) < 1.3 * min(sizes)
+    assert "Exchange" not in counts.table.groupBy("shard").count()._jdf.queryExecution().executedPlan().toString()
+    assert not spark.catalog.listTables(pattern="cartlake_*")
+
+
 def test_each_language_keeps_its_own_share_with_ties(spark):
     trusted = [(seed, prose(seed, 300, lang), lang) for seed in range(20) for lang in ("north", "south")]
     rows = [(seed, prose(seed, seed, lang), lang) for seed in range(50, 70) for lang in ("north", "east")]
