@@ -22,7 +22,7 @@ from cartlake.entities import (
 )
 from cartlake.functions import rules
 from cartlake.marketplace import Marketplace
-from cartlake.operators.joins import broadcast_if_small, lookup, union_all
+from cartlake.operators.joins import broadcast_if_small, lookup, matching, union_all
 from cartlake.operators.lineage import checkpoint
 from cartlake.plans import gold
 from cartlake.sources.lakehouse import Lakehouse
@@ -89,7 +89,7 @@ class Touched:
         prefix = f"{role}_zip_code_prefix"
         prefixes = _values(prefix, [self._changed(GEOLOCATION).withColumnRenamed(*GEOLOCATION.keys, prefix)])
         others = self._market.silver_with_lineage(entity).where(~rules.is_true(self._is_changed(entity)))
-        return self._changed(entity).unionByName(lookup(others, prefixes, prefix, "left_semi")).select(*entity.columns)
+        return self._changed(entity).unionByName(matching(others, prefixes)).select(*entity.columns)
 
     def _order_summary(self) -> DataFrame:
         rows_of = self._market.silver_with_lineage

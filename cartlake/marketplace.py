@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake import entities, tables
 from cartlake.entities import Entity
 from cartlake.functions import rules
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import matching
 from cartlake.plans import geography, gold, logistics, silver
 from cartlake.sources.lakehouse import Lakehouse
 from cartlake.sources.raw import Extract, RawSource
@@ -63,7 +63,7 @@ class Marketplace:
         else:
             rows = self.bronze(entity)
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
+            rows = matching(rows, among)
         return rows if stored else silver.survivors(entity, rows)
 
     def gold(self, table: TableSpec) -> DataFrame:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.key_filter import KeyFilter, key_hash
+
 # Rows of a path or an id each; this many make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 250_000
 
@@ -24,6 +26,18 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that equal a row of `keys` in its columns. `keys` is read several times.
+
+    Where the keys are too many to broadcast, a filter keeps most other rows out of the shuffle.
+    """
+    on = keys.columns
+    # Equal values of different types have different hashes.
+    if rows.select(*on).dtypes == keys.dtypes and (count := keys.count()) > BROADCAST_ROWS:
+        rows = KeyFilter(keys.select(key_hash(on)), count, on).candidates(rows)
+    return lookup(rows, keys, on, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in on}

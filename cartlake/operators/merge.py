@@ -1,8 +1,13 @@
-"""Merging rows into stored tables: matched keys are overwritten, new keys inserted, and nothing is deleted."""
+"""Merging rows into stored tables: matched keys are overwritten, new keys inserted, and nothing is deleted.
+
+Only rows that share their key with another have to meet in a shuffle. A large merge finds those keys by their hashes
+first, and all other rows, new or stored, go straight to the write.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +16,7 @@ from cartlake.functions.names import named
 from cartlake.functions.rules import first_label
 from cartlake.operators.dedup import first_per_key
 from cartlake.operators.joins import broadcast_if_small, lookup
+from cartlake.operators.key_filter import KeyFilter, key_hash
 from cartlake.operators.lineage import checkpoint
 from cartlake.sources.table import Partitions, Progress, Table, Version
 
@@ -18,8 +24,24 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
-# Partitions of up to this size in all are quicker to read than to search for a few keys first.
+# Rows of up to this size in all are quicker to shuffle whole than to search for a few keys first.
 UNSEARCHED_BYTES = 32 << 20
+# Rewritten partitions are compacted once they have more files than this each, of under a megabyte on average.
+SMALL_FILES = 16
+
+
+@dataclass(frozen=True)
+class _Contest:
+    """The `keys` that several rows of a merge may claim, and the stored `partitions` with them. None means all."""
+
+    partitions: Partitions | None = None
+    keys: KeyFilter | None = None
+
+    def rivals(self, rows: DataFrame) -> DataFrame:
+        return self.keys.candidates(rows) if self.keys else rows
+
+    def unrivalled(self, rows: DataFrame) -> DataFrame:
+        return self.keys.others(rows) if self.keys else rows.limit(0)
 
 
 def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,8 +56,8 @@ def upsert(table: Table, source: DataFrame, sparse: bool = False, progress: Prog
     """Merge `source`, which has one row per key and no null key, into `table`, creating it if missing.
 
     Only partitions in which a row is replaced are rewritten, and a merge that changes nothing writes
-    no data. A `sparse` source has few of the table's keys: it is compared only with the partitions
-    that hold them, and is read again for that. Returns the changed rows as `compare` describes them.
+    no data. A `sparse` source has few of the table's keys: it is compared only with the rows that
+    may have them, and is read several times. Returns the changed rows as `compare` describes them.
     """
     base = table.current()
     if base is None:
@@ -43,11 +65,12 @@ def upsert(table: Table, source: DataFrame, sparse: bool = False, progress: Prog
         return compare(source.limit(0), source, table.keys)
 
     source = _conformed(source, table, base)
-    stored = table.read(base, _partitions_holding(table, base, source) if sparse else None)
-    changes = checkpoint(compare(stored, source, table.keys).where(F.col("change_type") != UNCHANGED))
+    contest = _find_contest(table, base, source) if sparse else _Contest()
+    stored, new = contest.rivals(table.read(base, contest.partitions)), contest.unrivalled(source)
+    changes = checkpoint(compare(stored, contest.rivals(source), table.keys).where(F.col("change_type") != UNCHANGED))
     replaced = F.when(F.col("change_type") == UPDATED, F.struct(table.partition("previous.").alias("partition")))
-    _write_changes(table, base, changes.select(*source.columns, replaced.alias("_replaced")), progress)
-    return changes
+    _write_changes(table, base, contest, changes.select(*source.columns, replaced.alias("_replaced")), new, progress)
+    return _union(changes, new.withColumn("change_type", F.lit(INSERTED)))
 
 
 def merge_versions(
@@ -61,18 +84,20 @@ def merge_versions(
     that only one side has is null on the other, so new columns widen the table.
     """
     base = table.current()
+    contest = _find_contest(table, base, versions, may_repeat=True)
+    best, new = first_per_key(contest.rivals(versions), table.keys, precedence), contest.unrivalled(versions)
     if base is None:
-        table.publish(table.balanced(first_per_key(versions, table.keys, precedence)), base, progress=progress)
+        table.publish(_arranged(table, contest, best, new), base, progress=progress)
         return
 
-    stored = table.read(base, _partitions_holding(table, base, versions))
+    stored = contest.rivals(table.read(base, contest.partitions))
     stored = stored.withColumn("_replaced", F.struct(table.partition().alias("partition")))
-    both = stored.unionByName(first_per_key(versions, table.keys, precedence), allowMissingColumns=True)
+    both = _union(stored, best)
     # A key has two rows at most by now: the stored one and its best new version.
     rivals = Window.partitionBy(*table.keys).orderBy(*precedence, F.isnull("_replaced"))
     wins = (F.row_number().over(rivals) == 1) & F.isnull("_replaced")
     judged = both.withColumns({"_wins": wins, "_replaced": F.lead("_replaced").over(rivals)})
-    _write_changes(table, base, checkpoint(judged.where("_wins").drop("_wins")), progress)
+    _write_changes(table, base, contest, checkpoint(judged.where("_wins").drop("_wins")), new, progress)
 
 
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
@@ -86,8 +111,10 @@ def append_new(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
     table.publish(rows.hint("rebalance"), base, replacing=())
 
 
-def _write_changes(table: Table, base: Version, changes: DataFrame, progress: Progress | None) -> None:
-    """Publish new rows, of which those that overwrite a stored one name its partition in `_replaced`."""
+def _write_changes(
+    table: Table, base: Version, contest: _Contest, changes: DataFrame, new: DataFrame, progress: Progress | None
+) -> None:
+    """Publish unrivalled `new` rows and `changes`, which name in `_replaced` the partition of a row they overwrite."""
     counts = dict(changes.groupBy("_replaced").agg(F.count("*")).collect())
     replaced = {place.partition: count for place, count in counts.items() if place is not None}
     written = changes.drop("_replaced")
@@ -95,14 +122,29 @@ def _write_changes(table: Table, base: Version, changes: DataFrame, progress: Pr
         rewritten = replaced if table.partition_column else None
         updates = changes.where(F.isnotnull("_replaced")).select(*table.keys)
         updates = broadcast_if_small(updates, sum(replaced.values()))
-        kept = table.read(base, rewritten).join(updates, table.keys, "left_anti")
-        table.publish(table.balanced(written.unionByName(kept, allowMissingColumns=True)), base, rewritten, progress)
-    elif counts:
-        table.publish(table.balanced(written), base, replacing=(), progress=progress)
+        stored = table.read(base, rewritten)
+        moved = _Contest() if _is_fragmented(stored, len(replaced)) else contest
+        kept = moved.rivals(stored).join(updates, table.keys, "left_anti")
+        # These lie in the files of their partitions already, so the tasks that read them write them.
+        copied = table.placed(moved.unrivalled(stored))
+        table.publish(_union(_arranged(table, contest, _union(written, kept), new), copied), base, rewritten, progress)
+    elif counts or not new.isEmpty():
+        table.publish(_arranged(table, contest, written, new), base, replacing=(), progress=progress)
     else:
         table.annotate(base, written.schema, progress)
 
 
+def _arranged(table: Table, contest: _Contest, winners: DataFrame, new: DataFrame) -> DataFrame:
+    """Both kinds of rows, ready for writing. The unrivalled `new` ones are shuffled only to avoid many small files."""
+    if contest.keys and not table.is_scattered(new):
+        return _union(table.balanced(winners), table.placed(new))
+    return table.balanced(_union(winners, new))
+
+
+def _union(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 def _conformed(rows: DataFrame, table: Table, version: Version) -> DataFrame:
     """`rows` in the table's column order; other names or types are an error."""
     stored_types = {field.name: field.dataType.simpleString() for field in version.schema}
@@ -111,17 +153,30 @@ def _conformed(rows: DataFrame, table: Table, version: Version) -> DataFrame:
     return rows.select(*map(named, stored_types))
 
 
-def _partitions_holding(table: Table, version: Version, rows: DataFrame) -> Partitions | None:
-    """The partitions that hold a key of `rows`; None, which means everything, if the table has none.
+def _find_contest(table: Table, base: Version | None, rows: DataFrame, may_repeat: bool = False) -> _Contest:
+    """The keys of `rows` that the table holds already or, if they `may_repeat`, that several of the rows have.
 
-    Only the buckets of those keys are searched. That joins hashes of the keys, so eight bytes per stored
-    row move at most. A collision is harmless: it adds a partition that is read in vain.
+    Only the buckets of those keys are searched, and only hashes of the keys move. A collision is
+    harmless: it adds rows that are compared, or a partition that is read, in vain.
     """
-    possible = table.partitions_for(rows, version)
-    stored = table.read(version, possible)
-    if not table.partition_by or stored._jdf.queryExecution().analyzed().stats().sizeInBytes() <= UNSEARCHED_BYTES:
-        return possible
-    key = F.xxhash64(*table.keys).alias("key")
-    stored = stored.select(key, table.partition().alias("partition"))
-    holding = stored.join(rows.select(key).distinct(), "key", "left_semi").select("partition").distinct()
-    return {row.partition for row in holding.collect()}
+    possible = table.partitions_for(rows, base) if base else None
+    stored = table.read(base, possible) if base else rows.limit(0)
+    if max(_estimated_bytes(stored), _estimated_bytes(rows) if may_repeat else 0) <= UNSEARCHED_BYTES:
+        return _Contest(possible)
+    arriving = rows.groupBy(key_hash(table.keys)).count()
+    places = stored.select(key_hash(table.keys), F.struct(table.partition().alias("partition")).alias("place"))
+    contested = places.join(arriving, "key_hash", "left_semi")
+    if may_repeat:
+        contested = _union(contested, arriving.where(F.col("count") > 1).drop("count"))
+    contested = checkpoint(contested)
+    counts = dict(contested.groupBy("place").count().collect())
+    holding = {place.partition for place in counts if place is not None}
+    return _Contest(holding if table.partition_column else None, KeyFilter(contested, sum(counts.values()), table.keys))
+
+
+def _is_fragmented(stored: DataFrame, partition_count: int) -> bool:
+    return len(stored.inputFiles()) > max(SMALL_FILES * partition_count, _estimated_bytes(stored) >> 20)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

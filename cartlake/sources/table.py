@@ -25,6 +25,8 @@ from cartlake.sources.files import Folder, partition_value
 
 # Keeps a file of fact rows near 256 MB.
 ROWS_PER_FILE = 2_000_000
+# A task that reads 128 MB and writes this many files still leaves some megabytes in each.
+FILES_PER_TASK = 32
 # Names the partitions of a bucketed table, as in key_bucket=2018-06-01_3.
 KEY_BUCKET = "key_bucket"
 
@@ -137,6 +139,14 @@ class Table:
         """`rows` arranged for writing: one file for a small partition, many tasks for a hot one."""
         return self.placed(rows).hint("rebalance", self.partition_column) if self.partition_column else rows
 
+    def is_scattered(self, rows: DataFrame) -> bool:
+        """Whether the tasks that hold `rows` span so many partitions that they would write only tiny files."""
+        if not self.partition_column:
+            return False
+        files = rows.select(F.spark_partition_id().alias("task"), self.partition()).distinct()
+        file_count, task_count = files.agg(F.count("*"), F.count_distinct("task")).first()
+        return file_count > FILES_PER_TASK * task_count
+
     def publish(
         self,
         rows: DataFrame,
@@ -156,7 +166,9 @@ class Table:
             kept = [folder for folder in self.leaf_folders(kept) if partition_value(folder) not in replacing]
 
         write = f"write={uuid.uuid4().hex}"
-        writer = self.placed(rows).write.option("maxRecordsPerFile", rows_per_file)
+        # Ids make up most of a row, and Snappy, the default, hardly compresses text without repeats.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+        writer = self.placed(rows).write.options(maxRecordsPerFile=rows_per_file, compression=codec)
         writer.parquet(f"{self.data_path}/{write}", partitionBy=self.partition_column)
         self._follow(base, rows.drop(KEY_BUCKET).schema, [*kept, write], progress)
         self._own_writes.add(write)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cartlake import tables
 from cartlake.entities import ENTITIES, ORDER_ITEMS, ORDERS, SILVER_ENTITIES
+from cartlake.operators import joins, merge
 from cartlake.queries import expected, gold
 from cartlake.tables import TableSpec
 from tests.support import assert_same_rows, connect
@@ -49,3 +50,9 @@ def test_names_that_were_published_once_follow_batch_loads_and_streams(spark, an
             delivered = sum(row["order_status"] == "delivered" for row in rows) if "order_status" in columns else None
             described.append((stage, spec.layer, spec.name, ",".join(sorted(columns)), len(rows), delivered))
     assert_same_rows(gold.catalog_publish(spark, any_dir), described)
+
+
+def test_a_refresh_lists_the_same_differences_when_its_tables_count_as_large(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(merge, "UNSEARCHED_BYTES", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    test_a_refresh_lists_exactly_the_differences_between_two_full_builds(spark, odd_dir)
